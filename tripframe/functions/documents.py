@@ -12,19 +12,16 @@ from tripframe.functions.columns import ColumnOrName
 from tripframe.schemas import BOOLEAN, STRING, record
 
 _END_MARK = "_end_of_text"
-_OPTIONS = {
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": "trouble",
-}
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"}
 
 
 def json_object(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
     """The text read by `schema` if it is exactly one complete JSON object, else null.
 
     The text is read as the first of two list elements, and is whole only if the reader arrives at
-    the second. `from_json` is fast but cannot tell broken syntax from a value of the wrong type,
-    so the few texts that trouble it are read again as a variant, which can.
+    the second. `from_json` is fast, but it cannot tell broken syntax from a value of the wrong shape
+    and loses its place at either. The few texts that trouble it take a detour through a variant,
+    which rejects the first and nulls just the offending value for the second.
 
     The result is a generator of one row per input row. That keeps the optimizer from copying the
     parse into every filter and column that uses it.
@@ -33,7 +30,10 @@ def json_object(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
     elements = T.ArrayType(element)
     wrapped = F.concat(F.lit('{"elements":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
     fast = F.from_json(wrapped, record(elements=elements, trouble=STRING), _OPTIONS)
-    careful = F.try_variant_get(F.try_parse_json(wrapped), "$.elements", elements.simpleString())
+    # A variant would cast quoted digits to a number, so numbers pass through it as they are.
+    shape = elements.simpleString().replace(":double", ":variant")
+    reshaped = F.try_variant_get(F.try_parse_json(wrapped), "$.elements", shape)
+    careful = F.from_json(F.to_json(reshaped), elements)
 
     def trusted(parsed: Column) -> Column:
         return F.when(parsed["trouble"].isNull(), parsed["elements"]).otherwise(careful)
@@ -44,12 +44,9 @@ def json_object(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
     return F.explode(F.transform(F.transform(F.array(fast), trusted), whole))
 
 
-def json_number(variant: Column) -> Column:
-    """A variant's value if it is a JSON number. Quoted digits and "NaN" give null."""
-    return F.when(
-        ~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"),
-        F.try_variant_get(variant, "$", "double"),
-    )
+def json_number(value: Column) -> Column:
+    """A double that was read from JSON; null if the text said "NaN" or "Infinity" instead."""
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def json_type(variant_schema: Column) -> Column:

@@ -1,10 +1,16 @@
 """Fares and their totals. A missing fare is null in tables and NaN in result files."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripframe.functions.columns import ColumnOrName, as_column
 
+# Adding this and cutting off the fraction rounds every double exactly, which adding 0.5 does not.
+# Spark's own `round` is several times slower, because it goes through a decimal.
+_JUST_UNDER_HALF = math.nextafter(0.5, 0)
+
 
 def normalize_fare(fare: ColumnOrName) -> Column:
     """The fare as a double; null if it is NaN or no number."""
@@ -18,14 +24,10 @@ def fare_or_nan(fare: ColumnOrName) -> Column:
 
 def whole_fare(fare: ColumnOrName) -> Column:
     """The fare rounded half away from zero; null if it is missing."""
-    return F.round(normalize_fare(fare)).try_cast("long")
+    fare = normalize_fare(fare)
+    return (fare + F.signum(fare) * _JUST_UNDER_HALF).try_cast("long")
 
 
 def total_fare(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The sum of two fares, each rounded first; null if either is missing."""
-    return whole_fare(first) + whole_fare(second)
-
-
-def total_fare_or_zero(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The main search's total, which shows a trip with an unpriced leg as costing nothing."""
-    return F.coalesce(total_fare(first, second), F.lit(0))
+    """The main search's total: both fares rounded and added, or 0 if either is missing."""
+    return F.coalesce(whole_fare(first) + whole_fare(second), F.lit(0))

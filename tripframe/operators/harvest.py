@@ -23,11 +23,13 @@ from tripframe.operators.requests import (
     inbound_requests,
     listed_flights,
     outbound_requests,
+    url_of,
     with_answers,
     with_market,
     with_url,
 )
 from tripframe.operators.trips import invalid_dates
+from tripframe.scaling.joins import Lookup, attach, fits_broadcast
 from tripframe.scaling.picks import first_per_key
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import RecordSchemas
@@ -77,7 +79,8 @@ def harvest(
     def answered(kind: RequestKind, requests: DataFrame, direction: str) -> DataFrame:
         answers = with_answers(requests, landed.of(kind), kind)
         calls = tag_direction(decode_calls(answers, settings.records), direction)
-        return materialize(calls.withColumn("call", _call_place()))
+        url_to_report = F.when(F.col("failure").isNotNull(), url_of(kind, settings))
+        return materialize(calls.withColumns({"call": _call_place(), "url": url_to_report}))
 
     calls = answered(DEPARTURES, outbound_requests(trips, settings), OUTBOUND)
     destinations = distinct_destinations(listed_flights(calls))
@@ -95,7 +98,7 @@ def harvest(
     reports = {"invalid_dates": invalid_dates(trips), "destinations": destinations}
     if stop_at_bad_flight:
         stops = materialize(first_per_key(rejected, ["trip_id"], ["call", "pos"]))
-        routes, failures = _before(stops, routes), _before(stops, failures)
+        routes, failures = _before(stops, routes, failures)
         reports["stops"] = stops.drop("call")
     else:
         reports["quarantine"] = rejected.drop("call")
@@ -154,6 +157,7 @@ def _failed_requests(calls: DataFrame, flights: DataFrame, settings: HarvestSett
         F.col("arrivalAirportFsCode").alias("dest"),
         date_of("departureTime").alias("flight_date"),
         "quote.*",
+        F.lit(None).cast("string").alias("error_text"),
         "call",
     )
     quotes = with_url(with_market(asked_fares, settings.market), QUOTE, settings)
@@ -163,8 +167,9 @@ def _failed_requests(calls: DataFrame, flights: DataFrame, settings: HarvestSett
     return calls.where(reason.isNotNull()).select(*report).unionByName(failed_quotes)
 
 
-def _before(stops: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows from calls before their trip's stop. A trip's rows are bounded by its requests."""
+def _before(stops: DataFrame, *frames: DataFrame) -> list[DataFrame]:
+    """Of each frame, the rows from calls before their trip's stop."""
     stopped_at = stops.select("trip_id", F.col("call").alias("stop"))
+    lookup = Lookup(stopped_at, ["trip_id"], fits_broadcast(stopped_at))
     is_before = F.col("stop").isNull() | (F.col("call") < F.col("stop"))
-    return rows.join(stopped_at, "trip_id", "left").where(is_before).drop("stop")
+    return [attach(rows, lookup).where(is_before).drop("stop") for rows in frames]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_SEARCH, LOWCOST_NAMES, SearchSettings
-from tripframe.functions.fares import normalize_fare, total_fare_or_zero
+from tripframe.functions.fares import normalize_fare, total_fare
 from tripframe.functions.geo import great_circle_km
 from tripframe.functions.labels import flight_id, geo_label, yes_no
 from tripframe.functions.times import date_of, time_of_day
@@ -25,7 +25,7 @@ from tripframe.operators.legs import (
 from tripframe.operators.reruns import drop_rerun_copies
 from tripframe.scaling.joins import Lookup, attach, merge_join, pair_join
 from tripframe.scaling.workspace import materialize
-from tripframe.schemas import ITINERARY
+from tripframe.schemas import ITINERARY, LEG
 
 
 def weekend_itineraries(
@@ -34,7 +34,7 @@ def weekend_itineraries(
     search: SearchSettings = DEFAULT_SEARCH,
 ) -> DataFrame:
     """The main search: all itineraries, cheapest first."""
-    pairs = counted_pairs(flag_low_cost(routes, lowcost_names), search)
+    pairs = counted_pairs(describe_legs(routes, lowcost_names), search)
     return project_itineraries(order_by_total_fare(pairs))
 
 
@@ -44,7 +44,26 @@ def find_itineraries(
     search: SearchSettings = DEFAULT_SEARCH,
 ) -> DataFrame:
     """The rows of the main search in no order, for tables and views."""
-    return project_itineraries(counted_pairs(flag_low_cost(routes, lowcost_names), search))
+    return project_itineraries(counted_pairs(describe_legs(routes, lowcost_names), search))
+
+
+def describe_legs(routes: DataFrame, lowcost_names: LowCostNames = LOWCOST_NAMES) -> DataFrame:
+    """Add what an itinerary shows of each route: its map label and the struct `leg`.
+
+    Texts are formatted once per route and not once per pair, and the join and the sort copy a leg
+    as one block and not column by column.
+    """
+    formatted = {
+        "flight_id": flight_id("carrierFsCode", "flightNumber", "departureTime"),
+        "departureDate": date_of("departureTime"),
+        "departureTime": time_of_day("departureTime"),
+        "departureHour": F.hour("departureTime").cast("long"),
+        "minFare": normalize_fare("minFare"),
+    }
+    leg = F.struct(*[formatted.get(name, F.col(name)).alias(name) for name in LEG.names])
+    label = geo_label("arrival_latitude", "arrival_longitude", "arrival_city")
+    flagged = flag_low_cost(routes, lowcost_names)
+    return flagged.withColumns({"leg": leg, "arrival_city_lat_lon": label})
 
 
 def pair_legs(first: DataFrame, second: DataFrame, per_key: DataFrame | None = None) -> DataFrame:
@@ -55,7 +74,7 @@ def pair_legs(first: DataFrame, second: DataFrame, per_key: DataFrame | None = N
     """
     second = prefix_columns(second, "inbound_", keep=PAIR_KEYS)
     pairs = pair_join(first, second, PAIR_KEYS, LEG_IDS, per_key)
-    return pairs.withColumn("min_total_fare", total_fare_or_zero("minFare", "inbound_minFare"))
+    return pairs.withColumn("min_total_fare", total_fare("minFare", "inbound_minFare"))
 
 
 def counted_pairs(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) -> DataFrame:
@@ -137,20 +156,13 @@ def order_by_total_fare(pairs: DataFrame, ties: Sequence[str] = LEG_IDS) -> Data
 
 
 def project_itineraries(pairs: DataFrame) -> DataFrame:
-    """Shape counted, flagged pairs as itineraries: `harvest_id` and the 51 result columns."""
-    shown = {
-        "arrival_city_lat_lon": geo_label("arrival_latitude", "arrival_longitude", "arrival_city")
+    """Unpack counted pairs of described legs into `harvest_id` and the 51 result columns."""
+    legs = {
+        prefix + name: F.col(f"{prefix}leg.{name}")
+        for prefix in ("", "inbound_")
+        for name in LEG.names
     }
-    for leg in ("", "inbound_"):
-        leaves = f"{leg}departureTime"
-        shown |= {
-            f"{leg}flight_id": flight_id(f"{leg}carrierFsCode", f"{leg}flightNumber", leaves),
-            f"{leg}departureDate": date_of(leaves),
-            f"{leg}departureTime": time_of_day(leaves),
-            f"{leg}departureHour": F.hour(leaves).cast("long"),
-            f"{leg}minFare": normalize_fare(f"{leg}minFare"),
-        }
-    return pairs.withColumns(shown).select(*ITINERARY.names)
+    return pairs.withColumns(legs).select(*ITINERARY.names)
 
 
 def strict_itineraries(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) -> DataFrame:

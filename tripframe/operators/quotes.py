@@ -20,7 +20,7 @@ from tripframe.scaling.sequences import (
     total,
 )
 from tripframe.scaling.workspace import materialize
-from tripframe.sources.responses import QUOTE, decode_quotes
+from tripframe.sources.responses import QUOTE, QUOTE_FAILURES, decode_quotes
 
 ROUTE_DAY = ("origin", "dest", "flight_date")
 ARRIVAL_ORDER = ("received_at", "response_id")
@@ -61,14 +61,15 @@ def trip_fares(responses: DataFrame, market: Market = DEFAULT_MARKET) -> DataFra
 
     `quote` says which response that was and how it failed, if it did.
     """
-    quote = F.struct("response_id", "failure", "error_text")
+    # Picking a number in place of the failure's name keeps this a hash aggregate.
+    failures = F.lit(list(QUOTE_FAILURES))
+    failure_no = F.max_by(F.array_position(failures, F.col("failure")), "response_id")
+    failure = F.element_at(failures, failure_no.cast("int"))
+    quote = F.struct(F.max("response_id").alias("response_id"), failure.alias("failure"))
     return (
         decode_quotes(in_market(responses, market))
         .groupBy("trip_id", *ROUTE_DAY)
-        .agg(
-            F.max_by("minFare", "response_id").alias("minFare"),
-            F.max_by(quote, "response_id").alias("quote"),
-        )
+        .agg(F.max_by("minFare", "response_id").alias("minFare"), quote.alias("quote"))
     )
 
 

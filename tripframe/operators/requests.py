@@ -38,9 +38,13 @@ def with_market(requests: DataFrame, market: Market) -> DataFrame:
     return requests.withColumns({name: F.lit(value) for name, value in market._asdict().items()})
 
 
+def url_of(kind: RequestKind, settings: HarvestSettings) -> Column:
+    """A request's address. Credentials are no part of it."""
+    return request_url(service_of(kind, settings).host, kind.path)
+
+
 def with_url(requests: DataFrame, kind: RequestKind, settings: HarvestSettings) -> DataFrame:
-    """Add each request's `url`. Credentials are no part of it."""
-    return requests.withColumn("url", request_url(service_of(kind, settings).host, kind.path))
+    return requests.withColumn("url", url_of(kind, settings))
 
 
 def outbound_requests(trips: DataFrame, settings: HarvestSettings = DEFAULT_HARVEST) -> DataFrame:

@@ -105,12 +105,13 @@ _LEG_FLIGHT = record(
     direction=STRING,
     minFare=DOUBLE,
 )
+LEG = record(_LEG_PLACES, _LEG_FLIGHT)
 ITINERARY = record(
     record(harvest_id=LONG),
     _LEG_PLACES,
     record(arrival_city_lat_lon=STRING),
     _LEG_FLIGHT,
-    prefixed(record(_LEG_PLACES, _LEG_FLIGHT), "inbound_"),
+    prefixed(LEG, "inbound_"),
     min_total_fare=LONG,
     outbound_flights_per_day=LONG,
     inbound_flights_per_day=LONG,

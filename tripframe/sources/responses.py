@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tripframe.functions.documents import json_number, json_object
 from tripframe.functions.urls import DEPARTURES_PATH, QUOTE_PATH, ROUTE_PATH
-from tripframe.schemas import record
+from tripframe.schemas import DOUBLE, record
 from tripframe.sources.tables import read_table
 
 
@@ -41,8 +41,10 @@ QUOTE = RequestKind(
 )
 REQUEST_KINDS = (DEPARTURES, ROUTE_SCHEDULE, QUOTE)
 
+QUOTE_FAILURES = ("no_body", "bad_json", "no_price")
+
 _NO_KEYS = record()
-_QUOTE_BODY = record(Quotes=T.ArrayType(record(MinPrice=T.VariantType())))
+_QUOTE_BODY = record(Quotes=T.ArrayType(record(MinPrice=DOUBLE)))
 
 
 class Landed(NamedTuple):
