@@ -23,12 +23,13 @@ from tripframe.jobs.harvesting import harvest_live, harvest_trips, routes_folder
 from tripframe.jobs.landing import Landing
 from tripframe.jobs.searching import ItineraryTable
 from tripframe.operators.itineraries import weekend_itineraries
-from tripframe.operators.trips import invalid_dates, one_trip
+from tripframe.operators.trips import invalid_dates, one_trip, trips_on
 from tripframe.plans.catalog import all_plans
 from tripframe.session import build_session
 from tripframe.sources.responses import read_landed
 from tripframe.sources.route_files import stream_lines
 from tripframe.sources.tables import read_table
+from tripframe.sources.views import publish_table_view
 from tripframe.streaming.job import BATCH_BYTES
 from tripframe.streaming.routes import RouteLoader
 
@@ -46,13 +47,11 @@ def service_from_environment(name: str, environment: Mapping[str, str], tasks: i
     )
 
 
-def _trips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if not args.dates:
-        return read_table(spark, args.data, "trips")
-    trip = one_trip(spark, *args.dates, args.trip_id)
-    if invalid := invalid_dates(trip).first():
-        raise SystemExit(f"{invalid.bad_value!r} is no date like 2025-06-13")
-    return trip
+def _stored_trips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    trips = read_table(spark, args.data, "trips")
+    if args.dates:
+        return trips_on(trips, *args.dates)
+    return trips.where(F.col("trip_id").isin(args.trips)) if args.trips else trips
 
 
 def _harvest(args: argparse.Namespace) -> None:
@@ -60,13 +59,24 @@ def _harvest(args: argparse.Namespace) -> None:
     if args.live:
         services["schedules"] = service_from_environment("SCHEDULES", os.environ, args.calls)
         services["quotes"] = service_from_environment("QUOTES", os.environ, args.calls)
-    settings = HarvestSettings(tuple(args.homes), Span(*args.hours), Market(*args.market), **services)
+    scope = tuple(args.homes), Span(*args.hours), Market(*args.market)
+    settings = HarvestSettings(*scope, **services)
+    options = {"stop_at_bad_flight": not args.skip_bad_flights}
+
     spark = build_session()
-    trips, options = _trips(spark, args), {"stop_at_bad_flight": not args.skip_bad_flights}
+    if args.dates and (invalid := invalid_dates(one_trip(spark, *args.dates)).first()):
+        raise SystemExit(f"{invalid.bad_value!r} is no date like 2025-06-13")
     if args.live:
-        routes = harvest_live(trips, Landing(spark, args.data, settings), args.out, **options)
+        landing = Landing(spark, args.data, settings)
+        if args.dates:
+            trips = landing.add_trip(*args.dates)
+            print(f"if this run stops, resume it with --trips {trips.first().trip_id}")
+        else:
+            trips = _stored_trips(spark, args)
+        routes = harvest_live(trips, landing, args.out, **options)
     else:
-        routes = harvest_trips(trips, read_landed(spark, args.data), args.out, settings, **options)
+        landed = read_landed(spark, args.data)
+        routes = harvest_trips(_stored_trips(spark, args), landed, args.out, settings, **options)
     print(f"{routes.count()} routes appended to {routes_folder(args.out)}")
 
 
@@ -79,6 +89,8 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _search(args: argparse.Namespace) -> None:
+    if args.view and not args.append_to:
+        raise SystemExit("--view shows the itinerary table, so it needs --append-to")
     spark = build_session()
     routes = RouteLoader(spark, args.table).result()
     if args.harvests:
@@ -92,6 +104,8 @@ def _search(args: argparse.Namespace) -> None:
     if args.append_to:
         table = ItineraryTable(spark, args.append_to)
         found = table.cheapest_first(table.append_search(routes, names, search))
+        if args.view:
+            publish_table_view(spark, table.path, args.view)
     else:
         found = weekend_itineraries(routes, names, search)
     legs = ["flight_id", "departureTime", "inbound_flight_id", "inbound_departureTime"]
@@ -127,12 +141,16 @@ def _parser() -> argparse.ArgumentParser:
 
     harvest = commands.add_parser("harvest", help="turn trips into result files of routes")
     harvest.set_defaults(run=_harvest)
-    harvest.add_argument("--data", required=True, help="the folder of the response tables")
+    harvest.add_argument("--data", required=True, help="the folder of the trips and responses")
     harvest.add_argument("--out", required=True, help="the folder for result files and reports")
-    harvest.add_argument(
-        "--dates", nargs=2, metavar=("OUTBOUND", "INBOUND"), help="default: the trips table"
+    which = harvest.add_mutually_exclusive_group()
+    which.add_argument(
+        "--dates",
+        nargs=2,
+        metavar=("OUTBOUND", "INBOUND"),
+        help="the stored trips for these dates or, with --live, a new one",
     )
-    harvest.add_argument("--trip-id", type=int, default=1, help="the id for --dates")
+    which.add_argument("--trips", nargs="+", type=int, metavar="ID", help="default: all stored")
     harvest.add_argument("--live", action="store_true", help="first make all open requests")
     harvest.add_argument("--calls", type=int, default=4, help="live calls in flight at most")
     harvest.add_argument("--skip-bad-flights", action="store_true", help="and don't stop the trip")
@@ -155,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     search.set_defaults(run=_search)
     search.add_argument("table", help="the folder of the route table")
     search.add_argument("--append-to", metavar="FOLDER", help="an itinerary table")
+    search.add_argument("--view", metavar="NAME", help="a catalog view of it for the next 48 hours")
     search.add_argument("--harvests", nargs="+", type=int, metavar="ID", help="default: all")
     search.add_argument("--carriers", nargs="+", metavar="NAME", help="default: all")
     search.add_argument("--lowcost", metavar="FILE", help="lower-case airline names, one per line")

@@ -19,9 +19,9 @@ def json_object(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
     """The text read by `schema` if it is exactly one complete JSON object, else null.
 
     The text is read as the first of two list elements, and is whole only if the reader arrives at
-    the second. `from_json` is fast, but it cannot tell broken syntax from a value of the wrong shape
+    the second. `from_json` is fast, but it cannot tell broken syntax from a value of the wrong type
     and loses its place at either. The few texts that trouble it take a detour through a variant,
-    which rejects the first and nulls just the offending value for the second.
+    which rejects broken syntax and turns a value of the wrong type into null.
 
     The result is a generator of one row per input row. That keeps the optimizer from copying the
     parse into every filter and column that uses it.

@@ -19,7 +19,7 @@ _RESULT = record(node=STRING, out_weight=LONG, score=DOUBLE)
 def pagerank(
     links: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
-    """Each node's `out_weight` and `score`, from links with a `source`, `target` and whole `weight`.
+    """Each node's `out_weight` and `score`, from links with `source`, `target` and whole `weight`.
 
     A walker follows a link with probability `damping`. Otherwise, and always from a node without
     one, it jumps to any node of its graph. Jumps land evenly, so the scores are proportional to the

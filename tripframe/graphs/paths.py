@@ -31,7 +31,7 @@ def shortest_paths(links: DataFrame, graph: Sequence[str]) -> DataFrame:
 
 
 def earliest_paths(links: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Label each node with the lowest `arrival` of a link whose `deadline` was met at its source."""
+    """Label each node with the lowest `arrival` of a link that is reached by its `deadline`."""
     return _lowest_labels(links.withColumnRenamed("arrival", "value"), graph, carry=0)
 
 
@@ -85,7 +85,7 @@ def _settle_by_joins(links: DataFrame, graph: Sequence[str], carry: int) -> Data
     )
     offer = F.struct((F.col("value") + carry * F.col("label")).alias("label"), "source")
     while not labels.where("lowered").isEmpty():
-        front = labels.where("lowered").select(*graph, F.col("target").alias("source"), "best.label")
+        front = labels.where("lowered").select(*node, "best.label").toDF(*graph, "source", "label")
         lookup = Lookup(front, [*graph, "source"], fits_broadcast(front))
         offers = (
             attach(links.where(~F.col("is_start")), lookup, how="inner")

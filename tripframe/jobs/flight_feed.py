@@ -19,11 +19,14 @@ class Validated(NamedTuple):
 def store_validated(
     flights: DataFrame, airports: DataFrame, airlines: DataFrame, folder: str
 ) -> Validated:
-    """Write each distinct record to folder/verdict=clean or folder/verdict=quarantine, in one pass."""
+    """Add the distinct records to the folder as a new batch, and return that batch as stored.
+
+    One pass writes the tables verdict=clean and verdict=quarantine, so each record is in just one.
+    """
     verdict = F.when(F.size("problems") == 0, "clean").otherwise("quarantine")
     checked = check_flights(flights, airports, airlines).withColumn("verdict", verdict)
-    checked.write.partitionBy("verdict").parquet(folder)
-    stored = flights.sparkSession.read.schema(checked.schema).parquet(folder)
+    table = BatchTable(flights.sparkSession, folder, checked.schema, partition_by=["verdict"])
+    stored = table.append_and_read(checked)
     return Validated(
         clean=stored.where(F.col("verdict") == "clean").drop("verdict", "problems"),
         quarantine=stored.where(F.col("verdict") == "quarantine").drop("verdict"),

@@ -1,10 +1,10 @@
 """Call the services and keep their responses, so that no later job has to call them again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripframe.config import HarvestSettings
 from tripframe.operators.requests import progress, service_of, still_open, walk_phases
+from tripframe.operators.trips import one_trip
 from tripframe.schemas import TABLES
 from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.fetch import Transport, fetch, http_get
@@ -13,7 +13,7 @@ from tripframe.sources.tables import table_path
 
 
 class Landing:
-    """The three response tables of a data folder, and the means to add to them."""
+    """The trips and the three response tables of a data folder, and the means to add to them."""
 
     def __init__(
         self,
@@ -24,6 +24,7 @@ class Landing:
     ):
         self.settings = settings
         self._transport = transport
+        self.trips = BatchTable(spark, table_path(data_dir, "trips"), TABLES["trips"])
         self._tables = {
             kind: BatchTable(spark, table_path(data_dir, kind.table), TABLES[kind.table])
             for kind in REQUEST_KINDS
@@ -32,15 +33,18 @@ class Landing:
     def read(self) -> Landed:
         return Landed(*(table.read() for table in self._tables.values()))
 
+    def add_trip(self, outbound: str, inbound: str) -> DataFrame:
+        """Store a new trip under the next free id, and return it as a table of one row."""
+        trip, new_id = one_trip(self.trips.spark, outbound, inbound), self.trips.next_ids("trip_id")
+        return self.trips.append_and_read(trip.withColumn("trip_id", new_id))
+
     def land(self, kind: RequestKind, requests: DataFrame) -> DataFrame:
         """Make every request once, store the outcomes, and return the whole table as stored."""
         table = self._tables[kind]
-        last_id = table.read().agg(F.max("response_id")).first()[0] or 0
         outcomes = fetch(
             requests.select(*kind.keys, "url"), service_of(kind, self.settings), self._transport
         )
-        response_id = last_id + 1 + F.monotonically_increasing_id()
-        table.append(outcomes.withColumn("response_id", response_id))
+        table.append(outcomes.withColumn("response_id", table.next_ids("response_id")))
         return table.read()
 
     def land_open(self, kind: RequestKind, requests: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class FareModel:
 
 
 def estimate_fares(routes: DataFrame, held_out: Column) -> DataFrame:
-    """Estimates for all unpriced routes, and for held-out ones, by which the model can be judged."""
+    """Estimates for all unpriced routes, and for held-out ones that show the model's accuracy."""
     marked = routes.withColumns({"held_out": held_out, "minFare": normalize_fare("minFare")})
     model = FareModel.fit(marked.where(~F.col("held_out")))
     wanted = marked.where(F.col("held_out") | F.col("minFare").isNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_MARKET, Market
 from tripframe.functions.times import date_of, wall_clock
-from tripframe.operators.quotes import ARRIVAL_ORDER, ROUTE_DAY, observations, observed, timelines
+from tripframe.operators.quotes import ARRIVAL_ORDER, ROUTE_DAY, observed, timelines
 from tripframe.scaling.picks import last_per_key
 from tripframe.scaling.sequences import fold_earlier, fold_later, lowest, total
 from tripframe.scaling.workspace import materialize
@@ -30,7 +30,7 @@ def _snapshots(responses: DataFrame, market: Market) -> DataFrame:
     lead, level = F.log1p(days_left), F.log1p(F.greatest("fare", F.lit(0.0)))
     features: list[Column] = [lead, days_left / 30, level]
 
-    seen = timelines(observations(responses, market, "trip_id"), _ROUTE)
+    seen = timelines(responses, market, "trip_id", keys=_ROUTE)
     for name, keys in _HISTORIES.items():
         sums = {f"{name}_count": F.lit(1), f"{name}_level": level, f"{name}_lead": lead}
         folds = {column: total(value) for column, value in sums.items()}

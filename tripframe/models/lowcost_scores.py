@@ -30,7 +30,7 @@ def _habits() -> dict[str, Column]:
 
 
 def _profiles(routes: DataFrame, lowcost_names: LowCostNames, min_routes: int) -> DataFrame:
-    """Per airline: its own routes, whether it is listed, its habits and how uniform its fleet is."""
+    """Per airline: its own routes, whether it is listed, its habits and its fleet's uniformity."""
     habits = _habits()
     own = routes.where(~F.coalesce("isCodeshare", F.lit(False)))
     per_aircraft = (

@@ -269,7 +269,7 @@ def pair_price_quantiles(
     """Estimated quantiles of the totals of each destination's priced pairs, across all harvests.
 
     Each side's fares are cut into `bands` of equal weight, and a band stands in with its highest
-    fare. That moves the rank of an estimate by at most 2 / bands of the pairs, whose number is exact.
+    fare. That moves the rank of an estimate by at most 2 / bands of the exactly counted pairs.
     """
 
     def banded(legs: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def reachable_returns(
         .join(trip_dates(trips), day)
         .select("trip_id", F.col("destination").alias("departureAirportFsCode"), "inbound_date")
     )
-    homeward = usable.where(F.col("arrivalAirportFsCode").isin(*settings.homes)).distinct()
+    homeward = usable.where(F.col("arrivalAirportFsCode").isin(*settings.homes))
     homeward = homeward.withColumn("inbound_date", date_of("departureTime"))
-    returns = attach(homeward, Lookup(reached, reached.columns), how="inner")
+    lookup = Lookup(reached, reached.columns)
+    returns = attach(homeward.distinct(), lookup, how="inner", sized_by=homeward)
     return tag_direction(returns.drop("inbound_date"), INBOUND)

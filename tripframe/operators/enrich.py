@@ -75,20 +75,26 @@ def attach_carrier(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 
 
 def enrich(
-    flights: DataFrame, fares: DataFrame, airports: DataFrame, airlines: DataFrame
+    flights: DataFrame,
+    fares: DataFrame,
+    airports: DataFrame,
+    airlines: DataFrame,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add fare, airports and airline at once to flights whose times are parsed.
 
     `fares` is what `quotes.trip_fares` returns. A dimension has one row per `fs`, or one per
-    `trip_id` and `fs` if each trip has its own records.
+    `trip_id` and `fs` if each trip has its own records. With `drop_copies`, rows that are equal in
+    every column count once.
     """
     lookups = [_fare_lookup(fares), *_airport_lookups(airports), *_carrier_lookups(airlines)]
-    return _attach(flights, *lookups)
+    return _attach(flights, *lookups, drop_copies=drop_copies)
 
 
-def _attach(flights: DataFrame, *lookups: Lookup) -> DataFrame:
+def _attach(flights: DataFrame, *lookups: Lookup, drop_copies: bool = False) -> DataFrame:
     dated = flights.withColumn("fare_date", date_of("departureTime"))
-    return attach(dated, *lookups).drop("fare_date")
+    rows = dated.distinct() if drop_copies else dated
+    return attach(rows, *lookups, sized_by=dated).drop("fare_date")
 
 
 def _fare_lookup(fares: DataFrame) -> Lookup:

@@ -15,7 +15,8 @@ from tripframe.functions.times import (
     time_slot,
 )
 from tripframe.operators.enrich import attach_airports, attach_carrier
-from tripframe.scaling.joins import Lookup, attach, pair_join
+from tripframe.scaling.joins import Lookup, attach
+from tripframe.scaling.pairing import Side, pair_join
 from tripframe.scaling.picks import first_per_key
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import FLIGHT
@@ -39,11 +40,14 @@ def usable_flights(flights: DataFrame, *also_required: str) -> DataFrame:
 
 
 def explode_flights(responses: DataFrame, flight: StructType = FLIGHT) -> DataFrame:
-    """One typed row per listed flight of `schedule_responses`; a twice-delivered one counts once."""
-    distinct = responses.select("source", "response_id", "trip_id", "body").distinct()
-    decoded = decode_schedules(distinct, flight)
-    flights = explode_list(decoded, "flights", "source", "response_id", "trip_id")
-    return parse_times(flights).select("source", "response_id", "pos", "trip_id", *flight.names)
+    """One typed row per listed flight of `schedule_responses`.
+
+    A response that was delivered twice counts once. Copies are dropped after decoding, so that no
+    body is shuffled.
+    """
+    decoded = decode_schedules(responses, flight)
+    flights = parse_times(explode_list(decoded, "flights", "source", "response_id", "trip_id"))
+    return flights.select("source", "response_id", "pos", "trip_id", *flight.names).distinct()
 
 
 def list_problems(known_carrier: Column, known_departure: Column, known_arrival: Column) -> Column:
@@ -148,13 +152,14 @@ def one_stop_connections(
     onward = second.where(F.col("destination") != F.col("via"))
     onward = attach(onward, Lookup(direct, ["trip_id", "destination"]))
 
-    ids = ("first_record_id", "second_record_id")
+    sides = Side(first, "first_record_id"), Side(onward, "second_record_id")
     wait = F.col("departureTime") - F.col("arrivalTime")
-    connections = pair_join(first, onward, ["trip_id", "via", "slot"], ids).where(
+    connections = pair_join(*sides, ["trip_id", "via", "slot"]).where(
         wait.between(minutes(layover.first), minutes(layover.last))
     )
     return connections.select(
-        *ids,
+        "first_record_id",
+        "second_record_id",
         "trip_id",
         "home",
         "via",

@@ -13,7 +13,8 @@ from tripframe.functions.times import date_of
 from tripframe.graphs.components import connected_components
 from tripframe.operators.enrich import prefix_columns
 from tripframe.operators.legs import filter_direction
-from tripframe.scaling.joins import merge_join, pair_join
+from tripframe.scaling.joins import merge_join
+from tripframe.scaling.pairing import Side, pair_join
 from tripframe.scaling.picks import first_per_key
 from tripframe.scaling.workspace import materialize
 
@@ -33,7 +34,7 @@ def neighbours(airports: DataFrame, radius_km: float) -> DataFrame:
     for axis in _AXES:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     return (
-        pair_join(placed, around, _AXES, ("fs", "near_fs"))
+        pair_join(Side(placed, "fs"), Side(around, "near_fs"), _AXES)
         .withColumn("distance_km", great_circle_km(*_POSITION, "near_latitude", "near_longitude"))
         .where((F.col("fs") != F.col("near_fs")) & (F.col("distance_km") <= radius_km))
         .drop(*_AXES)

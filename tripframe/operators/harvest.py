@@ -52,7 +52,7 @@ class Harvest(NamedTuple):
     - invalid_dates: trip dates that asked for nothing.
     - failed_requests: requests whose answer is missing or bad, with URL and reason.
     - destinations: the airports that each trip's departures reach.
-    - stops: the flight at which a trip stopped, and its problems.
+    - stops: the flight at which a trip stopped, its problems, and the trip's `bad_flights` in all.
     - quarantine: flights that were left out, and their problems; takes the place of stops.
     """
 
@@ -97,7 +97,8 @@ def harvest(
 
     reports = {"invalid_dates": invalid_dates(trips), "destinations": destinations}
     if stop_at_bad_flight:
-        stops = materialize(first_per_key(rejected, ["trip_id"], ["call", "pos"]))
+        first_bad = first_per_key(rejected, ["trip_id"], ["call", "pos"], bad_flights=F.count("*"))
+        stops = materialize(first_bad)
         routes, failures = _before(stops, routes, failures)
         reports["stops"] = stops.drop("call")
     else:

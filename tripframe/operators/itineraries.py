@@ -23,10 +23,14 @@ from tripframe.operators.legs import (
     second_legs,
 )
 from tripframe.operators.reruns import drop_rerun_copies
-from tripframe.scaling.joins import Lookup, attach, merge_join, pair_join
+from tripframe.scaling.joins import Lookup, attach
+from tripframe.scaling.pairing import Side, pair_join
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import ITINERARY, LEG
 
+# Legs to or from one destination that agree in these columns are alternatives to each other.
+_LIKENESS = ("day_of_month", "home")
+
 
 def weekend_itineraries(
     routes: DataFrame,
@@ -66,14 +70,25 @@ def describe_legs(routes: DataFrame, lowcost_names: LowCostNames = LOWCOST_NAMES
     return flagged.withColumns({"leg": leg, "arrival_city_lat_lon": label})
 
 
-def pair_legs(first: DataFrame, second: DataFrame, per_key: DataFrame | None = None) -> DataFrame:
+def _join_legs(
+    first: DataFrame, second: DataFrame, keys: Sequence[str], **counts: Sequence[str]
+) -> DataFrame:
+    """Pair legs by `keys`, with the `counts` of a `Side`. The second's columns start inbound_."""
+    inbound_counts = {
+        f"inbound_{name}": [f"inbound_{column}" for column in columns]
+        for name, columns in counts.items()
+    }
+    inbound = Side(prefix_columns(second, "inbound_", keys), "inbound_route_id", inbound_counts)
+    return pair_join(Side(first, "route_id", counts), inbound, keys)
+
+
+def pair_legs(first: DataFrame, second: DataFrame, **counts: Sequence[str]) -> DataFrame:
     """Pair each first leg with the second legs from its destination, and add `min_total_fare`.
 
     The second leg's columns start with inbound_. Nothing ties its date to the first leg's, it may
     end at any airport, and repeated routes multiply.
     """
-    second = prefix_columns(second, "inbound_", keep=PAIR_KEYS)
-    pairs = pair_join(first, second, PAIR_KEYS, LEG_IDS, per_key)
+    pairs = _join_legs(first, second, PAIR_KEYS, **counts)
     return pairs.withColumn("min_total_fare", total_fare("minFare", "inbound_minFare"))
 
 
@@ -85,61 +100,39 @@ def counted_pairs(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) ->
     route and day, so only a pair without alternatives `is_true_total_price`.
 
     Each count is the number of like legs times the number of legs on the other side. It is worked
-    out from the legs, because a window would sort all pairs of a busy airport in one task.
+    out from the legs, because a window over the pairs would sort a busy airport's in one task.
     """
-    tallies = (
-        _like_legs(routes, search, PAIR_KEYS)
-        .groupBy(*PAIR_KEYS)
-        .agg(*_tally("first"), *_tally("second"))
-    )
-    pairs = pair_legs(first_legs(routes, search), second_legs(routes, search), tallies)
-
-    def like(leg: str, prefix: str) -> Column:
-        day = F.dayofmonth(f"{prefix}departureTime")
-        return F.col(f"like_{leg}")[_likeness(day, F.col(f"{prefix}home"))]
-
+    dated = routes.withColumn("day_of_month", F.dayofmonth("departureTime"))
+    first, second = first_legs(dated, search), second_legs(dated, search)
+    pairs = pair_legs(first, second, like_legs=_LIKENESS, legs=())
     counts = {
-        "outbound_flights_per_day": like("first", "") * F.col("second_legs"),
-        "inbound_flights_per_day": like("second", "inbound_") * F.col("first_legs"),
-        "is_true_total_price": yes_no((F.col("first_legs") == 1) & (F.col("second_legs") == 1)),
+        "outbound_flights_per_day": F.col("like_legs") * F.col("inbound_legs"),
+        "inbound_flights_per_day": F.col("inbound_like_legs") * F.col("legs"),
+        "is_true_total_price": yes_no((F.col("legs") == 1) & (F.col("inbound_legs") == 1)),
     }
-    return pairs.withColumns(counts).drop("like_first", "like_second", "first_legs", "second_legs")
-
-
-def _like_legs(routes: DataFrame, search: SearchSettings, keys: Sequence[str]) -> DataFrame:
-    """The number of `routes` per key, `leg` ('first' or 'second'), `day_of_month` and `home`."""
-    columns = [*keys, F.dayofmonth("departureTime").alias("day_of_month"), "home"]
-    first = first_legs(routes, search).select(*columns, F.lit("first").alias("leg"))
-    second = second_legs(routes, search).select(*columns, F.lit("second").alias("leg"))
-    return first.union(second).groupBy(*first.columns).agg(F.count("*").alias("routes"))
-
-
-def _likeness(day_of_month: Column, home: Column) -> Column:
-    return F.struct(day_of_month.alias("day_of_month"), home.alias("home"))
-
-
-def _routes_as(leg: str) -> Column:
-    return F.sum(F.when(F.col("leg") == leg, F.col("routes")))
-
-
-def _tally(leg: str) -> list[Column]:
-    """A destination's number of legs, and the same as a map with one entry per day and airport."""
-    entry = F.struct(_likeness(F.col("day_of_month"), F.col("home")), "routes")
-    entries = F.collect_list(F.when(F.col("leg") == leg, entry))
-    return [_routes_as(leg).alias(f"{leg}_legs"), F.map_from_entries(entries).alias(f"like_{leg}")]
+    return pairs.withColumns(counts).drop("like_legs", "legs", "inbound_like_legs", "inbound_legs")
 
 
 def pair_counts(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) -> DataFrame:
     """The two counts of alternatives when all harvests are one table, without listing a pair.
 
     One row per leg, day of month and two airports, with its routes and the pairs that they are in.
+    The window sees those rows only: at most 31 for each airport that a destination is linked to.
     """
-    airport = Window.partitionBy("destination")
+    dated = routes.withColumn("day_of_month", F.dayofmonth("departureTime"))
+    first = first_legs(dated, search).select("destination", *_LIKENESS, F.lit("first").alias("leg"))
+    second = second_legs(dated, search).select("destination", *_LIKENESS, F.lit("second"))
+    like_legs = first.union(second).groupBy(*first.columns).agg(F.count("*").alias("routes"))
+
     is_first = F.col("leg") == "first"
-    partners = F.when(is_first, _routes_as("second").over(airport)).otherwise(
-        _routes_as("first").over(airport)
+
+    def routes_at_destination(wanted: Column) -> Column:
+        return F.sum(F.when(wanted, F.col("routes"))).over(Window.partitionBy("destination"))
+
+    partners = F.when(is_first, routes_at_destination(~is_first)).otherwise(
+        routes_at_destination(is_first)
     )
-    counted = _like_legs(routes, search, ["destination"]).select(
+    counted = like_legs.select(
         "leg",
         "day_of_month",
         F.when(is_first, F.col("home")).otherwise(F.col("destination")).alias("origin"),
@@ -173,18 +166,12 @@ def strict_itineraries(routes: DataFrame, search: SearchSettings = DEFAULT_SEARC
     """
     kept = materialize(drop_rerun_copies(routes, "minFare"))
     first, second = first_legs(kept, search), return_legs(kept, search)
-    choices = merge_join(
-        first.groupBy(*ROUND_TRIP_KEYS).agg(F.count("*").alias("outbound_choices")),
-        second.groupBy(*ROUND_TRIP_KEYS).agg(F.count("*").alias("inbound_choices")),
-        ROUND_TRIP_KEYS,
-    )
-    second = prefix_columns(second, "inbound_", keep=ROUND_TRIP_KEYS)
-    trips = pair_join(first, second, ROUND_TRIP_KEYS, LEG_IDS, choices).select(
+    trips = _join_legs(first, second, ROUND_TRIP_KEYS, choices=()).select(
         *LEG_IDS,
         *ROUND_TRIP_KEYS,
         (F.col("fare") + F.col("inbound_fare")).alias("total_fare"),
         (F.col("home") == F.col("inbound_home")).alias("same_home"),
-        "outbound_choices",
+        F.col("choices").alias("outbound_choices"),
         "inbound_choices",
     )
     return trips.orderBy(F.asc_nulls_last("total_fare"), *LEG_IDS)
@@ -218,7 +205,8 @@ def open_jaw_itineraries(routes: DataFrame, search: SearchSettings = DEFAULT_SEA
     transfers = materialize(transfers.withColumn("inbound_destination", elsewhere).drop("airports"))
 
     distance = great_circle_km("latitude", "longitude", "inbound_latitude", "inbound_longitude")
-    return pair_join(transfers, second, [*keys, "inbound_destination"], LEG_IDS).select(
+    sides = Side(transfers, "route_id"), Side(second, "inbound_route_id")
+    return pair_join(*sides, [*keys, "inbound_destination"]).select(
         *LEG_IDS,
         "harvest_id",
         F.col("city").alias("arrival_city"),

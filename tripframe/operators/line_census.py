@@ -19,7 +19,8 @@ def key_census(lines: DataFrame) -> DataFrame:
     shapes = materialize(
         lines.withColumn("document", json_object("line_text", _ANY_OBJECT))
         .where(F.col("document").isNotNull())
-        .withColumns({"json_key": F.map_keys("document"), "json_type": F.transform(types, json_type)})
+        .withColumn("json_key", F.map_keys("document"))
+        .withColumn("json_type", F.transform(types, json_type))
         .groupBy("file_id", "json_key", "json_type")
         .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
     )

@@ -1,7 +1,5 @@
 """How the calls to the two services went. A response that was delivered twice counts once."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,7 @@ from tripframe.config import DEFAULT_HARVEST, HarvestSettings
 from tripframe.functions.times import seconds_between
 from tripframe.operators.requests import with_url
 from tripframe.scaling.joins import merge_join
-from tripframe.scaling.sequences import fold_earlier, slice_hot_keys, total
-from tripframe.scaling.workspace import materialize
+from tripframe.scaling.sequences import fold_earlier, line_up, total
 from tripframe.sources.responses import (
     QUOTE,
     REQUEST_KINDS,
@@ -18,10 +15,9 @@ from tripframe.sources.responses import (
     RequestKind,
     decode_quotes,
     decode_schedules,
+    union_kinds,
 )
 
-_SLICE_BITS = 16
-
 
 def call_outcomes(landed: Landed, settings: HarvestSettings = DEFAULT_HARVEST) -> DataFrame:
     """All responses with their `source`, `url`, `failure` and how many flights or quotes they list.
@@ -30,15 +26,12 @@ def call_outcomes(landed: Landed, settings: HarvestSettings = DEFAULT_HARVEST) -
     """
 
     def outcomes_of(kind: RequestKind) -> DataFrame:
-        responses = with_url(landed.of(kind), kind, settings).withColumn("source", F.lit(kind.table))
+        responses = with_url(landed.of(kind), kind, settings)
         if kind == QUOTE:
             return decode_quotes(responses).withColumnRenamed("quote_count", "listed")
         return decode_schedules(responses).withColumn("listed", F.array_size("flights"))
 
-    return reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True),
-        map(outcomes_of, REQUEST_KINDS),
-    )
+    return union_kinds({kind: outcomes_of(kind) for kind in REQUEST_KINDS})
 
 
 def failed_requests(landed: Landed, settings: HarvestSettings = DEFAULT_HARVEST) -> DataFrame:
@@ -59,7 +52,7 @@ def failed_requests(landed: Landed, settings: HarvestSettings = DEFAULT_HARVEST)
 
 
 def run_summary(trips: DataFrame, landed: Landed) -> DataFrame:
-    """Per trip: calls made, failures, flights and fares found, and the time to its last response."""
+    """Per trip: calls made, failures, flights and fares found, and the time that it took."""
     is_quote, listed = F.col("source") == QUOTE.table, F.col("listed")
     counts = {
         "schedule_calls": F.count_if(~is_quote),
@@ -84,8 +77,8 @@ def outage_streaks(landed: Landed, min_calls: int = 3) -> DataFrame:
     """Stretches of a trip's consecutive calls to one table that all came back without a list."""
     keys = ["source", "trip_id"]
     is_good = F.col("listed").isNotNull().alias("is_good")
-    calls = call_outcomes(landed).select(*keys, "response_id", "received_at", is_good).distinct()
-    calls = slice_hot_keys(materialize(calls), keys, F.shiftright("response_id", _SLICE_BITS))
+    calls = call_outcomes(landed).select(*keys, "response_id", "received_at", is_good)
+    calls = line_up(calls, keys, ["response_id"], sized_by=landed.all())
     # The bad calls of one stretch are those with the same number of good calls before them.
     calls = fold_earlier(calls, keys, ["response_id"], stretch=total(F.col("is_good").cast("int")))
     return (

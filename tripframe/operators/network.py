@@ -72,15 +72,16 @@ def earliest_arrivals(
     homes: Sequence[str] = HOMES,
     change_minutes: int = LAYOVER_MINUTES.first,
 ) -> DataFrame:
-    """Per trip and airport, the earliest arrival of a journey that leaves home on the outbound date.
+    """Per trip and airport, the earliest arrival when leaving home on the outbound date.
 
     Clocks are taken as written, so a flight may arrive before it leaves.
     """
     dates = trip_dates(trips).select("trip_id", "outbound_date").dropna()
     timed = usable_flights(flights, "arrivalTime").withColumnsRenamed(_AS_LINK)
-    timed = timed.select("trip_id", "source", "target", "departureTime", "arrivalTime").distinct()
+    timed = timed.select("trip_id", "source", "target", "departureTime", "arrivalTime")
+    lookup = Lookup(dates, ["trip_id"], fits_broadcast(dates))
     sets_out = F.col("source").isin(*homes) & (date_of("departureTime") == F.col("outbound_date"))
-    links = attach(timed, Lookup(dates, ["trip_id"], fits_broadcast(dates)), how="inner").select(
+    links = attach(timed.distinct(), lookup, how="inner", sized_by=flights).select(
         "trip_id",
         "source",
         "target",

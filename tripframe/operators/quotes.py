@@ -10,23 +10,15 @@ from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_MARKET, Market
 from tripframe.functions.fares import normalize_fare
-from tripframe.functions.times import date_of, seconds_between, time_slot
-from tripframe.scaling.sequences import (
-    fold_earlier,
-    fold_later,
-    highest,
-    lowest,
-    slice_hot_keys,
-    total,
-)
-from tripframe.scaling.workspace import materialize
+from tripframe.functions.times import date_of, seconds_between
+from tripframe.scaling.sequences import fold_earlier, fold_later, highest, line_up, lowest, total
 from tripframe.sources.responses import QUOTE, QUOTE_FAILURES, decode_quotes
 
 ROUTE_DAY = ("origin", "dest", "flight_date")
 ARRIVAL_ORDER = ("received_at", "response_id")
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-_SLICE_MINUTES = 10
+_OBSERVATION = (*ROUTE_DAY, *ARRIVAL_ORDER, "fare")
 
 
 def in_market(responses: DataFrame, market: Market) -> DataFrame:
@@ -64,7 +56,7 @@ def trip_fares(responses: DataFrame, market: Market = DEFAULT_MARKET) -> DataFra
     # Picking a number in place of the failure's name keeps this a hash aggregate.
     failures = F.lit(list(QUOTE_FAILURES))
     failure_no = F.max_by(F.array_position(failures, F.col("failure")), "response_id")
-    failure = F.element_at(failures, failure_no.cast("int"))
+    failure = F.get(failures, (failure_no - 1).cast("int"))
     quote = F.struct(F.max("response_id").alias("response_id"), failure.alias("failure"))
     return (
         decode_quotes(in_market(responses, market))
@@ -81,8 +73,7 @@ def priced_responses(responses: DataFrame, market: Market = DEFAULT_MARKET) -> D
 
 def observations(responses: DataFrame, market: Market = DEFAULT_MARKET, *also: str) -> DataFrame:
     """Each observation's route and day, arrival, `fare` and any further decoded columns."""
-    columns = [*ROUTE_DAY, *ARRIVAL_ORDER, "fare", *also]
-    return priced_responses(responses, market).select(*columns).distinct()
+    return priced_responses(responses, market).select(*_OBSERVATION, *also).distinct()
 
 
 def observed() -> Column:
@@ -90,14 +81,17 @@ def observed() -> Column:
     return F.struct(*ARRIVAL_ORDER, "fare")
 
 
-def timelines(rows: DataFrame, keys: Sequence[str] = ROUTE_DAY) -> DataFrame:
-    """Prepare rows for running values along `received_at`, by these or any finer keys."""
-    return slice_hot_keys(materialize(rows), keys, time_slot("received_at", _SLICE_MINUTES))
+def timelines(
+    responses: DataFrame, market: Market, *also: str, keys: Sequence[str] = ROUTE_DAY
+) -> DataFrame:
+    """The `observations`, lined up for folds in order of arrival by these or any finer keys."""
+    seen = priced_responses(responses, market).select(*_OBSERVATION, *also)
+    return line_up(seen, keys, ARRIVAL_ORDER, sized_by=responses)
 
 
 def fare_history(responses: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """One version per route, day and stretch of equal fares, valid until the next one begins."""
-    seen = timelines(observations(responses, market))
+    seen = timelines(responses, market)
     seen = fold_later(seen, ROUTE_DAY, ARRIVAL_ORDER, following=lowest(observed()))
     is_replaced = F.col("following.fare") != F.col("fare")
     seen = fold_earlier(seen, ROUTE_DAY, ARRIVAL_ORDER, changes=total(is_replaced.cast("int")))
@@ -117,7 +111,7 @@ def fares_as_of(
     Routes and observations are laid on one timeline, along which the latest observation is
     carried. No route is ever compared with more than that one.
     """
-    quoted = observations(responses, market).select(
+    quoted = priced_responses(responses, market).select(
         *ROUTE_DAY, "received_at", observed().alias("quote")
     )
     asked = routes.where(normalize_fare("minFare").isNull()).select(
@@ -128,9 +122,14 @@ def fares_as_of(
         "route_id",
         "harvest_id",
     )
-    events = timelines(quoted.unionByName(asked, allowMissingColumns=True))
     # An observation has no route_id, so it sorts before a route of the same second.
-    order = ["received_at", "route_id"]
+    order = ["received_at", "route_id", "quote"]
+    events = line_up(
+        quoted.unionByName(asked, allowMissingColumns=True),
+        ROUTE_DAY,
+        order,
+        sized_by=responses.select(*ROUTE_DAY).union(asked.select(*ROUTE_DAY)),
+    )
     filled = fold_earlier(events, ROUTE_DAY, order, known=highest(F.col("quote")))
     return filled.where(F.col("route_id").isNotNull()).select(
         "route_id",

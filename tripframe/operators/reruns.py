@@ -44,7 +44,7 @@ def _run_slots(slotted: DataFrame, **summaries: Column) -> DataFrame:
 
 
 def schedule_changes(routes: DataFrame) -> DataFrame:
-    """Flights added, dropped or retimed since the harvest's previous run that covered their date."""
+    """Flights added, dropped or retimed since the harvest's last run that covered their date."""
     slotted = _slotted(routes).withColumn(
         "departureDate", F.when(F.col("flightNumber").isNotNull(), date_of("departureTime"))
     )
@@ -96,7 +96,7 @@ def schedule_changes(routes: DataFrame) -> DataFrame:
 
 
 def duplicate_report(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) -> DataFrame:
-    """Per harvest: its runs, and its routes and the main search's pairs with and without repeats."""
+    """Per harvest: its runs, and its routes and search pairs with and without repeats."""
     hour = F.hour("departureTime")
     is_first = (F.col("direction") == OUTBOUND) & hour.between(*search.outbound_hours)
     is_second = hour.between(*search.inbound_hours)

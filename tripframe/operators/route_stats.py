@@ -1,17 +1,17 @@
 """Statistics over single routes. Unless a job says otherwise, repeated routes all count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.config import LOWCOST_NAMES, OUTBOUND
 from tripframe.functions.fares import normalize_fare
 from tripframe.functions.geo import great_circle_km
 from tripframe.functions.labels import flight_id
-from tripframe.functions.times import date_of, month_of
+from tripframe.functions.times import date_of, minutes_between, month_of
 from tripframe.operators.enrich import LowCostNames, flag_low_cost
 from tripframe.operators.flights import AIRPORT_CODES, FLIGHT_KEYS
 from tripframe.operators.legs import filter_direction
-from tripframe.scaling.joins import attach, summary_lookup
+from tripframe.scaling.joins import attach, merge_join, summary_lookup
 from tripframe.scaling.picks import median_per_key
 
 ALL = "(all)"
@@ -106,6 +106,56 @@ def flight_id_collisions(routes: DataFrame) -> DataFrame:
     return colliding.groupBy(*collisions.columns).agg(harvests)
 
 
+def flying_times(routes: DataFrame) -> DataFrame:
+    """The real flying time between two airports, and how far their clocks are apart, per month.
+
+    Flight times are local, so a flight seems to take its flying time plus the clock difference one
+    way and minus it the other way. The median `clock_minutes` of the two ways give both. Only
+    nonstop flights count, and only airports that are linked both ways in that month.
+    """
+    keys = ["flight_month", "origin", "dest"]
+    histogram = (
+        routes.where((F.col("stops") == 0) & F.col("arrivalTime").isNotNull())
+        .groupBy(
+            month_of("departureTime").alias("flight_month"),
+            F.col("departureAirportFsCode").alias("origin"),
+            F.col("arrivalAirportFsCode").alias("dest"),
+            minutes_between("departureTime", "arrivalTime").alias("minutes"),
+        )
+        .count()
+    )
+    there = median_per_key(histogram, keys, "minutes", "count", routes=F.sum("count"))
+    back = there.toDF("flight_month", "dest", "origin", "median_back", "routes_back")
+    return merge_join(there, back, keys).select(
+        *keys,
+        "routes",
+        "routes_back",
+        F.col("median").alias("clock_minutes"),
+        ((F.col("median") + F.col("median_back")) / 2).alias("flying_minutes"),
+        ((F.col("median") - F.col("median_back")) / 2).alias("clock_ahead_minutes"),
+    )
+
+
+def lowcost_name_gaps(routes: DataFrame, lowcost_names: LowCostNames = LOWCOST_NAMES) -> DataFrame:
+    """The unlisted names of airlines that also fly under a listed one.
+
+    Names are matched exactly, so a renamed or padded one silently loses its low-cost flag.
+    `listed_name` is the airline's most used listed name, and `share` is of all its routes.
+    """
+    names = routes.groupBy("carrierFsCode", "carrier_name").agg(F.count("*").alias("routes"))
+    is_listed = F.col("is_lowcost") == "Y"
+    usage = F.struct((-F.col("routes")).alias("rarity"), "carrier_name")
+    airline = Window.partitionBy("carrierFsCode")
+    compared = flag_low_cost(names, lowcost_names).withColumns(
+        {
+            "listed_name": F.min(F.when(is_listed, usage)).over(airline)["carrier_name"],
+            "share": F.col("routes") / F.sum("routes").over(airline),
+        }
+    )
+    gaps = compared.where(~is_listed & F.col("listed_name").isNotNull())
+    return gaps.select("carrierFsCode", "carrier_name", "listed_name", "routes", "share")
+
+
 def distinct_flight_estimates(routes: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Per departure airport, per month and in all: its routes and about how many flights they are.
 

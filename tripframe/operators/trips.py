@@ -1,19 +1,28 @@
 """Trips: the two dates for which a harvest is run, as their user typed them."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.functions.times import parse_trip_date
-from tripframe.schemas import TABLES
 
 _DATES = ["outbound_date", "inbound_date"]
 
 
 def one_trip(spark: SparkSession, outbound: str, inbound: str, trip_id: int = 1) -> DataFrame:
-    """A trips table that holds just the given two dates."""
-    return spark.createDataFrame([(trip_id, outbound, inbound, datetime.now())], TABLES["trips"])
+    """A trips table that holds just the given two dates, started now."""
+    return spark.range(trip_id, trip_id + 1, numPartitions=1).select(
+        F.col("id").alias("trip_id"),
+        F.lit(outbound).alias("outbound_date"),
+        F.lit(inbound).alias("inbound_date"),
+        F.localtimestamp().alias("started_at"),
+    )
+
+
+def trips_on(trips: DataFrame, outbound: str, inbound: str) -> DataFrame:
+    """The trips for two dates, whether or not they were typed with zero padding."""
+    for name, wanted in zip(_DATES, (outbound, inbound)):
+        trips = trips.where(parse_trip_date(name) == parse_trip_date(F.lit(wanted)))
+    return trips
 
 
 def trip_dates(trips: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ Plan = Callable[..., DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every public function of this package that takes a session and a data folder."""
+    """Every public function that this package defines for a session and a data folder."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = list(inspect.signature(function).parameters)
-            if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 found[name] = function
     return dict(sorted(found.items()))

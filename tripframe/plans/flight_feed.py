@@ -18,12 +18,13 @@ RECORD_COLUMNS = ("record_id", "trip_id", *flights.FLIGHT_KEYS, "departureTime")
 
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record with its fare, airports and airline, null where they are unknown."""
-    records = read_table(spark, data_dir, "flights").select(*RECORD_COLUMNS).distinct()
+    records = read_table(spark, data_dir, "flights").select(*RECORD_COLUMNS)
     enriched = enrich(
         flights.parse_times(records),
         trip_fares(read_table(spark, data_dir, "quote_responses")),
         first_records(read_table(spark, data_dir, "airport_records")),
         first_records(read_table(spark, data_dir, "airline_records")),
+        drop_copies=True,
     )
     return enriched.drop("quote")
 

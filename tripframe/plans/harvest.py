@@ -9,11 +9,13 @@ from tripframe.jobs.searching import trips_to_itineraries
 from tripframe.operators import requests
 from tripframe.operators.destinations import distinct_destinations
 from tripframe.operators.flights import AIRPORT_CODES, FLIGHT_KEYS, FLIGHT_TIMES
+from tripframe.operators.harvest import ROUTE_ORIGIN, harvest
 from tripframe.operators.trips import invalid_dates
 from tripframe.scaling.workspace import scratch_folder
 from tripframe.schemas import AIRPORT_DETAILS, prefixed
+from tripframe.sources.batch_tables import write_version
 from tripframe.sources.responses import DEPARTURES, read_landed
-from tripframe.sources.tables import read_table, write_table
+from tripframe.sources.tables import read_table
 
 ROUTE_COLUMNS = (
     "trip_id",
@@ -58,6 +60,15 @@ def _harvest_one_way(
     return routes.select(*ROUTE_COLUMNS)
 
 
+def harvest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and why each trip's harvest stops: one row per problem of its first bad flight."""
+    landed = read_landed(spark, data_dir)
+    # No fare ever stops a trip, so the quotes need not be read.
+    unpriced = landed._replace(quotes=landed.quotes.where(F.lit(False)))
+    stops = harvest(read_table(spark, data_dir, "trips"), unpriced).reports["stops"]
+    return stops.select(*ROUTE_ORIGIN, "direction", F.inline("problems"), "bad_flights")
+
+
 def harvest_to_itineraries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -88,8 +99,9 @@ def harvest_to_itineraries(
 
 def resume_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The requests that each trip still has to make, written with their URLs as a work list."""
-    work = requests.open_requests(read_table(spark, data_dir, "trips"), read_landed(spark, data_dir))
-    return write_table(work, f"{out_dir or scratch_folder(spark)}/open_requests").drop("url")
+    trips = read_table(spark, data_dir, "trips")
+    work = requests.open_requests(trips, read_landed(spark, data_dir))
+    return write_version(work, f"{out_dir or scratch_folder(spark)}/open_requests").drop("url")
 
 
 def outbound_request_grid(
@@ -97,7 +109,7 @@ def outbound_request_grid(
 ) -> DataFrame:
     """Every departure request of every trip. Invalid dates are written to a report."""
     trips = read_table(spark, data_dir, "trips")
-    write_table(invalid_dates(trips), f"{out_dir or scratch_folder(spark)}/invalid_dates")
+    write_version(invalid_dates(trips), f"{out_dir or scratch_folder(spark)}/invalid_dates")
     return requests.outbound_requests(trips)
 
 
@@ -115,7 +127,7 @@ def inbound_request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_request_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fare request per trip, route and day of the flight records, in place of one per flight."""
+    """One fare request per trip, route and day, in place of one per flight record."""
     flights = read_table(spark, data_dir, "flights")
     records = flights.select("record_id", "trip_id", *AIRPORT_CODES, "departureTime").distinct()
     return requests.fare_requests(records).drop("country", "currency", "locale")

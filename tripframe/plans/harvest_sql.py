@@ -37,8 +37,12 @@ JUDGED_FLIGHTS = f"""known_airports AS (
         departureAirportFsCode, arrivalAirportFsCode, departureTime, arrivalTime, q.minFare,
         {airport_details("d", "departure_")}, {airport_details("a", "arrival_")},
         c.name AS carrier_name, t.turn,
-        departureTime IS NOT NULL AND coalesce(
-            d.turn <= t.turn AND a.turn <= t.turn AND c.turn <= t.turn, false) AS is_good
+        list_filter([
+            ('bad_departure_time', departure_text, departureTime IS NOT NULL),
+            ('unknown_departure', departureAirportFsCode, d.turn <= t.turn),
+            ('unknown_arrival', arrivalAirportFsCode, a.turn <= t.turn),
+            ('unknown_carrier', carrierFsCode, c.turn <= t.turn)
+        ], lambda test: test[3] IS NOT TRUE) AS problems
     FROM turns t JOIN listed_flights f ON (f.source, f.response_id) = (t.source, t.response_id)
     LEFT JOIN known_airports d ON d.trip_id = t.trip_id AND d.fs = departureAirportFsCode
     LEFT JOIN known_airports a ON a.trip_id = t.trip_id AND a.fs = arrivalAirportFsCode
@@ -48,20 +52,30 @@ JUDGED_FLIGHTS = f"""known_airports AS (
 )"""
 
 _HARVESTED = f"""{_TURNS}, {JUDGED_FLIGHTS}, harvested AS (
-    SELECT * EXCLUDE (turn, is_good) FROM judged
-    QUALIFY bool_and(is_good) OVER (PARTITION BY trip_id ORDER BY turn)
+    SELECT * EXCLUDE (turn, problems) FROM judged
+    QUALIFY bool_and(len(problems) = 0) OVER (PARTITION BY trip_id ORDER BY turn)
 )"""
 
 HARVEST_ROUTES = f"WITH {_HARVESTED} FROM harvested"
 
 HARVEST_OUTBOUND = f"""
 WITH {_TURNS}, {JUDGED_FLIGHTS}
-SELECT * EXCLUDE (turn, is_good) FROM judged WHERE is_good AND direction = 'outbound'
+SELECT * EXCLUDE (turn, problems) FROM judged WHERE len(problems) = 0 AND direction = 'outbound'
 """
 
 HARVEST_INBOUND = f"""
 WITH {_TURNS}, {JUDGED_FLIGHTS}
-SELECT * EXCLUDE (turn, is_good) FROM judged WHERE is_good AND direction = 'inbound'
+SELECT * EXCLUDE (turn, problems) FROM judged WHERE len(problems) = 0 AND direction = 'inbound'
+"""
+
+HARVEST_STOPS = f"""
+WITH {_TURNS}, {JUDGED_FLIGHTS}, stops AS (
+    SELECT *, count(*) OVER (PARTITION BY trip_id) AS bad_flights
+    FROM judged WHERE len(problems) > 0
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY turn, pos) = 1
+)
+SELECT trip_id, response_id, pos, direction, test[1] AS problem, test[2] AS bad_value, bad_flights
+FROM (SELECT *, unnest(problems) AS test FROM stops)
 """
 
 HARVEST_TO_ITINERARIES = f"""

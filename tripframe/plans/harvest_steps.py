@@ -94,7 +94,8 @@ def first_quote_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date for which each distinct flight record is priced; null if its time is invalid."""
-    return _records(spark, data_dir).select("record_id", date_of("departureTime").alias("fare_date"))
+    day = date_of("departureTime").alias("fare_date")
+    return _records(spark, data_dir).select("record_id", day)
 
 
 def attach_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,8 @@ def attach_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airline record of the responses under the names that it has in a route."""
     airlines = sightings(read_landed(spark, data_dir).schedules(), "airlines", AIRLINE)
-    return enrich.prefix_columns(airlines, "carrier_", ["source", "response_id", "received_at", "pos"])
+    seen_in = ["source", "response_id", "received_at", "pos"]
+    return enrich.prefix_columns(airlines, "carrier_", keep=seen_in)
 
 
 def tag_direction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripframe.operators import dimensions, flights, monitoring
+from tripframe.operators import call_savings, dimensions, flights, monitoring
 from tripframe.operators.enrich import flag_low_cost
 from tripframe.scaling.workspace import scratch_folder
 from tripframe.schemas import AIRLINE, AIRPORT
+from tripframe.sources.batch_tables import write_version
 from tripframe.sources.responses import read_landed
-from tripframe.sources.tables import read_table, write_table
+from tripframe.sources.tables import read_table
 
 
 def explode_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,20 +16,25 @@ def explode_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.explode_flights(read_landed(spark, data_dir).schedules())
 
 
-def first_seen_airports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def first_seen_airports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the airport table, in which the first record seen for a code wins."""
     seen = dimensions.sightings(read_landed(spark, data_dir).schedules(), "airports", AIRPORT)
-    return write_table(dimensions.first_seen(seen), f"{out_dir or scratch_folder(spark)}/airports")
+    airports = dimensions.first_seen(seen)
+    return write_version(airports, f"{out_dir or scratch_folder(spark)}/airports")
 
 
-def first_seen_airlines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def first_seen_airlines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the airline table, first record winning, with the low-cost airlines flagged."""
     seen = dimensions.sightings(read_landed(spark, data_dir).schedules(), "airlines", AIRLINE)
     names = read_table(spark, data_dir, "lowcost_names")
     airlines = flag_low_cost(dimensions.first_seen(seen), names, "name").select(
         *AIRLINE.names, "is_lowcost", "first_seen_at", "sightings"
     )
-    return write_table(airlines, f"{out_dir or scratch_folder(spark)}/airlines")
+    return write_version(airlines, f"{out_dir or scratch_folder(spark)}/airlines")
 
 
 def airport_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def failed_request_report(
 ) -> DataFrame:
     """Every bad response with its request and reason. The written report also has the URLs."""
     report = monitoring.failed_requests(read_landed(spark, data_dir))
-    return write_table(report, f"{out_dir or scratch_folder(spark)}/failed_requests").drop("url")
+    return write_version(report, f"{out_dir or scratch_folder(spark)}/failed_requests").drop("url")
 
 
 def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +60,13 @@ def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of three or more bad calls in a row, which leave silent holes in a harvest."""
     return monitoring.outage_streaks(read_landed(spark, data_dir))
+
+
+def departure_request_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per departure call by airport, weekday and hour, to stop asking for empty hours."""
+    return call_savings.departure_yield(read_table(spark, data_dir, "departure_responses"))
+
+
+def repeated_quote_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip, the calls saved and the price drift missed by asking for each fare only once."""
+    return call_savings.repeated_quotes(read_table(spark, data_dir, "quote_responses"))

@@ -1,10 +1,10 @@
 """The results of plans.responses, stated in DuckDB SQL."""
 
-from tripframe.plans.shared_sql import CALLS, SCHEDULES, lowcost, yes_no
+from tripframe.plans.shared_sql import CALLS, QUOTES, SCHEDULES, lowcost, yes_no
 
 _AS_SEEN = "PARTITION BY fs ORDER BY received_at, source = 'route_responses', response_id, pos"
 
-EXPLODE_FLIGHTS = f"WITH {SCHEDULES} FROM listed_flights"
+EXPLODE_FLIGHTS = f"WITH {SCHEDULES} SELECT * EXCLUDE (departure_text) FROM listed_flights"
 
 FIRST_SEEN_AIRPORTS = f"""
 WITH {SCHEDULES}
@@ -63,3 +63,24 @@ SELECT source, min(response_id) AS first_response_id, trip_id, max(response_id)
     count(*) AS calls, min(received_at) AS began_at, max(received_at) AS ended_at
 FROM numbered WHERE listed IS NULL GROUP BY source, trip_id, island HAVING count(*) >= 3
 """
+
+DEPARTURE_REQUEST_YIELD = f"""
+WITH {SCHEDULES}
+SELECT origin, isodow(flight_date)::INT AS weekday, hour_of_day, count(*) AS calls,
+    sum(len(listed))::BIGINT AS flights, avg((len(listed) = 0)::INT) AS empty_share
+FROM schedules WHERE source = 'departure_responses' AND failure IS NULL GROUP BY ALL
+"""
+
+REPEATED_QUOTE_CALLS = f"""
+WITH {QUOTES}, compared AS (
+    SELECT *, count(DISTINCT minFare) OVER request AS fares,
+        min(minFare) FILTER (minFare > 0) OVER request AS lowest
+    FROM quotes
+    WINDOW request AS (PARTITION BY trip_id, country, currency, locale, origin, dest, flight_date)
+)
+SELECT trip_id, count(*) FILTER (is_last) AS requests,
+    count(*) FILTER (NOT is_last) AS repeated_calls,
+    count(*) FILTER (is_last AND fares > 1) AS drifted_requests,
+    max(minFare / lowest - 1) FILTER (minFare > 0) AS widest_drift
+FROM compared GROUP BY trip_id
+"""

@@ -28,6 +28,17 @@ def flight_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_stats.flight_id_collisions(read_table(spark, data_dir, "routes"))
 
 
+def route_flying_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long flights really take, and each destination's clock change, from local times alone."""
+    return route_stats.flying_times(read_table(spark, data_dir, "routes"))
+
+
+def lowcost_name_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings under which listed low-cost airlines lose their flag, to add them to the list."""
+    routes = read_table(spark, data_dir, "routes")
+    return route_stats.lowcost_name_gaps(routes, read_table(spark, data_dir, "lowcost_names"))
+
+
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that were added, dropped or retimed between the runs of a harvest."""
     return reruns.schedule_changes(read_table(spark, data_dir, "routes"))

@@ -55,6 +55,31 @@ SELECT {flight_id("r")} AS flight_id, count(DISTINCT ({_FLIGHT})) AS flights,
 FROM routes r WHERE flightNumber IS NOT NULL GROUP BY 1 HAVING flights > 1
 """
 
+ROUTE_FLYING_TIMES = """
+WITH ways AS (
+    SELECT strftime(departureTime, '%Y-%m') AS flight_month, departureAirportFsCode AS origin,
+        arrivalAirportFsCode AS dest, count(*) AS routes,
+        median(trunc(epoch(arrivalTime - departureTime) / 60)) AS clock_minutes
+    FROM routes WHERE stops = 0 AND arrivalTime IS NOT NULL GROUP BY ALL
+)
+SELECT a.*, b.routes AS routes_back, (a.clock_minutes + b.clock_minutes) / 2 AS flying_minutes,
+    a.clock_minutes - flying_minutes AS clock_ahead_minutes
+FROM ways a JOIN ways b ON (a.flight_month, a.origin, a.dest) = (b.flight_month, b.dest, b.origin)
+"""
+
+LOWCOST_NAME_GAPS = f"""
+WITH names AS (
+    SELECT carrierFsCode, carrier_name, {lowcost("carrier_name")} AS listed, count(*) AS routes
+    FROM routes GROUP BY ALL
+), airlines AS (
+    SELECT carrierFsCode, sum(routes) AS all_routes,
+        first(carrier_name ORDER BY routes DESC, carrier_name) FILTER (listed) AS listed_name
+    FROM names GROUP BY ALL
+)
+SELECT carrierFsCode, carrier_name, listed_name, routes, routes / all_routes AS share
+FROM names JOIN airlines USING (carrierFsCode) WHERE NOT listed AND listed_name IS NOT NULL
+"""
+
 SCHEDULE_CHANGES = f"""
 WITH {_RUNS}, timetable AS (
     SELECT harvest_id, run_no::INT AS run_no, {_FLIGHT}, departureTime::DATE AS departureDate,

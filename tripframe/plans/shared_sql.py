@@ -158,7 +158,9 @@ SCHEDULES = f"""schedules AS (
         )
     )
 ), listed_flights AS (
-    SELECT source, response_id, pos, trip_id, {flight_fields("flight")} FROM (
+    SELECT source, response_id, pos, trip_id, {flight_fields("flight")},
+        flight ->> 'departureTime' AS departure_text
+    FROM (
         SELECT source, response_id, trip_id, unnest(listed) AS flight,
             (generate_subscripts(listed, 1) - 1)::INT AS pos
         FROM schedules

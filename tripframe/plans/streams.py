@@ -41,7 +41,9 @@ def stream_round_trips(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.catch_up(stream_table(spark, data_dir, "routes", BATCH_BYTES))
 
 
-def stream_latest_fares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_fares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a table of current and lowest fares up to date as quotes arrive."""
     job = LatestFares(spark, out_dir or scratch_folder(spark))
     return job.catch_up(stream_table(spark, data_dir, "quote_responses", BATCH_BYTES))

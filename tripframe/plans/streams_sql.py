@@ -11,7 +11,7 @@ WITH {SCHEDULES}, {QUOTES}, turns AS (
         row_number() OVER (PARTITION BY trip_id ORDER BY direction DESC, response_id) AS turn
     FROM schedules
 ), {JUDGED_FLIGHTS}
-SELECT * EXCLUDE (turn, is_good) FROM judged WHERE is_good
+SELECT * EXCLUDE (turn, problems) FROM judged WHERE len(problems) = 0
 """
 
 INCREMENTAL_DESTINATIONS = f"""

@@ -1,15 +1,24 @@
-"""Find the keys that are too heavy for one task."""
+"""Find the keys that are too heavy for one task, and spread their rows over lanes.
+
+Being listed as hot only decides how a key is processed. Every method gives the same rows.
+Lanes are chosen by hashing, never at random, so a retried task sends each row where it went before.
+"""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.scaling.limits import HOT_KEY_ROWS
+from tripframe.scaling.limits import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # A key that is not among this many heaviest ones carries under 0.01% of the work, so the plain
 # method serves it. The list holds a few numbers per key, which bounds its broadcast.
 _LISTED_KEYS = 10_000
+# Seeing this many rows of a key that is just hot gives its size to about a tenth.
+_ROWS_SEEN_OF_HOT_KEY = 100
+# More lanes than partitions even out the lanes that happen to hash to the same partition.
+LANES_PER_PARTITION = 4
 
 
 def fingerprint(keys: Sequence[str]) -> Column:
@@ -17,6 +26,11 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(",".join(keys)), *keys)
 
 
+def with_key_types(frame: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cast the keys as `model` has them: equal keys of different types differ in fingerprint."""
+    return frame.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})
+
+
 def heaviest(heavy: DataFrame, weight: Column) -> DataFrame | None:
     """The heaviest rows as a small, fixed table; None if there are no rows."""
     listed = heavy.orderBy(weight.desc()).limit(_LISTED_KEYS).toArrow()
@@ -24,14 +38,21 @@ def heaviest(heavy: DataFrame, weight: Column) -> DataFrame | None:
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
-    """The `fingerprint` and `key_rows` of the hot keys of each key set, counted in one pass."""
+    """The `fingerprint` and estimated `key_rows` of each key set's hot keys; None without any.
+
+    One pass reads the key columns. It counts only a sample, so next to nothing is shuffled.
+    """
+    limit = HOT_KEY_ROWS.of(rows)
+    share = min(1.0, _ROWS_SEEN_OF_HOT_KEY / limit)
     fingerprints = F.explode(F.array(*[fingerprint(keys) for keys in key_sets]))
-    counts = (
-        rows.select(fingerprints.alias("fingerprint"))
+    sizes = (
+        rows.select(*dict.fromkeys(chain(*key_sets)))
+        .sample(share, seed=0)
+        .select(fingerprints.alias("fingerprint"))
         .groupBy("fingerprint")
-        .agg(F.count("*").alias("key_rows"))
+        .agg((F.count("*") / share).alias("key_rows"))
     )
-    return heaviest(counts.where(F.col("key_rows") > HOT_KEY_ROWS.of(rows)), F.col("key_rows"))
+    return heaviest(sizes.where(F.col("key_rows") > limit), F.col("key_rows"))
 
 
 def mark_listed(rows: DataFrame, keys: Sequence[str], listed: DataFrame) -> DataFrame:
@@ -41,3 +62,19 @@ def mark_listed(rows: DataFrame, keys: Sequence[str], listed: DataFrame) -> Data
         .join(F.broadcast(listed), "fingerprint", "left")
         .drop("fingerprint")
     )
+
+
+def lane_count(frame: DataFrame, size: str, lane_rows: float) -> Column:
+    """The lanes for a key whose rows the column `size` counts; one for an unlisted key."""
+    most = LANES_PER_PARTITION * SHUFFLE_PARTITIONS.of(frame)
+    return F.least(F.greatest(F.ceil(F.col(size) / lane_rows), F.lit(1)), F.lit(most))
+
+
+def one_lane(lanes: Column, *columns: str) -> Column:
+    """The lane that the values of `columns` hash to."""
+    return F.when(lanes > 1, F.pmod(F.xxhash64(*columns), lanes)).otherwise(0)
+
+
+def every_lane(lanes: Column) -> Column:
+    """A generator that copies a row to each of its key's lanes."""
+    return F.explode(F.sequence(F.lit(0), lanes - 1))

@@ -1,11 +1,7 @@
-"""Equi-joins that split their hot keys.
+"""Many-to-one joins that broadcast only what was measured, and salt their hot keys otherwise.
 
-Adaptive execution is not enough for two shapes that are common here. It cannot split a join whose
-one side is an aggregate on the join keys, and it judges skew by input size, which says little
-when a key's output is the product of its two sides.
-
-Both joins count their keys first and are plain joins when no key is hot. Lanes are chosen by
-hashing, never at random, so a retried task sends every row where it went before.
+Adaptive execution cannot split a skewed join whose other side is an aggregate on the join keys,
+and nearly every lookup here is one.
 """
 
 from collections.abc import Sequence
@@ -14,13 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.scaling.hot_keys import find_hot_keys, fingerprint, heaviest, mark_listed
-from tripframe.scaling.limits import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
+from tripframe.scaling.hot_keys import (
+    LANES_PER_PARTITION,
+    every_lane,
+    find_hot_keys,
+    lane_count,
+    mark_listed,
+    one_lane,
+    with_key_types,
+)
+from tripframe.scaling.limits import BROADCAST_BYTES, HOT_KEY_ROWS, LITERAL_LIST_ROWS
 from tripframe.scaling.workspace import materialize
 
-# More lanes than partitions even out the lanes that happen to hash to the same partition.
-_LANES_PER_PARTITION = 4
-
 
 class Lookup(NamedTuple):
     """A table with at most one row per key. Set `small` from `fits_broadcast` only."""
@@ -49,21 +50,37 @@ def merge_join(
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter that lets the scan of a long history skip what cannot match a few new rows.
+
+    It lists their values if they are few, and spans them otherwise.
+    """
+    most = LITERAL_LIST_ROWS.of(rows)
+    values = [value for (value,) in rows.select(column).distinct().take(most + 1)]
+    if len(values) <= most:
+        return F.col(column).isin(values)
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
+def attach(
+    rows: DataFrame, *lookups: Lookup, how: str = "left", sized_by: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of each lookup to the rows that match it; they replace namesakes.
 
     The rows of a hot key are spread over several lanes, and its lookup row is copied to each.
-    `how` is "left" or "inner".
+    `how` is "left" or "inner". Hot keys are looked for in `sized_by` if that is given: a frame with
+    the same keys that is cheaper to read than `rows`, such as the one they were deduplicated from.
     """
     shuffled = [lookup.keys for lookup in lookups if not lookup.small]
-    hot = find_hot_keys(rows, *shuffled) if shuffled else None
+    hot = find_hot_keys(rows if sized_by is None else sized_by, *shuffled) if shuffled else None
     added = [name for table, keys, _ in lookups for name in table.columns if name not in keys]
     joined = kept = rows.drop(*added)
-    for table, keys, small in lookups:
+    # Narrow lookups go first, so that the wide ones' columns pass through fewer shuffles.
+    for table, keys, small in sorted(lookups, key=lambda one: (one.small, len(one.table.columns))):
         if small:
             joined = joined.join(F.broadcast(table), list(keys), how)
         elif hot is None:
-            joined = joined.join(table, list(keys), how)
+            joined = merge_join(joined, table, keys, how)
         else:
             joined = _salted_join(joined, table, keys, how, hot, kept.columns)
     return joined.select(*kept.columns, *added)
@@ -77,88 +94,9 @@ def _salted_join(
     hot: DataFrame,
     spread_by: Sequence[str],
 ) -> DataFrame:
-    lanes = _lane_count(rows, "key_rows", HOT_KEY_ROWS.of(rows) / _LANES_PER_PARTITION)
-    spread = mark_listed(rows, keys, hot).withColumn("lane", _one_lane(lanes, *spread_by))
-    table = _with_key_types(table, rows, keys)
-    copied = mark_listed(table, keys, hot).withColumn("lane", _every_lane(lanes))
-    return spread.drop("key_rows").join(copied.drop("key_rows"), [*keys, "lane"], how).drop("lane")
-
-
-def pair_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    ids: tuple[str, str],
-    per_key: DataFrame | None = None,
-) -> DataFrame:
-    """Inner many-to-many join, for jobs whose result is the list of matches.
-
-    The matches of a crowded key form a rectangle, which is cut into tiles that different tasks
-    produce. `ids` names a column of each side that tells its rows apart. `per_key`, if given, has
-    one row per key, and its columns are added to the key's matches in the same shuffle.
-    """
-    sides = [left, right] if per_key is None else [left, right, per_key]
-    crowded = _crowded_keys(left, right, keys)
-    if crowded is not None:
-        # Each side picks one lane along its own axis and is copied along the other.
-        axis_ids = [(ids[0], None), (None, ids[1]), (None, None)]
-        sides = [
-            _deal_to_tiles(_with_key_types(side, left, keys), keys, crowded, *axes)
-            for side, axes in zip(sides, axis_ids)
-        ]
-        keys = [*keys, "left_lane", "right_lane"]
-    joined = sides[0]
-    for side in reversed(sides[1:]):
-        joined = merge_join(joined, side, keys)
-    return joined.drop("left_lane", "right_lane")
-
-
-def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    key = fingerprint(keys).alias("fingerprint")
-    sizes = (
-        left.select(key, F.lit(True).alias("is_left"))
-        .union(_with_key_types(right, left, keys).select(key, F.lit(False)))
-        .groupBy("fingerprint")
-        .agg(
-            F.count_if("is_left").alias("left_rows"),
-            F.count_if(~F.col("is_left")).alias("right_rows"),
-        )
-    )
-    rows = F.col("left_rows") + F.col("right_rows")
-    matches = F.col("left_rows").cast("double") * F.col("right_rows")
-    crowded = (matches > TILE_ROWS.of(left) ** 2) | (rows > HOT_KEY_ROWS.of(left))
-    return heaviest(sizes.where(crowded), matches + rows)
-
-
-def _deal_to_tiles(
-    side: DataFrame,
-    keys: Sequence[str],
-    crowded: DataFrame,
-    left_id: str | None,
-    right_id: str | None,
-) -> DataFrame:
-    dealt = mark_listed(side, keys, crowded)
-    for axis, row_id in (("left", left_id), ("right", right_id)):
-        lanes = _lane_count(side, f"{axis}_rows", TILE_ROWS.of(side))
-        lane = _one_lane(lanes, row_id) if row_id else _every_lane(lanes)
-        dealt = dealt.withColumn(f"{axis}_lane", lane).drop(f"{axis}_rows")
-    # A stated number of partitions keeps Spark from merging tiles because their input is small.
-    return dealt.repartition(SHUFFLE_PARTITIONS.of(side), *keys, "left_lane", "right_lane")
-
-
-def _with_key_types(frame: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Equal keys have equal fingerprints only if their types are equal too."""
-    return frame.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})
-
-
-def _lane_count(frame: DataFrame, size: str, lane_rows: float) -> Column:
-    most = _LANES_PER_PARTITION * SHUFFLE_PARTITIONS.of(frame)
-    return F.least(F.greatest(F.ceil(F.col(size) / lane_rows), F.lit(1)), F.lit(most))
-
-
-def _one_lane(lanes: Column, *columns: str) -> Column:
-    return F.when(lanes > 1, F.pmod(F.xxhash64(*columns), lanes)).otherwise(0)
-
-
-def _every_lane(lanes: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), lanes - 1))
+    lanes = lane_count(rows, "key_rows", HOT_KEY_ROWS.of(rows) / LANES_PER_PARTITION)
+    spread = mark_listed(rows, keys, hot).withColumn("lane", one_lane(lanes, *spread_by))
+    table = with_key_types(table, rows, keys)
+    copied = mark_listed(table, keys, hot).withColumn("lane", every_lane(lanes))
+    joined = merge_join(spread.drop("key_rows"), copied.drop("key_rows"), [*keys, "lane"], how)
+    return joined.drop("lane")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column
 ) -> DataFrame:
     """Each key's row with the lowest `order`, whole, plus any aggregates over all its rows."""
     return _pick(rows, keys, order, F.min_by, totals)
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column
 ) -> DataFrame:
     """Each key's row with the highest `order`, whole, plus any aggregates over all its rows."""
     return _pick(rows, keys, order, F.max_by, totals)
@@ -46,7 +46,7 @@ def top_per_key(
 
 
 def median_per_key(
-    histogram: DataFrame, keys: Sequence[str], value: str, weight: str, **totals: Column
+    histogram: DataFrame, keys: Sequence[str], value: str, weight: str, /, **totals: Column
 ) -> DataFrame:
     """The exact `median` per key, plus any aggregates over the histogram.
 

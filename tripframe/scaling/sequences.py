@@ -10,7 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripframe.scaling.hot_keys import find_hot_keys, mark_listed
+from tripframe.scaling.hot_keys import LANES_PER_PARTITION, find_hot_keys, mark_listed
+from tripframe.scaling.limits import SHUFFLE_PARTITIONS
+from tripframe.scaling.workspace import materialize
 
 _SLICE = "hot_slice"
 
@@ -38,16 +40,28 @@ def lowest(value: Column) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], slice_no: Column) -> DataFrame:
-    """Prepare rows for the folds. `slice_no` must never decrease along their order.
+def line_up(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame
+) -> DataFrame:
+    """The distinct rows, prepared for folds along `order` by these or any finer keys.
 
-    This counts the keys, so materialize rows that are costly to compute.
+    Hot keys are looked for in `sized_by`: the input from which the rows were decoded, which has the
+    same keys and is cheaper to read. Their slices are ranges of equally many rows, so a burst
+    within one second is split like anything else.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(sized_by, keys)
     if hot is None:
-        return rows
-    sliced = F.when(F.col("key_rows").isNotNull(), slice_no)
-    return mark_listed(rows, keys, hot).withColumn(_SLICE, sliced).drop("key_rows")
+        return rows.repartition(*keys).distinct()
+    marked = mark_listed(rows.distinct(), keys, hot)
+    is_hot = F.col("key_rows").isNotNull()
+    sliced = (
+        marked.where(is_hot)
+        .repartitionByRange(LANES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows), *keys, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+    )
+    # The bounds of the ranges may differ from one run of the plan to the next, so it runs once.
+    both = sliced.unionByName(marked.where(~is_hot), allowMissingColumns=True)
+    return materialize(both.drop("key_rows"))
 
 
 def fold_earlier(
@@ -90,8 +104,8 @@ def _fold(
         rows = rows.join(carries, partition, "left")
         carried = {name: F.col("carried")[name] for name in folds}
 
-    running = {
-        name: fold.merge(carried[name], over_preceding(fold.aggregate(fold.value), partition, order))
-        for name, fold in folds.items()
-    }
+    running = {}
+    for name, fold in folds.items():
+        within_slice = over_preceding(fold.aggregate(fold.value), partition, order)
+        running[name] = fold.merge(carried[name], within_slice)
     return rows.withColumns(running).drop("carried")

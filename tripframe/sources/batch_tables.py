@@ -3,15 +3,18 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripframe.scaling.joins import merge_join
+from tripframe.scaling.joins import among_values_of, merge_join
 from tripframe.scaling.picks import last_per_key, top_per_key
 from tripframe.schemas import LONG, record
 from tripframe.sources.folders import Folder
 
+# The file that marks a keyed table's batch as holding all rows that were current by then.
+_COMPLETE = "_COMPLETE"
+
 
 class BatchTable:
     """A table with one `batch=N` partition per write. It takes one writer at a time.
@@ -34,7 +37,9 @@ class BatchTable:
         self._folder = Folder(spark, path)
 
     def batches(self) -> list[int]:
-        names = [name for name in self._folder.names() if name.startswith("batch=")]
+        names = [name for name in self._folder.names() if not name.startswith(("_", "."))]
+        if not all(name.startswith("batch=") for name in names):
+            raise ValueError(f"{self.path} holds files that were not written as batches")
         return sorted(int(name.removeprefix("batch=")) for name in names)
 
     def next_batch(self) -> int:
@@ -52,53 +57,119 @@ class BatchTable:
             batch = self.next_batch()
         if not self.has(batch):
             pending = f"_pending-{uuid.uuid4().hex}"
-            writer = rows.select(*self.schema.names).write.partitionBy(self._partition_by)
-            writer.parquet(f"{self.path}/{pending}")
+            self._write(rows, batch, pending)
             self._folder.rename(pending, f"batch={batch}")
         return batch
 
-    def read_numbered(self) -> DataFrame:
-        """All rows stored by now, each with the number of its `batch`."""
+    def _write(self, rows: DataFrame, batch: int, name: str) -> None:
+        writer = rows.select(*self.schema.names).write.partitionBy(self._partition_by)
+        writer.parquet(f"{self.path}/{name}")
+
+    def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given or else all stored batches, each with the number of its `batch`."""
         schema = record(self.schema, batch=LONG)
-        if not self.batches():
+        batches = self.batches() if batches is None else batches
+        if not batches:
+            # The limit tells the optimizer that there are no rows, so joins with them vanish.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches])
+        return rows.select(*schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows stored by now, or those of the batches before a given one."""
-        rows = self.read_numbered()
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        wanted = [batch for batch in self.batches() if before is None or batch < before]
+        return self.read_numbered(wanted).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self.read_numbered().where(F.col("batch") == batch).drop("batch")
+        return self.read_numbered([batch]).drop("batch")
+
+    def append_and_read(self, rows: DataFrame) -> DataFrame:
+        """Store the rows as the next batch, and return them as stored."""
+        return self.read_batch(self.append(rows))
+
+    def next_ids(self, column: str) -> Column:
+        """Ids for the rows of the next batch: all different, and higher than any stored one.
+
+        They have gaps, which is what lets every task number its rows without asking another.
+        """
+        highest = (
+            self.read_batch(batch).agg(F.max(column)).first()[0]
+            for batch in reversed(self.batches())
+        )
+        last_id = next((found for found in highest if found is not None), 0)
+        return last_id + 1 + F.monotonically_increasing_id()
+
+
+def write_version(frame: DataFrame, path: str) -> DataFrame:
+    """Store a table that every run computes anew, and return it as stored.
+
+    Each run's version is a batch of its own, so the highest batch is the current table.
+    """
+    return BatchTable(frame.sparkSession, path, frame.schema).append_and_read(frame)
 
 
 class KeyedTable(BatchTable):
     """A table with one current row per key: a later batch's row replaces an earlier one's.
 
-    A batch holds changed rows only, so a write costs what the change costs and not what the table
-    does. To compact the table, append what `read` returns to a new one.
+    Most batches hold changed rows only, so a write costs what the change costs and not what the
+    table does. Each multiple of `compact_every` holds all current rows, and reading starts from the
+    latest of those, so a read does not grow with the table's age. Older batches stay as history.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        compact_every: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self._compact_every = compact_every
+
+    def _write(self, rows: DataFrame, batch: int, name: str) -> None:
+        if batch % self._compact_every or not self.batches():
+            super()._write(rows, batch, name)
+            return
+        changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
+        super()._write(self._latest(self._versions(batch).unionByName(changes)), batch, name)
+        self._folder.touch(f"{name}/{_COMPLETE}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a given batch."""
-        versions = self.read_numbered()
-        if before is not None:
-            versions = versions.where(F.col("batch") < before)
-        if len(self.batches()) > 1:
-            versions = top_per_key(versions, self.keys, [F.desc("batch")], 1, "version_rank")
+        versions = self._versions(before)
+        if len(self._batches_in_force(before)) > 1:
+            versions = self._latest(versions)
         return versions.select(*self.schema.names)
 
-    def merge(self, rows: DataFrame, order: Sequence[str]) -> int:
-        """Insert new keys and update those whose incoming row is higher by `order`."""
+    def _batches_in_force(self, before: int | None) -> list[int]:
+        """The batches from the latest complete one on."""
+        in_force = []
+        for batch in reversed(self.batches()):
+            if before is None or batch < before:
+                in_force.append(batch)
+                if self._folder.has(f"batch={batch}/{_COMPLETE}"):
+                    break
+        return in_force
+
+    def _versions(self, before: int | None) -> DataFrame:
+        return self.read_numbered(self._batches_in_force(before))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return top_per_key(versions, self.keys, [F.desc("batch")], 1, "version_rank")
+
+    def merge(self, rows: DataFrame, order: Sequence[str], narrow_by: str) -> int:
+        """Insert new keys and update those whose incoming row is higher by `order`.
+
+        `narrow_by` is a key column with few values per merge. Only stored rows with those are read.
+        """
         incoming = last_per_key(rows.select(*self.schema.names), self.keys, order)
-        stored = self.read().select(*self.keys, F.struct(*order).alias("stored"))
+        if not self.batches():
+            return self.append(incoming)
+        stored = self.read().where(among_values_of(rows, narrow_by))
+        stored = stored.select(*self.keys, F.struct(*order).alias("stored"))
         changes = merge_join(incoming, stored, self.keys, "left").where(
             F.col("stored").isNull() | (F.struct(*order) > F.col("stored"))
         )

@@ -4,11 +4,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder that need not exist yet. Nothing here removes or replaces an entry."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_path(self) -> str:
+        """The path with its file system and from its root, as any other session can use it."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
@@ -18,6 +24,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
 
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.createNewFile(self._to_path(self._path, name))
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
         source, target = self._to_path(self._path, name), self._to_path(self._path, new_name)

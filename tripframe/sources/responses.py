@@ -3,6 +3,8 @@
 A bad response never raises. It gets a `failure` and gives no flights or no fare.
 """
 
+from collections.abc import Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,16 +62,23 @@ class Landed(NamedTuple):
     def schedules(self) -> DataFrame:
         return schedule_responses(self.departures, self.routes)
 
+    def all(self) -> DataFrame:
+        return union_kinds(dict(zip(REQUEST_KINDS, self)))
+
 
 def read_landed(spark: SparkSession, data_dir: str) -> Landed:
     return Landed(*(read_table(spark, data_dir, kind.table) for kind in REQUEST_KINDS))
 
 
+def union_kinds(frames: Mapping[RequestKind, DataFrame]) -> DataFrame:
+    """Responses of several kinds as one table, with the name of each row's own as `source`."""
+    tagged = [frame.withColumn("source", F.lit(kind.table)) for kind, frame in frames.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+
 def schedule_responses(departures: DataFrame, routes: DataFrame) -> DataFrame:
-    """Both schedule tables as one, with each row's table name as `source`."""
-    return departures.withColumn("source", F.lit(DEPARTURES.table)).unionByName(
-        routes.withColumn("source", F.lit(ROUTE_SCHEDULE.table)), allowMissingColumns=True
-    )
+    """Both schedule tables as one, with `source`."""
+    return union_kinds({DEPARTURES: departures, ROUTE_SCHEDULE: routes})
 
 
 def decode_schedules(

@@ -26,9 +26,3 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A stream's plain path must be a folder, but a pattern may also match a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}")).select(*TABLES[name].names)
-
-
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new table and return it as stored. A path that is in use is an error."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -4,6 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripframe.sources.folders import Folder
+
 VIEW_LIFETIME = timedelta(hours=48)
 SYSTEM_CLOCK = "current_timestamp()"
 
@@ -28,7 +30,8 @@ def publish_table_view(
     clock: str = SYSTEM_CLOCK,
 ) -> None:
     """Like `publish_view`, but of a stored table and in the catalog, for other sessions to read."""
-    _create(spark, "VIEW", name, f"parquet.{_quoted(path)}", lifetime, clock)
+    files = f"parquet.{_quoted(Folder(spark, path).full_path())}"
+    _create(spark, "VIEW", name, files, lifetime, clock)
 
 
 def _create(

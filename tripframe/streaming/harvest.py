@@ -1,5 +1,7 @@
 """Harvest while the schedule responses arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -10,12 +12,13 @@ from tripframe.operators.dimensions import trip_records
 from tripframe.operators.harvest import decode_calls, judge_flights, split_flights
 from tripframe.operators.quotes import trip_fares
 from tripframe.operators.requests import listed_flights
-from tripframe.scaling.joins import merge_join
+from tripframe.scaling.joins import among_values_of, merge_join
+from tripframe.scaling.overlap import run_together
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import BOOLEAN, DATE, FLIGHT, INT, LONG, STRING, only, record
 from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.responses import ROUTE_SCHEDULE, decode_schedules
-from tripframe.streaming.job import StatefulJob, StreamJob, within_range_of
+from tripframe.streaming.job import StatefulJob, StreamJob
 
 _RESPONSE = ["source", "response_id"]
 _CALL = record(
@@ -74,18 +77,25 @@ class RouteIngest(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         records = self._settings.records
         decoded = materialize(decode_calls(rows.dropDuplicates(_RESPONSE), records))
-        of_these_trips = within_range_of(decoded, "trip_id")
+        of_these_trips = among_values_of(decoded, "trip_id")
         earlier_calls = self._calls.read(before=batch).where(of_these_trips)
         calls = merge_join(decoded, earlier_calls, _RESPONSE, "left_anti")
 
-        airports = _remember(self._airports, trip_records(decoded, "airports"), of_these_trips, batch)
-        airlines = _remember(self._airlines, trip_records(decoded, "airlines"), of_these_trips, batch)
+        remember = partial(_remember, of_these_trips=of_these_trips, batch=batch)
+        airports, airlines = run_together(
+            rows.sparkSession,
+            partial(remember, self._airports, trip_records(decoded, "airports")),
+            partial(remember, self._airlines, trip_records(decoded, "airlines")),
+        )
         fares = trip_fares(self._quotes.where(of_these_trips), self._settings.market)
         judged = materialize(judge_flights(calls, fares, airports, airlines))
         routes, rejected = split_flights(judged, records)
-        self._routes.append(routes, batch)
-        self._quarantine.append(rejected, batch)
-        self._calls.append(calls, batch)
+        run_together(
+            rows.sparkSession,
+            partial(self._routes.append, routes, batch),
+            partial(self._quarantine.append, rejected, batch),
+            partial(self._calls.append, calls, batch),
+        )
 
     def result(self) -> DataFrame:
         return self._routes.read()

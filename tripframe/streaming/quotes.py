@@ -7,17 +7,17 @@ from tripframe.config import DEFAULT_MARKET, Market
 from tripframe.operators.quotes import (
     ARRIVAL_ORDER,
     ROUTE_DAY,
-    observations,
     observed,
     priced_responses,
     timelines,
 )
-from tripframe.scaling.joins import Lookup, attach
+from tripframe.scaling.joins import Lookup, among_values_of, attach
 from tripframe.scaling.picks import last_per_key
 from tripframe.scaling.sequences import fold_earlier, highest
+from tripframe.scaling.workspace import materialize
 from tripframe.sources.batch_tables import BatchTable, KeyedTable
 from tripframe.sources.responses import decode_quotes
-from tripframe.streaming.job import StatefulJob, StreamJob, within_range_of
+from tripframe.streaming.job import StatefulJob, StreamJob
 
 _OBSERVATION = """
     origin string, dest string, flight_date date,
@@ -68,8 +68,8 @@ class FareDropAlerts(StreamJob):
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERT)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        seen = timelines(observations(rows, self._market))
-        stored = self._last_seen.read(before=batch).where(within_range_of(seen, "flight_date"))
+        seen = materialize(timelines(rows, self._market))
+        stored = self._last_seen.read(before=batch).where(among_values_of(seen, "flight_date"))
         last = Lookup(stored.select(*ROUTE_DAY, observed().alias("stored")), ROUTE_DAY)
         new = attach(seen, last).where(F.col("stored").isNull() | (observed() > F.col("stored")))
 
@@ -110,5 +110,5 @@ class FailureRates(StatefulJob):
                 F.count_if(~has_failed & F.col("minFare").isNull()).alias("unpriced"),
             )
         )
-        failure_rate = F.col("failed") / F.col("calls")
-        return counts.withColumns({"window_start": F.col("window.start"), "failure_rate": failure_rate})
+        rate = F.col("failed") / F.col("calls")
+        return counts.withColumns({"window_start": F.col("window.start"), "failure_rate": rate})
