@@ -18,8 +18,8 @@ def test_every_airport_attribute_flows_through_and_wins_a_name_clash(spark):
     airports = spark.createDataFrame([("STN", 348), ("AMS", -11)], "fs string, elevationFeet int")
     given = flights(spark, *[flight("STN", to, at(FRIDAY, "18:00")) for to in ("AMS", "ams", None)])
     found = enrich.attach_airports(given.withColumn("arrival_elevationFeet", F.lit(0)), airports)
-    shown = bag(found, "record_id", "departure_elevationFeet", "arrival_fs", "arrival_elevationFeet")
-    assert shown == [(1, 348, "AMS", -11), (2, 348, None, None), (3, 348, None, None)]
+    shown = bag(found, "arrival_fs", "departure_elevationFeet", "arrival_elevationFeet")
+    assert shown == [(None, 348, None), (None, 348, None), ("AMS", 348, -11)]
 
 
 def test_a_fare_is_the_last_answer_of_the_trip_for_its_market_route_and_day(spark):

@@ -13,6 +13,7 @@ STATEMENTS = {
     for name, plan in PLANS.items()
 }
 EXACT = [name for name, statement in STATEMENTS.items() if statement]
+WHOLE_JOBS = [name for name, plan in PLANS.items() if not plan.__module__.endswith("_steps")]
 
 # The queries that change their method when a key is hot or a table is too large to broadcast.
 ADAPTIVE = [
@@ -59,20 +60,29 @@ def test_only_estimates_and_the_clock_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_statement(spark, data_dir, name):
+def assert_matches_statement(spark, data_dir, name):
     result, expected = PLANS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_its_statement_on_odd_tables(spark, odd_dir, name):
+    assert_matches_statement(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", [name for name in EXACT if name in WHOLE_JOBS])
+def test_query_matches_its_statement_on_sample_tables(spark, samples, name):
+    assert_matches_statement(spark, str(samples / "sf0.01"), name)
+
+
 @pytest.mark.parametrize("name", ADAPTIVE)
 def test_hot_key_methods_give_the_same_rows(spark, odd_dir, tight_limits, name):
-    assert_same_rows(PLANS[name](spark, odd_dir), run_sql(odd_dir, STATEMENTS[name]))
+    assert_matches_statement(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", [n for n in PLANS if not PLANS[n].__module__.endswith("_steps")])
+@pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     readings_of_an_empty_view = 4 if name == "publish_itinerary_view" else 0
     assert PLANS[name](spark, empty_dir).count() == readings_of_an_empty_view
