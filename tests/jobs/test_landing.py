@@ -2,10 +2,12 @@ import uuid
 from functools import partial
 
 from tests.support.compare import bag
-from tests.support.rows import FRIDAY, SUNDAY, at, flight, quote_body, schedule_body
+from tests.support.rows import FRIDAY, SUNDAY, at, flight, quote_body, schedule_body, table, trip
 from tripframe.config import HarvestSettings, Service, Span
 from tripframe.jobs.harvesting import harvest_dates
 from tripframe.jobs.landing import Landing
+from tripframe.operators.requests import outbound_requests
+from tripframe.sources.responses import DEPARTURES
 
 # The credentials are made up for the test.
 SETTINGS = HarvestSettings(
@@ -35,12 +37,12 @@ def answer_and_log(log, broken, url, params, headers):
 
 def test_landing_resumes_and_pays_for_no_finished_call_again(spark, tmp_path):
     data_dir, urls = f"{tmp_path}/data", list(ANSWERS)
-    trip = Landing(spark, data_dir, SETTINGS).add_trip("2025-6-13", "2025-6-15")
+    trips = Landing(spark, data_dir, SETTINGS).add_trip("2025-6-13", "2025-6-15")
 
     def calls_of_a_run(broken=None):
         log = tmp_path / uuid.uuid4().hex
         log.mkdir()
-        Landing(spark, data_dir, SETTINGS, partial(answer_and_log, log, broken)).land_trips(trip)
+        Landing(spark, data_dir, SETTINGS, partial(answer_and_log, log, broken)).land_trips(trips)
         return sorted(call.read_text() for call in log.iterdir())
 
     assert calls_of_a_run(broken=urls[3]) == sorted(urls[:4])
@@ -49,10 +51,20 @@ def test_landing_resumes_and_pays_for_no_finished_call_again(spark, tmp_path):
 
     landed = Landing(spark, data_dir, SETTINGS).read()
     assert "made-up-secret" not in str(landed.all().collect())
-    routes = harvest_dates("2025-06-13", "2025-06-15", landed, f"{tmp_path}/out", SETTINGS)
+    routes, _ = harvest_dates("2025-06-13", "2025-06-15", landed, f"{tmp_path}/out", SETTINGS)
     assert bag(routes, "direction", "minFare") == [("inbound", 40)] + [("outbound", 30)] * 2
 
 
+def test_a_phase_landed_in_portions_has_every_request_once(spark, tmp_path):
+    settings = HarvestSettings(schedules=Service("schedules:", batches=3))
+    requests = outbound_requests(table(spark, "trips", [trip(), trip()]), settings)
+    landing = Landing(spark, str(tmp_path), settings, lambda url, params, headers: url)
+    stored = landing.land(DEPARTURES, requests)
+    assert bag(stored, "trip_id", "body") == bag(requests, "trip_id", "url")
+    assert len(set(bag(stored, "response_id"))) == 2 * 108
+    assert len(list(tmp_path.glob("*/batch=*"))) == 3
+
+
 def test_trips_are_numbered_in_turn(spark, tmp_path):
     landing = Landing(spark, str(tmp_path), SETTINGS)
     for outbound in ("2025-06-13", "2025-06-20"):

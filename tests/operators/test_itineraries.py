@@ -89,6 +89,13 @@ def test_the_strict_search_takes_the_latest_copy_and_only_real_returns(spark):
     assert shown == [(80, True, 1, 2), (None, False, 1, 2)]
 
 
+def test_the_strict_search_can_be_limited_to_chosen_carriers(spark):
+    other = BACK | {"carrierFsCode": "QW", "carrier_name": "Quillwing"}
+    routes = table(spark, "routes", [OUT, other, BACK])
+    found = strict_itineraries(routes, SearchSettings(carriers=("Zephyrhop",)))
+    assert values(found, "inbound_route_id", "inbound_choices") == [(3, 1)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

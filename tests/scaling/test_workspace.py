@@ -3,31 +3,37 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support.compare import bag
-from tests.support.settings import session_settings
+from tests.support.compare import bag, plan_of
 from tripframe.scaling.overlap import run_together
 from tripframe.scaling.workspace import materialize, scratch_folder, snapshot
 
 
-@pytest.mark.parametrize("keep", [materialize, snapshot])
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path, keep):
-    settings = {
-        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
-        "spark.checkpoint.dir": str(tmp_path),
-    }
-    with session_settings(spark, settings):
-        assert bag(keep(spark.range(3))) == [0, 1, 2]
-    assert list(tmp_path.rglob("part-*"))
+def session_on(master, settings):
+    """As much of a session as choosing the shared folder needs."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_scratch_folders_are_never_handed_out_twice(spark):
-    assert scratch_folder(spark) != scratch_folder(spark)
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_scratch_folders_are_new_and_lie_where_the_session_says(master):
+    session = session_on(master, {"spark.checkpoint.dir": "hdfs:///shared"})
+    folders = {scratch_folder(session), scratch_folder(session)}
+    assert len(folders) == 2 and all(folder.startswith("hdfs:///shared/") for folder in folders)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch_folder(session_on(master, {}))
+
+
+@pytest.mark.parametrize("keep", [materialize, snapshot])
+def test_a_kept_result_is_not_computed_again(spark, keep):
+    kept = keep(spark.range(3))
+    assert bag(kept) == [0, 1, 2] and "Range (" not in plan_of(kept)
 
 
 def test_actions_run_side_by_side(spark):

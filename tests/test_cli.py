@@ -36,7 +36,9 @@ def services_on_disk(tmp_path, monkeypatch):
 
 def test_from_two_dates_to_a_published_itinerary(spark, run, tmp_path, services_on_disk):
     folders = f"--data {tmp_path}/data --out {tmp_path}/out"
-    assert "2 routes appended" in run(f"harvest {folders} --live --dates 2025-06-13 2025-06-15")
+    harvested = run(f"harvest {folders} --live --dates 2025-06-13 2025-06-15")
+    assert "2 routes appended" in harvested
+    assert f"{107 + 5} rows reported in {tmp_path}/out/failed_requests" in harvested
     assert "2 routes and 0 rejected" in run(f"load {tmp_path}/out/routes {tmp_path}/table")
     assert "AMS City" in run(f"search {tmp_path}/table")
     assert "AMS City" not in run(f"search {tmp_path}/table --carriers Quillwing")

@@ -34,7 +34,7 @@ from tripframe.streaming.job import BATCH_BYTES
 from tripframe.streaming.routes import RouteLoader
 
 
-def service_from_environment(name: str, environment: Mapping[str, str], tasks: int) -> Service:
+def service_from_environment(name: str, environment: Mapping[str, str], **pace: int) -> Service:
     """Read TRIPFRAME_<name>_HOST, and the credentials as JSON objects from _PARAMS and _HEADERS."""
     prefix = f"TRIPFRAME_{name}"
     if f"{prefix}_HOST" not in environment:
@@ -43,7 +43,7 @@ def service_from_environment(name: str, environment: Mapping[str, str], tasks: i
         environment[f"{prefix}_HOST"],
         params=json.loads(environment.get(f"{prefix}_PARAMS", "{}")),
         headers=json.loads(environment.get(f"{prefix}_HEADERS", "{}")),
-        tasks=tasks,
+        **pace,
     )
 
 
@@ -57,8 +57,9 @@ def _stored_trips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _harvest(args: argparse.Namespace) -> None:
     services = {}
     if args.live:
-        services["schedules"] = service_from_environment("SCHEDULES", os.environ, args.calls)
-        services["quotes"] = service_from_environment("QUOTES", os.environ, args.calls)
+        pace = {"tasks": args.calls, "batches": args.batches}
+        services["schedules"] = service_from_environment("SCHEDULES", os.environ, **pace)
+        services["quotes"] = service_from_environment("QUOTES", os.environ, **pace)
     scope = tuple(args.homes), Span(*args.hours), Market(*args.market)
     settings = HarvestSettings(*scope, **services)
     options = {"stop_at_bad_flight": not args.skip_bad_flights}
@@ -73,11 +74,13 @@ def _harvest(args: argparse.Namespace) -> None:
             print(f"if this run stops, resume it with --trips {trips.first().trip_id}")
         else:
             trips = _stored_trips(spark, args)
-        routes = harvest_live(trips, landing, args.out, **options)
+        stored = harvest_live(trips, landing, args.out, **options)
     else:
         landed = read_landed(spark, args.data)
-        routes = harvest_trips(_stored_trips(spark, args), landed, args.out, settings, **options)
-    print(f"{routes.count()} routes appended to {routes_folder(args.out)}")
+        stored = harvest_trips(_stored_trips(spark, args), landed, args.out, settings, **options)
+    print(f"{stored.routes.count()} routes appended to {routes_folder(args.out)}")
+    for name, report in stored.reports.items():
+        print(f"{report.count()} rows reported in {args.out}/{name}")
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -95,6 +98,8 @@ def _search(args: argparse.Namespace) -> None:
     routes = RouteLoader(spark, args.table).result()
     if args.harvests:
         routes = routes.where(F.col("harvest_id").isin(args.harvests))
+    if args.priced:
+        routes = routes.dropna(subset="minFare")
     names = spark.read.text(args.lowcost).toDF("lowcost_name") if args.lowcost else LOWCOST_NAMES
     search = SearchSettings(
         Span(*args.outbound_hours),
@@ -153,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--trips", nargs="+", type=int, metavar="ID", help="default: all stored")
     harvest.add_argument("--live", action="store_true", help="first make all open requests")
     harvest.add_argument("--calls", type=int, default=4, help="live calls in flight at most")
+    harvest.add_argument("--batches", type=int, default=1, help="saves per phase of live calls")
     harvest.add_argument("--skip-bad-flights", action="store_true", help="and don't stop the trip")
     harvest.add_argument("--homes", nargs="+", default=DEFAULT_HARVEST.homes, metavar="CODE")
     harvest.add_argument(
@@ -176,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--view", metavar="NAME", help="a catalog view of it for the next 48 hours")
     search.add_argument("--harvests", nargs="+", type=int, metavar="ID", help="default: all")
     search.add_argument("--carriers", nargs="+", metavar="NAME", help="default: all")
+    search.add_argument("--priced", action="store_true", help="leave out routes without a fare")
     search.add_argument("--lowcost", metavar="FILE", help="lower-case airline names, one per line")
     search.add_argument("--show", type=int, default=20, metavar="ROWS")
     _add_span(search, "--outbound-hours", DEFAULT_SEARCH.outbound_hours)
@@ -194,5 +201,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     args.run(args)

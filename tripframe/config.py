@@ -60,6 +60,7 @@ class Span(NamedTuple):
     last: int
 
     def values(self) -> list[int]:
+        """Every whole number of the range."""
         return list(range(self.first, self.last + 1))
 
 
@@ -77,7 +78,8 @@ class Service:
 
     `params` and `headers` hold the credentials. They go to the transport with every call and
     never become part of a column. At most `tasks * threads` calls are in flight; without `tasks`
-    there is one task per shuffle partition.
+    there is one task per shuffle partition. The responses of a phase are stored in `batches`
+    portions, and a run that stops loses only the portion that it was working on.
     """
 
     host: str
@@ -85,6 +87,7 @@ class Service:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     tasks: int | None = None
     threads: int = 1
+    batches: int = 1
 
 
 @dataclass(frozen=True)

@@ -7,4 +7,5 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value

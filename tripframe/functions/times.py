@@ -45,6 +45,7 @@ def date_parts(date: ColumnOrName) -> dict[str, Column]:
 
 
 def date_of(time: ColumnOrName) -> Column:
+    """The date that the clock shows."""
     return as_column(time).cast("date")
 
 
@@ -69,6 +70,7 @@ def wall_clock(moment: datetime) -> Column:
 
 
 def minutes(count: int) -> Column:
+    """An interval to add to a time or to compare a difference with."""
     return F.make_dt_interval(mins=F.lit(count))
 
 
@@ -94,4 +96,5 @@ def to_micros(time: ColumnOrName) -> Column:
 
 
 def from_micros(micros: ColumnOrName) -> Column:
+    """The inverse of `to_micros`."""
     return wall_clock(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * as_column(micros)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripframe.scaling.hot_keys import LANES_PER_PARTITION
 from tripframe.scaling.joins import attach, summary_lookup
 from tripframe.scaling.limits import SHUFFLE_PARTITIONS, TASK_GRAPH_LINKS
 from tripframe.scaling.workspace import materialize, snapshot
@@ -39,7 +40,8 @@ def solve_graphs(
     limit = TASK_GRAPH_LINKS.of(links)
     sizes = links.groupBy(*graph).agg(F.count("*").alias("graph_links"))
     all_links, largest = sizes.agg(F.sum("graph_links"), F.max("graph_links")).fillna(0).first()
-    bundles = max(math.ceil(all_links * _BUNDLES_PER_LIMIT / limit), SHUFFLE_PARTITIONS.of(links))
+    fewest_bundles = LANES_PER_PARTITION * SHUFFLE_PARTITIONS.of(links)
+    bundles = max(math.ceil(all_links * _BUNDLES_PER_LIMIT / limit), fewest_bundles)
 
     def in_bundles(small: DataFrame) -> DataFrame:
         bundled = small.groupBy(F.pmod(F.xxhash64(*graph), F.lit(bundles)))

@@ -12,6 +12,8 @@ from tripframe.sources.batch_tables import BatchTable
 
 
 class Validated(NamedTuple):
+    """The records that can be enriched, and the others with their `problems`."""
+
     clean: DataFrame
     quarantine: DataFrame
 

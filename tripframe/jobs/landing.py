@@ -1,10 +1,12 @@
 """Call the services and keep their responses, so that no later job has to call them again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripframe.config import HarvestSettings
 from tripframe.operators.requests import progress, service_of, still_open, walk_phases
 from tripframe.operators.trips import one_trip
+from tripframe.scaling.workspace import materialize
 from tripframe.schemas import TABLES
 from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.fetch import Transport, fetch, http_get
@@ -31,6 +33,7 @@ class Landing:
         }
 
     def read(self) -> Landed:
+        """All responses that have landed by now."""
         return Landed(*(table.read() for table in self._tables.values()))
 
     def add_trip(self, outbound: str, inbound: str) -> DataFrame:
@@ -40,11 +43,10 @@ class Landing:
 
     def land(self, kind: RequestKind, requests: DataFrame) -> DataFrame:
         """Make every request once, store the outcomes, and return the whole table as stored."""
-        table = self._tables[kind]
-        outcomes = fetch(
-            requests.select(*kind.keys, "url"), service_of(kind, self.settings), self._transport
-        )
-        table.append(outcomes.withColumn("response_id", table.next_ids("response_id")))
+        table, service = self._tables[kind], service_of(kind, self.settings)
+        for portion in _portions(requests.select(*kind.keys, "url"), service.batches):
+            outcomes = fetch(portion, service, self._transport)
+            table.append(outcomes.withColumn("response_id", table.next_ids("response_id")))
         return table.read()
 
     def land_open(self, kind: RequestKind, requests: DataFrame) -> DataFrame:
@@ -58,3 +60,12 @@ class Landing:
         """
         walk_phases(trips, self.land_open, self.settings)
         return self.read()
+
+
+def _portions(requests: DataFrame, count: int) -> list[DataFrame]:
+    """Frames of about equal size that together hold every request once."""
+    if count == 1:
+        return [requests]
+    requests = materialize(requests)
+    portion_no = F.pmod(F.xxhash64(*requests.columns), F.lit(count))
+    return [requests.where(portion_no == number) for number in range(count)]

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripframe.config import (
     DEFAULT_HARVEST,
@@ -37,8 +38,9 @@ class ItineraryTable(BatchTable):
         return self.append(find_itineraries(routes, lowcost_names, search))
 
     def cheapest_first(self, batch: int) -> DataFrame:
-        ties = ["harvest_id", "flight_id", "inbound_flight_id"]
-        return order_by_total_fare(self.read_batch(batch), ties)
+        """The stored itineraries of one search, in the order of their total fare."""
+        # Stored rows can be equal in every column, so only their place in the files parts them.
+        return order_by_total_fare(self.read_batch(batch), [F.monotonically_increasing_id()])
 
 
 def trips_to_itineraries(

@@ -19,4 +19,5 @@ def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The value, or the limit that it lies beyond."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

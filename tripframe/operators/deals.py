@@ -244,6 +244,7 @@ def flights_without_return(routes: DataFrame, search: SearchSettings = DEFAULT_S
             "returns"
         )
     )
+    # One entry per date, however many returns there are.
     calendar = per_date.groupBy(*PAIR_KEYS).agg(
         F.map_from_entries(F.collect_list(F.struct("outbound_date", "returns"))).alias("calendar")
     )

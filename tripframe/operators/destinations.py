@@ -26,6 +26,7 @@ def daily_destinations(flights: DataFrame) -> DataFrame:
 
 
 def leaving_home(flights: DataFrame, homes: Sequence[str] = HOMES) -> DataFrame:
+    """The flights that depart from one of the homes."""
     return flights.where(F.col("departureAirportFsCode").isin(*homes))
 
 

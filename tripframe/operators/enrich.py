@@ -20,6 +20,7 @@ LowCostNames = Sequence[str] | DataFrame
 
 
 def tag_direction(flights: DataFrame, direction: str) -> DataFrame:
+    """Set `direction`, which is 'outbound' for departures from home and 'inbound' for returns."""
     return flights.withColumn("direction", F.lit(direction))
 
 
@@ -45,7 +46,7 @@ def flag_low_cost(
     """Add `is_lowcost`: 'Y' if the airline's lower-cased, untrimmed name is listed, else 'N'."""
     if isinstance(names, DataFrame):
         most = LITERAL_LIST_ROWS.of(names)
-        head = names.select("lowcost_name").take(most + 1)
+        head = names.select("lowcost_name").dropna().take(most + 1)
         if len(head) > most:
             return _flag_by_join(rows, names, name_column)
         names = [row.lowcost_name for row in head]

@@ -146,6 +146,7 @@ def one_stop_connections(
         "departureTime",
         time_slot("departureTime", layover.last).alias("slot"),
     )
+    # One entry per date, however many direct flights there are.
     direct = first.groupBy("trip_id", F.col("via").alias("destination")).agg(
         F.collect_set("outbound_date").alias("direct_dates")
     )

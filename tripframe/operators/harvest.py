@@ -45,6 +45,9 @@ from tripframe.sources.responses import (
 
 ROUTE_ORIGIN = ("trip_id", "response_id", "pos")
 
+_LISTS = ("flights", "airports", "airlines")
+_CALL_COLUMNS = ("trip_id", "direction", "call", "response_id", "url", "failure", "error_text")
+
 
 class Harvest(NamedTuple):
     """The `routes` of a harvest and, by name, the `reports` that explain what they lack.
@@ -80,7 +83,8 @@ def harvest(
         answers = with_answers(requests, landed.of(kind), kind)
         calls = tag_direction(decode_calls(answers, settings.records), direction)
         url_to_report = F.when(F.col("failure").isNotNull(), url_of(kind, settings))
-        return materialize(calls.withColumns({"call": _call_place(), "url": url_to_report}))
+        calls = calls.withColumns({"call": _call_place(), "url": url_to_report})
+        return materialize(calls.where(_says_anything()).select(*_CALL_COLUMNS, *_LISTS))
 
     calls = answered(DEPARTURES, outbound_requests(trips, settings), OUTBOUND)
     destinations = distinct_destinations(listed_flights(calls))
@@ -106,7 +110,14 @@ def harvest(
     return Harvest(routes.drop("call"), reports | {"failed_requests": failures.drop("call")})
 
 
+def _says_anything() -> Column:
+    """False for the many calls that worked and listed nothing."""
+    lists = [F.array_size(name) for name in _LISTS]
+    return F.col("failure").isNotNull() | (F.greatest(*lists) > 0)
+
+
 def _call_place() -> Column:
+    """A value that sorts a trip's calls in the order in which it makes them."""
     is_inbound = F.col("direction") == INBOUND
     destination = F.when(is_inbound, F.col("origin")).otherwise("")
     return F.struct(is_inbound.alias("is_inbound"), destination.alias("destination"), "call_no")

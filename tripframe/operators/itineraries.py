@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripframe.config import DEFAULT_SEARCH, LOWCOST_NAMES, SearchSettings
+from tripframe.config import DEFAULT_SEARCH, LOWCOST_NAMES, SearchSettings, Span
 from tripframe.functions.fares import normalize_fare, total_fare
 from tripframe.functions.geo import great_circle_km
 from tripframe.functions.labels import flight_id, geo_label, yes_no
@@ -18,6 +18,7 @@ from tripframe.operators.legs import (
     LEG_IDS,
     PAIR_KEYS,
     ROUND_TRIP_KEYS,
+    filter_departure_hours,
     first_legs,
     return_legs,
     second_legs,
@@ -143,7 +144,7 @@ def pair_counts(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) -> D
     return counted.where(F.col("pairs").isNotNull())
 
 
-def order_by_total_fare(pairs: DataFrame, ties: Sequence[str] = LEG_IDS) -> DataFrame:
+def order_by_total_fare(pairs: DataFrame, ties: Sequence[Column | str] = LEG_IDS) -> DataFrame:
     """Cheapest first, so unpriced pairs lead. The `ties` let tasks share those many zeros."""
     return pairs.orderBy("min_total_fare", *ties)
 
@@ -164,7 +165,10 @@ def strict_itineraries(routes: DataFrame, search: SearchSettings = DEFAULT_SEARC
     `outbound_choices` and `inbound_choices` count the flights, not the pairs, that the harvest
     offers for the destination and outbound date.
     """
-    kept = materialize(drop_rerun_copies(routes, "minFare"))
+    # A later copy may have been retimed out of the hours, so they apply after the copies are gone.
+    hours = [*search.outbound_hours, *search.inbound_hours]
+    kept = drop_rerun_copies(routes, "minFare", "carrier_name")
+    kept = materialize(filter_departure_hours(kept, Span(min(hours), max(hours))))
     first, second = first_legs(kept, search), return_legs(kept, search)
     trips = _join_legs(first, second, ROUND_TRIP_KEYS, choices=()).select(
         *LEG_IDS,
@@ -197,8 +201,8 @@ def open_jaw_itineraries(routes: DataFrame, search: SearchSettings = DEFAULT_SEA
     first = in_city(first_legs(routes, search), "arrival")
     second = prefix_columns(in_city(return_legs(routes, search), "departure"), "inbound_", keys)
 
-    # Each first leg is sent to the city's other airports by name. Joining on the city alone would
-    # compare all the legs that use the same airport, only to throw those pairs away.
+    # Each first leg is sent to the city's few other airports by name. Joining on the city alone
+    # would compare all the legs that use the same airport, only to throw those pairs away.
     airports = second.groupBy(*keys).agg(F.collect_set("inbound_destination").alias("airports"))
     elsewhere = F.explode(F.array_remove("airports", F.col("destination")))
     transfers = attach(first, Lookup(airports, keys), how="inner")

@@ -20,6 +20,7 @@ LEG_IDS = ("route_id", "inbound_route_id")
 
 
 def filter_direction(routes: DataFrame, direction: str) -> DataFrame:
+    """Routes that are tagged with the direction."""
     return routes.where(F.col("direction") == direction)
 
 
@@ -70,4 +71,5 @@ def return_legs(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) -> D
 
 
 def priced(legs: DataFrame) -> DataFrame:
+    """The legs that have a `fare`; 0 is one."""
     return legs.where(F.col("fare").isNotNull())

@@ -22,6 +22,7 @@ _OBSERVATION = (*ROUTE_DAY, *ARRIVAL_ORDER, "fare")
 
 
 def in_market(responses: DataFrame, market: Market) -> DataFrame:
+    """The quote responses for exactly the market's country, currency and locale."""
     for name, value in market._asdict().items():
         responses = responses.where(F.col(name) == value)
     return responses

@@ -31,10 +31,12 @@ _WHERE_AND_WHEN = only(FLIGHT, *AIRPORT_CODES, "departureTime")
 
 
 def service_of(kind: RequestKind, settings: HarvestSettings) -> Service:
+    """The service that answers a kind of request."""
     return settings.quotes if kind == QUOTE else settings.schedules
 
 
 def with_market(requests: DataFrame, market: Market) -> DataFrame:
+    """Add the `country`, `currency` and `locale` that a fare request needs."""
     return requests.withColumns({name: F.lit(value) for name, value in market._asdict().items()})
 
 
@@ -44,6 +46,7 @@ def url_of(kind: RequestKind, settings: HarvestSettings) -> Column:
 
 
 def with_url(requests: DataFrame, kind: RequestKind, settings: HarvestSettings) -> DataFrame:
+    """Add each request's address as `url`."""
     return requests.withColumn("url", url_of(kind, settings))
 
 
@@ -128,6 +131,7 @@ def progress(requests: DataFrame, responses: DataFrame, kind: RequestKind) -> Da
 
 
 def still_open(calls: DataFrame) -> DataFrame:
+    """The rows of `progress` that have no usable answer yet."""
     return calls.where(F.col("reason").isNotNull())
 
 

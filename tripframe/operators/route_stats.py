@@ -88,7 +88,8 @@ def lowcost_share_rollup(
 def flight_id_collisions(routes: DataFrame) -> DataFrame:
     """Labels that stand for more than one carrier, number and pair of airports."""
     label = flight_id("carrierFsCode", "flightNumber", "departureTime").alias("flight_id")
-    labelled = routes.dropna(subset="flightNumber").select(label, "harvest_id", *FLIGHT_KEYS)
+    numbered = routes.dropna(subset="flightNumber")
+    labelled = numbered.select(label, "route_id", "harvest_id", *FLIGHT_KEYS)
     collisions = (
         labelled.groupBy("flight_id", *FLIGHT_KEYS)
         .count()

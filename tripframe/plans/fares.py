@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.operators import quotes
-from tripframe.scaling.workspace import scratch_folder
+from tripframe.scaling.workspace import output_folder
 from tripframe.sources.batch_tables import write_version
 from tripframe.sources.tables import read_table
 
@@ -16,7 +16,7 @@ def first_quote_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each route and day's fare as a history of versions with validity times."""
     history = quotes.fare_history(read_table(spark, data_dir, "quote_responses"))
-    return write_version(history, f"{out_dir or scratch_folder(spark)}/fare_history")
+    return write_version(history, output_folder(spark, out_dir, "fare_history"))
 
 
 def fill_fares_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

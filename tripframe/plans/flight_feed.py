@@ -10,7 +10,7 @@ from tripframe.operators.dimensions import first_records
 from tripframe.operators.enrich import enrich
 from tripframe.operators.legs import filter_direction
 from tripframe.operators.quotes import trip_fares
-from tripframe.scaling.workspace import scratch_folder
+from tripframe.scaling.workspace import output_folder
 from tripframe.sources.tables import read_table
 
 RECORD_COLUMNS = ("record_id", "trip_id", *flights.FLIGHT_KEYS, "departureTime")
@@ -37,7 +37,7 @@ def reachable_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_destinations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each date's destinations of the routes, merge in the feed's, and say which are new."""
-    stored = DestinationSet(spark, f"{out_dir or scratch_folder(spark)}/destinations")
+    stored = DestinationSet(spark, output_folder(spark, out_dir, "destinations"))
     outbound = filter_direction(read_table(spark, data_dir, "routes"), OUTBOUND)
     stored.merge(destinations.daily_destinations(outbound))
     feed = flights.usable_flights(read_table(spark, data_dir, "flights"))
@@ -50,7 +50,7 @@ def validate_flights(spark: SparkSession, data_dir: str, out_dir: str | None = N
         read_table(spark, data_dir, "flights"),
         read_table(spark, data_dir, "airport_records"),
         read_table(spark, data_dir, "airline_records"),
-        f"{out_dir or scratch_folder(spark)}/flights",
+        output_folder(spark, out_dir, "flights"),
     )
     problems = validated.quarantine.select("record_id", "trip_id", F.inline("problems"))
     return problems.select("record_id", "problem", "trip_id", "bad_value")

@@ -1,5 +1,8 @@
 """Planning a harvest's requests and turning their answers into routes."""
 
+from collections.abc import Collection
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,17 @@ from tripframe.operators.destinations import distinct_destinations
 from tripframe.operators.flights import AIRPORT_CODES, FLIGHT_KEYS, FLIGHT_TIMES
 from tripframe.operators.harvest import ROUTE_ORIGIN, harvest
 from tripframe.operators.trips import invalid_dates
-from tripframe.scaling.workspace import scratch_folder
+from tripframe.scaling.workspace import output_folder
 from tripframe.schemas import AIRPORT_DETAILS, prefixed
 from tripframe.sources.batch_tables import write_version
-from tripframe.sources.responses import DEPARTURES, read_landed
+from tripframe.sources.responses import (
+    DEPARTURES,
+    QUOTE,
+    REQUEST_KINDS,
+    ROUTE_SCHEDULE,
+    RequestKind,
+    read_landed,
+)
 from tripframe.sources.tables import read_table
 
 ROUTE_COLUMNS = (
@@ -33,39 +43,38 @@ ROUTE_COLUMNS = (
 
 def harvest_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Priced, enriched routes in both directions; a bad flight stops its trip."""
-    trips, landed = read_table(spark, data_dir, "trips"), read_landed(spark, data_dir)
-    return harvest_trips(trips, landed, out_dir or scratch_folder(spark)).select(*ROUTE_COLUMNS)
+    return _harvest(spark, data_dir, out_dir, REQUEST_KINDS)
 
 
 def harvest_outbound(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Priced, enriched departures from the homes; bad flights are quarantined."""
-    return _harvest_one_way(spark, data_dir, out_dir, OUTBOUND)
+    options = {"directions": [OUTBOUND], "stop_at_bad_flight": False}
+    return _harvest(spark, data_dir, out_dir, [DEPARTURES, QUOTE], **options)
 
 
 def harvest_inbound(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Priced, enriched flights home from every destination reached; bad ones are quarantined."""
-    return _harvest_one_way(spark, data_dir, out_dir, INBOUND)
+    options = {"directions": [INBOUND], "stop_at_bad_flight": False}
+    return _harvest(spark, data_dir, out_dir, REQUEST_KINDS, **options)
 
 
-def _harvest_one_way(
-    spark: SparkSession, data_dir: str, out_dir: str | None, direction: str
+def _harvest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    kinds: Collection[RequestKind],
+    **options: Any,
 ) -> DataFrame:
-    routes = harvest_trips(
-        read_table(spark, data_dir, "trips"),
-        read_landed(spark, data_dir),
-        out_dir or scratch_folder(spark),
-        directions=[direction],
-        stop_at_bad_flight=False,
-    )
-    return routes.select(*ROUTE_COLUMNS)
+    trips, landed = read_table(spark, data_dir, "trips"), read_landed(spark, data_dir, kinds)
+    stored = harvest_trips(trips, landed, output_folder(spark, out_dir, "harvest"), **options)
+    return stored.routes.select(*ROUTE_COLUMNS)
 
 
 def harvest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each trip's harvest stops: one row per problem of its first bad flight."""
-    landed = read_landed(spark, data_dir)
     # No fare ever stops a trip, so the quotes need not be read.
-    unpriced = landed._replace(quotes=landed.quotes.where(F.lit(False)))
-    stops = harvest(read_table(spark, data_dir, "trips"), unpriced).reports["stops"]
+    landed = read_landed(spark, data_dir, [DEPARTURES, ROUTE_SCHEDULE])
+    stops = harvest(read_table(spark, data_dir, "trips"), landed).reports["stops"]
     return stops.select(*ROUTE_ORIGIN, "direction", F.inline("problems"), "bad_flights")
 
 
@@ -76,7 +85,7 @@ def harvest_to_itineraries(
     itineraries = trips_to_itineraries(
         read_table(spark, data_dir, "trips"),
         read_landed(spark, data_dir),
-        out_dir or scratch_folder(spark),
+        output_folder(spark, out_dir, "searches"),
         read_table(spark, data_dir, "lowcost_names"),
     )
     return itineraries.select(
@@ -101,7 +110,7 @@ def resume_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The requests that each trip still has to make, written with their URLs as a work list."""
     trips = read_table(spark, data_dir, "trips")
     work = requests.open_requests(trips, read_landed(spark, data_dir))
-    return write_version(work, f"{out_dir or scratch_folder(spark)}/open_requests").drop("url")
+    return write_version(work, output_folder(spark, out_dir, "open_requests")).drop("url")
 
 
 def outbound_request_grid(
@@ -109,7 +118,7 @@ def outbound_request_grid(
 ) -> DataFrame:
     """Every departure request of every trip. Invalid dates are written to a report."""
     trips = read_table(spark, data_dir, "trips")
-    write_version(invalid_dates(trips), f"{out_dir or scratch_folder(spark)}/invalid_dates")
+    write_version(invalid_dates(trips), output_folder(spark, out_dir, "invalid_dates"))
     return requests.outbound_requests(trips)
 
 

@@ -24,6 +24,7 @@ from tripframe.sources.responses import (
     RequestKind,
     decode_quotes,
     read_landed,
+    read_schedules,
 )
 from tripframe.sources.tables import read_table
 
@@ -80,7 +81,7 @@ def request_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_appendix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport and airline record with a code, from each distinct schedule response."""
-    responses = read_landed(spark, data_dir).schedules()
+    responses = read_schedules(spark, data_dir)
     airports = sightings(responses, "airports", AIRPORT).withColumn("kind", F.lit("airport"))
     airlines = sightings(responses, "airlines", AIRLINE).withColumn("kind", F.lit("airline"))
     return airports.unionByName(airlines, allowMissingColumns=True)
@@ -118,7 +119,7 @@ def attach_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airline record of the responses under the names that it has in a route."""
-    airlines = sightings(read_landed(spark, data_dir).schedules(), "airlines", AIRLINE)
+    airlines = sightings(read_schedules(spark, data_dir), "airlines", AIRLINE)
     seen_in = ["source", "response_id", "received_at", "pos"]
     return enrich.prefix_columns(airlines, "carrier_", keep=seen_in)
 

@@ -4,42 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.operators import call_savings, dimensions, flights, monitoring
 from tripframe.operators.enrich import flag_low_cost
-from tripframe.scaling.workspace import scratch_folder
+from tripframe.scaling.workspace import output_folder
 from tripframe.schemas import AIRLINE, AIRPORT
 from tripframe.sources.batch_tables import write_version
-from tripframe.sources.responses import read_landed
+from tripframe.sources.responses import read_landed, read_schedules
 from tripframe.sources.tables import read_table
 
 
 def explode_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flights of all schedule responses as one flat, typed table."""
-    return flights.explode_flights(read_landed(spark, data_dir).schedules())
+    return flights.explode_flights(read_schedules(spark, data_dir))
 
 
 def first_seen_airports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the airport table, in which the first record seen for a code wins."""
-    seen = dimensions.sightings(read_landed(spark, data_dir).schedules(), "airports", AIRPORT)
+    seen = dimensions.sightings(read_schedules(spark, data_dir), "airports", AIRPORT)
     airports = dimensions.first_seen(seen)
-    return write_version(airports, f"{out_dir or scratch_folder(spark)}/airports")
+    return write_version(airports, output_folder(spark, out_dir, "airports"))
 
 
 def first_seen_airlines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the airline table, first record winning, with the low-cost airlines flagged."""
-    seen = dimensions.sightings(read_landed(spark, data_dir).schedules(), "airlines", AIRLINE)
+    seen = dimensions.sightings(read_schedules(spark, data_dir), "airlines", AIRLINE)
     names = read_table(spark, data_dir, "lowcost_names")
     airlines = flag_low_cost(dimensions.first_seen(seen), names, "name").select(
         *AIRLINE.names, "is_lowcost", "first_seen_at", "sightings"
     )
-    return write_version(airlines, f"{out_dir or scratch_folder(spark)}/airlines")
+    return write_version(airlines, output_folder(spark, out_dir, "airlines"))
 
 
 def airport_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports whose records disagree, and whether the first one seen is the usual one."""
-    seen = dimensions.sightings(read_landed(spark, data_dir).schedules(), "airports", AIRPORT)
+    seen = dimensions.sightings(read_schedules(spark, data_dir), "airports", AIRPORT)
     return dimensions.record_conflicts(seen)
 
 
@@ -48,7 +48,7 @@ def failed_request_report(
 ) -> DataFrame:
     """Every bad response with its request and reason. The written report also has the URLs."""
     report = monitoring.failed_requests(read_landed(spark, data_dir))
-    return write_version(report, f"{out_dir or scratch_folder(spark)}/failed_requests").drop("url")
+    return write_version(report, output_folder(spark, out_dir, "failed_requests")).drop("url")
 
 
 def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

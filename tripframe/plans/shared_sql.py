@@ -16,19 +16,23 @@ _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
 def valid_date(text: str) -> str:
+    """A real date written yyyy-M-d; else null."""
     pattern = r"\d{4}-\d{1,2}-\d{1,2}"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DATE) END"
 
 
 def valid_time(text: str, pattern: str = rf"\d{{4}}-\d\d-\d\dT{_CLOCK}\.\d{{1,6}}") -> str:
+    """A real time written as the pattern says, by default as flights have it; else null."""
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DATETIME) END"
 
 
 def document(text: str) -> str:
+    """The text as JSON if it is one complete object; else null."""
     return f"CASE WHEN regexp_matches({text}, '^\\s*[{{]') THEN try_cast({text} AS JSON) END"
 
 
 def number(value: str) -> str:
+    """A JSON value as a double if it is a number; else null."""
     numeric = "('BIGINT', 'UBIGINT', 'DOUBLE')"
     return f"CASE WHEN json_type({value}) IN {numeric} THEN try_cast({value} AS DOUBLE) END"
 
@@ -39,14 +43,17 @@ def elements(path: str) -> str:
 
 
 def fare(value: str) -> str:
+    """A fare with NaN as null."""
     return f"CASE WHEN NOT isnan({value}) THEN {value} END"
 
 
 def lowcost(name: str) -> str:
+    """Whether an airline's name is listed; false for null."""
     return f"coalesce(lower({name}) IN (SELECT lowcost_name FROM lowcost_names), false)"
 
 
 def yes_no(condition: str) -> str:
+    """'Y' if the condition holds, else 'N'."""
     return f"CASE WHEN {condition} THEN 'Y' ELSE 'N' END"
 
 
@@ -89,15 +96,19 @@ def airport_fields(value: str, prefix: str = "") -> str:
 
 
 def airport_details(table: str, prefix: str) -> str:
+    """A table's airport attributes under a prefix."""
     names = ("name", "city", "countryName", "latitude", "longitude")
     return ", ".join(f"{table}.{name} AS {prefix}{name}" for name in names)
 
 
 def flight_id(leg: str) -> str:
+    """A route's label of carrier, number and date."""
     return f"{leg}.carrierFsCode || {leg}.flightNumber || ' ' || {leg}.departureTime::DATE"
 
 
 def geo_label(leg: str) -> str:
+    """A route's arrival as a map label."""
+
     def degrees(name: str) -> str:
         return f"regexp_replace(printf('%.6f', {leg}.arrival_{name}), '0{{1,5}}$', '')"
 

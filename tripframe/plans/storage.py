@@ -14,7 +14,7 @@ from tripframe.operators.flights import FLIGHT_KEYS
 from tripframe.operators.itineraries import find_itineraries
 from tripframe.operators.line_census import key_census
 from tripframe.scaling.joins import attach, summary_lookup
-from tripframe.scaling.workspace import scratch_folder
+from tripframe.scaling.workspace import output_folder
 from tripframe.sources.tables import read_table
 from tripframe.sources.views import publish_view
 
@@ -28,7 +28,7 @@ def upsert_current_routes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """One current row per flight: the loaded routes with the waiting result lines merged in."""
-    current = CurrentRoutes(spark, out_dir or scratch_folder(spark))
+    current = CurrentRoutes(spark, output_folder(spark, out_dir, "current"))
     current.merge_routes(read_table(spark, data_dir, "routes"))
     current.merge_lines(read_table(spark, data_dir, "route_lines"))
     return current.read().select(
@@ -56,7 +56,7 @@ def append_itineraries(
     harvests = summary_lookup(routes.groupBy("harvest_id").agg(is_early), ["harvest_id"])
     routes = attach(routes, harvests)
 
-    table = ItineraryTable(spark, f"{out_dir or scratch_folder(spark)}/itineraries")
+    table = ItineraryTable(spark, output_folder(spark, out_dir, "itineraries"))
     table.append_search(routes.where(F.col("is_early")), names)
     table.append_search(routes.where(~F.col("is_early")), names)
 

@@ -7,7 +7,7 @@ takes only the files that have been added since.
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.plans.harvest import ROUTE_COLUMNS
-from tripframe.scaling.workspace import scratch_folder
+from tripframe.scaling.workspace import output_folder
 from tripframe.sources.responses import schedule_responses
 from tripframe.sources.tables import read_table, stream_table
 from tripframe.streaming.harvest import DestinationAnnouncer, RouteIngest
@@ -23,7 +23,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         stream_table(spark, data_dir, "route_responses"),
     )
     quotes = read_table(spark, data_dir, "quote_responses")
-    job = RouteIngest(spark, out_dir or scratch_folder(spark), quotes)
+    job = RouteIngest(spark, output_folder(spark, out_dir, "ingest"), quotes)
     return job.catch_up(responses).select(*ROUTE_COLUMNS)
 
 
@@ -31,13 +31,13 @@ def incremental_destinations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Announce each destination of a trip once, so that its returns are searched only once."""
-    job = DestinationAnnouncer(spark, out_dir or scratch_folder(spark))
+    job = DestinationAnnouncer(spark, output_folder(spark, out_dir, "announcements"))
     return job.catch_up(stream_table(spark, data_dir, "departure_responses", BATCH_BYTES))
 
 
 def stream_round_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit each evening pair as soon as both of its legs have been harvested."""
-    job = PairEmitter(spark, out_dir or scratch_folder(spark))
+    job = PairEmitter(spark, output_folder(spark, out_dir, "round_trips"))
     return job.catch_up(stream_table(spark, data_dir, "routes", BATCH_BYTES))
 
 
@@ -45,7 +45,7 @@ def stream_latest_fares(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of current and lowest fares up to date as quotes arrive."""
-    job = LatestFares(spark, out_dir or scratch_folder(spark))
+    job = LatestFares(spark, output_folder(spark, out_dir, "latest_fares"))
     return job.catch_up(stream_table(spark, data_dir, "quote_responses", BATCH_BYTES))
 
 
@@ -53,7 +53,7 @@ def stream_fare_drop_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert whenever the fare of a route and day falls by a fifth or more."""
-    job = FareDropAlerts(spark, out_dir or scratch_folder(spark))
+    job = FareDropAlerts(spark, output_folder(spark, out_dir, "fare_drops"))
     return job.catch_up(stream_table(spark, data_dir, "quote_responses"))
 
 
@@ -61,5 +61,5 @@ def stream_failure_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Watch the quote service's health in windows of 15 minutes that slide by 5."""
-    job = FailureRates(spark, out_dir or scratch_folder(spark))
+    job = FailureRates(spark, output_folder(spark, out_dir, "failure_rates"))
     return job.catch_up(stream_table(spark, data_dir, "quote_responses", BATCH_BYTES))

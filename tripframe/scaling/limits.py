@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 
 class Limit(NamedTuple):
+    """A session setting and the value that holds without it."""
+
     setting: str
     default: int
 

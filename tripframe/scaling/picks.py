@@ -51,8 +51,8 @@ def median_per_key(
     """The exact `median` per key, plus any aggregates over the histogram.
 
     The histogram has one row per key and value, with the value's frequency as `weight`. Only those
-    rows are sorted, so the work per key depends on its distinct values and not on its rows. An even
-    count gives the mean of the middle two. A null value does not count.
+    rows are sorted, so the work per key is bounded by the range of the values (pence, minutes) and
+    not by its rows. An even count gives the mean of the middle two. A null value does not count.
     """
     per_key = Window.partitionBy(*keys)
     counted = F.when(F.col(value).isNotNull(), F.col(weight))

@@ -28,6 +28,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job keeps what it calls `name`: under `out_dir`, or else in a new scratch folder."""
+    return f"{out_dir or scratch_folder(spark)}/{name}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now, so that its several readers don't each compute it again."""
     _shared_folder(frame.sparkSession)

@@ -21,10 +21,12 @@ def record(*parts: T.StructType, **fields: T.DataType) -> T.StructType:
 
 
 def prefixed(schema: T.StructType, prefix: str) -> T.StructType:
+    """The schema with `prefix` before every name."""
     return record(**{prefix + field.name: field.dataType for field in schema})
 
 
 def only(schema: T.StructType, *names: str) -> T.StructType:
+    """The named fields of the schema."""
     return T.StructType([schema[name] for name in names])
 
 

@@ -11,6 +11,7 @@ from tripframe.scaling.joins import among_values_of, merge_join
 from tripframe.scaling.picks import last_per_key, top_per_key
 from tripframe.schemas import LONG, record
 from tripframe.sources.folders import Folder
+from tripframe.sources.tables import empty_table
 
 # The file that marks a keyed table's batch as holding all rows that were current by then.
 _COMPLETE = "_COMPLETE"
@@ -37,15 +38,18 @@ class BatchTable:
         self._folder = Folder(spark, path)
 
     def batches(self) -> list[int]:
+        """The numbers of the stored batches, in ascending order."""
         names = [name for name in self._folder.names() if not name.startswith(("_", "."))]
         if not all(name.startswith("batch=") for name in names):
             raise ValueError(f"{self.path} holds files that were not written as batches")
         return sorted(int(name.removeprefix("batch=")) for name in names)
 
     def next_batch(self) -> int:
+        """The number after the highest stored one, counting from 1."""
         return max(self.batches(), default=0) + 1
 
     def has(self, batch: int) -> bool:
+        """Whether the batch is stored, and so is whole."""
         return self._folder.has(f"batch={batch}")
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
@@ -70,8 +74,7 @@ class BatchTable:
         schema = record(self.schema, batch=LONG)
         batches = self.batches() if batches is None else batches
         if not batches:
-            # The limit tells the optimizer that there are no rows, so joins with them vanish.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches])
         return rows.select(*schema.names)
@@ -82,6 +85,7 @@ class BatchTable:
         return self.read_numbered(wanted).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one stored batch."""
         return self.read_numbered([batch]).drop("batch")
 
     def append_and_read(self, rows: DataFrame) -> DataFrame:

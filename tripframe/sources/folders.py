@@ -22,6 +22,7 @@ class Folder:
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def has(self, name: str) -> bool:
+        """Whether there is a file or folder at this relative path."""
         return self._files.exists(self._to_path(self._path, name))
 
     def touch(self, name: str) -> None:

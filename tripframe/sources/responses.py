@@ -3,7 +3,7 @@
 A bad response never raises. It gets a `failure` and gives no flights or no fare.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from tripframe.functions.documents import json_number, json_object
 from tripframe.functions.urls import DEPARTURES_PATH, QUOTE_PATH, ROUTE_PATH
-from tripframe.schemas import DOUBLE, record
-from tripframe.sources.tables import read_table
+from tripframe.schemas import DOUBLE, TABLES, record
+from tripframe.sources.tables import empty_table, read_table
 
 
 class RequestKind(NamedTuple):
@@ -57,17 +57,31 @@ class Landed(NamedTuple):
     quotes: DataFrame
 
     def of(self, kind: RequestKind) -> DataFrame:
+        """The responses to one kind of request."""
         return self[REQUEST_KINDS.index(kind)]
 
-    def schedules(self) -> DataFrame:
-        return schedule_responses(self.departures, self.routes)
-
     def all(self) -> DataFrame:
+        """All three tables as one, with `source`."""
         return union_kinds(dict(zip(REQUEST_KINDS, self)))
 
 
-def read_landed(spark: SparkSession, data_dir: str) -> Landed:
-    return Landed(*(read_table(spark, data_dir, kind.table) for kind in REQUEST_KINDS))
+def read_landed(
+    spark: SparkSession, data_dir: str, kinds: Collection[RequestKind] = REQUEST_KINDS
+) -> Landed:
+    """A data folder's responses. The tables of other `kinds` count as empty and need not exist."""
+
+    def responses_to(kind: RequestKind) -> DataFrame:
+        if kind in kinds:
+            return read_table(spark, data_dir, kind.table)
+        return empty_table(spark, TABLES[kind.table])
+
+    return Landed(*map(responses_to, REQUEST_KINDS))
+
+
+def read_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's `schedule_responses`."""
+    departures = read_table(spark, data_dir, DEPARTURES.table)
+    return schedule_responses(departures, read_table(spark, data_dir, ROUTE_SCHEDULE.table))
 
 
 def union_kinds(frames: Mapping[RequestKind, DataFrame]) -> DataFrame:

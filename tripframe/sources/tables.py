@@ -1,14 +1,21 @@
 """The named Parquet tables of a data folder. Each is a file or a folder called NAME.parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripframe.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, and joins with it vanish."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema, or with all its columns if it has none."""
     if name not in TABLES:

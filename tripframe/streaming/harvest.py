@@ -101,9 +101,11 @@ class RouteIngest(StreamJob):
         return self._routes.read()
 
     def failed_responses(self) -> DataFrame:
+        """The responses that gave no list of flights, with their request and `failure`."""
         return self._calls.read().where(F.col("failure").isNotNull())
 
     def quarantine(self) -> DataFrame:
+        """The flights that were left out, with their `problems`."""
         return self._quarantine.read()
 
 
