@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import area_under_roc
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.rows import FRIDAY, at, route, table
-from tripframe.models.fare_estimates import estimate_fares
+from tripframe.models.destination_kinds import cluster_profiles, destination_profiles
+from tripframe.models.fare_estimates import FareModel, estimate_fares
 from tripframe.models.fare_rises import predict_rises
 from tripframe.models.lowcost_scores import score_carriers
 from tripframe.plans import predictions, predictions_sql
@@ -52,6 +53,15 @@ def test_held_out_fares_do_not_move_any_estimate(spark, odd_dir):
     assert_same_rows(after, before)
 
 
+def test_a_saved_fare_model_prices_routes_that_it_has_never_seen(spark, odd_dir, tmp_path):
+    model = FareModel.fit(read_table(spark, odd_dir, "routes"))
+    model.save(f"{tmp_path}/model")
+    unseen = route("SEN", "NEW", at(FRIDAY, "18:00"), None, arrival_latitude=None)
+    routes = table(spark, "routes", [unseen])
+    (estimate,) = values(FareModel.load(f"{tmp_path}/model").estimate(routes), "estimate")
+    assert [estimate] == values(model.estimate(routes), "estimate") and 0 < estimate < 270
+
+
 def test_fare_rises_are_predicted_after_the_cutoff(spark, large_dir):
     judged = predictions.predict_fare_rise(spark, large_dir).where("held_out").dropna()
     assert area_under_roc(values(judged, "probability", "rose")) >= 0.62
@@ -93,6 +103,11 @@ def test_an_airline_scores_by_how_it_flies_and_not_by_its_own_label(spark):
     assert scores([*cheap, "missing"])["missing"] == pytest.approx(unlisted["missing"])
 
 
+def test_fewer_destinations_than_kinds_are_clustered_too(spark):
+    routes = table(spark, "routes", [route("STN", to, at(FRIDAY, "18:00")) for to in ("A", "B")])
+    assert values(cluster_profiles(destination_profiles(routes)), "cluster_no") == [0, 0]
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_clusters_are_tight_and_settled(spark, samples, size):
     found = predictions.cluster_destinations(spark, str(samples / size))

@@ -4,12 +4,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, bag, run_sql
-from tests.support.rows import FRIDAY, at, route, route_line, write_tables
+from tests.support.rows import (
+    FRIDAY,
+    at,
+    quote_body,
+    quote_response,
+    route,
+    route_line,
+    table,
+    write_tables,
+)
 from tripframe.plans import streams, streams_sql
+from tripframe.schemas import TABLES
 from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.responses import schedule_responses
 from tripframe.sources.route_files import stream_lines
-from tripframe.sources.tables import read_table, stream_table
+from tripframe.sources.tables import read_table, stream_table, table_path
 from tripframe.streaming.harvest import RouteIngest
 from tripframe.streaming.quotes import LatestFares
 from tripframe.streaming.routes import RouteLoader
@@ -99,6 +109,16 @@ def test_a_stream_runs_through_the_compaction_of_its_table(spark, odd_tables, od
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_LATEST_FARES))
 
 
+def test_a_stream_follows_a_table_that_is_landed_in_batches(spark, tmp_path):
+    name = "quote_responses"
+    landing = BatchTable(spark, table_path(str(tmp_path), name), TABLES[name])
+    for response_id, fare in enumerate([30, 40]):
+        response = quote_response("STN", "AMS", FRIDAY, quote_body(fare), response_id=response_id)
+        landing.append(table(spark, name, [response]))
+        latest = streams.stream_latest_fares(spark, str(tmp_path), f"{tmp_path}/out")
+        assert bag(latest, "fare", "lowest_fare") == [(fare, 30)]
+
+
 def test_the_ingest_accounts_for_every_response_and_flight(spark, odd_dir, tmp_path):
     job = RouteIngest(spark, str(tmp_path), read_table(spark, odd_dir, "quote_responses"))
     tables = [stream_table(spark, odd_dir, f"{kind}_responses") for kind in ("departure", "route")]

@@ -92,8 +92,8 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _search(args: argparse.Namespace) -> None:
-    if args.view and not args.append_to:
-        raise SystemExit("--view shows the itinerary table, so it needs --append-to")
+    if (args.view or args.new) and not args.append_to:
+        raise SystemExit("--view and --new need an itinerary table: add --append-to")
     spark = build_session()
     routes = RouteLoader(spark, args.table).result()
     if args.harvests:
@@ -108,7 +108,8 @@ def _search(args: argparse.Namespace) -> None:
     )
     if args.append_to:
         table = ItineraryTable(spark, args.append_to)
-        found = table.cheapest_first(table.append_search(routes, names, search))
+        wanted = table.unsearched(routes) if args.new else routes
+        found = table.cheapest_first(table.append_search(wanted, names, search))
         if args.view:
             publish_table_view(spark, table.path, args.view)
     else:
@@ -179,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     search.set_defaults(run=_search)
     search.add_argument("table", help="the folder of the route table")
     search.add_argument("--append-to", metavar="FOLDER", help="an itinerary table")
+    search.add_argument("--new", action="store_true", help="skip the harvests that it already has")
     search.add_argument("--view", metavar="NAME", help="a catalog view of it for the next 48 hours")
     search.add_argument("--harvests", nargs="+", type=int, metavar="ID", help="default: all")
     search.add_argument("--carriers", nargs="+", metavar="NAME", help="default: all")

@@ -53,10 +53,11 @@ def destination_profiles(
 def cluster_profiles(profiles: DataFrame, kinds: int = 6, seed: int = 0) -> DataFrame:
     """Add `cluster_no` by k-means over the standardized measures, run until no centre moves."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(0))
     measures = [F.log("routes"), *map(F.col, ["median_fare", "evening_share", "lowcost_share"])]
-    point = array_to_vector(F.array(*standardized(profiles, measures)))
-    points = profiles.withColumn("features", point)
+    point = F.array(*standardized(profiles, measures))
+    # K-means needs two different points, and there are such points if any is off the mean.
+    if profiles.where(F.array_max(point) > 0).isEmpty():
+        return profiles.withColumn("cluster_no", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(point))
     k_means = KMeans(k=kinds, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster_no")
     return k_means.fit(points).transform(points).drop("features")

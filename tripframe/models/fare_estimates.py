@@ -69,6 +69,17 @@ class FareModel:
         ridge = LinearRegression(weightCol="weight", regParam=0.01, solver="l-bfgs", maxIter=15)
         return cls(Pipeline(stages=[hasher, ridge]).fit(cells))
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder, so that later harvests are priced without a new fit."""
+        if self.stages is None:
+            raise ValueError("the model has learned from no fare")
+        self.stages.save(path)
+
+    @classmethod
+    def load(cls, path: str) -> "FareModel":
+        """The model that `save` stored."""
+        return cls(PipelineModel.load(path))
+
     def estimate(self, routes: DataFrame) -> DataFrame:
         """Add `estimate`, which is finite and not negative. An unseen code adds no factor."""
         if self.stages is None:

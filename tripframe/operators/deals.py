@@ -11,9 +11,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripframe.config import DEFAULT_SEARCH, LOWCOST_NAMES, SearchSettings, Span
+from tripframe.config import (
+    DEFAULT_MARKET,
+    DEFAULT_SEARCH,
+    LOWCOST_NAMES,
+    Market,
+    SearchSettings,
+    Span,
+)
 from tripframe.functions.times import to_micros
 from tripframe.operators.enrich import LowCostNames, flag_low_cost, prefix_columns
+from tripframe.operators.flights import AIRPORT_CODES
 from tripframe.operators.legs import (
     LEG_IDS,
     PAIR_KEYS,
@@ -23,9 +31,10 @@ from tripframe.operators.legs import (
     return_legs,
     second_legs,
 )
-from tripframe.operators.quotes import QUANTILES
+from tripframe.operators.quotes import QUANTILES, fares_as_of
 from tripframe.scaling.joins import Lookup, attach, merge_join
 from tripframe.scaling.picks import first_per_key, last_per_key, median_per_key, top_per_key
+from tripframe.scaling.workspace import materialize
 
 _ALL_DAY = Span(0, 23)
 _MICROS_PER_MINUTE = 60_000_000
@@ -61,6 +70,30 @@ def cheapest_trips(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) -
     )
 
 
+def hidden_bargains(
+    routes: DataFrame,
+    responses: DataFrame,
+    search: SearchSettings = DEFAULT_SEARCH,
+    market: Market = DEFAULT_MARKET,
+) -> DataFrame:
+    """Unpriced round trips that would beat every priced one if their last known quotes still hold.
+
+    There is at most one per harvest, date and destination. `priced_total` is the total to beat,
+    and is null where no round trip has a price.
+    """
+    leg = ["direction", *AIRPORT_CODES, "departureTime", "carrier_name"]
+    columns = ["route_id", "harvest_id", *leg, "minFare"]
+    filled = fares_as_of(routes, responses, market, *leg).withColumnRenamed("fare", "minFare")
+    filled = materialize(filled.select(*columns).dropna(subset="minFare"))
+    likely = cheapest_trips(routes.select(*columns).union(filled), search)
+    certain = cheapest_trips(routes, search).select(
+        *ROUND_TRIP_KEYS, F.col("total_fare").alias("priced_total")
+    )
+    is_better = F.col("priced_total").isNull() | (F.col("total_fare") < F.col("priced_total"))
+    bargains = merge_join(likely, certain, ROUND_TRIP_KEYS, "left").where(is_better)
+    return bargains.withColumnRenamed("total_fare", "likely_total").drop("options")
+
+
 def top_deals(
     routes: DataFrame, count: int = 5, search: SearchSettings = DEFAULT_SEARCH
 ) -> DataFrame:

@@ -105,12 +105,12 @@ def fare_history(responses: DataFrame, market: Market = DEFAULT_MARKET) -> DataF
 
 
 def fares_as_of(
-    routes: DataFrame, responses: DataFrame, market: Market = DEFAULT_MARKET
+    routes: DataFrame, responses: DataFrame, market: Market = DEFAULT_MARKET, *keep: str
 ) -> DataFrame:
     """For each unpriced route, the last fare observed for its route and day when it was fetched.
 
     Routes and observations are laid on one timeline, along which the latest observation is
-    carried. No route is ever compared with more than that one.
+    carried. No route is ever compared with more than that one. `keep` names further route columns.
     """
     quoted = priced_responses(responses, market).select(
         *ROUTE_DAY, "received_at", observed().alias("quote")
@@ -122,6 +122,7 @@ def fares_as_of(
         F.col("fetchedAt").alias("received_at"),
         "route_id",
         "harvest_id",
+        *keep,
     )
     # An observation has no route_id, so it sorts before a route of the same second.
     order = ["received_at", "route_id", "quote"]
@@ -138,6 +139,7 @@ def fares_as_of(
         "known.fare",
         "known.response_id",
         seconds_between("known.received_at", "received_at").alias("age_seconds"),
+        *keep,
     )
 
 

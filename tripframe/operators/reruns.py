@@ -96,7 +96,10 @@ def schedule_changes(routes: DataFrame) -> DataFrame:
 
 
 def duplicate_report(routes: DataFrame, search: SearchSettings = DEFAULT_SEARCH) -> DataFrame:
-    """Per harvest: its runs, and its routes and search pairs with and without repeats."""
+    """Per harvest: its runs, and its routes and search pairs with and without repeats.
+
+    Pairs are counted as first legs times second legs per airport. Only the hours of `search` apply.
+    """
     hour = F.hour("departureTime")
     is_first = (F.col("direction") == OUTBOUND) & hour.between(*search.outbound_hours)
     is_second = hour.between(*search.inbound_hours)

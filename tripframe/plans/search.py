@@ -56,6 +56,12 @@ def cheapest_trip_per_destination(spark: SparkSession, data_dir: str) -> DataFra
     return deals.cheapest_trips(read_table(spark, data_dir, "routes"))
 
 
+def hidden_bargains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpriced round trips that are likely the cheapest, so their fares are worth asking again."""
+    routes = read_table(spark, data_dir, "routes")
+    return deals.hidden_bargains(routes, read_table(spark, data_dir, "quote_responses"))
+
+
 def top_deals_per_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cheapest places to go from each home on each date, returning to that home."""
     return deals.top_deals(read_table(spark, data_dir, "routes"))

@@ -1,5 +1,6 @@
 """The results of plans.search, stated in DuckDB SQL by listing every pair."""
 
+from tripframe.plans.fares_sql import FILL_FARES_AS_OF
 from tripframe.plans.shared_sql import (
     EVENING_LEGS,
     REAL_RETURN,
@@ -107,6 +108,25 @@ FROM priced WINDOW alike AS (PARTITION BY harvest_id, outbound_date, destination
 QUALIFY row_number() OVER (alike ORDER BY total_fare, route_id, inbound_route_id) = 1
 """
 
+HIDDEN_BARGAINS = f"""
+WITH filled AS (
+    SELECT r.* REPLACE (coalesce({fare("r.minFare")}, quoted.fare) AS minFare)
+    FROM routes r LEFT JOIN ({FILL_FARES_AS_OF}) quoted USING (route_id)
+), likely AS (
+    SELECT {_ROUND_TRIP}
+    FROM filled a JOIN filled b ON a.harvest_id = b.harvest_id AND {EVENING_LEGS} AND {REAL_RETURN}
+), {_ROUND_TRIPS}, certain AS (
+    SELECT harvest_id, outbound_date, destination, min(total_fare) AS priced_total
+    FROM priced GROUP BY ALL
+)
+SELECT harvest_id, outbound_date, destination, route_id, inbound_route_id, home, return_home,
+    total_fare AS likely_total, priced_total
+FROM likely LEFT JOIN certain USING (harvest_id, outbound_date, destination)
+WHERE total_fare < priced_total OR (total_fare IS NOT NULL AND priced_total IS NULL)
+QUALIFY row_number() OVER (PARTITION BY harvest_id, outbound_date, destination
+    ORDER BY total_fare, route_id, inbound_route_id) = 1
+"""
+
 TOP_DEALS_PER_HOME = f"""
 WITH {_ROUND_TRIPS}, offers AS (
     SELECT home, outbound_date, destination, min(total_fare) AS total_fare,

@@ -15,6 +15,10 @@ class Folder:
         """The path with its file system and from its root, as any other session can use it."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether the path is that of a folder, and not that of a file or of nothing."""
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripframe.schemas import TABLES
+from tripframe.schemas import LONG, TABLES, record
+from tripframe.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,8 +29,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read a table's files as they appear, at most about `batch_bytes` of them per batch."""
-    reader = spark.readStream.schema(TABLES[name])
+    # Declaring `batch` lets a table that is still empty grow by batch=N folders later on.
+    reader = spark.readStream.schema(record(TABLES[name], batch=LONG))
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # A stream's plain path must be a folder, but a pattern may also match a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}")).select(*TABLES[name].names)
+    path = table_path(data_dir, name)
+    if not Folder(spark, path).exists():
+        # A stream's plain path must be a folder, but a pattern may also match a single file.
+        path = table_path(data_dir, f"{{{name}}}")
+    return reader.parquet(path).select(*TABLES[name].names)
