@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, bag, largest_partition_share, plan_of, values
+from tests.support.compare import assert_same_rows, largest_partition_share, plan_of, values
 from tests.support.settings import session_settings
 from tripframe.scaling import limits
 from tripframe.scaling.hot_keys import find_hot_keys, mark_listed
 from tripframe.scaling.joins import Lookup, among_values_of, attach, fits_broadcast, summary_lookup
+from tripframe.sources.batch_tables import write_version
 
 
 def skewed(spark, count):
@@ -36,6 +37,27 @@ def test_attach_equals_a_plain_join(spark, any_limits, how):
     assert_same_rows(found, rows.join(names(spark), "key", how))
 
 
+def lookups_within_keys(spark):
+    """Rows, and two lookups whose keys begin alike."""
+    rows = skewed(spark, 12_000).withColumns({"a": F.col("id") % 7, "b": F.col("id") % 11})
+    by_a = rows.where("a > 0").groupBy("key", "a").agg(F.count("*").alias("like_a"))
+    by_b = rows.where("b > 0").groupBy("key", "b").agg(F.count("*").alias("like_b"))
+    by_b = by_b.withColumn("key", F.col("key").cast("int"))
+    return rows, Lookup(by_a, ["key", "a"]), Lookup(by_b, ["key", "b"])
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_several_lookups_equal_plain_joins(spark, any_limits, how):
+    rows, first, second = lookups_within_keys(spark)
+    expected = rows.join(first.table, first.keys, how).join(second.table, second.keys, how)
+    assert_same_rows(attach(rows, first, second, how=how), expected)
+
+
+def test_lookups_that_share_a_key_share_one_shuffle_of_the_rows(spark):
+    down_to_the_rows = plan_of(attach(*lookups_within_keys(spark))).partition("Range (")[0]
+    assert (down_to_the_rows.count("Join"), down_to_the_rows.count("Exchange")) == (2, 1)
+
+
 def test_a_hot_key_is_shared_by_many_tasks(spark):
     settings = {
         limits.HOT_KEY_ROWS.setting: "500",
@@ -57,8 +79,15 @@ def test_only_a_table_that_was_measured_as_small_is_broadcast(spark):
         assert "Broadcast" not in plan()
 
 
-def test_among_values_of_never_loses_a_match(spark, any_limits):
-    history = spark.range(10)
-    kept = bag(history.where(among_values_of(history.where("id IN (3, 5)"), "id")))
-    assert {3, 5} <= set(kept) <= {3, 4, 5}
+def test_among_values_of_never_loses_a_match_and_reaches_the_files(spark, tmp_path, any_limits):
+    columns = {
+        "number": F.col("id") + 2**62,
+        "day": F.expr("date_add(DATE '2025-03-30', int(id))"),
+        "time": F.expr("TIMESTAMP_NTZ '2025-03-30' + id * INTERVAL 30 MINUTES"),
+    }
+    history = write_version(spark.range(10).withColumns(columns), str(tmp_path))
+    for name in columns:
+        kept = history.where(among_values_of(history.where("id IN (3, 5)"), name))
+        assert {3, 5} <= set(values(kept, "id")) <= {3, 4, 5}
+        assert f"({name}," in plan_of(kept, "formatted").partition("PushedFilters")[2]
     assert history.where(among_values_of(history.limit(0), "id")).isEmpty()

@@ -7,10 +7,13 @@ from tests.support.compare import assert_same_rows, bag, run_sql
 from tests.support.rows import (
     FRIDAY,
     at,
+    departure_response,
+    flight,
     quote_body,
     quote_response,
     route,
     route_line,
+    schedule_body,
     table,
     write_tables,
 )
@@ -20,7 +23,7 @@ from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.responses import schedule_responses
 from tripframe.sources.route_files import stream_lines
 from tripframe.sources.tables import read_table, stream_table, table_path
-from tripframe.streaming.harvest import RouteIngest
+from tripframe.streaming.harvest import DestinationAnnouncer, RouteIngest
 from tripframe.streaming.quotes import LatestFares
 from tripframe.streaming.routes import RouteLoader
 
@@ -109,6 +112,23 @@ def test_a_stream_runs_through_the_compaction_of_its_table(spark, odd_tables, od
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_LATEST_FARES))
 
 
+def test_a_destination_is_announced_in_the_batch_that_first_brings_it(spark, tmp_path):
+    def deliver(*codes):
+        body = schedule_body([flight("STN", code, at(FRIDAY, "18:00")) for code in codes])
+        response = departure_response("STN", 18, body, response_id=len(codes))
+        return write_tables(tmp_path, {"departure_responses": [response]})
+
+    job = DestinationAnnouncer(spark, f"{tmp_path}/out")
+    running = job.start(stream_table(spark, deliver("AMS"), "departure_responses"), "0 seconds")
+    try:
+        running.processAllAvailable()
+        deliver("AMS", "VIE", "VIE")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert bag(job.table.read_numbered(), "batch", "destination") == [(0, "AMS"), (1, "VIE")]
+
+
 def test_a_stream_follows_a_table_that_is_landed_in_batches(spark, tmp_path):
     name = "quote_responses"
     landing = BatchTable(spark, table_path(str(tmp_path), name), TABLES[name])

@@ -40,7 +40,9 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     for name, rows in tables.items():
         path = Path(table_path(str(folder), name))
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(name, rows), path / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(_arrow(name, rows), path / "_pending")
+        (path / "_pending").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

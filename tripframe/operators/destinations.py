@@ -14,7 +14,7 @@ from tripframe.scaling.joins import Lookup, attach
 
 
 def distinct_destinations(flights: DataFrame, per: Sequence[str] = ("trip_id",)) -> DataFrame:
-    """Each arrival airport once per trip, as `destination`. The flights may be a stream."""
+    """Each arrival airport once per trip, as `destination`."""
     reached = flights.select(*per, F.col("arrivalAirportFsCode").alias("destination"))
     return reached.where(F.col("destination").isNotNull()).dropDuplicates()
 

@@ -37,22 +37,26 @@ def heaviest(heavy: DataFrame, weight: Column) -> DataFrame | None:
     return heavy.sparkSession.createDataFrame(listed) if listed.num_rows else None
 
 
-def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
-    """The `fingerprint` and estimated `key_rows` of each key set's hot keys; None without any.
+def key_sizes(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame:
+    """The `fingerprint` and estimated `key_rows` of each key set's keys. Light ones may be missing.
 
     One pass reads the key columns. It counts only a sample, so next to nothing is shuffled.
     """
-    limit = HOT_KEY_ROWS.of(rows)
-    share = min(1.0, _ROWS_SEEN_OF_HOT_KEY / limit)
+    share = min(1.0, _ROWS_SEEN_OF_HOT_KEY / HOT_KEY_ROWS.of(rows))
     fingerprints = F.explode(F.array(*[fingerprint(keys) for keys in key_sets]))
-    sizes = (
+    return (
         rows.select(*dict.fromkeys(chain(*key_sets)))
         .sample(share, seed=0)
         .select(fingerprints.alias("fingerprint"))
         .groupBy("fingerprint")
         .agg((F.count("*") / share).alias("key_rows"))
     )
-    return heaviest(sizes.where(F.col("key_rows") > limit), F.col("key_rows"))
+
+
+def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
+    """The `key_sizes` of the hot keys; None if there are none."""
+    hot = key_sizes(rows, *key_sets).where(F.col("key_rows") > HOT_KEY_ROWS.of(rows))
+    return heaviest(hot, F.col("key_rows"))
 
 
 def mark_listed(rows: DataFrame, keys: Sequence[str], listed: DataFrame) -> DataFrame:

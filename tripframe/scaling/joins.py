@@ -14,14 +14,22 @@ from tripframe.scaling.hot_keys import (
     LANES_PER_PARTITION,
     every_lane,
     find_hot_keys,
+    key_sizes,
     lane_count,
     mark_listed,
     one_lane,
     with_key_types,
 )
-from tripframe.scaling.limits import BROADCAST_BYTES, HOT_KEY_ROWS, LITERAL_LIST_ROWS
+from tripframe.scaling.limits import (
+    BROADCAST_BYTES,
+    HOT_KEY_ROWS,
+    LITERAL_LIST_ROWS,
+    SHUFFLE_PARTITIONS,
+)
 from tripframe.scaling.workspace import materialize
 
+_FEWEST_ROWS_PER_TASK = 5_000
+
 
 class Lookup(NamedTuple):
     """A table with at most one row per key. Set `small` from `fits_broadcast` only."""
@@ -55,11 +63,14 @@ def among_values_of(rows: DataFrame, column: str) -> Column:
 
     It lists their values if they are few, and spans them otherwise.
     """
+    # The values travel as text, since Spark would take a Python datetime for an instant. Comparing
+    # casts the texts back, and the filter still reaches the files.
     most = LITERAL_LIST_ROWS.of(rows)
-    values = [value for (value,) in rows.select(column).distinct().take(most + 1)]
-    if len(values) <= most:
-        return F.col(column).isin(values)
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+    listed = rows.select(column).distinct().select(F.col(column).cast("string")).take(most + 1)
+    if len(listed) <= most:
+        return F.col(column).isin([text for (text,) in listed])
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*ends)
 
 
 def attach(
@@ -67,23 +78,57 @@ def attach(
 ) -> DataFrame:
     """Add the columns of each lookup to the rows that match it; they replace namesakes.
 
-    The rows of a hot key are spread over several lanes, and its lookup row is copied to each.
     `how` is "left" or "inner". Hot keys are looked for in `sized_by` if that is given: a frame with
     the same keys that is cheaper to read than `rows`, such as the one they were deduplicated from.
     """
-    shuffled = [lookup.keys for lookup in lookups if not lookup.small]
-    hot = find_hot_keys(rows if sized_by is None else sized_by, *shuffled) if shuffled else None
     added = [name for table, keys, _ in lookups for name in table.columns if name not in keys]
     joined = kept = rows.drop(*added)
-    # Narrow lookups go first, so that the wide ones' columns pass through fewer shuffles.
-    for table, keys, small in sorted(lookups, key=lambda one: (one.small, len(one.table.columns))):
+    if large := [lookup for lookup in lookups if not lookup.small]:
+        joined = _attach_large(kept, large, how, rows if sized_by is None else sized_by)
+    for table, keys, small in lookups:
         if small:
             joined = joined.join(F.broadcast(table), list(keys), how)
-        elif hot is None:
+    return joined.select(*kept.columns, *added)
+
+
+def _attach_large(
+    rows: DataFrame, lookups: Sequence[Lookup], how: str, sized_by: DataFrame
+) -> DataFrame:
+    shared = [key for key in lookups[0].keys if all(key in other.keys for other in lookups)]
+    if len(lookups) > 1 and shared:
+        sizes = key_sizes(sized_by, shared).agg(F.max("key_rows"), F.sum("key_rows"))
+        largest, all_rows = sizes.fillna(0).first()
+        if largest <= HOT_KEY_ROWS.of(rows):
+            return _join_in_place(rows, lookups, how, shared, all_rows)
+
+    hot, joined = find_hot_keys(sized_by, *[lookup.keys for lookup in lookups]), rows
+    # Narrow lookups go first, so that the wide ones' columns pass through fewer shuffles.
+    for table, keys, _ in sorted(lookups, key=lambda lookup: len(lookup.table.columns)):
+        if hot is None:
             joined = merge_join(joined, table, keys, how)
         else:
-            joined = _salted_join(joined, table, keys, how, hot, kept.columns)
-    return joined.select(*kept.columns, *added)
+            joined = _salted_join(joined, table, keys, how, hot, rows.columns)
+    return joined
+
+
+def _join_in_place(
+    rows: DataFrame, lookups: Sequence[Lookup], how: str, shared: Sequence[str], all_rows: float
+) -> DataFrame:
+    """Shuffle the rows once, by the keys that all lookups share, and not once per lookup.
+
+    Spark joins two sides where they lie if both were placed by a column that is among the keys.
+    """
+    count = min(SHUFFLE_PARTITIONS.of(rows), int(all_rows // _FEWEST_ROWS_PER_TASK) + 1)
+    place = F.pmod(F.hash(*shared), F.lit(count))
+
+    def placed(frame: DataFrame) -> DataFrame:
+        numbered = with_key_types(frame, rows, shared).withColumn("place", place)
+        return numbered.repartitionById(count, "place")
+
+    joined = placed(rows)
+    for table, keys, _ in lookups:
+        joined = merge_join(joined, placed(table), [*keys, "place"], how)
+    return joined.drop("place")
 
 
 def _salted_join(
@@ -94,6 +139,7 @@ def _salted_join(
     hot: DataFrame,
     spread_by: Sequence[str],
 ) -> DataFrame:
+    """Spread the rows of each hot key over several lanes, and copy its lookup row to all."""
     lanes = lane_count(rows, "key_rows", HOT_KEY_ROWS.of(rows) / LANES_PER_PARTITION)
     spread = mark_listed(rows, keys, hot).withColumn("lane", one_lane(lanes, *spread_by))
     table = with_key_types(table, rows, keys)

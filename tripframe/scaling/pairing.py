@@ -7,6 +7,7 @@ matches of a crowded key form a rectangle, which is cut into tiles that differen
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,16 +80,9 @@ def _by_tile(side: Side, own_axis: str, keys: Sequence[str], crowded: DataFrame)
 
     A light key is one tile and is counted there. A crowded key's counts are aggregated beforehand.
     """
-    # As one struct, a group can be joined on even if it has a null in it.
-    groups = {f"{name}_group": F.struct(*keys, *columns) for name, columns in side.counts.items()}
-    rows = mark_listed(side.rows, keys, crowded).withColumns(groups)
-    of_crowded = rows.where(F.col("left_rows").isNotNull())
-    lookups = [
-        summary_lookup(of_crowded.groupBy(group).agg(F.count("*").alias(name)), [group])
-        for name, group in zip(side.counts, groups)
-    ]
-    rows = attach(rows, *lookups).drop(*groups)
-
+    rows = mark_listed(side.rows, keys, crowded)
+    if side.counts:
+        rows = _count_crowded(rows, keys, side.counts)
     for axis, lane in zip(_AXES, _LANES):
         lanes = lane_count(rows, f"{axis}_rows", TILE_ROWS.of(rows))
         chosen = one_lane(lanes, side.row_id) if axis == own_axis else every_lane(lanes)
@@ -98,6 +92,22 @@ def _by_tile(side: Side, own_axis: str, keys: Sequence[str], crowded: DataFrame)
     return _fill_counts(rows.repartition(SHUFFLE_PARTITIONS.of(rows), *tile), tile, side.counts)
 
 
+def _count_crowded(
+    marked: DataFrame, keys: Sequence[str], counts: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Add the counts of the crowded keys from one aggregate, and leave the others null."""
+    finest = list(dict.fromkeys(chain(keys, *counts.values())))
+    sizes = marked.where(F.col("left_rows").isNotNull()).groupBy(*finest).count()
+    sums = [
+        F.sum("count").over(Window.partitionBy(*keys, *columns)).alias(name)
+        for name, columns in counts.items()
+    ]
+    # As one struct, a group can be joined on even if it has a null in it.
+    group = F.struct(*finest).alias("group")
+    lookup = summary_lookup(sizes.select(group, *sums), ["group"])
+    return attach(marked.select("*", group), lookup).drop("group")
+
+
 def _fill_counts(
     rows: DataFrame, group: Sequence[str], counts: Mapping[str, Sequence[str]]
 ) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tripframe.config import DEFAULT_HARVEST, INBOUND, OUTBOUND, HarvestSettings
-from tripframe.operators.destinations import distinct_destinations
 from tripframe.operators.dimensions import trip_records
 from tripframe.operators.harvest import decode_calls, judge_flights, split_flights
 from tripframe.operators.quotes import trip_fares
@@ -119,7 +118,9 @@ def _remember(table: BatchTable, seen: DataFrame, of_these_trips: Column, batch:
 class DestinationAnnouncer(StatefulJob):
     """Announce each destination of a trip once, from departure responses in any order.
 
-    A response may be any amount late, so the state keeps one small entry per trip and destination.
+    A response may be any amount late, so the state keeps one small entry per trip and destination:
+    the times of the first and the latest batch that had it. It is new if the two are the same.
+    Unlike `dropDuplicates`, this merges a busy destination's flights before the shuffle.
     """
 
     def __init__(
@@ -134,5 +135,11 @@ class DestinationAnnouncer(StatefulJob):
             F.col("origin").isin(*self._settings.homes)
             & F.col("hour_of_day").between(*self._settings.hours)
         )
-        decoded = decode_schedules(in_scope, only(FLIGHT, "arrivalAirportFsCode"))
-        return distinct_destinations(listed_flights(decoded))
+        flights = listed_flights(decode_schedules(in_scope, only(FLIGHT, "arrivalAirportFsCode")))
+        return (
+            flights.where(F.col("arrivalAirportFsCode").isNotNull())
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("trip_id", F.col("arrivalAirportFsCode").alias("destination"))
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripframe.sources.batch_tables import BatchTable
 
-# A batch size for the jobs that take their input in any order. It bounds what one hot key can send
-# to one task. A job that needs order takes all waiting files as one batch and sorts them itself.
-BATCH_BYTES = 8 * 2**30
+# A batch size for the jobs that take their input in any order. It bounds the work that a restart
+# repeats. A job that needs order takes all waiting files as one batch and sorts them itself.
+BATCH_BYTES = 256 * 2**30
 
 
 class StreamJob(ABC):
@@ -55,7 +55,9 @@ class StreamJob(ABC):
 
 
 class StatefulJob(StreamJob):
-    """A job whose streaming plan keeps the state and emits exactly the rows to store."""
+    """A job whose streaming plan is an aggregate that emits the changed rows to store."""
+
+    output_mode = "update"
 
     def __init__(self, folder: str, table: BatchTable):
         super().__init__(folder)

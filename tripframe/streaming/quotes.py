@@ -1,6 +1,6 @@
 """Watch fares and the quote service while quote responses arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_MARKET, Market
@@ -27,6 +27,8 @@ _ALERT = """
     response_id bigint, origin string, dest string, flight_date date,
     received_at timestamp_ntz, previous_fare double, fare double
 """
+_BLOCK = "window_start timestamp_ntz, block bigint, calls int, failed int, unpriced int"
+_BLOCK_KEYS = ("window_start", "block")
 _WINDOW = """
     window_start timestamp_ntz, calls bigint, failed bigint, unpriced bigint, failure_rate double
 """
@@ -38,8 +40,6 @@ class LatestFares(StatefulJob):
     Both are extremes, so neither late nor repeated responses need any care.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET):
         schema = f"{_OBSERVATION}, lowest_fare double"
         super().__init__(folder, KeyedTable(spark, f"{folder}/fares", schema, ROUTE_DAY))
@@ -86,29 +86,44 @@ class FareDropAlerts(StreamJob):
 class FailureRates(StatefulJob):
     """Count the quote service's calls and failures in sliding windows of their arrival time.
 
-    There is no watermark, because a response counts however late it is delivered.
+    A response counts once, however late and however often it is delivered, so all must be
+    remembered. Each is one bit in a block of 64 consecutive ids. Setting a bit twice changes
+    nothing, and the blocks are merged before the shuffle, which `dropDuplicates` would not do.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "15 minutes", step: str = "5 minutes"
     ):
-        super().__init__(folder, KeyedTable(spark, f"{folder}/windows", _WINDOW, ["window_start"]))
+        super().__init__(folder, KeyedTable(spark, f"{folder}/blocks", _BLOCK, _BLOCK_KEYS))
+        self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOW, ["window_start"])
         self._length, self._step = length, step
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        block = F.shiftright("response_id", 6).alias("block")
+        bit = F.expr("shiftleft(1L, int(response_id & 63))")
         has_failed = F.col("quote_count").isNull()
+
+        def count_once(condition: Column) -> Column:
+            return F.bit_count(F.bit_or(F.when(condition, bit).otherwise(0)))
+
         counts = (
             decode_quotes(stream)
-            .select("response_id", "received_at", "quote_count", "minFare")
-            .dropDuplicates(["response_id"])
-            .groupBy(F.window("received_at", self._length, self._step))
+            .groupBy(F.window("received_at", self._length, self._step), block)
             .agg(
-                F.count("*").alias("calls"),
-                F.count_if(has_failed).alias("failed"),
-                F.count_if(~has_failed & F.col("minFare").isNull()).alias("unpriced"),
+                count_once(F.lit(True)).alias("calls"),
+                count_once(has_failed).alias("failed"),
+                count_once(~has_failed & F.col("minFare").isNull()).alias("unpriced"),
             )
         )
+        return counts.withColumn("window_start", F.col("window.start"))
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        super().store(rows, batch)
+        touched = among_values_of(self.table.read_batch(batch), "window_start")
+        sums = [F.sum(name).alias(name) for name in ("calls", "failed", "unpriced")]
+        windows = self.table.read().where(touched).groupBy("window_start").agg(*sums)
         rate = F.col("failed") / F.col("calls")
-        return counts.withColumns({"window_start": F.col("window.start"), "failure_rate": rate})
+        self._windows.append(windows.withColumn("failure_rate", rate), batch)
+
+    def result(self) -> DataFrame:
+        return self._windows.read()
