@@ -1,10 +1,14 @@
 """Every ready-made query against the DuckDB statement of its result."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pytest
 
 from tests.support.compare import assert_same_rows, plan_of, run_sql
+from tests.support.settings import TIGHT_LIMITS, session_settings
+from tripframe.plans import streams
 from tripframe.plans.catalog import all_plans
 
 PLANS = all_plans()
@@ -46,6 +50,45 @@ ADAPTIVE = [
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@dataclass(frozen=True)
+class Case:
+    query: str
+    tables: str
+    hot_keys: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.query}-{self.tables}{'-hot_keys' if self.hot_keys else ''}"
+
+
+@pytest.fixture(scope="module")
+def folders(samples, odd_dir, empty_dir):
+    return {"sample": str(samples / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future rows and plan of each selected case.
+
+    One small query leaves most cores idle, so several run at a time, each in a session of its own.
+    Streams take turns, because PySpark cannot start its first two at once.
+    """
+
+    def run(case):
+        session = spark.newSession()
+        with session_settings(session, TIGHT_LIMITS if case.hot_keys else {}):
+            result = PLANS[case.query](session, folders[case.tables])
+            return result.toArrow(), plan_of(result)
+
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    several, in_turn = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    yield {
+        case: (in_turn if hasattr(streams, case.query) else several).submit(run, case)
+        for case in (item.callspec.params["case"] for item in selected)
+    }
+    several.shutdown(cancel_futures=True)
+    in_turn.shutdown(cancel_futures=True)
+
+
 def test_only_estimates_and_the_clock_lack_a_statement():
     assert set(PLANS) - set(EXACT) == {
         "airport_hub_rank",
@@ -60,29 +103,23 @@ def test_only_estimates_and_the_clock_lack_a_statement():
     }
 
 
-def assert_matches_statement(spark, data_dir, name):
-    result, expected = PLANS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
+@pytest.mark.parametrize(
+    "case",
+    [Case(name, "odd") for name in EXACT]
+    + [Case(name, "odd", hot_keys=True) for name in ADAPTIVE]
+    + [Case(name, "sample") for name in EXACT if name in WHOLE_JOBS],
+    ids=str,
+)
+def test_query_matches_its_statement(results, folders, case):
+    rows, plan = results[case].result()
+    expected = run_sql(folders[case.tables], STATEMENTS[case.query])
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_statement_on_odd_tables(spark, odd_dir, name):
-    assert_matches_statement(spark, odd_dir, name)
-
-
-@pytest.mark.parametrize("name", [name for name in EXACT if name in WHOLE_JOBS])
-def test_query_matches_its_statement_on_sample_tables(spark, samples, name):
-    assert_matches_statement(spark, str(samples / "sf0.01"), name)
-
-
-@pytest.mark.parametrize("name", ADAPTIVE)
-def test_hot_key_methods_give_the_same_rows(spark, odd_dir, tight_limits, name):
-    assert_matches_statement(spark, odd_dir, name)
+    assert_same_rows(rows, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    readings_of_an_empty_view = 4 if name == "publish_itinerary_view" else 0
-    assert PLANS[name](spark, empty_dir).count() == readings_of_an_empty_view
+@pytest.mark.parametrize("case", [Case(name, "empty") for name in WHOLE_JOBS], ids=str)
+def test_empty_tables_give_no_rows(results, case):
+    rows, _ = results[case].result()
+    readings_of_an_empty_view = 4 if case.query == "publish_itinerary_view" else 0
+    assert rows.num_rows == readings_of_an_empty_view
