@@ -58,6 +58,14 @@ def test_lookups_that_share_a_key_share_one_shuffle_of_the_rows(spark):
     assert (down_to_the_rows.count("Join"), down_to_the_rows.count("Exchange")) == (2, 1)
 
 
+def test_a_key_that_is_hot_in_a_lookup_only_is_not_put_in_one_task(spark):
+    rows = spark.range(10).select(*[F.col("id").alias(name) for name in ("key", "a", "b")])
+    long = spark.range(1000).select(F.lit(0).alias("key"), F.col("id").alias("a"), "id")
+    with session_settings(spark, {limits.HOT_KEY_ROWS.setting: "100"}):
+        joined = attach(rows, Lookup(long, ["key", "a"]), Lookup(rows.drop("a"), ["key", "b"]))
+    assert plan_of(joined).partition("Range (")[0].count("Exchange") == 2
+
+
 def test_a_hot_key_is_shared_by_many_tasks(spark):
     settings = {
         limits.HOT_KEY_ROWS.setting: "500",

@@ -25,6 +25,7 @@ from tripframe.jobs.searching import ItineraryTable
 from tripframe.operators.itineraries import weekend_itineraries
 from tripframe.operators.trips import invalid_dates, one_trip, trips_on
 from tripframe.plans.catalog import all_plans
+from tripframe.scaling.joins import among_values_of
 from tripframe.session import build_session
 from tripframe.sources.responses import read_landed
 from tripframe.sources.route_files import stream_lines
@@ -76,8 +77,9 @@ def _harvest(args: argparse.Namespace) -> None:
             trips = _stored_trips(spark, args)
         stored = harvest_live(trips, landing, args.out, **options)
     else:
-        landed = read_landed(spark, args.data)
-        stored = harvest_trips(_stored_trips(spark, args), landed, args.out, settings, **options)
+        trips = _stored_trips(spark, args)
+        landed = read_landed(spark, args.data).where(among_values_of(trips, "trip_id"))
+        stored = harvest_trips(trips, landed, args.out, settings, **options)
     print(f"{stored.routes.count()} routes appended to {routes_folder(args.out)}")
     for name, report in stored.reports.items():
         print(f"{report.count()} rows reported in {args.out}/{name}")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripframe.config import HarvestSettings
 from tripframe.operators.requests import progress, service_of, still_open, walk_phases
 from tripframe.operators.trips import one_trip
+from tripframe.scaling.joins import among_values_of
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import TABLES
 from tripframe.sources.batch_tables import BatchTable
@@ -49,17 +50,20 @@ class Landing:
             table.append(outcomes.withColumn("response_id", table.next_ids("response_id")))
         return table.read()
 
-    def land_open(self, kind: RequestKind, requests: DataFrame) -> DataFrame:
-        """Like `land`, but skip the requests that already have a usable answer."""
-        return self.land(kind, still_open(progress(requests, self._tables[kind].read(), kind)))
-
     def land_trips(self, trips: DataFrame) -> Landed:
         """Ask for departures, then for returns from the destinations found, then for fares.
 
-        Running it again resumes: only missing and failed requests are made.
+        Running it again resumes: only missing and failed requests are made. The result holds these
+        trips' responses, and reading it skips the files of other trips.
         """
-        walk_phases(trips, self.land_open, self.settings)
-        return self.read()
+        own = among_values_of(trips, "trip_id")
+
+        def land_open(kind: RequestKind, requests: DataFrame) -> DataFrame:
+            calls = progress(requests, self._tables[kind].read().where(own), kind)
+            return self.land(kind, still_open(calls)).where(own)
+
+        walk_phases(trips, land_open, self.settings)
+        return self.read().where(own)
 
 
 def _portions(requests: DataFrame, count: int) -> list[DataFrame]:

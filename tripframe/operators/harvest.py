@@ -7,6 +7,7 @@ it, so "known by then" and "before the trip stopped" are comparisons made for al
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,7 @@ from tripframe.operators.requests import (
 )
 from tripframe.operators.trips import invalid_dates
 from tripframe.scaling.joins import Lookup, attach, fits_broadcast
+from tripframe.scaling.overlap import run_together
 from tripframe.scaling.picks import first_per_key
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import RecordSchemas
@@ -77,6 +79,8 @@ def harvest(
     A trip asks for departures by home and hour, then for returns by destination and home. A flight
     is bad if its departure time is invalid or its trip does not yet know its airports or airline.
     It either stops the trip, so that its answer and all later ones give no routes, or is left out.
+
+    All of `landed` is read, so narrow a long history to the trips at hand with `Landed.where`.
     """
 
     def answered(kind: RequestKind, requests: DataFrame, direction: str) -> DataFrame:
@@ -144,7 +148,8 @@ def judge_flights(
     flights = explode_list(calls, "flights", "trip_id", "direction", "response_id", "call")
     flights = parse_times(flights.withColumn("departure_text", F.col("departureTime")))
     known = [F.col(f"{role}_call") <= F.col("call") for role in ("carrier", "departure", "arrival")]
-    enriched = enrich(flights, fares, airports, airlines)
+    lookups = [partial(materialize, table) for table in (fares, airports, airlines)]
+    enriched = enrich(flights, *run_together(calls.sparkSession, *lookups))
     return stamp_fetched_at(enriched, fetched_at).withColumn("problems", list_problems(*known))
 
 

@@ -5,6 +5,7 @@ and nearly every lookup here is one.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,8 @@ from tripframe.scaling.limits import (
 )
 from tripframe.scaling.workspace import materialize
 
-_FEWEST_ROWS_PER_TASK = 5_000
+# Adaptive execution leaves rows where they were placed, so a small input is given few partitions.
+_FEWEST_ROWS_PER_TASK = 10_000
 
 
 class Lookup(NamedTuple):
@@ -80,6 +82,7 @@ def attach(
 
     `how` is "left" or "inner". Hot keys are looked for in `sized_by` if that is given: a frame with
     the same keys that is cheaper to read than `rows`, such as the one they were deduplicated from.
+    Large lookups that have a key in common are sized as well, so materialize costly ones.
     """
     added = [name for table, keys, _ in lookups for name in table.columns if name not in keys]
     joined = kept = rows.drop(*added)
@@ -96,8 +99,9 @@ def _attach_large(
 ) -> DataFrame:
     shared = [key for key in lookups[0].keys if all(key in other.keys for other in lookups)]
     if len(lookups) > 1 and shared:
-        sizes = key_sizes(sized_by, shared).agg(F.max("key_rows"), F.sum("key_rows"))
-        largest, all_rows = sizes.fillna(0).first()
+        sides = [side.select(*shared) for side in (sized_by, *(one.table for one in lookups))]
+        sizes = key_sizes(reduce(DataFrame.union, sides), shared)
+        largest, all_rows = sizes.agg(F.max("key_rows"), F.sum("key_rows")).fillna(0).first()
         if largest <= HOT_KEY_ROWS.of(rows):
             return _join_in_place(rows, lookups, how, shared, all_rows)
 

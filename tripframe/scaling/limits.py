@@ -26,7 +26,7 @@ TILE_ROWS = Limit("spark.tripframe.tileRows", 500)
 # A dimension is broadcast only if its values take no more bytes than this.
 BROADCAST_BYTES = Limit("spark.tripframe.broadcastBytes", 32 * 2**20)
 # A list of up to this many values may become a literal in a plan.
-LITERAL_LIST_ROWS = Limit("spark.tripframe.literalListRows", 500)
+LITERAL_LIST_ROWS = Limit("spark.tripframe.literalListRows", 100)
 # A graph with more links than this is solved by repeated joins and not inside one task.
 TASK_GRAPH_LINKS = Limit("spark.tripframe.taskGraphLinks", 500_000)
 

@@ -60,6 +60,10 @@ class Landed(NamedTuple):
         """The responses to one kind of request."""
         return self[REQUEST_KINDS.index(kind)]
 
+    def where(self, condition: Column) -> "Landed":
+        """The responses of each table that meet the condition."""
+        return Landed(*(responses.where(condition) for responses in self))
+
     def all(self) -> DataFrame:
         """All three tables as one, with `source`."""
         return union_kinds(dict(zip(REQUEST_KINDS, self)))
