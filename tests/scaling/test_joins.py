@@ -5,7 +5,14 @@ from tests.support.compare import assert_same_rows, largest_partition_share, pla
 from tests.support.settings import session_settings
 from tripframe.scaling import limits
 from tripframe.scaling.hot_keys import find_hot_keys, mark_listed
-from tripframe.scaling.joins import Lookup, among_values_of, attach, fits_broadcast, summary_lookup
+from tripframe.scaling.joins import (
+    Lookup,
+    among_values_of,
+    attach,
+    drop_known,
+    fits_broadcast,
+    summary_lookup,
+)
 from tripframe.sources.batch_tables import write_version
 
 
@@ -66,6 +73,11 @@ def test_a_key_that_is_hot_in_a_lookup_only_is_not_put_in_one_task(spark):
     assert plan_of(joined).partition("Range (")[0].count("Exchange") == 2
 
 
+def test_drop_known_equals_an_anti_join(spark, any_limits):
+    rows, known = skewed(spark, 3000), skewed(spark, 500)
+    assert_same_rows(drop_known(rows, known, ["key"]), rows.join(known, "key", "left_anti"))
+
+
 def test_a_hot_key_is_shared_by_many_tasks(spark):
     settings = {
         limits.HOT_KEY_ROWS.setting: "500",

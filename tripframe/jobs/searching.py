@@ -16,7 +16,7 @@ from tripframe.jobs.harvesting import harvest_trips, routes_folder
 from tripframe.jobs.loading import RouteTable
 from tripframe.operators.enrich import LowCostNames
 from tripframe.operators.itineraries import find_itineraries, order_by_total_fare
-from tripframe.scaling.joins import attach, summary_lookup
+from tripframe.scaling.joins import drop_known
 from tripframe.schemas import ITINERARY
 from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.responses import Landed
@@ -40,9 +40,7 @@ class ItineraryTable(BatchTable):
 
     def unsearched(self, routes: DataFrame) -> DataFrame:
         """The routes of the harvests that have no stored itinerary yet."""
-        searched = self.read().select("harvest_id", F.lit(True).alias("is_searched")).distinct()
-        marked = attach(routes, summary_lookup(searched, ["harvest_id"]))
-        return marked.where(F.col("is_searched").isNull()).drop("is_searched")
+        return drop_known(routes, self.read(), ["harvest_id"])
 
     def cheapest_first(self, batch: int) -> DataFrame:
         """The stored itineraries of one search, in the order of their total fare."""

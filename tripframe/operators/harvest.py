@@ -88,7 +88,7 @@ def harvest(
         calls = tag_direction(decode_calls(answers, settings.records), direction)
         url_to_report = F.when(F.col("failure").isNotNull(), url_of(kind, settings))
         calls = calls.withColumns({"call": _call_place(), "url": url_to_report})
-        return materialize(calls.where(_says_anything()).select(*_CALL_COLUMNS, *_LISTS))
+        return materialize(calls.select(*_CALL_COLUMNS, *_LISTS))
 
     calls = answered(DEPARTURES, outbound_requests(trips, settings), OUTBOUND)
     destinations = distinct_destinations(listed_flights(calls))
@@ -114,12 +114,6 @@ def harvest(
     return Harvest(routes.drop("call"), reports | {"failed_requests": failures.drop("call")})
 
 
-def _says_anything() -> Column:
-    """False for the many calls that worked and listed nothing."""
-    lists = [F.array_size(name) for name in _LISTS]
-    return F.col("failure").isNotNull() | (F.greatest(*lists) > 0)
-
-
 def _call_place() -> Column:
     """A value that sorts a trip's calls in the order in which it makes them."""
     is_inbound = F.col("direction") == INBOUND
@@ -128,10 +122,12 @@ def _call_place() -> Column:
 
 
 def decode_calls(responses: DataFrame, records: RecordSchemas) -> DataFrame:
-    """Decode everything that a harvest uses of schedule responses."""
-    return decode_schedules(
+    """Decode what a harvest uses of schedule responses, and drop the many that listed nothing."""
+    calls = decode_schedules(
         responses, records.flight, airports=records.airport, airlines=records.airline
     )
+    longest_list = F.greatest(*[F.array_size(name) for name in _LISTS])
+    return calls.where(F.col("failure").isNotNull() | (longest_list > 0))
 
 
 def judge_flights(

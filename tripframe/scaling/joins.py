@@ -94,6 +94,17 @@ def attach(
     return joined.select(*kept.columns, *added)
 
 
+def drop_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not in `known`.
+
+    The overlap is found from the key columns alone. If it is small, the rows are not shuffled.
+    """
+    own, others = (side.select(*keys).distinct() for side in (rows, known))
+    overlap = merge_join(own, others, keys).withColumn("is_known", F.lit(True))
+    marked = attach(rows, summary_lookup(overlap, keys))
+    return marked.where(F.col("is_known").isNull()).drop("is_known")
+
+
 def _attach_large(
     rows: DataFrame, lookups: Sequence[Lookup], how: str, sized_by: DataFrame
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from tripframe.operators.dimensions import trip_records
 from tripframe.operators.harvest import decode_calls, judge_flights, split_flights
 from tripframe.operators.quotes import trip_fares
 from tripframe.operators.requests import listed_flights
-from tripframe.scaling.joins import among_values_of, merge_join
+from tripframe.scaling.joins import among_values_of, drop_known, merge_join
 from tripframe.scaling.overlap import run_together
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import BOOLEAN, DATE, FLIGHT, INT, LONG, STRING, only, record
@@ -75,16 +75,17 @@ class RouteIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         records = self._settings.records
-        decoded = materialize(decode_calls(rows.dropDuplicates(_RESPONSE), records))
-        of_these_trips = among_values_of(decoded, "trip_id")
-        earlier_calls = self._calls.read(before=batch).where(of_these_trips)
-        calls = merge_join(decoded, earlier_calls, _RESPONSE, "left_anti")
+        calls = materialize(decode_calls(rows.dropDuplicates(_RESPONSE), records))
+        of_these_trips = among_values_of(calls, "trip_id")
+        if batch > 0:
+            earlier_calls = self._calls.read(before=batch).where(of_these_trips)
+            calls = drop_known(calls, earlier_calls, _RESPONSE)
 
         remember = partial(_remember, of_these_trips=of_these_trips, batch=batch)
         airports, airlines = run_together(
             rows.sparkSession,
-            partial(remember, self._airports, trip_records(decoded, "airports")),
-            partial(remember, self._airlines, trip_records(decoded, "airlines")),
+            partial(remember, self._airports, trip_records(calls, "airports")),
+            partial(remember, self._airlines, trip_records(calls, "airlines")),
         )
         fares = trip_fares(self._quotes.where(of_these_trips), self._settings.market)
         judged = materialize(judge_flights(calls, fares, airports, airlines))
