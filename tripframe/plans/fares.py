@@ -20,13 +20,19 @@ def fare_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def fill_fares_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price unpriced routes with the last quote known when they were fetched."""
+    """Price unpriced routes with the last quote known when they were fetched.
+
+    Without a fare, their trips would lead the search as if they were free.
+    """
     routes = read_table(spark, data_dir, "routes")
     return quotes.fares_as_of(routes, read_table(spark, data_dir, "quote_responses"))
 
 
 def first_quote_overcharge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per route, how often and by how much the first quote is not the cheapest."""
+    """Per route, how often and by how much the first quote is not the cheapest.
+
+    A harvest takes the first quote as the fare, so this is how far its prices are too high.
+    """
     return quotes.first_quote_overcharge(read_table(spark, data_dir, "quote_responses"))
 
 
@@ -36,5 +42,8 @@ def booking_lead_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheap, typical and dear fare levels per route."""
+    """Cheap, typical and dear fare levels per route.
+
+    They are the 10th, 50th and 90th percentiles of all quotes, by which to judge a new price.
+    """
     return quotes.fare_quantiles(read_table(spark, data_dir, "quote_responses"))

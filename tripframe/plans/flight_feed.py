@@ -45,7 +45,10 @@ def merge_destinations(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def validate_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the records into a clean table and a quarantine, and list the problems found."""
+    """Split the records into a clean table and a quarantine, and list the problems found.
+
+    A record with an unknown code or an invalid departure time would stop its trip's harvest.
+    """
     validated = store_validated(
         read_table(spark, data_dir, "flights"),
         read_table(spark, data_dir, "airport_records"),

@@ -42,18 +42,28 @@ ROUTE_COLUMNS = (
 
 
 def harvest_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Priced, enriched routes in both directions; a bad flight stops its trip."""
+    """Priced, enriched routes in both directions; a bad flight stops its trip.
+
+    The routes are appended to result files. Invalid dates, failed requests, stops and each trip's
+    destinations are stored beside them, so that what the routes lack can be explained.
+    """
     return _harvest(spark, data_dir, out_dir, REQUEST_KINDS)
 
 
 def harvest_outbound(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Priced, enriched departures from the homes; bad flights are quarantined."""
+    """Priced, enriched departures from the homes; bad flights are quarantined.
+
+    This is the first phase alone. Each trip's destinations are stored for the second.
+    """
     options = {"directions": [OUTBOUND], "stop_at_bad_flight": False}
     return _harvest(spark, data_dir, out_dir, [DEPARTURES, QUOTE], **options)
 
 
 def harvest_inbound(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Priced, enriched flights home from every destination reached; bad ones are quarantined."""
+    """Priced, enriched flights home from every destination reached; bad ones are quarantined.
+
+    This is the second phase alone. What the departures described of airports and airlines counts.
+    """
     options = {"directions": [INBOUND], "stop_at_bad_flight": False}
     return _harvest(spark, data_dir, out_dir, REQUEST_KINDS, **options)
 
@@ -81,7 +91,10 @@ def harvest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_to_itineraries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """End to end: harvest each trip, write and load its result lines, and search them."""
+    """End to end: harvest each trip, write and load its result lines, and search them.
+
+    Each trip is searched as a harvest of its own, and its itineraries are appended to a table.
+    """
     itineraries = trips_to_itineraries(
         read_table(spark, data_dir, "trips"),
         read_landed(spark, data_dir),
@@ -107,7 +120,11 @@ def harvest_to_itineraries(
 
 
 def resume_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The requests that each trip still has to make, written with their URLs as a work list."""
+    """The requests that each trip still has to make, written with their URLs as a work list.
+
+    Return and fare requests follow from the answers that have landed, so working the list off can
+    make further ones due.
+    """
     trips = read_table(spark, data_dir, "trips")
     work = requests.open_requests(trips, read_landed(spark, data_dir))
     return write_version(work, output_folder(spark, out_dir, "open_requests")).drop("url")

@@ -21,7 +21,10 @@ def estimate_missing_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_fare_rise(
     spark: SparkSession, data_dir: str, held_out_from: datetime = datetime(2025, 4, 15)
 ) -> DataFrame:
-    """Book now or wait: the chance that a route and day's fare is higher at the next harvest."""
+    """Book now or wait: the chance that a route and day's fare is higher at the next harvest.
+
+    The model learns only from what was known before `held_out_from`, so later rows show its skill.
+    """
     return predict_rises(read_table(spark, data_dir, "quote_responses"), held_out_from)
 
 

@@ -7,7 +7,10 @@ from tripframe.sources.tables import read_table
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freak fares: over three times, or under a third of, the median between their airports."""
+    """Freak fares: over three times, or under a third of, the median between their airports.
+
+    They are likely bargains or errors. A pair of airports needs five priced routes to be judged.
+    """
     return route_stats.fare_outliers(read_table(spark, data_dir, "routes"))
 
 
@@ -24,7 +27,10 @@ def lowcost_share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """flight_id labels that stand for more than one flight."""
+    """flight_id labels that stand for more than one flight.
+
+    Check this before joining or counting on the label, which names no airport.
+    """
     return route_stats.flight_id_collisions(read_table(spark, data_dir, "routes"))
 
 

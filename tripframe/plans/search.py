@@ -13,7 +13,11 @@ CHOSEN_CARRIERS = ("Zephyrhop", "Quillwing")
 
 
 def weekend_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main search: evening flights out and back, flagged, priced, counted, cheapest first."""
+    """The main search: evening flights out and back, flagged, priced, counted, cheapest first.
+
+    Within a harvest, each outbound route that leaves in hours 17 to 21 is paired with every route
+    that leaves its destination in hours 16 to 22. A pair with a missing fare has a total of 0.
+    """
     routes = read_table(spark, data_dir, "routes")
     return itineraries.weekend_itineraries(routes, read_table(spark, data_dir, "lowcost_names"))
 
@@ -21,7 +25,11 @@ def weekend_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_filtered_itineraries(
     spark: SparkSession, data_dir: str, carriers: Sequence[str] = CHOSEN_CARRIERS
 ) -> DataFrame:
-    """The main search among the flights of chosen airlines only."""
+    """The main search among the flights of chosen airlines only.
+
+    Both legs' airline names must be among `carriers`, exactly, and only such pairs count as
+    alternatives.
+    """
     search = SearchSettings(carriers=tuple(carriers))
     pairs = itineraries.counted_pairs(read_table(spark, data_dir, "routes"), search)
     return itineraries.order_by_total_fare(pairs).select(
@@ -37,17 +45,27 @@ def carrier_filtered_itineraries(
 
 
 def strict_weekend_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search without its traps: no rerun copies, only real returns, unpriced trips last."""
+    """The search without its traps: no rerun copies, only real returns, unpriced trips last.
+
+    A round trip's second leg is an inbound route that leaves one to four days after the first. The
+    queries below that speak of round trips mean these.
+    """
     return itineraries.strict_itineraries(read_table(spark, data_dir, "routes"))
 
 
 def open_jaw_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round trips that land at one airport of a city and fly home from another."""
+    """Round trips that land at one airport of a city and fly home from another.
+
+    The main search misses them, because it matches legs by airport.
+    """
     return itineraries.open_jaw_itineraries(read_table(spark, data_dir, "routes"))
 
 
 def pair_counts_all_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main search's counts of alternatives when all harvests are one table."""
+    """The main search's counts of alternatives when all harvests are one table.
+
+    The pairs then grow with the square of the table, so they are counted and never listed.
+    """
     return itineraries.pair_counts(read_table(spark, data_dir, "routes"))
 
 
@@ -89,7 +107,10 @@ def price_stay_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_hour_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Destinations and prices for every combination of outbound and return hour."""
+    """Destinations and prices for every combination of outbound and return hour.
+
+    It shows what a traveller would gain by leaving outside the evening hours of the search.
+    """
     return deals.hour_tradeoff(read_table(spark, data_dir, "routes"))
 
 

@@ -27,7 +27,11 @@ def route_line_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_routes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """One current row per flight: the loaded routes with the waiting result lines merged in."""
+    """One current row per flight: the loaded routes with the waiting result lines merged in.
+
+    The most recently fetched row wins whole, so searching this table shows a rerun flight once.
+    Unusable lines are quarantined, and a merge that stopped can simply be run again.
+    """
     current = CurrentRoutes(spark, output_folder(spark, out_dir, "current"))
     current.merge_routes(read_table(spark, data_dir, "routes"))
     current.merge_lines(read_table(spark, data_dir, "route_lines"))
@@ -49,7 +53,11 @@ def append_itineraries(
     out_dir: str | None = None,
     second_load_from: datetime = datetime(2025, 3, 1),
 ) -> DataFrame:
-    """Append the itineraries of the earlier harvests, then of the later ones; sum up the table."""
+    """Append the itineraries of the earlier harvests, then of the later ones; sum up the table.
+
+    A harvest belongs to the first load if it began before `second_load_from`. The result has one
+    row per harvest and destination, read from the stored table, to check the loads against.
+    """
     routes = read_table(spark, data_dir, "routes")
     names = read_table(spark, data_dir, "lowcost_names")
     is_early = (F.min("fetchedAt") < wall_clock(second_load_from)).alias("is_early")
@@ -77,7 +85,11 @@ def append_itineraries(
 def publish_itinerary_view(
     spark: SparkSession, data_dir: str, name: str = "weekend_itineraries"
 ) -> DataFrame:
-    """What readers see of a 48-hour view that is narrowed to priced trips after its first day."""
+    """What readers see of a 48-hour view that is narrowed to priced trips after its first day.
+
+    The view is published at hour 0 and replaced at hour 24 of a clock that this query sets. It is
+    read at hours 1, 25, 71 and 72, by when it has expired.
+    """
     hour = f"hour_{uuid.uuid4().hex}"
     clock = f"timestamp_seconds({hour} * 3600)"
 

@@ -17,7 +17,10 @@ from tripframe.streaming.routes import PairEmitter
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Enrich and append routes as schedule responses arrive."""
+    """Enrich and append routes as schedule responses arrive.
+
+    Each trip's airports and airlines are remembered between batches. Bad flights are quarantined.
+    """
     responses = schedule_responses(
         stream_table(spark, data_dir, "departure_responses"),
         stream_table(spark, data_dir, "route_responses"),
@@ -60,6 +63,9 @@ def stream_fare_drop_alerts(
 def stream_failure_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch the quote service's health in windows of 15 minutes that slide by 5."""
+    """Watch the quote service's health in windows of 15 minutes that slide by 5.
+
+    A call has failed if it brought no list of quotes, and is unpriced if the list gives no fare.
+    """
     job = FailureRates(spark, output_folder(spark, out_dir, "failure_rates"))
     return job.catch_up(stream_table(spark, data_dir, "quote_responses", BATCH_BYTES))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripframe.scaling.joins import among_values_of, merge_join
-from tripframe.scaling.picks import last_per_key, top_per_key
+from tripframe.scaling.picks import top_per_key
 from tripframe.schemas import LONG, record
 from tripframe.sources.folders import Folder
 from tripframe.sources.tables import empty_table
@@ -138,14 +138,16 @@ class KeyedTable(BatchTable):
             super()._write(rows, batch, name)
             return
         changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
-        super()._write(self._latest(self._versions(batch).unionByName(changes)), batch, name)
+        versions = self.read_numbered(self._batches_in_force(batch)).unionByName(changes)
+        super()._write(self._highest(versions, "batch"), batch, name)
         self._folder.touch(f"{name}/{_COMPLETE}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a given batch."""
-        versions = self._versions(before)
-        if len(self._batches_in_force(before)) > 1:
-            versions = self._latest(versions)
+        in_force = self._batches_in_force(before)
+        versions = self.read_numbered(in_force)
+        if len(in_force) > 1:
+            versions = self._highest(versions, "batch")
         return versions.select(*self.schema.names)
 
     def _batches_in_force(self, before: int | None) -> list[int]:
@@ -158,18 +160,16 @@ class KeyedTable(BatchTable):
                     break
         return in_force
 
-    def _versions(self, before: int | None) -> DataFrame:
-        return self.read_numbered(self._batches_in_force(before))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_per_key(versions, self.keys, [F.desc("batch")], 1, "version_rank")
+    def _highest(self, versions: DataFrame, *order: str) -> DataFrame:
+        descending = [F.desc(name) for name in order]
+        return top_per_key(versions, self.keys, descending, 1, "version_rank")
 
     def merge(self, rows: DataFrame, order: Sequence[str], narrow_by: str) -> int:
         """Insert new keys and update those whose incoming row is higher by `order`.
 
         `narrow_by` is a key column with few values per merge. Only stored rows with those are read.
         """
-        incoming = last_per_key(rows.select(*self.schema.names), self.keys, order)
+        incoming = self._highest(rows.select(*self.schema.names), *order)
         if not self.batches():
             return self.append(incoming)
         stored = self.read().where(among_values_of(rows, narrow_by))
