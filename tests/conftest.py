@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "2",
             # A zone whose clocks change shows up any wall clock that is treated as an instant.
             "spark.sql.session.timeZone": "Europe/London",
+            # Any job that loses its join keys then fails, also one that runs inside an operator.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

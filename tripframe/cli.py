@@ -80,9 +80,10 @@ def _harvest(args: argparse.Namespace) -> None:
         trips = _stored_trips(spark, args)
         landed = read_landed(spark, args.data).where(among_values_of(trips, "trip_id"))
         stored = harvest_trips(trips, landed, args.out, settings, **options)
-    print(f"{stored.routes.count()} routes appended to {routes_folder(args.out)}")
+    out = args.out.rstrip("/")
+    print(f"{stored.routes.count()} routes appended to {routes_folder(out)}")
     for name, report in stored.reports.items():
-        print(f"{report.count()} rows reported in {args.out}/{name}")
+        print(f"{report.count()} rows reported in {out}/{name}")
 
 
 def _load(args: argparse.Namespace) -> None:

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripframe.config import Service
-from tripframe.scaling.limits import SHUFFLE_PARTITIONS
 from tripframe.schemas import OUTCOME, record
 
 # Takes the URL, the query parameters and the headers. Returns the body or raises.
@@ -43,7 +42,7 @@ def fetch(requests: DataFrame, service: Service, transport: Transport = http_get
     A broken call is recorded, with any credentials masked, and is not tried again. Every action on
     the result calls the service anew, so write it to a table before using it.
     """
-    tasks = service.tasks or SHUFFLE_PARTITIONS.of(requests)
+    tasks = service.tasks or requests.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(tasks, *requests.columns).mapInArrow(
         partial(_call_all, service, transport), record(requests.schema, OUTCOME)
     )
