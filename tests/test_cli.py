@@ -42,7 +42,8 @@ def test_from_two_dates_to_a_published_itinerary(spark, run, tmp_path, services_
     assert "2 routes and 0 rejected" in run(f"load {tmp_path}/out/routes {tmp_path}/table")
     assert "AMS City" in run(f"search {tmp_path}/table")
     assert "AMS City" not in run(f"search {tmp_path}/table --carriers Quillwing")
-    run(f"search {tmp_path}/table --append-to {tmp_path}/found --view weekend")
+    for _ in range(2):
+        run(f"search {tmp_path}/table --priced --append-to {tmp_path}/found --new --view weekend")
     found = bag(spark.table("weekend"), "flight_id", "inbound_flight_id", "min_total_fare")
     assert found == [("Z9100 2025-06-13", "Z9100 2025-06-15", 65)]
 
@@ -52,6 +53,12 @@ def test_dates_choose_the_stored_trips_however_they_were_typed(spark, run, odd_d
     assert set(bag(spark.read.parquet(f"{tmp_path}/destinations"), "trip_id")) == {1, 2}
 
 
+def test_ids_choose_the_trips(spark, run, odd_dir, tmp_path):
+    harvested = run(f"harvest --data {odd_dir} --out {tmp_path} --trips 3 --skip-bad-flights")
+    assert f"{tmp_path}/quarantine" in harvested
+    assert set(bag(spark.read.json(f"{tmp_path}/routes"), "trip_id")) == {3}
+
+
 def test_an_impossible_date_ends_the_command(run, tmp_path):
     with pytest.raises(SystemExit, match="2025-02-30"):
         run(f"harvest --data {tmp_path} --out {tmp_path} --dates 2025-02-28 2025-02-30")
