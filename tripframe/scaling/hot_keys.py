@@ -10,11 +10,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.scaling.limits import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from tripframe.scaling.limits import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from tripframe.scaling.workspace import snapshot
 
-# A key that is not among this many heaviest ones carries under 0.01% of the work, so the plain
-# method serves it. The list holds a few numbers per key, which bounds its broadcast.
-_LISTED_KEYS = 10_000
+_BYTES_PER_NUMBER = 8
 # Seeing this many rows of a key that is just hot gives its size to about a tenth.
 _ROWS_SEEN_OF_HOT_KEY = 100
 # More lanes than partitions even out the lanes that happen to hash to the same partition.
@@ -31,10 +30,17 @@ def with_key_types(frame: DataFrame, model: DataFrame, keys: Sequence[str]) -> D
     return frame.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})
 
 
-def heaviest(heavy: DataFrame, weight: Column) -> DataFrame | None:
-    """The heaviest rows as a small, fixed table; None if there are no rows."""
-    listed = heavy.orderBy(weight.desc()).limit(_LISTED_KEYS).toArrow()
-    return heavy.sparkSession.createDataFrame(listed) if listed.num_rows else None
+def key_list(heavy: DataFrame) -> DataFrame | None:
+    """Fix a table of a few numbers per heavy key, however many there are; None if there are none.
+
+    It is marked for broadcast if it measures small. A longer list is merged with the rows, and
+    since it is a stored table, adaptive execution can split the heavy partitions of that join.
+    """
+    keys = heavy.count()
+    if not keys:
+        return None
+    is_small = keys * len(heavy.columns) * _BYTES_PER_NUMBER <= BROADCAST_BYTES.of(heavy)
+    return snapshot(heavy).hint("broadcast" if is_small else "merge")
 
 
 def key_sizes(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame:
@@ -56,14 +62,14 @@ def key_sizes(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame:
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> DataFrame | None:
     """The `key_sizes` of the hot keys; None if there are none."""
     hot = key_sizes(rows, *key_sets).where(F.col("key_rows") > HOT_KEY_ROWS.of(rows))
-    return heaviest(hot, F.col("key_rows"))
+    return key_list(hot)
 
 
 def mark_listed(rows: DataFrame, keys: Sequence[str], listed: DataFrame) -> DataFrame:
-    """Add the columns of a list from `heaviest`, null for other keys, without a shuffle."""
+    """Add the columns of a `key_list`, null for other keys."""
     return (
         rows.withColumn("fingerprint", fingerprint(keys))
-        .join(F.broadcast(listed), "fingerprint", "left")
+        .join(listed, "fingerprint", "left")
         .drop("fingerprint")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripframe.scaling.hot_keys import (
     every_lane,
     fingerprint,
-    heaviest,
+    key_list,
     lane_count,
     mark_listed,
     one_lane,
@@ -66,7 +66,7 @@ def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     rows = F.col("left_rows") + F.col("right_rows")
     matches = F.col("left_rows").cast("double") * F.col("right_rows")
     crowded = (matches > TILE_ROWS.of(left) ** 2) | (rows > HOT_KEY_ROWS.of(left))
-    return heaviest(sizes.where(crowded), matches + rows)
+    return key_list(sizes.where(crowded))
 
 
 def _by_key(side: Side, keys: Sequence[str]) -> DataFrame:
