@@ -7,7 +7,7 @@ needs a number of passes that is logarithmic in the length of a chain, and never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.scaling.workspace import snapshot
+from tripframe.scaling.workspace import LoopState
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -16,14 +16,21 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     The roots themselves have no row.
     """
     links = pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns)).toDF("high", "low")
-    links = snapshot(links.where(F.col("high") != F.col("low")).distinct())
+    state = LoopState()
+    links = state.advance(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = snapshot(_small_star(_large_star(links)))
+        links = state.advance(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
+    """Each node that has a lower neighbour, with the `lowest`.
+
+    The node is taken as an aggregate so that the result is shuffled anew for its join. Only then
+    can adaptive execution split the links of a node that most others point to.
+    """
+    lowest = links.groupBy("high").agg(F.max("high").alias("own"), F.min("low").alias("lowest"))
+    return lowest.select(F.col("own").alias(node), "lowest")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

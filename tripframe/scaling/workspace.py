@@ -40,11 +40,32 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def snapshot(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state by writing it as a table.
+    """Cut the frame's lineage by writing it as a table, whose readers can skip columns.
 
     A checkpoint would keep the optimizer's size estimate, which multiplies with every join until
     the number itself slows planning down. A written table starts again from its true size.
     """
-    path = scratch_folder(frame.sparkSession)
+    return _written(frame, scratch_folder(frame.sparkSession))
+
+
+class LoopState:
+    """The `snapshot`s of one loop, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Store the next state and remove the one that this object stored before it."""
+        spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
+        stored = _written(frame, path)
+        if self._latest:
+            outdated = spark._jvm.org.apache.hadoop.fs.Path(self._latest)
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            outdated.getFileSystem(settings).delete(outdated, True)
+        self._latest = path
+        return stored
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
