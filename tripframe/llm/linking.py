@@ -1,0 +1,16 @@
+"""Reduce the links found in one tile to as few as keep the same things connected."""
+
+import numpy as np
+
+
+def lowest_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each id, the lowest one that the links between `ids[left]` and `ids[right]` lead to."""
+    nodes, node_of = np.unique(ids, return_inverse=True)
+    left, right, root = node_of[left], node_of[right], np.arange(len(nodes))
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return nodes[root[node_of]]
