@@ -8,15 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm.chats import format_chats
+from tripframe.llm.embedding_duplicates import embedding_duplicates
+from tripframe.llm.inner_products import quantise, top_inner_products
+from tripframe.llm.jaccard_join import Similarity, jaccard_components
+from tripframe.llm.language_model import fit_language_model, score_texts
 from tripframe.llm.mixing import cycling_weights, plan_mix
+from tripframe.llm.packing import place_pieces
 from tripframe.llm.quality import fit_quality_model, score_quality
 from tripframe.llm.sanitising import sanitise
 from tripframe.llm.site_templates import extract_main_text
 from tripframe.llm.spans import IDENTIFIERS
+from tripframe.llm.tokenizing import cut_into_pieces, read_tokenizer
 from tripframe.sources.tables import read_table
 
 MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER = "word_bpe_49k.json"
 # Of the five folds, each model leaves out one on which it can be judged.
 QUALITY_FOLD, LANGUAGE_MODEL_FOLD = 0, 1
 
@@ -31,12 +38,30 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~in_fold(QUALITY_FOLD))
 
 
+def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of the documents with its place in a sequence, and a checksum for its ids."""
+    pieces = cut_into_pieces(documents, read_tokenizer(TOKENIZER, tokenizer_dir))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without its site's template and other furniture."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component among those of its label, at a cosine of 0.98 or more."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner product, in 1024ths."""
+    vector = quantise(F.col("embedding"), 1024).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 1, 2, 3 in turn, up to 3 epochs."""
     planned = plan_mix(read_table(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS))
@@ -66,6 +91,32 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of at most 2048 tokens."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where links share 90% of their three-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return jaccard_components(documents, Similarity(width=3, percent=90))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, learnt from the texts outside the held-out fold."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_language_model(documents.where(~in_fold(LANGUAGE_MODEL_FOLD)))
+    return score_texts(documents, model).select(
+        "doc_id",
+        in_fold(LANGUAGE_MODEL_FOLD).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation that no other one repeats or continues, rendered for training."""
     return format_chats(read_table(spark, data_dir, "conversations"))
