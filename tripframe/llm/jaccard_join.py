@@ -37,6 +37,8 @@ _SLOTS = 2**22
 _SLICE_DOCUMENTS = 512
 # One further leading token per this many shingles makes a chance overlap too small to qualify.
 _SHINGLES_PER_WITNESS = 20
+# A component of this many sets is worth keeping apart from the rest of its group.
+_LARGE_COMPONENT = 16
 _ROW = ["id", "text_hash"]
 
 
@@ -76,7 +78,7 @@ def jaccard_components(
     """
     texts = documents.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
     found = _components(texts, similarity, slice_shingles)
-    return found.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id")
+    return found.toDF(id_column, "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -120,15 +122,16 @@ def _components(texts: DataFrame, similarity: Similarity, slice_shingles: int) -
     candidates = snapshot(_candidates(sets, similarity))
     tiles = _Tiles(_texts_of(candidates, texts), similarity, slice_shingles)
 
-    connected = connected_components(tiles.links(_trial_visits(candidates, tiles)))
-    grouped = snapshot(_regrouped(candidates, connected))
-    links = tiles.links(_visits(grouped, similarity))
+    sliced = snapshot(_with_slices(candidates, tiles))
+    connected = connected_components(tiles.links(_trial_visits(sliced)))
+    grouped = snapshot(_regrouped(sliced, connected))
+    links = tiles.links(snapshot(_visits(grouped, similarity)))
     roots = connected_components(links.union(connected)).toDF("id", "root")
 
     classes = merge_join(sets, roots, ["id"], "left")
     classes = snapshot(classes.select("digest", F.coalesce("root", "id").alias("root")))
     found = attach(signed.select("id", "size", "digest"), Lookup(classes, ["digest"]))
-    return found.withColumn("component_id", F.coalesce("root", "id"))
+    return found.select("id", "size", F.coalesce("root", "id"))
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
@@ -223,7 +226,6 @@ class _Tiles:
     def links(self, rows: DataFrame) -> DataFrame:
         """From rows of `group`, `key`, `size` and `is_visitor`: links that connect all true pairs."""
         is_visitor, similarity = F.col("is_visitor"), self.similarity
-        rows = snapshot(rows)
         shapes = rows.groupBy("group").agg(
             self.slices(is_visitor).alias("across"), self.slices(~is_visitor).alias("down")
         )
@@ -263,24 +265,41 @@ def _in_role(rows: DataFrame, is_visitor: bool) -> DataFrame:
     return rows.select("group", "key", "size", F.lit(is_visitor).alias("is_visitor"))
 
 
-def _trial_visits(candidates: DataFrame, tiles: _Tiles) -> DataFrame:
-    """Every set visits the first slice of its own group, which for most groups is all of it."""
-    sizes = candidates.groupBy("group").agg(tiles.slices(F.lit(True)).alias("slices"), F.count("*"))
-    sliced = merge_join(
-        candidates, snapshot(sizes.toDF("group", "slices", "sets").where("sets > 1")), ["group"]
+def _with_slices(candidates: DataFrame, tiles: _Tiles) -> DataFrame:
+    """Add the number of `slices` of each set's group; null if the set is alone in it."""
+    sizes = candidates.groupBy("group").agg(
+        tiles.slices(F.lit(True)).alias("slices"), F.count("*").alias("sets")
     )
+    return merge_join(candidates, snapshot(sizes.where("sets > 1").drop("sets")), ["group"], "left")
+
+
+def _trial_visits(sliced: DataFrame) -> DataFrame:
+    """Every set visits the first slice of its own group, which for most groups is all of it."""
     first_slices = sliced.where(slice_of("key", F.col("slices")) == 0)
-    return _in_role(sliced, True).union(_in_role(first_slices, False))
+    return _in_role(sliced.dropna(subset="slices"), True).union(_in_role(first_slices, False))
 
 
-def _regrouped(candidates: DataFrame, connected: DataFrame) -> DataFrame:
-    """The final groups: sets known to be connected, so that nothing within one is left to find."""
-    rooted = merge_join(candidates, connected.toDF("id", "root"), ["id"], "left")
-    return rooted.select("key", "size", "tokens", F.coalesce("root", "id").alias("group"))
+def _regrouped(sliced: DataFrame, connected: DataFrame) -> DataFrame:
+    """Give each large component a group of its own, and say if a set `is_settled` in its group.
+
+    It is if the trial has either compared it with all other members or connected it with them.
+    """
+    large = connected.groupBy("root").count().where(F.col("count") >= _LARGE_COMPONENT)
+    roots = merge_join(connected, snapshot(large), ["root"]).select("node", "root")
+    has_root = F.col("root").isNotNull()
+    return merge_join(sliced, roots.toDF("id", "root"), ["id"], "left").select(
+        "key",
+        "size",
+        "tokens",
+        F.coalesce("root", "group").alias("group"),
+        (has_root | (F.zeroifnull("slices") <= 1)).alias("is_settled"),
+    )
 
 
 def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each group's members, and as its visitors the sets of lesser groups that may have a partner.
+    """Each group's members, and as its visitors the sets that may have a partner among them.
+
+    Of two groups, the sets of the one with the lower `standing` do the visiting.
 
     A set shares no more leading tokens with any member than with the group's union of them. So that
     a few common tokens do not bring every group into the join, they are not looked up, but counted
@@ -297,12 +316,13 @@ def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     size = F.col("size")
     assumed = F.floor(similarity.witnesses(size) / 2)
     looked_up = F.slice("tokens", 1, (F.size("tokens") - assumed).cast("int"))
+    own, other = F.col("own"), F.col("standing")
     probes = ranked.select(
-        "key", "size", F.col("standing").alias("own"), F.explode(looked_up).alias("token")
+        "key", "size", "is_settled", other.alias("own"), F.explode(looked_up).alias("token")
     )
     visitors = (
         merge_join(probes, snapshot(matrix.distinct()), ["token"])
-        .where(F.col("own") < F.col("standing"))
+        .where((own < other) | ((own == other) & ~F.col("is_settled")))
         .where(100 * size >= similarity.percent * F.col("smallest"))
         .where(100 * F.col("largest") >= similarity.percent * size)
         .groupBy("standing.group", "key", "size")
