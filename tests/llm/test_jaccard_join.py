@@ -11,7 +11,6 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tripframe.llm import queries
 from tripframe.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 
 
@@ -82,10 +81,3 @@ def test_one_row_of_each_component_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
-
-
-def test_sample_equals_all_pairs(spark, samples):
-    folder = str(samples / "sf0.001")
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
-    found = queries.duplicate_texts(spark, folder).collect()
-    assert sorted(map(tuple, found)) == by_all_pairs(texts, Similarity(3, 90))

@@ -62,7 +62,7 @@ class Island:
         return packing
 
     def cost(self, packing: np.ndarray) -> float:
-        """The number of bins less their mean squared fill, which favours a few nearly empty ones."""
+        """The number of bins less their mean squared fill, which favours a nearly empty one."""
         fills = np.bincount(packing, self.lengths) / self.capacity
         return len(fills) - float(fills @ fills) / len(fills)
 
@@ -84,7 +84,7 @@ class Island:
         return self.capacity - filled.astype(np.int32)
 
     def _child(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject the donor's bins that best improve on the host's, and dissolve a few loose ones."""
+        """Inject donor bins that are fuller than the host's, and dissolve a few loose ones."""
         host_rooms, donor_rooms = self._rooms(host), self._rooms(donor)
         gains = np.bincount(donor, host_rooms[host]) / np.bincount(donor) - donor_rooms
         is_injected = self._some_highest(gains, _INJECTED_BINS)[donor]

@@ -46,8 +46,8 @@ def embedding_duplicates(
     """Link the vectors of one label whose cosine, in double precision, is at least `min_cosine`.
 
     Returns per row its id, `n_links` (other rows linked directly), `component_id` (the lowest id
-    that links lead to) and `kept` (whether that is its own). No false link is made; `codes` sets the
-    small chance of missing a true one. Without a label column all vectors are compared.
+    that links lead to) and `kept` (whether that is its own). No false link is made; `codes` sets
+    the small chance of missing a true one. Without a label column all vectors are compared.
 
     Rows with a null id or label link with nothing, and neither do vectors that are null, empty or
     zero, or that hold a null or non-finite component. Vectors of different lengths never link.
@@ -174,4 +174,5 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     links[right] += copies[left] @ linked
     at_left, at_right = linked.nonzero()
     roots = lowest_reachable(ids, left[at_left], right[at_right])
-    return pa.table({"key": tile["key"], "links": links, "id": ids, "root": roots}).filter(links > 0)
+    found = pa.table({"key": tile["key"], "links": links, "id": ids, "root": roots})
+    return found.filter(links > 0)

@@ -204,7 +204,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, expected: np.ndarray, gradient: _Parameters | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log-chance of each expected symbol. Given a gradient to fill, also that of `states`."""
+        """Each expected symbol's log-chance. Given a gradient to fill, also that at `states`."""
         steps, hidden, lanes = states.shape
         features = np.ones((steps, lanes, hidden + 1), states.dtype)
         features[:, :, :hidden] = states.mT

@@ -52,6 +52,8 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+# Eight digits are beyond every character, and Python refuses to read numbers of thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -170,7 +172,8 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self.muted:
-            self.pending.append(text := unescape(raw))
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+            self.pending.append(text)
             if self.pending_is_links and not self.open_names["a"]:
                 self.pending_is_links = not any(map(str.isalnum, text))
 
@@ -185,7 +188,8 @@ class _Reader:
             self.end(name)
         if name in _VOID or (name not in _BLOCK and name != "a" and attribute_text.endswith("/")):
             return
-        part = _declared_part(name, attribute_text, self.open_names["article"] > 0)
+        in_article = self.open_names["article"] + self.open_names["main"] > 0
+        part = _declared_part(name, attribute_text, in_article)
         element = _Element(name, part, len(self.blocks), self.landmarks)
         self.landmarks += name == "h1" or part == "main"
         self.open.append(element)
@@ -237,7 +241,8 @@ class _Reader:
         if self.pending:
             if block := " ".join("".join(self.pending).split()):
                 self.blocks.append(block)
-                self.is_links.append(self.pending_is_links and any(map(str.isalnum, block)))
+                may_be_menu = self.pending_is_links and self.open_blocks[-1].name != "h1"
+                self.is_links.append(may_be_menu and any(map(str.isalnum, block)))
                 self._add_subtree(block.encode(errors="replace"), len(self.blocks) - 1)
             self.pending, self.pending_is_links = [], True
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.llm.batches import as_matrix
@@ -59,30 +59,32 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's `k` best candidates: `query_id`, `rank` from 1, the candidate's id and `score`.
 
-    Both tables have an id and a vector of integers (see `quantise`). A candidate with the query's id
-    is left out, and ties go to the lower id. Rows with a null id, vector or component take no part.
-    A shorter vector counts as filled up with zeros, and a score beyond 64 bits stops at their limit.
-    Repeated candidates are each ranked; a repeated query id is answered once, for its least vector.
-    Other columns are ignored. Lower the two sizes for vectors of over a few hundred components.
+    Both tables have an id and a vector of integers (see `quantise`). A candidate with the query's
+    id is left out, and ties go to the lower id. Rows with a null id, vector or component take no
+    part. A shorter vector counts as filled up with zeros, and a score beyond 64 bits stops at their
+    limit. Repeated candidates are each ranked; a repeated query id is answered once, for its least
+    vector. Other columns are ignored. Lower both sizes for vectors of many hundred components.
     """
 
-    def usable(rows: DataFrame) -> DataFrame:
-        own = F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>")
-        return rows.select(*own).toDF("id", "vector").dropna().where(F.forall("vector", F.isnotnull))
-
-    asking = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-    offered = usable(candidates)
-    blocks = max(ceil(asking.count() / block_rows), 1)
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    rows = candidates.count()
-    shards = max(ceil(rows / shard_rows), min(cores // blocks, rows // _CANDIDATES_AT_ONCE), 1)
+    def usable(side: DataFrame, asks: bool) -> DataFrame:
+        own = F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>"), F.lit(asks)
+        named = side.select(*own).toDF("id", "vector", "asks")
+        return named.dropna().where(F.forall("vector", F.isnotnull))
 
     def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         placed = side.withColumn(own, slice_of("id", F.lit(own_count)))
         return placed.withColumn(other, every_lane(F.lit(other_count).cast("long")))
 
-    both = dealt(asking.withColumn("asks", F.lit(True)), "block", blocks, "shard", shards).unionByName(
-        dealt(offered.withColumn("asks", F.lit(False)), "shard", shards, "block", blocks)
+    asking = usable(queries, True).groupBy("id", "asks").agg(F.min("vector").alias("vector"))
+    # Equal vectors tie, so only their lowest k ids, and one to replace the query's own, can rank.
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    offered = usable(candidates, False).withColumn("place", place).where(F.col("place") <= k + 1)
+
+    blocks, rows = max(ceil(asking.count() / block_rows), 1), candidates.count()
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    shards = max(ceil(rows / shard_rows), min(cores // blocks, rows // _CANDIDATES_AT_ONCE), 1)
+    both = dealt(asking, "block", blocks, "shard", shards).unionByName(
+        dealt(offered.drop("place"), "shard", shards, "block", blocks)
     )
     tasks = min(blocks * shards, SHUFFLE_PARTITIONS.of(both))
     found = (
@@ -104,7 +106,7 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
 
 
 class NormSortedShard:
-    """Integer vectors by descending length. `multiplied` counts the pairs that no bound ruled out."""
+    """Integer vectors, longest first. `multiplied` counts the pairs that passed all bounds."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         reals = vectors.astype(np.float64)

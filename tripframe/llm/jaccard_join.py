@@ -224,7 +224,7 @@ class _Tiles:
         return F.ceil(F.sum(F.when(counted, F.least(share, F.lit(1.0)))))
 
     def links(self, rows: DataFrame) -> DataFrame:
-        """From rows of `group`, `key`, `size` and `is_visitor`: links that connect all true pairs."""
+        """From rows of `group`, `key`, `size` and `is_visitor`: links that connect true pairs."""
         is_visitor, similarity = F.col("is_visitor"), self.similarity
         shapes = rows.groupBy("group").agg(
             self.slices(is_visitor).alias("across"), self.slices(~is_visitor).alias("down")

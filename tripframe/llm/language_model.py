@@ -160,8 +160,9 @@ def score_texts(
     scored = texts.mapInArrow(score, schema).withColumn("n_unlisted", F.size("unlisted"))
     scored = snapshot(scored.withColumn("key", F.monotonically_increasing_id()))
     gain = F.log10(F.col("count") / _PSEUDO_COUNT + 1)
+    unlisted = scored.select("key", F.explode("unlisted").alias("word"))
     corrections = (
-        merge_join(scored.select("key", F.explode("unlisted").alias("word")), model.counts, ["word"])
+        merge_join(unlisted, model.counts, ["word"])
         .groupBy("key")
         .agg(
             F.count("*").alias("found"),

@@ -22,9 +22,7 @@ from tripframe.scaling.joins import merge_join
 from tripframe.scaling.picks import first_per_key
 from tripframe.scaling.workspace import snapshot
 
-_POPULATION = (
-    "shard long, island int, lengths array<int>, packings array<array<int>>, cost double"
-)
+_POPULATION = "shard long, island int, lengths array<int>, packings array<array<int>>, cost double"
 
 
 @dataclass(frozen=True)
@@ -79,15 +77,11 @@ def assemble_sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFram
     """
     piece = F.struct("offset", "length", id_column, "piece")
     parts = F.sort_array(F.collect_list(F.struct(piece.alias("piece"), "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"), F.sum("length").alias("length"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            "length",
-            F.col("parts.piece").alias("pieces"),
-        )
+        .select("sequence_id", ids.alias("ids"), "length", F.col("parts.piece").alias("pieces"))
     )
 
 

@@ -16,9 +16,9 @@ class ProductCodes:
     """`count` independent codes, each with `codewords ** blocks` directions.
 
     With the defaults, two vectors at cosine 0.98 share a filter of one code four times in ten, and
-    miss each other in all codes about once in 5,000 times; closer ones far less often. Lower cosines
-    need more codes or a lower cap, and over ten million vectors that may link need more codewords
-    and a higher cap. `collision_rate` measures a choice.
+    miss each other in all codes about once in 5,000 times; closer ones far less often. Lower
+    cosines need more codes or a lower cap. Over ten million vectors that may link need more
+    codewords and a higher cap. `collision_rate` measures a choice.
     """
 
     count: int = 16

@@ -47,7 +47,8 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without its site's template and other furniture."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
