@@ -9,39 +9,69 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe.functions.columns import ColumnOrName
-from tripframe.schemas import BOOLEAN, STRING, record
+from tripframe.schemas import STRING, record
 
 _END_MARK = "_end_of_text"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"}
+_OPTIONS = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "trouble",
+}
+# The values of a text's own keys lie two levels down: in the list of elements, and in the element.
+_TOP_LEVEL, _LEAVES = 2, -1
 
 
 def json_object(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
     """The text read by `schema` if it is exactly one complete JSON object, else null.
 
     The text is read as the first of two list elements, and is whole only if the reader arrives at
-    the second. `from_json` is fast, but it cannot tell broken syntax from a value of the wrong type
-    and loses its place at either. The few texts that trouble it take a detour through a variant,
-    which rejects broken syntax and turns a value of the wrong type into null.
+    the second, which holds the text's hash and so cannot be part of it. `from_json` is fast, but it
+    cannot tell broken syntax from a value of the wrong type and loses its place at either. The few
+    texts that trouble it take a detour through a variant, which rejects broken syntax and turns a
+    value of the wrong type into null. A variant also rejects repeated keys, so those are dropped
+    first if need be; the last one counts.
 
     The result is a generator of one row per input row. That keeps the optimizer from copying the
     parse into every filter and column that uses it.
     """
-    element = record(schema, **{_END_MARK: BOOLEAN}) if isinstance(schema, T.StructType) else schema
-    elements = T.ArrayType(element)
-    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    fast = F.from_json(wrapped, record(elements=elements, trouble=STRING), _OPTIONS)
+    element = record(schema, **{_END_MARK: STRING}) if isinstance(schema, T.StructType) else schema
+    elements, seal = T.ArrayType(element), F.xxhash64(text).cast("string")
+    ending = F.lit(f',{{"{_END_MARK}":"'), seal, F.lit('"}]}')
+    wrapped = F.concat(F.lit('{"elements":['), text, *ending)
+
+    def parsed_as(shape: T.DataType) -> Column:
+        return F.array(F.from_json(wrapped, record(elements=shape, trouble=STRING), _OPTIONS))
+
+    def rewritten(depth: int) -> Column:
+        untroubled = F.filter(parsed_as(_variants_at(depth, elements)), _is_untroubled)
+        return F.to_json(F.get(untroubled, 0))
+
+    spellings = wrapped, rewritten(_TOP_LEVEL), rewritten(_LEAVES)
+    variant = F.coalesce(*map(F.try_parse_json, spellings))
     # A variant would cast quoted digits to a number, so numbers pass through it as they are.
     shape = elements.simpleString().replace(":double", ":variant")
-    reshaped = F.try_variant_get(F.try_parse_json(wrapped), "$.elements", shape)
-    careful = F.from_json(F.to_json(reshaped), elements)
+    careful = F.from_json(F.to_json(F.try_variant_get(variant, "$.elements", shape)), elements)
 
     def trusted(parsed: Column) -> Column:
-        return F.when(parsed["trouble"].isNull(), parsed["elements"]).otherwise(careful)
+        return F.when(_is_untroubled(parsed), parsed["elements"]).otherwise(careful)
 
     def whole(found: Column) -> Column:
-        return F.when(F.get(found, 1)[_END_MARK].isNotNull(), F.get(found, 0))
+        return F.when(F.get(found, 1)[_END_MARK].cast("string") == seal, F.get(found, 0))
+
+    return F.explode(F.transform(F.transform(parsed_as(elements), trusted), whole))
+
+
+def _is_untroubled(parsed: Column) -> Column:
+    return parsed["trouble"].isNull()
+
 
-    return F.explode(F.transform(F.transform(F.array(fast), trusted), whole))
+def _variants_at(depth: int, shape: T.DataType) -> T.DataType:
+    """The type with a variant, which takes any value, for all that lies so deep or is a leaf."""
+    if depth and isinstance(shape, T.StructType):
+        return record(**{own.name: _variants_at(depth - 1, own.dataType) for own in shape})
+    if depth and isinstance(shape, T.ArrayType):
+        return T.ArrayType(_variants_at(depth - 1, shape.elementType))
+    return T.VariantType()
 
 
 def json_number(value: Column) -> Column:
