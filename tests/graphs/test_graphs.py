@@ -66,6 +66,14 @@ def test_pagerank_equals_the_solution_of_its_equations(spark, any_limits):
     assert found == pytest.approx(exact_pagerank(links, damping=0.3), abs=1e-7)
 
 
+def test_pagerank_converges_on_a_ring_with_a_tail_and_on_a_star(spark):
+    ring = [(0, f"n{i}", f"n{(i + 1) % 3}", 1) for i in range(4)]
+    star = [link for i in range(5) for link in ((1, "hub", f"n{i}", i + 1), (1, f"n{i}", "hub", 1))]
+    ranked = pagerank(spark.createDataFrame(ring + star, f"{LINK}, weight long"), ["graph"])
+    found = {(row.graph, row.node): row.score for row in ranked.collect()}
+    assert found == pytest.approx(exact_pagerank(ring + star, damping=0.85), abs=1e-8)
+
+
 def test_components_follow_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(200), 200)
     star = [(350, leaf) for leaf in range(300, 350)]

@@ -1,12 +1,27 @@
 import uuid
 from functools import partial
 
-from tests.support.compare import bag
-from tests.support.rows import FRIDAY, SUNDAY, at, flight, quote_body, schedule_body, table, trip
+import pytest
+
+from tests.support.compare import assert_same_rows, bag
+from tests.support.rows import (
+    FRIDAY,
+    SUNDAY,
+    at,
+    flight,
+    quote_body,
+    route,
+    schedule_body,
+    table,
+    trip,
+)
 from tripframe.config import HarvestSettings, Service, Span
 from tripframe.jobs.harvesting import harvest_dates
 from tripframe.jobs.landing import Landing
+from tripframe.jobs.repricing import reprice
+from tripframe.operators.ledger import call_ledger
 from tripframe.operators.requests import outbound_requests
+from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.responses import DEPARTURES
 
 # The credentials are made up for the test.
@@ -28,26 +43,28 @@ ANSWERS = {
 }
 
 
-def answer_and_log(log, broken, url, params, headers):
+def answer_and_log(answers, log, broken, url, params, headers):
     (log / uuid.uuid4().hex).write_text(url)
     if url == broken:
         raise OSError(f"refused {params} {headers}")
-    return ANSWERS[url]
+    return answers[url]
 
 
 def test_landing_resumes_and_pays_for_no_finished_call_again(spark, tmp_path):
     data_dir, urls = f"{tmp_path}/data", list(ANSWERS)
     trips = Landing(spark, data_dir, SETTINGS).add_trip("2025-6-13", "2025-6-15")
 
-    def calls_of_a_run(broken=None):
+    def calls_of_a_run(broken=None, **options):
         log = tmp_path / uuid.uuid4().hex
         log.mkdir()
-        Landing(spark, data_dir, SETTINGS, partial(answer_and_log, log, broken)).land_trips(trips)
+        landing = Landing(spark, data_dir, SETTINGS, partial(answer_and_log, ANSWERS, log, broken))
+        landing.land_trips(trips, **options)
         return sorted(call.read_text() for call in log.iterdir())
 
     assert calls_of_a_run(broken=urls[3]) == sorted(urls[:4])
-    assert calls_of_a_run() == sorted(urls[3:])
     assert calls_of_a_run() == []
+    assert calls_of_a_run(retry_failed=True) == sorted(urls[3:])
+    assert calls_of_a_run(retry_failed=True) == []
 
     landed = Landing(spark, data_dir, SETTINGS).read()
     assert "made-up-secret" not in str(landed.all().collect())
@@ -56,7 +73,7 @@ def test_landing_resumes_and_pays_for_no_finished_call_again(spark, tmp_path):
 
 
 def test_a_phase_landed_in_portions_has_every_request_once(spark, tmp_path):
-    settings = HarvestSettings(schedules=Service("schedules:", batches=3))
+    settings = HarvestSettings(schedules=Service("schedules:", calls_per_save=72))
     requests = outbound_requests(table(spark, "trips", [trip(), trip()]), settings)
     landing = Landing(spark, str(tmp_path), settings, lambda url, params, headers: url)
     stored = landing.land(DEPARTURES, requests)
@@ -71,3 +88,100 @@ def test_trips_are_numbered_in_turn(spark, tmp_path):
         landing.add_trip(outbound, "2025-06-22")
     stored = bag(landing.trips.read(), "trip_id", "outbound_date")
     assert stored == [(1, "2025-06-13"), (2, "2025-06-20")]
+
+
+def test_a_landing_that_stops_loses_only_its_current_portion(spark, tmp_path, monkeypatch):
+    settings = HarvestSettings(schedules=Service("schedules:", calls_per_save=30))
+    requests, log = outbound_requests(table(spark, "trips", [trip()]), settings), tmp_path / "log"
+    landing = Landing(spark, f"{tmp_path}/data", settings, partial(answer_and_log, {}, log, None))
+    log.mkdir()
+    write = BatchTable._write
+
+    def write_and_stop(self, rows, batch, name):
+        write(self, rows, batch, name)
+        if batch == 3:
+            raise InterruptedError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchTable, "_write", write_and_stop)
+        landing.land_open(DEPARTURES, requests, lambda landed: landed)
+    assert landing.land_open(DEPARTURES, requests, lambda landed: landed).count() == 108
+    assert 108 < len(list(log.iterdir())) <= 108 + 35
+
+
+def test_nothing_is_paid_for_after_a_trip_has_stopped(spark, tmp_path):
+    def out(dest, day, **fields):
+        return flight("STN", dest, at(FRIDAY.replace(day=day), "18:00"), **fields)
+
+    def home(origin, **fields):
+        return schedule_body([flight(origin, "STN", at(SUNDAY, "18:00"), **fields)])
+
+    # Trip 1 stops at its second departure request, and trip 2 at the second of three returns.
+    answers = {
+        f"{SCHEDULES}/STN/departing/2025/6/12/17": schedule_body([out("AMS", 12)]),
+        f"{SCHEDULES}/STN/departing/2025/6/12/18": schedule_body(
+            [out("BRU", 12), out("VIE", 12, carrierFsCode="??")]
+        ),
+        f"{SCHEDULES}/STN/departing/2025/6/13/18": schedule_body(
+            [out(dest, 13) for dest in ("VIE", "AMS", "BRU", "AMS")]
+        ),
+        f"{SCHEDULES}/AMS/to/STN/departing/2025/6/15": home("AMS"),
+        f"{SCHEDULES}/BRU/to/STN/departing/2025/6/15": home("BRU", departureTime="soon"),
+        f"{SCHEDULES}/VIE/to/STN/departing/2025/6/15": home("VIE"),
+        f"{QUOTES}/STN-sky/AMS-sky/2025-06-13": "no JSON",
+    }
+    log, trips = tmp_path / "log", table(spark, "trips", [trip("2025-6-12"), trip(), trip("soon")])
+    log.mkdir()
+    landing = Landing(
+        spark, f"{tmp_path}/data", SETTINGS, partial(answer_and_log, answers, log, None)
+    )
+    ledger = bag(call_ledger(trips, landing.land_trips(trips), SETTINGS))
+    assert ledger == [
+        (1, f"{QUOTES}/STN-sky/AMS-sky/2025-06-12", "quote", "broke"),
+        (1, f"{SCHEDULES}/STN/departing/2025/6/12/17", "departures", "replied"),
+        (1, f"{SCHEDULES}/STN/departing/2025/6/12/18", "departures", "stopped"),
+        (2, f"{QUOTES}/AMS-sky/STN-sky/2025-06-15", "quote", "broke"),
+        (2, f"{QUOTES}/STN-sky/AMS-sky/2025-06-13", "quote", "replied"),
+        (2, f"{QUOTES}/STN-sky/BRU-sky/2025-06-13", "quote", "broke"),
+        (2, f"{QUOTES}/STN-sky/VIE-sky/2025-06-13", "quote", "broke"),
+        (2, f"{SCHEDULES}/AMS/to/STN/departing/2025/6/15", "route", "replied"),
+        (2, f"{SCHEDULES}/BRU/to/STN/departing/2025/6/15", "route", "stopped"),
+        (2, f"{SCHEDULES}/STN/departing/2025/6/13/17", "departures", "broke"),
+        (2, f"{SCHEDULES}/STN/departing/2025/6/13/18", "departures", "replied"),
+    ]
+    under_way = f"{SCHEDULES}/VIE/to/STN/departing/2025/6/15"
+    made = sorted(call.read_text() for call in log.iterdir())
+    assert made == sorted([under_way, *(url for _, url, _, _ in ledger)])
+
+
+def test_repricing_asks_once_per_route_and_day_and_keeps_fares_without_an_answer(spark, tmp_path):
+    fares = [("AMS", 50.0), ("AMS", None), ("BRU", 20.0), ("VIE", float("nan")), ("OSL", 9.0)]
+    rows = [
+        route("STN", to, at(FRIDAY, "18:00"), fare, harvest_id=number % 2)
+        for number, (to, fare) in enumerate(fares)
+    ]
+    answers = {
+        f"{QUOTES}/STN-sky/AMS-sky/2025-06-13": quote_body(0, -1),
+        f"{QUOTES}/STN-sky/BRU-sky/2025-06-13": quote_body(None, 5),
+        f"{QUOTES}/STN-sky/OSL-sky/2025-06-13": quote_body(),
+    }
+    routes, log = table(spark, "routes", rows), tmp_path / "log"
+    transport = partial(answer_and_log, answers, log, f"{QUOTES}/STN-sky/VIE-sky/2025-06-13")
+    log.mkdir()
+
+    stored, failed = reprice(routes, f"{tmp_path}/out", SETTINGS, transport)
+    assert bag(stored, "route_id", "old_fare", "minFare", "repriced") == [
+        (1, 50, 0, True),
+        (2, None, 0, True),
+        (3, 20, 20, False),
+        (4, None, None, False),
+        (5, 9, 9, False),
+    ]
+    assert len(list(log.iterdir())) == 4
+    assert_same_rows(stored.drop("old_fare", "minFare", "repriced"), routes.drop("minFare"))
+    reported = bag(failed, "reason", "error_text")
+    assert reported == [("no_body", "refused {} {'X-Key': '***'}"), ("no_price", None)]
+
+    again, _ = reprice(stored, f"{tmp_path}/out", SETTINGS, transport)
+    assert bag(again, "route_id", "minFare") == bag(stored, "route_id", "minFare")
+    assert len(list(log.iterdir())) == 8

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tests.support.compare import bag, values
 from tests.support.rows import (
     FRIDAY,
@@ -131,3 +133,43 @@ def test_open_requests_follow_from_what_has_landed(spark):
         ("quote", "STN", "VIE", "failed"),
         ("route", "VIE", "STN", "missing"),
     ]
+
+
+def test_the_second_phase_alone_reports_failed_departures_and_why_a_quote_broke(spark):
+    responses = landed(
+        spark,
+        departures=[
+            departure_response("STN", 17, schedule_body([to("AMS")])),
+            departure_response("STN", 18, None, error_text="reset"),
+            departure_response("STN", 18, None, trip_id=2),
+        ],
+        routes=[back_from("AMS")],
+        quotes=[
+            quote_response("AMS", "STN", SUNDAY, None, error_text="an earlier error"),
+            *[quote_response("AMS", "STN", SUNDAY, None, error_text="refused", response_id=2)] * 2,
+        ],
+    )
+    trips = table(spark, "trips", [trip(), trip(inbound="never")])
+    settings = HarvestSettings(homes=("STN",), hours=Span(17, 18))
+    _, reports = harvest(
+        trips, responses, settings, directions=["inbound"], stop_at_bad_flight=False
+    )
+    assert bag(reports["failed_requests"], "trip_id", "reason", "error_text") == [
+        (1, "no_body", "refused"),
+        (1, "no_body", "reset"),
+    ]
+
+
+def test_a_further_flight_key_keeps_its_name_unless_a_record_claims_it(spark):
+    further = {"flight": record(gate=LONG, arrival_gate=LONG), "airport": record(gate=LONG)}
+    settings = HarvestSettings(records=RecordSchemas().with_further_keys(**further))
+    airports = [airport("STN", Gate=4), airport("AMS", gate=3), airport("STN", gate=5)]
+    body = schedule_body([to("AMS", gate=1, arrival_gate=2)], airports)
+    routes, _ = run(spark, landed(spark, [departure_response("STN", 18, body)]), settings)
+    assert values(routes, "gate", "departure_gate", "arrival_gate") == [(1, None, 3)]
+
+
+@pytest.mark.parametrize("name", ["pos", "Stops", "a.b"])
+def test_a_further_key_that_would_be_ambiguous_is_refused(name):
+    with pytest.raises(ValueError, match="cannot be a column"):
+        RecordSchemas().with_further_keys(flight=record(**{name: LONG}))

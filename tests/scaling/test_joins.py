@@ -99,15 +99,31 @@ def test_only_a_table_that_was_measured_as_small_is_broadcast(spark):
         assert "Broadcast" not in plan()
 
 
-def test_among_values_of_never_loses_a_match_and_reaches_the_files(spark, tmp_path, any_limits):
+def test_among_values_of_keeps_exactly_the_matches_and_reaches_the_files(
+    spark, tmp_path, any_limits
+):
     columns = {
         "number": F.col("id") + 2**62,
         "day": F.expr("date_add(DATE '2025-03-30', int(id))"),
         "time": F.expr("TIMESTAMP_NTZ '2025-03-30' + id * INTERVAL 30 MINUTES"),
+        "text": F.concat(F.lit("no. "), "id"),
     }
     history = write_version(spark.range(10).withColumns(columns), str(tmp_path))
     for name in columns:
-        kept = history.where(among_values_of(history.where("id IN (3, 5)"), name))
-        assert {3, 5} <= set(values(kept, "id")) <= {3, 4, 5}
+        kept = history.transform(among_values_of(history.where("id IN (3, 5)"), name))
+        assert kept.columns == history.columns and sorted(values(kept, "id")) == [3, 5]
         assert f"({name}," in plan_of(kept, "formatted").partition("PushedFilters")[2]
-    assert history.where(among_values_of(history.limit(0), "id")).isEmpty()
+    assert history.transform(among_values_of(history.limit(0), "id")).isEmpty()
+
+
+def test_among_values_of_is_exact_for_many_scattered_values(spark):
+    history = spark.range(100_000).withColumn("key", F.xxhash64("id"))
+    kept = history.transform(among_values_of(history.where("id < 500"), "key"))
+    assert sorted(values(kept, "id")) == list(range(500))
+
+
+def test_every_hot_key_is_listed_however_many_there_are(spark, tight_limits):
+    rows = spark.range(12_000 * 7).select((F.col("id") % 12_000).alias("key"))
+    marked = mark_listed(rows, ["key"], find_hot_keys(rows, ["key"]))
+    assert marked.where("key_rows IS NULL").isEmpty()
+    assert "Broadcast" not in plan_of(marked)

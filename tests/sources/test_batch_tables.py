@@ -4,7 +4,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
-from tripframe.sources.batch_tables import BatchTable, KeyedTable, write_version
+from tripframe.sources.batch_tables import BatchTable, HistoryTable, KeyedTable, write_version
 
 SCHEMA = "key string, version int"
 
@@ -71,3 +71,14 @@ def test_compaction_keeps_the_rows_and_bounds_what_is_read(spark, tmp_path, rows
     reader = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     assert dict(bag(reader.read())) == current
     assert {path.split("/")[-2] for path in reader.read().inputFiles()} == {"batch=6", "batch=7"}
+
+
+def test_a_history_is_read_from_its_longest_runs(spark, tmp_path, rows):
+    table = HistoryTable(spark, f"{tmp_path}/seen", SCHEMA, "key", fan_in=2)
+    for batch, key in enumerate("gfedcba"):
+        table.append(rows((key, batch)), batch)
+    table.append(rows(("repeated", 5)), 5)
+    for before in (0, 3, 4, 7):
+        assert bag(table.read(before=before), "version") == list(range(before))
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"seen-runs-runs/batch=0", "seen-runs/batch=2", "seen/batch=6"}

@@ -1,11 +1,14 @@
 """Every stream, fed in portions and stopped at the worst moment, against its result at rest."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, bag, run_sql
 from tests.support.rows import (
     FRIDAY,
+    SUNDAY,
     at,
     departure_response,
     flight,
@@ -17,14 +20,18 @@ from tests.support.rows import (
     table,
     write_tables,
 )
+from tests.support.settings import session_settings
+from tripframe.operators import quotes
 from tripframe.plans import streams, streams_sql
+from tripframe.scaling.limits import STEP_ROWS
 from tripframe.schemas import TABLES
 from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.responses import schedule_responses
 from tripframe.sources.route_files import stream_lines
 from tripframe.sources.tables import read_table, stream_table, table_path
+from tripframe.streaming import routes as route_streams
 from tripframe.streaming.harvest import DestinationAnnouncer, RouteIngest
-from tripframe.streaming.quotes import LatestFares
+from tripframe.streaming.quotes import FareDropAlerts, LatestFares
 from tripframe.streaming.routes import RouteLoader
 
 
@@ -165,3 +172,76 @@ def test_the_loader_takes_each_file_once_and_keeps_repeated_lines(spark, tmp_pat
     run_until_stopped(monkeypatch, run)
     assert bag(run(), "arrivalAirportFsCode") == ["AMS", "AMS", "VIE"]
     assert bag(loader.table.quarantine(), "line_text") == [to_vie[:20]]
+
+
+@pytest.mark.parametrize(
+    ("query", "stored"), [("incremental_ingest", "routes"), ("stream_fare_drop_alerts", "alerts")]
+)
+def test_a_shuffled_backlog_is_worked_off_in_bounded_ordered_steps(
+    spark, odd_tables, odd_dir, tmp_path, monkeypatch, query, stored
+):
+    for name in ("departure_responses", "route_responses", "quote_responses"):
+        shuffled = random.Random(0).sample(odd_tables[name], len(odd_tables[name]))
+        for delivery in portions(name, shuffled, count=8):
+            landing = write_tables(tmp_path / "landing", delivery)
+    job = RouteIngest if query == "incremental_ingest" else FareDropAlerts
+    store_step, sizes = job.store_step, []
+
+    def count_and_stop_once(self, rows, step):
+        sizes.append((step, rows.count()))
+        if len(sizes) == 2:
+            raise InterruptedError("stopped by the test")
+        store_step(self, rows, step)
+
+    monkeypatch.setattr(job, "store_step", count_and_stop_once)
+    with session_settings(spark, {STEP_ROWS.setting: "150"}):
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            getattr(streams, query)(spark, landing, f"{tmp_path}/out")
+        result = getattr(streams, query)(spark, landing, f"{tmp_path}/out")
+    steps = len(list(tmp_path.glob(f"out/*/{stored}/batch=*")))
+    assert steps > 1 and [step for step, _ in sizes] == [0, 1, *range(1, steps)]
+    assert max(rows for _, rows in sizes) <= 180
+    assert_same_rows(result, run_sql(odd_dir, getattr(streams_sql, query.upper())))
+
+
+def scattered_ids(count):
+    draw = random.Random(0)
+    return [draw.getrandbits(62) for _ in range(count)]
+
+
+def test_the_ingest_decodes_only_the_quotes_of_its_own_scattered_trips(
+    spark, tmp_path, monkeypatch
+):
+    trips, body = scattered_ids(1000), schedule_body([flight("STN", "AMS", at(FRIDAY, "18:00"))])
+    tables = {
+        "departure_responses": [
+            departure_response("STN", 18, body, trip_id=i) for i in trips[:150]
+        ],
+        "route_responses": [],
+        "quote_responses": [
+            quote_response("STN", "AMS", FRIDAY, quote_body(30), trip_id=i) for i in trips
+        ],
+    }
+    decode, decoded = quotes.decode_quotes, []
+    monkeypatch.setattr(quotes, "decode_quotes", lambda rows: decoded.append(rows) or decode(rows))
+    routes = streams.incremental_ingest(spark, write_tables(tmp_path, tables))
+    assert bag(routes, "minFare") == [30] * 150
+    assert [rows.count() for rows in decoded] == [150]
+
+
+def test_new_legs_meet_only_the_history_of_their_own_scattered_harvests(
+    spark, tmp_path, monkeypatch
+):
+    def deliver(origin, dest, day, harvests):
+        legs = [
+            route(origin, dest, at(day, "18:00"), harvest_id=own, route_id=own + day.day)
+            for own in harvests
+        ]
+        landing = write_tables(tmp_path, {"routes": legs})
+        return streams.stream_round_trips(spark, landing, f"{tmp_path}/out")
+
+    deliver("STN", "AMS", FRIDAY, scattered_ids(1000))
+    pair, sides = route_streams.pair_legs, []
+    monkeypatch.setattr(route_streams, "pair_legs", lambda *both: sides.extend(both) or pair(*both))
+    assert deliver("AMS", "STN", SUNDAY, scattered_ids(150)).count() == 150
+    assert max(side.count() for side in sides) == 150

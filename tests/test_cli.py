@@ -1,7 +1,9 @@
+import shlex
+
 import pytest
 
 from tests.support.compare import bag
-from tests.support.rows import FRIDAY, SUNDAY, at, flight, quote_body, schedule_body
+from tests.support.rows import FRIDAY, SUNDAY, airport, at, flight, quote_body, schedule_body
 from tripframe.cli import main, service_from_environment
 from tripframe.plans.catalog import all_plans
 
@@ -9,7 +11,7 @@ from tripframe.plans.catalog import all_plans
 @pytest.fixture
 def run(spark, capsys):
     def run_command(command):
-        main(command.split())
+        main(shlex.split(command))
         return capsys.readouterr().out
 
     return run_command
@@ -20,8 +22,9 @@ def services_on_disk(tmp_path, monkeypatch):
     """Both services as files with made-up answers, which the standard transport reads by URL."""
     quotes = "apiservices/browsequotes/v1.0/UK/GBP/en-UK"
     out, back = flight("STN", "AMS", at(FRIDAY, "18:00")), flight("AMS", "STN", at(SUNDAY, "19:00"))
+    airports = [airport("STN"), airport("AMS", elevationFeet=-11)]
     answers = {
-        "v1/json/from/STN/departing/2025/6/13/18": schedule_body([out]),
+        "v1/json/from/STN/departing/2025/6/13/18": schedule_body([out], airports),
         "v1/json/from/AMS/to/STN/departing/2025/6/15": schedule_body([back]),
         f"{quotes}/STN-sky/AMS-sky/2025-06-13": quote_body(44.5),
         f"{quotes}/AMS-sky/STN-sky/2025-06-15": quote_body(20),
@@ -48,6 +51,24 @@ def test_from_two_dates_to_a_published_itinerary(spark, run, tmp_path, services_
     assert found == [("Z9100 2025-06-13", "Z9100 2025-06-15", 65)]
 
 
+def test_further_keys_last_through_harvest_load_and_repricing(
+    spark, run, tmp_path, services_on_disk
+):
+    keys, scope = "--airport-keys 'elevationFeet bigint'", "--homes STN --hours 18 18"
+    folders = f"--data {tmp_path}/data --out {tmp_path}/out"
+    run(f"harvest {folders} --live --dates 2025-06-13 2025-06-15 {scope} {keys}")
+    run(f"load {tmp_path}/out/routes {tmp_path}/table {keys}")
+    next(tmp_path.glob("service/**/2025-06-13")).write_text(quote_body(12))
+    assert "2 of 2 routes repriced" in run(f"reprice {tmp_path}/table {tmp_path}/new {keys}")
+    stored = spark.read.parquet(f"{tmp_path}/new/routes")
+    assert bag(stored, "minFare", "old_fare", "arrival_elevationFeet") == [
+        (12, 44.5, -11),
+        (20, 20, None),
+    ]
+    with pytest.raises(SystemExit, match="cannot be a column"):
+        run(f"load {tmp_path}/out/routes {tmp_path}/table --flight-keys 'pos int'")
+
+
 def test_dates_choose_the_stored_trips_however_they_were_typed(spark, run, odd_dir, tmp_path):
     run(f"harvest --data {odd_dir} --out {tmp_path} --dates 2025-3-28 2025-03-30")
     assert set(bag(spark.read.parquet(f"{tmp_path}/destinations"), "trip_id")) == {1, 2}

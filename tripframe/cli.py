@@ -6,8 +6,10 @@ import json
 import os
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripframe.config import (
     DEFAULT_HARVEST,
@@ -21,11 +23,13 @@ from tripframe.config import (
 )
 from tripframe.jobs.harvesting import harvest_live, harvest_trips, routes_folder
 from tripframe.jobs.landing import Landing
+from tripframe.jobs.repricing import reprice
 from tripframe.jobs.searching import ItineraryTable
 from tripframe.operators.itineraries import weekend_itineraries
 from tripframe.operators.trips import invalid_dates, one_trip, trips_on
 from tripframe.plans.catalog import all_plans
 from tripframe.scaling.joins import among_values_of
+from tripframe.schemas import RecordSchemas
 from tripframe.session import build_session
 from tripframe.sources.responses import read_landed
 from tripframe.sources.route_files import stream_lines
@@ -34,6 +38,8 @@ from tripframe.sources.views import publish_table_view
 from tripframe.streaming.job import BATCH_BYTES
 from tripframe.streaming.routes import RouteLoader
 
+_RECORD_KINDS = ("flight", "airport", "airline")
+
 
 def service_from_environment(name: str, environment: Mapping[str, str], **pace: int) -> Service:
     """Read TRIPFRAME_<name>_HOST, and the credentials as JSON objects from _PARAMS and _HEADERS."""
@@ -55,17 +61,29 @@ def _stored_trips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return trips.where(F.col("trip_id").isin(args.trips)) if args.trips else trips
 
 
+def _records(args: argparse.Namespace) -> RecordSchemas:
+    given = {kind: getattr(args, f"{kind}_keys") for kind in _RECORD_KINDS}
+    try:
+        further = {kind: StructType.fromDDL(keys) for kind, keys in given.items() if keys}
+        return RecordSchemas().with_further_keys(**further)
+    except (ParseException, ValueError) as error:
+        raise SystemExit(str(error)) from error
+
+
+def _service(name: str, args: argparse.Namespace) -> Service:
+    pace = {"tasks": args.calls, "calls_per_save": args.calls_per_save}
+    return service_from_environment(name, os.environ, **pace)
+
+
 def _harvest(args: argparse.Namespace) -> None:
     services = {}
     if args.live:
-        pace = {"tasks": args.calls, "batches": args.batches}
-        services["schedules"] = service_from_environment("SCHEDULES", os.environ, **pace)
-        services["quotes"] = service_from_environment("QUOTES", os.environ, **pace)
+        services = {"schedules": _service("SCHEDULES", args), "quotes": _service("QUOTES", args)}
     scope = tuple(args.homes), Span(*args.hours), Market(*args.market)
-    settings = HarvestSettings(*scope, **services)
     options = {"stop_at_bad_flight": not args.skip_bad_flights}
 
     spark = build_session()
+    settings = HarvestSettings(*scope, _records(args), **services)
     if args.dates and (invalid := invalid_dates(one_trip(spark, *args.dates)).first()):
         raise SystemExit(f"{invalid.bad_value!r} is no date like 2025-06-13")
     if args.live:
@@ -75,10 +93,10 @@ def _harvest(args: argparse.Namespace) -> None:
             print(f"if this run stops, resume it with --trips {trips.first().trip_id}")
         else:
             trips = _stored_trips(spark, args)
-        stored = harvest_live(trips, landing, args.out, **options)
+        stored = harvest_live(trips, landing, args.out, retry_failed=args.retry_failed, **options)
     else:
         trips = _stored_trips(spark, args)
-        landed = read_landed(spark, args.data).where(among_values_of(trips, "trip_id"))
+        landed = read_landed(spark, args.data).transform(among_values_of(trips, "trip_id"))
         stored = harvest_trips(trips, landed, args.out, settings, **options)
     out = args.out.rstrip("/")
     print(f"{stored.routes.count()} routes appended to {routes_folder(out)}")
@@ -88,12 +106,21 @@ def _harvest(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     spark = build_session()
-    loader = RouteLoader(spark, args.table)
+    loader = RouteLoader(spark, args.table, _records(args))
     loader.start(stream_lines(spark, args.files, BATCH_BYTES), args.every).awaitTermination()
     routes, rejected = loader.table.routes().count(), loader.table.quarantine().count()
     print(f"{args.table} holds {routes} routes and {rejected} rejected lines")
 
 
+def _reprice(args: argparse.Namespace) -> None:
+    spark = build_session()
+    routes = RouteLoader(spark, args.table, _records(args)).result()
+    settings = HarvestSettings(market=Market(*args.market), quotes=_service("QUOTES", args))
+    stored, failed = reprice(routes, args.out, settings)
+    print(f"{stored.where('repriced').count()} of {stored.count()} routes repriced in {args.out}")
+    print(f"{failed.count()} requests failed")
+
+
 def _search(args: argparse.Namespace) -> None:
     if (args.view or args.new) and not args.append_to:
         raise SystemExit("--view and --new need an itinerary table: add --append-to")
@@ -144,6 +171,21 @@ def _add_span(command: argparse.ArgumentParser, option: str, default: Span) -> N
     )
 
 
+def _add_calling(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--calls", type=int, default=4, help="live calls in flight at most")
+    command.add_argument(
+        "--calls-per-save", type=int, default=500, help="about the most calls that a stop loses"
+    )
+    parts = ("COUNTRY", "CURRENCY", "LOCALE")
+    command.add_argument("--market", nargs=3, default=DEFAULT_HARVEST.market, metavar=parts)
+
+
+def _add_further_keys(command: argparse.ArgumentParser) -> None:
+    for kind in _RECORD_KINDS:
+        usage = f"further {kind} keys to keep, such as 'rating double, active boolean'"
+        command.add_argument(f"--{kind}-keys", metavar="KEYS", help=usage)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripframe", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -161,23 +203,26 @@ def _parser() -> argparse.ArgumentParser:
     )
     which.add_argument("--trips", nargs="+", type=int, metavar="ID", help="default: all stored")
     harvest.add_argument("--live", action="store_true", help="first make all open requests")
-    harvest.add_argument("--calls", type=int, default=4, help="live calls in flight at most")
-    harvest.add_argument("--batches", type=int, default=1, help="saves per phase of live calls")
+    harvest.add_argument("--retry-failed", action="store_true", help="make failed calls again")
     harvest.add_argument("--skip-bad-flights", action="store_true", help="and don't stop the trip")
     harvest.add_argument("--homes", nargs="+", default=DEFAULT_HARVEST.homes, metavar="CODE")
-    harvest.add_argument(
-        "--market",
-        nargs=3,
-        default=DEFAULT_HARVEST.market,
-        metavar=("COUNTRY", "CURRENCY", "LOCALE"),
-    )
     _add_span(harvest, "--hours", DEFAULT_HARVEST.hours)
+    _add_calling(harvest)
+    _add_further_keys(harvest)
 
     load = commands.add_parser("load", help="load new result files into a route table")
     load.set_defaults(run=_load)
     load.add_argument("files", help="the folder of the result files")
     load.add_argument("table", help="the folder of the route table")
     load.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    _add_further_keys(load)
+
+    repricing = commands.add_parser("reprice", help="ask for the fares of a route table again")
+    repricing.set_defaults(run=_reprice)
+    repricing.add_argument("table", help="the folder of the route table")
+    repricing.add_argument("out", help="the folder for the repriced routes, replies and failures")
+    _add_calling(repricing)
+    _add_further_keys(repricing)
 
     search = commands.add_parser("search", help="search a route table for weekend trips")
     search.set_defaults(run=_search)

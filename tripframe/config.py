@@ -78,8 +78,8 @@ class Service:
 
     `params` and `headers` hold the credentials. They go to the transport with every call and
     never become part of a column. At most `tasks * threads` calls are in flight; without `tasks`
-    there is one task per core. The responses of a phase are stored in `batches` portions, and a
-    run that stops loses only the portion that it was working on.
+    there is one task per core. Responses are stored after about every `calls_per_save` calls, which
+    is the most that a run loses when it stops.
     """
 
     host: str
@@ -87,7 +87,7 @@ class Service:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     tasks: int | None = None
     threads: int = 1
-    batches: int = 1
+    calls_per_save: int = 50_000
 
 
 @dataclass(frozen=True)

@@ -1,86 +1,78 @@
-"""Weighted PageRank, iterated until it has converged."""
+"""Weighted PageRank of many graphs at once, by one shuffle per pass at every size.
+
+Jumps land evenly, so the scores are proportional to the visits of walkers that start once at every
+node and end at their first jump: visits = 1 + damping * (visits that the links bring). Repeating
+that sum would take some 150 passes. Two things cut them to a few dozen. A node keeps part of its
+old visits, which damps their swinging between hubs and spokes. And every few passes, each graph's
+visits are scaled so that as many walkers end as start, which removes the slowest error outright.
+"""
 
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.graphs.bundles import number_nodes, solve_graphs
-from tripframe.scaling.joins import Lookup, attach, fits_broadcast, summary_lookup
-from tripframe.scaling.workspace import snapshot
-from tripframe.schemas import DOUBLE, LONG, STRING, record
+from tripframe.scaling.hot_keys import find_hot_keys
+from tripframe.scaling.joins import Lookup, attach, fits_broadcast, salted_join
+from tripframe.scaling.workspace import LoopState, snapshot
 
-_RESULT = record(node=STRING, out_weight=LONG, score=DOUBLE)
+_KEPT_SHARE = 0.15
+_PASSES_PER_CHECK = 8
 
 
 def pagerank(
-    links: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-12
+    links: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each node's `out_weight` and `score`, from links with `source`, `target` and whole `weight`.
 
     A walker follows a link with probability `damping`. Otherwise, and always from a node without
-    one, it jumps to any node of its graph. Jumps land evenly, so the scores are proportional to the
-    visits of walkers that start once at every node and end at their first jump. Those visits are
-    summed step by step, until no node has more than `tolerance` of a walker left.
+    one, it jumps to any node of its graph. The iteration ends when a pass changes no node's visits
+    by more than the share `tolerance`.
     """
-    options = {"graph": graph, "damping": damping, "tolerance": tolerance}
-    return solve_graphs(
-        links.select(*graph, "source", "target", "weight"),
-        graph,
-        partial(_rank_in_task, **options),
-        partial(_rank_by_joins, **options),
-        _RESULT,
-    )
+    node, links = [*graph, "source"], snapshot(links.select(*graph, "source", "target", "weight"))
+    hubs = find_hot_keys(links, node)
+    ends = links.select(*node, "weight").union(links.select(*graph, "target", F.lit(0)))
+    nodes = snapshot(ends.groupBy(*node).agg(F.sum("weight").alias("out_weight")))
+    moves = snapshot(_moves(links, nodes, graph, hubs, damping))
 
+    ending = F.col("visits") * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1)
+    few_graphs = fits_broadcast(nodes.groupBy(*graph).count())
 
-def _rank_in_task(
-    links: pd.DataFrame, graph: Sequence[str], damping: float, tolerance: float
-) -> pd.DataFrame:
-    nodes, source, target = number_nodes(links, graph)
-    weight = links["weight"].to_numpy()
-    out_weight = np.bincount(source, weight, len(nodes))
-    chance = damping * weight / out_weight[source]
+    def divided_by(visited: DataFrame, total: Column) -> DataFrame:
+        totals = Lookup(visited.groupBy(*graph).agg(total.alias("total")), graph, few_graphs)
+        return attach(visited, totals).withColumn("visits", F.col("visits") / F.col("total"))
 
-    walkers, visits = np.ones(len(nodes)), np.ones(len(nodes))
-    while walkers.max() > tolerance:
-        walkers = np.bincount(target, chance * walkers[source], len(nodes))
-        visits += walkers
+    def one_pass(visited: DataFrame) -> DataFrame:
+        moved = salted_join(moves, visited.select(*node, "visits"), node, "inner", hubs, ["target"])
+        return moved.groupBy(*graph, F.col("target").alias("source")).agg(
+            (F.sum(F.col("visits") * F.col("share")) + (1 - _KEPT_SHARE)).alias("visits"),
+            F.max(F.when(F.col("out_weight").isNotNull(), F.col("visits"))).alias("before"),
+            F.max("out_weight").alias("out_weight"),
+        )
 
-    graph_no = nodes.pop("graph_no").to_numpy()
-    score = visits / np.bincount(graph_no, visits)[graph_no]
-    return nodes.assign(out_weight=out_weight.astype(np.int64), score=score)
+    state, visited, change = LoopState(), nodes.withColumn("visits", F.lit(1.0)), 1.0
+    while change > tolerance:
+        visited = divided_by(visited, F.avg(ending))
+        for _ in range(_PASSES_PER_CHECK):
+            visited = one_pass(visited)
+        visited = state.advance(visited)
+        change = visited.agg(F.max(F.abs(F.col("before") / F.col("visits") - 1))).first()[0] or 0
+
+    return divided_by(visited, F.sum("visits")).select(
+        *graph, F.col("source").alias("node"), "out_weight", F.col("visits").alias("score")
+    )
 
 
-def _rank_by_joins(
-    links: DataFrame, graph: Sequence[str], damping: float, tolerance: float
+def _moves(
+    links: DataFrame, nodes: DataFrame, graph: Sequence[str], hubs: DataFrame | None, damping: float
 ) -> DataFrame:
-    node = [*graph, "source"]
-    ends = links.select(*node, "weight").union(links.select(*graph, "target", F.lit(0)))
-    nodes = snapshot(
-        ends.groupBy(*node)
-        .agg(F.sum("weight").alias("out_weight"))
-        .withColumns({"visits": F.lit(1.0), "walkers": F.lit(1.0)})
-    )
-    small = fits_broadcast(nodes)
-    moved = damping * F.col("walkers") * F.col("weight") / F.col("out_weight")
-    while not nodes.where(F.col("walkers") > tolerance).isEmpty():
-        arrivals = attach(links, Lookup(nodes, node, small), how="inner").select(
-            *graph, F.col("target").alias("source"), moved.alias("visits"), moved.alias("walkers")
-        )
-        nodes = snapshot(
-            nodes.withColumn("walkers", F.lit(0.0))
-            .unionByName(arrivals, allowMissingColumns=True)
-            .groupBy(*node)
-            .agg(*[F.sum(name).alias(name) for name in ("out_weight", "visits", "walkers")])
-        )
+    """The `share` of its source's visits that each link brings in a pass.
 
-    totals = nodes.groupBy(*graph).agg(F.sum("visits").alias("all_visits"))
-    return attach(nodes, summary_lookup(totals, graph)).select(
-        *graph,
-        F.col("source").alias("node"),
-        "out_weight",
-        (F.col("visits") / F.col("all_visits")).alias("score"),
-    )
+    Every node also has a link to itself for what it keeps, and only that one has its `out_weight`.
+    """
+    node = [*graph, "source"]
+    share = (1 - _KEPT_SHARE) * damping * F.try_divide("weight", "out_weight")
+    weighed = salted_join(links, nodes, node, "inner", hubs, ["target"])
+    kept = nodes.withColumns({"target": F.col("source"), "share": F.lit(_KEPT_SHARE)})
+    followed = weighed.select(*node, "target", share.alias("share"))
+    return followed.unionByName(kept, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripframe.graphs.bundles import number_nodes, solve_graphs
 from tripframe.scaling.joins import Lookup, attach, fits_broadcast
-from tripframe.scaling.workspace import snapshot
+from tripframe.scaling.workspace import LoopState
 from tripframe.schemas import LONG, STRING, record
 
 _RESULT = record(target=STRING, label=LONG, source=STRING, direct_label=LONG)
@@ -76,8 +76,8 @@ def _settle_in_task(links: pd.DataFrame, graph: Sequence[str], carry: int) -> pd
 
 
 def _settle_by_joins(links: DataFrame, graph: Sequence[str], carry: int) -> DataFrame:
-    node = [*graph, "target"]
-    labels = snapshot(
+    node, state = [*graph, "target"], LoopState()
+    labels = state.advance(
         links.where("is_start")
         .groupBy(*node)
         .agg(F.min(F.struct(F.col("value").alias("label"), "source")).alias("best"))
@@ -92,7 +92,7 @@ def _settle_by_joins(links: DataFrame, graph: Sequence[str], carry: int) -> Data
             .where(F.col("label") <= F.col("deadline"))
             .select(*node, offer.alias("best"))
         )
-        labels = snapshot(
+        labels = state.advance(
             labels.withColumn("before", F.col("best.label"))
             .unionByName(offers, allowMissingColumns=True)
             .groupBy(*node)

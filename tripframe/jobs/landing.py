@@ -1,17 +1,42 @@
 """Call the services and keep their responses, so that no later job has to call them again."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import HarvestSettings
-from tripframe.operators.requests import progress, service_of, still_open, walk_phases
+from tripframe.operators.destinations import distinct_destinations
+from tripframe.operators.enrich import union_directions
+from tripframe.operators.harvest import (
+    answered_calls,
+    before_stops,
+    first_bad_flights,
+    unpriced_flights,
+)
+from tripframe.operators.requests import (
+    inbound_requests,
+    listed_flights,
+    outbound_requests,
+    progress,
+    route_fare_requests,
+    service_of,
+    still_open,
+)
 from tripframe.operators.trips import one_trip
-from tripframe.scaling.joins import among_values_of
-from tripframe.scaling.workspace import materialize
+from tripframe.scaling.joins import Narrowing, among_values_of, merge_join
+from tripframe.scaling.workspace import snapshot
 from tripframe.schemas import TABLES
 from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.fetch import Transport, fetch, http_get
-from tripframe.sources.responses import REQUEST_KINDS, Landed, RequestKind
+from tripframe.sources.responses import (
+    DEPARTURES,
+    QUOTE,
+    REQUEST_KINDS,
+    ROUTE_SCHEDULE,
+    Landed,
+    RequestKind,
+)
 from tripframe.sources.tables import table_path
 
 
@@ -45,31 +70,59 @@ class Landing:
     def land(self, kind: RequestKind, requests: DataFrame) -> DataFrame:
         """Make every request once, store the outcomes, and return the whole table as stored."""
         table, service = self._tables[kind], service_of(kind, self.settings)
-        for portion in _portions(requests.select(*kind.keys, "url"), service.batches):
+        for portion in _portions(requests.select(*kind.keys, "url"), service.calls_per_save):
             outcomes = fetch(portion, service, self._transport)
             table.append(outcomes.withColumn("response_id", table.next_ids("response_id")))
         return table.read()
 
-    def land_trips(self, trips: DataFrame) -> Landed:
+    def land_open(
+        self, kind: RequestKind, requests: DataFrame, own: Narrowing, retry_failed: bool = False
+    ) -> DataFrame:
+        """Make the requests that have not landed yet, and return the responses that `own` keeps."""
+        landed = own(self._tables[kind].read())
+        if retry_failed:
+            wanted = still_open(progress(requests, landed, kind))
+        else:
+            made = landed.select(*kind.keys).distinct()
+            wanted = merge_join(requests, made, kind.keys, "left_anti")
+        return own(self.land(kind, wanted))
+
+    def land_trips(
+        self, trips: DataFrame, *, stop_at_bad_flight: bool = True, retry_failed: bool = False
+    ) -> Landed:
         """Ask for departures, then for returns from the destinations found, then for fares.
 
-        Running it again resumes: only missing and failed requests are made. The result holds these
+        Nothing is paid for that the harvest would discard: a trip that stops among its departures
+        asks for no returns, and only routes that are kept are priced. Running it again resumes and
+        repeats no landed call, except the failed ones with `retry_failed`. The result holds these
         trips' responses, and reading it skips the files of other trips.
         """
-        own = among_values_of(trips, "trip_id")
+        settings, own = self.settings, among_values_of(trips, "trip_id")
+
+        def calls_to(kind: RequestKind, requests: DataFrame) -> DataFrame:
+            responses = self.land_open(kind, requests, own, retry_failed)
+            return answered_calls(requests, responses, kind, settings)
 
-        def land_open(kind: RequestKind, requests: DataFrame) -> DataFrame:
-            calls = progress(requests, self._tables[kind].read().where(own), kind)
-            return self.land(kind, still_open(calls)).where(own)
+        departures = calls_to(DEPARTURES, outbound_requests(trips, settings))
+        if stop_at_bad_flight:
+            _, rejected = unpriced_flights(departures, settings.records)
+            trips = merge_join(trips, first_bad_flights(rejected), ["trip_id"], "left_anti")
+        destinations = distinct_destinations(listed_flights(departures))
+        returns = calls_to(ROUTE_SCHEDULE, inbound_requests(trips, destinations, settings))
 
-        walk_phases(trips, land_open, self.settings)
-        return self.read().where(own)
+        routes, rejected = unpriced_flights(union_directions(departures, returns), settings.records)
+        if stop_at_bad_flight:
+            (routes,) = before_stops(first_bad_flights(rejected), routes)
+        self.land_open(QUOTE, route_fare_requests(routes, settings), own, retry_failed)
+        return self.read().transform(own)
 
 
-def _portions(requests: DataFrame, count: int) -> list[DataFrame]:
-    """Frames of about equal size that together hold every request once."""
-    if count == 1:
-        return [requests]
-    requests = materialize(requests)
+def _portions(requests: DataFrame, size: int) -> list[DataFrame]:
+    """Frames of about `size` rows at most, which together hold every request once."""
+    count = ceil(requests.count() / size)
+    if count <= 1:
+        return [requests] * count
     portion_no = F.pmod(F.xxhash64(*requests.columns), F.lit(count))
-    return [requests.where(portion_no == number) for number in range(count)]
+    # Stored in order, each portion is read from its own few files.
+    numbered = snapshot(requests.withColumn("portion", portion_no).orderBy("portion"))
+    return [numbered.where(F.col("portion") == number).drop("portion") for number in range(count)]

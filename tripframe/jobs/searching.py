@@ -1,7 +1,5 @@
 """Keep search results, and run the whole way from trips to them."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +10,13 @@ from tripframe.config import (
     HarvestSettings,
     SearchSettings,
 )
-from tripframe.jobs.harvesting import harvest_trips, routes_folder
-from tripframe.jobs.loading import RouteTable
+from tripframe.jobs.harvesting import harvest_and_load
 from tripframe.operators.enrich import LowCostNames
 from tripframe.operators.itineraries import find_itineraries, order_by_total_fare
 from tripframe.scaling.joins import drop_known
 from tripframe.schemas import ITINERARY
 from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.responses import Landed
-from tripframe.sources.route_files import read_lines
 
 
 class ItineraryTable(BatchTable):
@@ -58,12 +54,8 @@ def trips_to_itineraries(
 ) -> DataFrame:
     """Harvest, load and search the trips; return their itineraries, cheapest first.
 
-    A trip's id becomes its harvest's. The run's result files, reports and typed table get a new
-    folder under folder/runs, and its itineraries are appended to folder/itineraries.
+    A trip's id becomes its harvest's. The itineraries are appended to folder/itineraries.
     """
-    spark, run_folder = trips.sparkSession, f"{folder}/runs/{uuid.uuid4().hex}"
-    harvest_trips(trips, landed, run_folder, settings)
-    loaded = RouteTable(spark, f"{run_folder}/loaded", settings.records)
-    loaded.load(read_lines(spark, routes_folder(run_folder)))
-    table = ItineraryTable(spark, f"{folder}/itineraries")
-    return table.cheapest_first(table.append_search(loaded.routes(), lowcost_names, search))
+    routes = harvest_and_load(trips, landed, folder, settings)
+    table = ItineraryTable(trips.sparkSession, f"{folder}/itineraries")
+    return table.cheapest_first(table.append_search(routes, lowcost_names, search))

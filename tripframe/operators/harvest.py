@@ -7,7 +7,6 @@ it, so "known by then" and "before the trip stopped" are comparisons made for al
 
 from collections.abc import Collection
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +20,7 @@ from tripframe.operators.enrich import enrich, stamp_fetched_at, tag_direction,
 from tripframe.operators.flights import AIRPORT_CODES, list_problems, parse_times
 from tripframe.operators.quotes import trip_fares
 from tripframe.operators.requests import (
+    in_scope,
     inbound_requests,
     listed_flights,
     outbound_requests,
@@ -29,12 +29,12 @@ from tripframe.operators.requests import (
     with_market,
     with_url,
 )
-from tripframe.operators.trips import invalid_dates
-from tripframe.scaling.joins import Lookup, attach, fits_broadcast
+from tripframe.operators.trips import invalid_dates, returning_trips
+from tripframe.scaling.joins import Lookup, attach, fits_broadcast, merge_join
 from tripframe.scaling.overlap import run_together
 from tripframe.scaling.picks import first_per_key
 from tripframe.scaling.workspace import materialize
-from tripframe.schemas import RecordSchemas
+from tripframe.schemas import TABLES, RecordSchemas
 from tripframe.sources.responses import (
     DEPARTURES,
     QUOTE,
@@ -44,6 +44,7 @@ from tripframe.sources.responses import (
     decode_schedules,
     explode_list,
 )
+from tripframe.sources.tables import empty_table
 
 ROUTE_ORIGIN = ("trip_id", "response_id", "pos")
 
@@ -80,54 +81,84 @@ def harvest(
     is bad if its departure time is invalid or its trip does not yet know its airports or airline.
     It either stops the trip, so that its answer and all later ones give no routes, or is left out.
 
-    All of `landed` is read, so narrow a long history to the trips at hand with `Landed.where`.
+    All of `landed` is read, so narrow a long history to the trips at hand with `Landed.transform`.
     """
-
-    def answered(kind: RequestKind, requests: DataFrame, direction: str) -> DataFrame:
-        answers = with_answers(requests, landed.of(kind), kind)
-        calls = tag_direction(decode_calls(answers, settings.records), direction)
-        url_to_report = F.when(F.col("failure").isNotNull(), url_of(kind, settings))
-        calls = calls.withColumns({"call": _call_place(), "url": url_to_report})
-        return materialize(calls.select(*_CALL_COLUMNS, *_LISTS))
-
-    calls = answered(DEPARTURES, outbound_requests(trips, settings), OUTBOUND)
-    destinations = distinct_destinations(listed_flights(calls))
-    if INBOUND in directions:
-        returns = inbound_requests(trips, destinations, settings)
-        calls = union_directions(calls, answered(ROUTE_SCHEDULE, returns, INBOUND))
-    airports, airlines = trip_records(calls, "airports"), trip_records(calls, "airlines")
-
-    calls = calls.where(F.col("direction").isin(*directions))
-    fares = trip_fares(landed.quotes, settings.market)
-    flights = materialize(judge_flights(calls, fares, airports, airlines, fetched_at))
+    # The second phase on its own concerns only the trips that have a date to return on.
+    asking = trips if OUTBOUND in directions else returning_trips(trips)
+    (calls, destinations), fares = run_together(
+        trips.sparkSession,
+        lambda: schedule_calls(asking, landed, settings, with_returns=INBOUND in directions),
+        lambda: materialize(trip_fares(landed.quotes, settings.market)),
+    )
+    wanted = calls.where(F.col("direction").isin(*directions))
+    flights = materialize(judge_flights(wanted, fares, *_descriptions(calls), fetched_at))
     routes, rejected = split_flights(flights, settings.records, "call")
-    failures = _failed_requests(calls, flights, settings)
+    failures = _failed_requests(calls, flights, landed.quotes, settings)
 
     reports = {"invalid_dates": invalid_dates(trips), "destinations": destinations}
     if stop_at_bad_flight:
-        first_bad = first_per_key(rejected, ["trip_id"], ["call", "pos"], bad_flights=F.count("*"))
-        stops = materialize(first_bad)
-        routes, failures = _before(stops, routes, failures)
+        stops = materialize(first_bad_flights(rejected))
+        routes, failures = before_stops(stops, routes, failures)
         reports["stops"] = stops.drop("call")
     else:
         reports["quarantine"] = rejected.drop("call")
     return Harvest(routes.drop("call"), reports | {"failed_requests": failures.drop("call")})
 
 
-def _call_place() -> Column:
-    """A value that sorts a trip's calls in the order in which it makes them."""
-    is_inbound = F.col("direction") == INBOUND
-    destination = F.when(is_inbound, F.col("origin")).otherwise("")
-    return F.struct(is_inbound.alias("is_inbound"), destination.alias("destination"), "call_no")
+def schedule_calls(
+    trips: DataFrame, landed: Landed, settings: HarvestSettings, with_returns: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The `answered_calls` of both phases, and the destinations that lead from one to the other."""
+    asked = outbound_requests(trips, settings)
+    calls = answered_calls(asked, landed.departures, DEPARTURES, settings)
+    destinations = distinct_destinations(listed_flights(calls))
+    if with_returns:
+        asked = inbound_requests(trips, destinations, settings)
+        returns = answered_calls(asked, landed.routes, ROUTE_SCHEDULE, settings)
+        calls = union_directions(calls, returns)
+    return calls, destinations
+
+
+def call_place(kind: RequestKind, settings: HarvestSettings) -> Column:
+    """A value that sorts a trip's schedule requests in the order in which it makes them."""
+    is_inbound = kind == ROUTE_SCHEDULE
+    home = F.col("dest" if is_inbound else "origin")
+    return F.struct(
+        F.lit(is_inbound).alias("is_inbound"),
+        (F.col("origin") if is_inbound else F.lit("")).alias("destination"),
+        F.array_position(F.lit(list(settings.homes)), home).alias("home_no"),
+        (F.lit(0) if is_inbound else F.col("hour_of_day")).alias("hour"),
+    )
+
+
+def answered_calls(
+    requests: DataFrame, responses: DataFrame, kind: RequestKind, settings: HarvestSettings
+) -> DataFrame:
+    """One phase's schedule requests with their decoded answers, less those that listed nothing.
+
+    Stray responses are dropped at the scan and bodies are decoded there, so none is shuffled.
+    """
+    decoded = decode_calls(responses.where(in_scope(kind, settings)), settings.records)
+    answers = with_answers(requests, decoded, kind)
+    has_failed = F.col("response_id").isNull() | F.col("failure").isNotNull()
+    calls = answers.where(has_failed | says_something()).withColumns(
+        {"call": call_place(kind, settings), "url": F.when(has_failed, url_of(kind, settings))}
+    )
+    direction = INBOUND if kind == ROUTE_SCHEDULE else OUTBOUND
+    return materialize(tag_direction(calls, direction).select(*_CALL_COLUMNS, *_LISTS))
 
 
 def decode_calls(responses: DataFrame, records: RecordSchemas) -> DataFrame:
-    """Decode what a harvest uses of schedule responses, and drop the many that listed nothing."""
-    calls = decode_schedules(
+    """Decode what a harvest uses of schedule responses."""
+    return decode_schedules(
         responses, records.flight, airports=records.airport, airlines=records.airline
     )
+
+
+def says_something() -> Column:
+    """Whether a decoded call has failed or lists anything. Most do neither."""
     longest_list = F.greatest(*[F.array_size(name) for name in _LISTS])
-    return calls.where(F.col("failure").isNotNull() | (longest_list > 0))
+    return F.col("failure").isNotNull() | (longest_list > 0)
 
 
 def judge_flights(
@@ -139,16 +170,27 @@ def judge_flights(
 ) -> DataFrame:
     """Every flight of the decoded calls, enriched and stamped, with the list of its `problems`.
 
-    `airports` and `airlines` are `trip_records`. A record from a later call does not count.
+    `airports` and `airlines` are `trip_records`. A record from a later call does not count. The
+    keys of all four tables are read twice, so materialize those that are costly.
     """
     flights = explode_list(calls, "flights", "trip_id", "direction", "response_id", "call")
     flights = parse_times(flights.withColumn("departure_text", F.col("departureTime")))
     known = [F.col(f"{role}_call") <= F.col("call") for role in ("carrier", "departure", "arrival")]
-    lookups = [partial(materialize, table) for table in (fares, airports, airlines)]
-    enriched = enrich(flights, *run_together(calls.sparkSession, *lookups))
+    enriched = enrich(flights, fares, airports, airlines)
     return stamp_fetched_at(enriched, fetched_at).withColumn("problems", list_problems(*known))
 
 
+def unpriced_flights(calls: DataFrame, records: RecordSchemas) -> tuple[DataFrame, DataFrame]:
+    """`split_flights` of the calls before any fare is known, each with its `call`."""
+    no_fares = trip_fares(empty_table(calls.sparkSession, TABLES[QUOTE.table]))
+    judged = materialize(judge_flights(calls, no_fares, *_descriptions(calls)))
+    return split_flights(judged, records, "call")
+
+
+def _descriptions(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return trip_records(calls, "airports"), trip_records(calls, "airlines")
+
+
 def split_flights(
     judged: DataFrame, records: RecordSchemas, *keep: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -161,26 +203,34 @@ def split_flights(
     return routes, rejected
 
 
-def _failed_requests(calls: DataFrame, flights: DataFrame, settings: HarvestSettings) -> DataFrame:
+def first_bad_flights(rejected: DataFrame) -> DataFrame:
+    """The flight at which each trip stops, and how many `bad_flights` it has in all."""
+    return first_per_key(rejected, ["trip_id"], ["call", "pos"], bad_flights=F.count("*"))
+
+
+def _failed_requests(
+    calls: DataFrame, flights: DataFrame, quotes: DataFrame, settings: HarvestSettings
+) -> DataFrame:
     reason = F.when(F.col("response_id").isNull(), "missing").otherwise(F.col("failure"))
-    report = ["trip_id", "url", "response_id", reason.alias("reason"), "error_text", "call"]
+    report = ["trip_id", "url", "response_id", reason.alias("reason"), "call"]
     asked_fares = flights.dropna(subset=[*AIRPORT_CODES, "departureTime"]).select(
         "trip_id",
         F.col("departureAirportFsCode").alias("origin"),
         F.col("arrivalAirportFsCode").alias("dest"),
         date_of("departureTime").alias("flight_date"),
         "quote.*",
-        F.lit(None).cast("string").alias("error_text"),
         "call",
     )
-    quotes = with_url(with_market(asked_fares, settings.market), QUOTE, settings)
-    failed_quotes = first_per_key(
-        quotes.where(reason.isNotNull()).select(*report), ["trip_id", "url"], ["call"]
+    asked = with_url(with_market(asked_fares, settings.market), QUOTE, settings)
+    failed = first_per_key(
+        asked.where(reason.isNotNull()).select(*report), ["trip_id", "url"], ["call"]
     )
-    return calls.where(reason.isNotNull()).select(*report).unionByName(failed_quotes)
+    errors = quotes.select("trip_id", "response_id", "error_text").dropna().distinct()
+    failed = merge_join(failed, errors, ["trip_id", "response_id"], "left")
+    return calls.where(reason.isNotNull()).select(*report, "error_text").unionByName(failed)
 
 
-def _before(stops: DataFrame, *frames: DataFrame) -> list[DataFrame]:
+def before_stops(stops: DataFrame, *frames: DataFrame) -> list[DataFrame]:
     """Of each frame, the rows from calls before their trip's stop."""
     stopped_at = stops.select("trip_id", F.col("call").alias("stop"))
     lookup = Lookup(stopped_at, ["trip_id"], fits_broadcast(stopped_at))

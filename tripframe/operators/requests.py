@@ -1,6 +1,5 @@
 """The calls that trips ask for, and the landed responses that answer them."""
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +49,13 @@ def with_url(requests: DataFrame, kind: RequestKind, settings: HarvestSettings)
     return requests.withColumn("url", url_of(kind, settings))
 
 
+def in_scope(kind: RequestKind, settings: HarvestSettings) -> Column:
+    """Whether a schedule response is about a home, and an hour, that the harvest covers."""
+    if kind == ROUTE_SCHEDULE:
+        return F.col("dest").isin(*settings.homes)
+    return F.col("origin").isin(*settings.homes) & F.col("hour_of_day").between(*settings.hours)
+
+
 def outbound_requests(trips: DataFrame, settings: HarvestSettings = DEFAULT_HARVEST) -> DataFrame:
     """One request per trip with a valid outbound date, home and hour, numbered by `call_no`."""
     hours = settings.hours.values()
@@ -88,7 +94,12 @@ def inbound_requests(
 
 def fare_requests(flights: DataFrame, settings: HarvestSettings = DEFAULT_HARVEST) -> DataFrame:
     """One request per trip, route and day, with the number of `flights` that share its fare."""
-    requests = usable_flights(flights).groupBy(
+    return route_fare_requests(usable_flights(flights), settings)
+
+
+def route_fare_requests(routes: DataFrame, settings: HarvestSettings) -> DataFrame:
+    """The `fare_requests` of routes, whose times are parsed already."""
+    requests = routes.groupBy(
         "trip_id",
         F.col("departureAirportFsCode").alias("origin"),
         F.col("arrivalAirportFsCode").alias("dest"),
@@ -135,19 +146,13 @@ def still_open(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("reason").isNotNull())
 
 
-def walk_phases(
-    trips: DataFrame,
-    responses_to: Callable[[RequestKind, DataFrame], DataFrame],
-    settings: HarvestSettings = DEFAULT_HARVEST,
+def _walk_phases(
+    trips: DataFrame, landed: Landed, settings: HarvestSettings
 ) -> dict[RequestKind, DataFrame]:
-    """The `progress` of all three phases, each planned from the answers to those before it.
-
-    `responses_to` is given a phase's requests and returns the landed responses of that kind. It
-    may land more of them first.
-    """
+    """The `progress` of all three phases, each planned from the answers to those before it."""
 
     def phase(kind: RequestKind, requests: DataFrame) -> DataFrame:
-        return progress(requests, responses_to(kind, requests), kind)
+        return progress(requests, landed.of(kind), kind)
 
     departures = materialize(phase(DEPARTURES, outbound_requests(trips, settings)))
     outbound = listed_flights(departures)
@@ -168,7 +173,7 @@ def open_requests(
     def target(kind: RequestKind) -> Column:
         return F.col("hour_of_day" if kind == DEPARTURES else "dest").cast("string")
 
-    phases = walk_phases(trips, lambda kind, _: landed.of(kind), settings)
+    phases = _walk_phases(trips, landed, settings)
     lists = [
         still_open(calls).select(
             "trip_id",

@@ -34,3 +34,8 @@ def invalid_dates(trips: DataFrame) -> DataFrame:
     """One row per trip and `field` whose `bad_value` is no valid date."""
     typed = trips.unpivot("trip_id", _DATES, "field", "bad_value")
     return typed.where(parse_trip_date("bad_value").isNull())
+
+
+def returning_trips(trips: DataFrame) -> DataFrame:
+    """The trips whose inbound date is valid."""
+    return trips.where(parse_trip_date("inbound_date").isNotNull())

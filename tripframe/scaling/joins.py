@@ -4,12 +4,14 @@ Adaptive execution cannot split a skewed join whose other side is an aggregate o
 and nearly every lookup here is one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType
 
 from tripframe.scaling.hot_keys import (
     LANES_PER_PARTITION,
@@ -32,6 +34,9 @@ from tripframe.scaling.workspace import materialize
 # Adaptive execution leaves rows where they were placed, so a small input is given few partitions.
 _FEWEST_ROWS_PER_TASK = 10_000
 
+# Keeps some rows of a table, with all their columns.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Lookup(NamedTuple):
     """A table with at most one row per key. Set `small` from `fits_broadcast` only."""
@@ -60,19 +65,37 @@ def merge_join(
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def among_values_of(rows: DataFrame, column: str) -> Column:
-    """A filter that lets the scan of a long history skip what cannot match a few new rows.
+def among_values_of(rows: DataFrame, column: str) -> Narrowing:
+    """A step that keeps exactly those rows of a long history whose `column` some new row shares.
 
-    It lists their values if they are few, and spans them otherwise.
+    The values are covered by a few ranges, which let the scan skip files. If a range holds more
+    than one value, a semi-join then removes what lies between them.
     """
+    values, most = rows.select(column).dropna().distinct(), LITERAL_LIST_ROWS.of(rows)
     # The values travel as text, since Spark would take a Python datetime for an instant. Comparing
     # casts the texts back, and the filter still reaches the files.
-    most = LITERAL_LIST_ROWS.of(rows)
-    listed = rows.select(column).distinct().select(F.col(column).cast("string")).take(most + 1)
+    listed = values.select(F.col(column).cast("string")).take(most + 1)
     if len(listed) <= most:
-        return F.col(column).isin([text for (text,) in listed])
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*ends)
+        return lambda history: history.where(F.col(column).isin([text for (text,) in listed]))
+
+    values = materialize(values)
+    ends = [end(column).cast("string") for end in (F.min, F.max)]
+    ranges = values.groupBy(_stretch(values, column, most)).agg(*ends).collect()
+    is_in_range = reduce(or_, [F.col(column).between(low, high) for _, low, high in ranges])
+    wanted = values.hint("broadcast" if fits_broadcast(values) else "merge")
+    return lambda history: (
+        history.where(is_in_range).join(wanted, column, "left_semi").select(*history.columns)
+    )
+
+
+def _stretch(values: DataFrame, column: str, count: int) -> Column:
+    """Which of `count` equally wide stretches a number, date or time lies in; null for a text."""
+    if isinstance(values.schema[column].dataType, DateType | TimestampNTZType):
+        place = F.col(column).cast("timestamp").cast("double")
+    else:
+        place = F.col(column).try_cast("double")
+    ends = values.agg(F.min(place), F.max(place)).first()
+    return F.width_bucket(place, *[F.lit(end).cast("double") for end in ends], F.lit(count))
 
 
 def attach(
@@ -119,10 +142,7 @@ def _attach_large(
     hot, joined = find_hot_keys(sized_by, *[lookup.keys for lookup in lookups]), rows
     # Narrow lookups go first, so that the wide ones' columns pass through fewer shuffles.
     for table, keys, _ in sorted(lookups, key=lambda lookup: len(lookup.table.columns)):
-        if hot is None:
-            joined = merge_join(joined, table, keys, how)
-        else:
-            joined = _salted_join(joined, table, keys, how, hot, rows.columns)
+        joined = salted_join(joined, table, keys, how, hot, rows.columns)
     return joined
 
 
@@ -146,15 +166,17 @@ def _join_in_place(
     return joined.drop("place")
 
 
-def _salted_join(
+def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot: DataFrame,
+    hot: DataFrame | None,
     spread_by: Sequence[str],
 ) -> DataFrame:
-    """Spread the rows of each hot key over several lanes, and copy its lookup row to all."""
+    """Spread the rows of each of the `find_hot_keys` over lanes, and copy its table row to all."""
+    if hot is None:
+        return merge_join(rows, table, keys, how)
     lanes = lane_count(rows, "key_rows", HOT_KEY_ROWS.of(rows) / LANES_PER_PARTITION)
     spread = mark_listed(rows, keys, hot).withColumn("lane", one_lane(lanes, *spread_by))
     table = with_key_types(table, rows, keys)

@@ -29,5 +29,7 @@ BROADCAST_BYTES = Limit("spark.tripframe.broadcastBytes", 32 * 2**20)
 LITERAL_LIST_ROWS = Limit("spark.tripframe.literalListRows", 100)
 # A graph with more links than this is solved by repeated joins and not inside one task.
 TASK_GRAPH_LINKS = Limit("spark.tripframe.taskGraphLinks", 500_000)
+# A stream that needs its rows in order works off a backlog in steps of about this many.
+STEP_ROWS = Limit("spark.tripframe.stepRows", 100_000_000)
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -1,6 +1,6 @@
 """Declared schemas of the service records and of the tables built from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -57,19 +57,46 @@ AIRPORT_DETAILS = record(
 AIRPORT = record(record(fs=STRING), AIRPORT_DETAILS)
 AIRLINE = record(fs=STRING, name=STRING)
 
+# The columns that harvesting and loading put beside the keys of a record, in lower case.
+_BESIDE_DESCRIPTIONS = frozenset({"trip_id", "call", "pos"})
+_BESIDE_FLIGHTS = _BESIDE_DESCRIPTIONS | frozenset(
+    "arrival_call batch carrier_call departure_call departure_text direction document fare_date"
+    " fetchedat file_id file_path fingerprint harvest_id key_rows lane line_text minfare place"
+    " problems quote reject_reason response_id route_id stop verdict".split()
+)
+
 
 @dataclass(frozen=True)
 class RecordSchemas:
     """The keys that are read from flights, airports and airlines.
 
-    Extend one to carry more of the service's keys through a harvest and a load, for example
-    `RecordSchemas(airport=record(AIRPORT, elevationFeet=LONG))`.
+    Use `with_further_keys` to carry more of the service's keys through a harvest and a load.
     """
 
     flight: T.StructType = FLIGHT
     airport: T.StructType = AIRPORT
     airline: T.StructType = AIRLINE
 
+    def with_further_keys(self, **further: T.StructType) -> "RecordSchemas":
+        """Also read these keys, for example `airport=record(elevationFeet=LONG)`.
+
+        A flight's key keeps its name, and gives way to an airport's or airline's prefixed key of
+        the same name. Keys that are read already stay as they are. A key must be a plain name that
+        differs by more than case from every other key and from the harvest's own columns.
+        """
+        extended = {}
+        for kind, keys in further.items():
+            usual = getattr(self, kind)
+            added = [field for field in keys if field.name not in usual.names]
+            beside = _BESIDE_FLIGHTS if kind == "flight" else _BESIDE_DESCRIPTIONS
+            taken = {name.lower() for name in usual.names} | beside
+            for field in added:
+                if not field.name.isidentifier() or field.name.lower() in taken:
+                    raise ValueError(f"the {kind} key {field.name!r} cannot be a column of its own")
+                taken.add(field.name.lower())
+            extended[kind] = record(usual, T.StructType(added))
+        return replace(self, **extended)
+
     @property
     def route(self) -> T.StructType:
         """A flight with its fare, direction, both airports, its airline and the fetch time."""

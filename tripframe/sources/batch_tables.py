@@ -113,6 +113,42 @@ def write_version(frame: DataFrame, path: str) -> DataFrame:
     return BatchTable(frame.sparkSession, path, frame.schema).append_and_read(frame)
 
 
+class HistoryTable(BatchTable):
+    """A stream's memory: batches numbered from 0, of which few rows are looked up by one column.
+
+    Every `fan_in` batches are also stored as one run that is sorted by that column, every `fan_in`
+    such runs likewise, and so on. A read takes the longest runs, so it opens few files and can skip
+    most of them, and no row is rewritten more than a few times.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: str, fan_in: int = 8
+    ):
+        super().__init__(spark, path, schema)
+        self._key, self._fan_in = key, fan_in
+
+    def _write(self, rows: DataFrame, batch: int, name: str) -> None:
+        super()._write(rows.sortWithinPartitions(self._key), batch, name)
+
+    def _runs(self) -> "HistoryTable":
+        return HistoryTable(self.spark, f"{self.path}-runs", self.schema, self._key, self._fan_in)
+
+    def append(self, rows: DataFrame, batch: int) -> int:
+        super().append(rows, batch)
+        runs = self._runs()
+        for run in range(len(runs.batches()), (batch + 1) // self._fan_in):
+            whole = self.read_numbered(range(run * self._fan_in, (run + 1) * self._fan_in))
+            # The hash lets a range end within the rows of a hot key.
+            runs.append(whole.repartitionByRange(self._key, F.xxhash64(*self.schema.names)), run)
+        return batch
+
+    def read(self, before: int | None = None) -> DataFrame:
+        wanted = [batch for batch in self.batches() if before is None or batch < before]
+        runs = min(len(wanted) // self._fan_in, len(self._runs().batches()))
+        recent = self.read_numbered(wanted[runs * self._fan_in :]).drop("batch")
+        return self._runs().read(before=runs).union(recent) if runs else recent
+
+
 class KeyedTable(BatchTable):
     """A table with one current row per key: a later batch's row replaces an earlier one's.
 
@@ -172,7 +208,7 @@ class KeyedTable(BatchTable):
         incoming = self._highest(rows.select(*self.schema.names), *order)
         if not self.batches():
             return self.append(incoming)
-        stored = self.read().where(among_values_of(rows, narrow_by))
+        stored = self.read().transform(among_values_of(rows, narrow_by))
         stored = stored.select(*self.keys, F.struct(*order).alias("stored"))
         changes = merge_join(incoming, stored, self.keys, "left").where(
             F.col("stored").isNull() | (F.struct(*order) > F.col("stored"))

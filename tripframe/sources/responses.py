@@ -3,7 +3,7 @@
 A bad response never raises. It gets a `failure` and gives no flights or no fare.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -62,7 +62,11 @@ class Landed(NamedTuple):
 
     def where(self, condition: Column) -> "Landed":
         """The responses of each table that meet the condition."""
-        return Landed(*(responses.where(condition) for responses in self))
+        return self.transform(lambda responses: responses.where(condition))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Landed":
+        """Each table after the same step, such as one from `among_values_of`."""
+        return Landed(*map(step, self))
 
     def all(self) -> DataFrame:
         """All three tables as one, with `source`."""

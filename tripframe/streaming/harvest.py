@@ -2,22 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tripframe.config import DEFAULT_HARVEST, INBOUND, OUTBOUND, HarvestSettings
 from tripframe.operators.dimensions import trip_records
-from tripframe.operators.harvest import decode_calls, judge_flights, split_flights
+from tripframe.operators.harvest import decode_calls, judge_flights, says_something, split_flights
 from tripframe.operators.quotes import trip_fares
-from tripframe.operators.requests import listed_flights
-from tripframe.scaling.joins import among_values_of, drop_known, merge_join
+from tripframe.operators.requests import in_scope, listed_flights
+from tripframe.scaling.joins import Narrowing, among_values_of, drop_known, merge_join
 from tripframe.scaling.overlap import run_together
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import BOOLEAN, DATE, FLIGHT, INT, LONG, STRING, only, record
-from tripframe.sources.batch_tables import BatchTable
-from tripframe.sources.responses import ROUTE_SCHEDULE, decode_schedules
-from tripframe.streaming.job import StatefulJob, StreamJob
+from tripframe.sources.batch_tables import BatchTable, HistoryTable
+from tripframe.sources.responses import DEPARTURES, ROUTE_SCHEDULE, decode_schedules
+from tripframe.streaming.job import OrderedJob, StatefulJob
 
 _RESPONSE = ["source", "response_id"]
 _CALL = record(
@@ -36,7 +36,7 @@ _ROUTE_ORIGIN = record(trip_id=LONG, response_id=LONG, pos=INT)
 _PROBLEMS = ArrayType(record(problem=STRING, bad_value=STRING))
 
 
-class RouteIngest(StreamJob):
+class RouteIngest(OrderedJob):
     """Enrich and append the flights of a stream of `schedule_responses`.
 
     A trip's responses must not arrive in an earlier batch than those it made before them: its
@@ -44,6 +44,8 @@ class RouteIngest(StreamJob):
     Each trip's airports and airlines are remembered in tables. `quotes` is a table at rest.
     """
 
+    order = _RESPONSE
+
     def __init__(
         self,
         spark: SparkSession,
@@ -54,47 +56,52 @@ class RouteIngest(StreamJob):
         def table(name: str, *parts: StructType) -> BatchTable:
             return BatchTable(spark, f"{folder}/{name}", record(*parts))
 
+        def history(name: str, *parts: StructType) -> HistoryTable:
+            return HistoryTable(spark, f"{folder}/{name}", record(*parts), "trip_id")
+
         super().__init__(folder)
         self._quotes, self._settings = quotes, settings
         records = settings.records
         flight = only(records.route, "direction", *records.flight.names)
-        self._calls = table("calls", _CALL)
-        self._airports = table("airports", _SEEN_BY, records.airport)
-        self._airlines = table("airlines", _SEEN_BY, records.airline)
+        self._calls = history("calls", _CALL)
+        self._airports = history("airports", _SEEN_BY, records.airport)
+        self._airlines = history("airlines", _SEEN_BY, records.airline)
         self._quarantine = table("quarantine", _ROUTE_ORIGIN, flight, record(problems=_PROBLEMS))
         self._routes = table("routes", _ROUTE_ORIGIN, records.route)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_inbound = F.col("source") == ROUTE_SCHEDULE.table
-        return stream.withColumns(
+        calls = decode_calls(stream, self._settings.records).where(says_something())
+        return calls.withColumns(
             {
                 "direction": F.when(is_inbound, INBOUND).otherwise(OUTBOUND),
                 "call": F.struct(is_inbound.alias("is_inbound"), "response_id"),
             }
         )
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        records = self._settings.records
-        calls = materialize(decode_calls(rows.dropDuplicates(_RESPONSE), records))
+    def has_step(self, step: int) -> bool:
+        return all(table.has(step) for table in (self._routes, self._quarantine, self._calls))
+
+    def store_step(self, rows: DataFrame, step: int) -> None:
+        calls = materialize(rows.dropDuplicates(_RESPONSE))
         of_these_trips = among_values_of(calls, "trip_id")
-        if batch > 0:
-            earlier_calls = self._calls.read(before=batch).where(of_these_trips)
-            calls = drop_known(calls, earlier_calls, _RESPONSE)
+        if step > 0:
+            calls = drop_known(calls, of_these_trips(self._calls.read(before=step)), _RESPONSE)
 
-        remember = partial(_remember, of_these_trips=of_these_trips, batch=batch)
-        airports, airlines = run_together(
+        remember = partial(_remember, of_these_trips=of_these_trips, step=step)
+        lookups = run_together(
             rows.sparkSession,
+            partial(materialize, trip_fares(of_these_trips(self._quotes), self._settings.market)),
             partial(remember, self._airports, trip_records(calls, "airports")),
             partial(remember, self._airlines, trip_records(calls, "airlines")),
         )
-        fares = trip_fares(self._quotes.where(of_these_trips), self._settings.market)
-        judged = materialize(judge_flights(calls, fares, airports, airlines))
-        routes, rejected = split_flights(judged, records)
+        judged = materialize(judge_flights(calls, *lookups))
+        routes, rejected = split_flights(judged, self._settings.records)
         run_together(
             rows.sparkSession,
-            partial(self._routes.append, routes, batch),
-            partial(self._quarantine.append, rejected, batch),
-            partial(self._calls.append, calls, batch),
+            partial(self._routes.append, routes, step),
+            partial(self._quarantine.append, rejected, step),
+            partial(self._calls.append, calls, step),
         )
 
     def result(self) -> DataFrame:
@@ -109,11 +116,13 @@ class RouteIngest(StreamJob):
         return self._quarantine.read()
 
 
-def _remember(table: BatchTable, seen: DataFrame, of_these_trips: Column, batch: int) -> DataFrame:
+def _remember(
+    table: HistoryTable, seen: DataFrame, of_these_trips: Narrowing, step: int
+) -> DataFrame:
     """Store the records whose codes are new to their trip, and return all that the trips know."""
-    known = table.read(before=batch).where(of_these_trips)
-    table.append(merge_join(seen, known, ["trip_id", "fs"], "left_anti"), batch)
-    return table.read().where(of_these_trips)
+    known = of_these_trips(table.read(before=step))
+    table.append(merge_join(seen, known, ["trip_id", "fs"], "left_anti"), step)
+    return of_these_trips(table.read())
 
 
 class DestinationAnnouncer(StatefulJob):
@@ -132,11 +141,8 @@ class DestinationAnnouncer(StatefulJob):
         self._settings = settings
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        in_scope = stream.where(
-            F.col("origin").isin(*self._settings.homes)
-            & F.col("hour_of_day").between(*self._settings.hours)
-        )
-        flights = listed_flights(decode_schedules(in_scope, only(FLIGHT, "arrivalAirportFsCode")))
+        asked = stream.where(in_scope(DEPARTURES, self._settings))
+        flights = listed_flights(decode_schedules(asked, only(FLIGHT, "arrivalAirportFsCode")))
         return (
             flights.where(F.col("arrivalAirportFsCode").isNotNull())
             .withColumn("batch_time", F.current_timestamp())

@@ -1,16 +1,24 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from itertools import pairwise
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripframe.scaling.limits import STEP_ROWS
+from tripframe.scaling.workspace import LoopState
 from tripframe.sources.batch_tables import BatchTable
 
 # A batch size for the jobs that take their input in any order. It bounds the work that a restart
-# repeats. A job that needs order takes all waiting files as one batch and sorts them itself.
+# repeats. An `OrderedJob` bounds its work by rows instead.
 BATCH_BYTES = 256 * 2**30
 
+_PLAN = "first_step int, cuts array<array<string>>"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in one folder, from which it resumes.
@@ -54,6 +62,63 @@ class StreamJob(ABC):
         return self.result()
 
 
+class OrderedJob(StreamJob):
+    """A job that must see its rows in `order`, although the waiting files hold them in any.
+
+    A limit on the files of a batch would break that order. So a batch takes all that waits, and its
+    prepared rows are cut into consecutive steps of about `STEP_ROWS`. Each step is stored before
+    the next begins. The cuts are stored too, so a restart goes on at the step that it stopped in.
+    """
+
+    order: Sequence[str]
+
+    def __init__(self, folder: str):
+        super().__init__(folder)
+        self._backlog = LoopState()
+
+    @abstractmethod
+    def store_step(self, rows: DataFrame, step: int) -> None:
+        """Write what follows from one step's rows. Steps count from 0 through all batches."""
+
+    @abstractmethod
+    def has_step(self, step: int) -> bool:
+        """Whether all that follows from the step is stored."""
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        waiting = self._backlog.advance(rows)
+        first_step, cuts = self._plan(waiting, batch)
+        has_passed = [F.lit(True), *map(self._is_at_or_after, cuts), F.lit(False)]
+        for step, (begun, ended) in enumerate(pairwise(has_passed), first_step):
+            if not self.has_step(step):
+                self.store_step(waiting.where(begun & ~ended), step)
+
+    def _plan(self, waiting: DataFrame, batch: int) -> Row:
+        """The batch's `first_step`, and the `cuts` at which its further steps begin, as text."""
+        spark = waiting.sparkSession
+        plans = BatchTable(spark, f"{self.folder}/steps", _PLAN)
+        if plans.has(batch):
+            return plans.read_batch(batch).first()
+        first_step, cuts = 0, []
+        if batch:
+            earlier = plans.read_batch(batch - 1).first()
+            first_step = earlier.first_step + len(earlier.cuts) + 1
+        if (count := ceil(waiting.count() / STEP_ROWS.of(waiting))) > 1:
+            ranges = waiting.select(*self.order).repartitionByRange(count, *self.order)
+            firsts = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct("*")).alias("first"))
+            texts = [F.col("first")[name].cast("string") for name in self.order]
+            cuts = [list(cut) for cut in firsts.orderBy("first").select(*texts).collect()[1:]]
+        plan = {"first_step": F.lit(first_step), "cuts": F.lit(cuts).cast("array<array<string>>")}
+        plans.append(spark.range(1, numPartitions=1).withColumns(plan), batch)
+        return Row(first_step=first_step, cuts=cuts)
+
+    def _is_at_or_after(self, cut: Sequence[str]) -> Column:
+        """Spelt out column by column, so that the scan can skip files."""
+        condition = F.lit(True)
+        for name, value in reversed(list(zip(self.order, cut))):
+            condition = (F.col(name) > value) | ((F.col(name) == value) & condition)
+        return condition
+
+
 class StatefulJob(StreamJob):
     """A job whose streaming plan is an aggregate that emits the changed rows to store."""
 

@@ -4,20 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_MARKET, Market
-from tripframe.operators.quotes import (
-    ARRIVAL_ORDER,
-    ROUTE_DAY,
-    observed,
-    priced_responses,
-    timelines,
-)
+from tripframe.operators.quotes import ARRIVAL_ORDER, ROUTE_DAY, observed, priced_responses
 from tripframe.scaling.joins import Lookup, among_values_of, attach
 from tripframe.scaling.picks import last_per_key
-from tripframe.scaling.sequences import fold_earlier, highest
+from tripframe.scaling.sequences import fold_earlier, highest, line_up
 from tripframe.scaling.workspace import materialize
 from tripframe.sources.batch_tables import BatchTable, KeyedTable
 from tripframe.sources.responses import decode_quotes
-from tripframe.streaming.job import StatefulJob, StreamJob
+from tripframe.streaming.job import OrderedJob, StatefulJob
 
 _OBSERVATION = """
     origin string, dest string, flight_date date,
@@ -54,30 +48,38 @@ class LatestFares(StatefulJob):
         )
 
 
-class FareDropAlerts(StreamJob):
+class FareDropAlerts(OrderedJob):
     """Raise an alert when a route and day's fare falls by a fifth or more from the one before.
 
     Batches must follow the order of arrival; within a batch any order will do. The last observation
     of each route and day is kept in a table, and whatever is not later than it is a repeat.
     """
 
+    order = ARRIVAL_ORDER
+
     def __init__(self, spark: SparkSession, folder: str, market: Market = DEFAULT_MARKET):
         super().__init__(folder)
         self._market = market
         self._last_seen = KeyedTable(spark, f"{folder}/last_seen", _OBSERVATION, ROUTE_DAY)
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERT)
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        seen = materialize(timelines(rows, self._market))
-        stored = self._last_seen.read(before=batch).where(among_values_of(seen, "flight_date"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return priced_responses(stream, self._market).select(*self._last_seen.schema.names)
+
+    def has_step(self, step: int) -> bool:
+        return self._last_seen.has(step)
+
+    def store_step(self, rows: DataFrame, step: int) -> None:
+        seen = materialize(line_up(rows, ROUTE_DAY, ARRIVAL_ORDER, sized_by=rows))
+        stored = self._last_seen.read(before=step).transform(among_values_of(seen, "flight_date"))
         last = Lookup(stored.select(*ROUTE_DAY, observed().alias("stored")), ROUTE_DAY)
         new = attach(seen, last).where(F.col("stored").isNull() | (observed() > F.col("stored")))
 
         previous = F.coalesce("earlier.fare", "stored.fare")
         compared = fold_earlier(new, ROUTE_DAY, ARRIVAL_ORDER, earlier=highest(observed()))
         drops = compared.where((previous > 0) & (5 * F.col("fare") <= 4 * previous))
-        self._alerts.append(drops.withColumn("previous_fare", previous), batch)
-        self._last_seen.append(last_per_key(new, ROUTE_DAY, ARRIVAL_ORDER), batch)
+        self._alerts.append(drops.withColumn("previous_fare", previous), step)
+        self._last_seen.append(last_per_key(new, ROUTE_DAY, ARRIVAL_ORDER), step)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -121,7 +123,7 @@ class FailureRates(StatefulJob):
         super().store(rows, batch)
         touched = among_values_of(self.table.read_batch(batch), "window_start")
         sums = [F.sum(name).alias(name) for name in ("calls", "failed", "unpriced")]
-        windows = self.table.read().where(touched).groupBy("window_start").agg(*sums)
+        windows = touched(self.table.read()).groupBy("window_start").agg(*sums)
         rate = F.col("failed") / F.col("calls")
         self._windows.append(windows.withColumn("failure_rate", rate), batch)
 

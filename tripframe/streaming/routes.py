@@ -9,7 +9,7 @@ from tripframe.operators.itineraries import pair_legs
 from tripframe.operators.legs import first_legs, second_legs
 from tripframe.scaling.joins import among_values_of
 from tripframe.schemas import DEFAULT_RECORDS, RecordSchemas
-from tripframe.sources.batch_tables import BatchTable
+from tripframe.sources.batch_tables import BatchTable, HistoryTable
 from tripframe.streaming.job import StreamJob
 
 _LEG = """
@@ -46,7 +46,7 @@ class PairEmitter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, search: SearchSettings = DEFAULT_SEARCH):
         super().__init__(folder)
         self._search = search
-        self._legs = BatchTable(spark, f"{folder}/legs", _LEG)
+        self._legs = HistoryTable(spark, f"{folder}/legs", _LEG, "harvest_id")
         self._pairs = BatchTable(spark, f"{folder}/pairs", _PAIR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ class PairEmitter(StreamJob):
         is_first = F.col("is_first")
         pairs = pair_legs(new.where(is_first), new.where(~is_first))
         if batch > 0:
-            old = self._legs.read(before=batch).where(among_values_of(new, "harvest_id"))
+            old = self._legs.read(before=batch).transform(among_values_of(new, "harvest_id"))
             pairs = pairs.union(pair_legs(new.where(is_first), old.where(~is_first)))
             pairs = pairs.union(pair_legs(old.where(is_first), new.where(~is_first)))
         complete_at = F.greatest("fetchedAt", "inbound_fetchedAt")
