@@ -18,6 +18,7 @@ def test_a_view_lasts_48_hours_from_its_own_publishing(spark):
     assert [rows_at(47), rows_at(48), rows_at(24)] == [3, 0, 3]
     publish_view(spark.range(5), "offers", clock=clock)
     assert [rows_at(48), rows_at(71), rows_at(72)] == [5, 5, 0]
+    assert [view.name for view in spark.catalog.listTables(pattern="offers*")] == ["offers"]
 
 
 def test_a_catalog_view_serves_other_sessions_until_it_expires(spark, tmp_path):

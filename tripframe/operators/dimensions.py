@@ -1,12 +1,14 @@
 """Airport and airline tables. The first record seen for a code wins whole and is never patched."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripframe.scaling.picks import first_per_key
+from tripframe.schemas import DEFAULT_RECORDS, RecordSchemas, record
 from tripframe.sources.responses import decode_schedules, explode_list
 
+_SEEN_IN = ("source", "response_id", "received_at")
 # Within a second, the source puts departure responses before route responses.
 _SIGHTING_ORDER = ("received_at", "source", "response_id", "pos")
 
@@ -21,14 +23,33 @@ def sightings(responses: DataFrame, appendix_list: str, schema: StructType) -> D
 
     The input is `schedule_responses`. A response that was delivered twice counts once.
     """
-    seen_in = ["source", "response_id", "received_at"]
+    return _sighted(decode_schedules(responses, **{appendix_list: schema}), appendix_list)
+
+
+def all_sightings(responses: DataFrame, records: RecordSchemas = DEFAULT_RECORDS) -> DataFrame:
+    """The `sightings` of both lists from one reading; `kind` is 'airport' or 'airline'."""
+
+    def alike(kind: str, own: StructType) -> Column:
+        def widened(entry: Column) -> Column:
+            keys = record(records.airport, records.airline).names
+            values = [(entry[key] if key in own.names else F.lit(None)).alias(key) for key in keys]
+            return F.struct(*values, F.lit(kind).alias("kind"))
+
+        listed = F.transform(f"{kind}s", widened)
+        return F.struct(F.lit(kind).alias("list"), listed.alias("records"))
+
+    decoded = decode_schedules(responses, airports=records.airport, airlines=records.airline)
+    lists = F.inline(F.array(alike("airport", records.airport), alike("airline", records.airline)))
+    return _sighted(decoded.select(*_SEEN_IN, lists), "records", "list")
+
+
+def _sighted(decoded: DataFrame, appendix_list: str, *per: str) -> DataFrame:
     listed = (
-        decode_schedules(responses, **{appendix_list: schema})
-        .where(F.array_size(appendix_list) > 0)
-        .select(*seen_in, appendix_list)
-        .dropDuplicates(seen_in)
+        decoded.where(F.array_size(appendix_list) > 0)
+        .select(*_SEEN_IN, *per, appendix_list)
+        .dropDuplicates([*_SEEN_IN, *per])
     )
-    return explode_list(listed, appendix_list, *seen_in).dropna(subset="fs")
+    return explode_list(listed, appendix_list, *_SEEN_IN).dropna(subset="fs")
 
 
 def first_seen(seen: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def lowcost_name_gaps(routes: DataFrame, lowcost_names: LowCostNames = LOWCOST_N
     """The unlisted names of airlines that also fly under a listed one.
 
     Names are matched exactly, so a renamed or padded one silently loses its low-cost flag.
-    `listed_name` is the airline's most used listed name, and `share` is of all its routes.
+    `listed_name` is the airline's most used listed name, and `share` is of all its routes. A
+    missing name counts towards those, but is no spelling that could be listed.
     """
     names = routes.groupBy("carrierFsCode", "carrier_name").agg(F.count("*").alias("routes"))
     is_listed = F.col("is_lowcost") == "Y"
@@ -153,7 +154,7 @@ def lowcost_name_gaps(routes: DataFrame, lowcost_names: LowCostNames = LOWCOST_N
             "share": F.col("routes") / F.sum("routes").over(airline),
         }
     )
-    gaps = compared.where(~is_listed & F.col("listed_name").isNotNull())
+    gaps = compared.where(~is_listed).dropna(subset=["listed_name", "carrier_name"])
     return gaps.select("carrierFsCode", "carrier_name", "listed_name", "routes", "share")
 
 

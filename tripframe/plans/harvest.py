@@ -6,8 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.config import INBOUND, OUTBOUND
-from tripframe.jobs.harvesting import harvest_trips
+from tripframe.config import INBOUND, OUTBOUND, HarvestSettings
+from tripframe.jobs.harvesting import harvest_and_load, harvest_trips
 from tripframe.jobs.searching import trips_to_itineraries
 from tripframe.operators import requests
 from tripframe.operators.destinations import distinct_destinations
@@ -15,7 +15,15 @@ from tripframe.operators.flights import AIRPORT_CODES, FLIGHT_KEYS, FLIGHT_TIMES
 from tripframe.operators.harvest import ROUTE_ORIGIN, harvest
 from tripframe.operators.trips import invalid_dates
 from tripframe.scaling.workspace import output_folder
-from tripframe.schemas import AIRPORT_DETAILS, prefixed
+from tripframe.schemas import (
+    AIRPORT_DETAILS,
+    BOOLEAN,
+    DOUBLE,
+    LONG,
+    RecordSchemas,
+    prefixed,
+    record,
+)
 from tripframe.sources.batch_tables import write_version
 from tripframe.sources.responses import (
     DEPARTURES,
@@ -119,6 +127,34 @@ def harvest_to_itineraries(
     )
 
 
+def keep_extra_service_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Harvest, write and load routes with each airport's clock offset and height, and more.
+
+    The airline's `active` flag is kept as well. Each comes from the same record as the other
+    details, and is null if that record lacks it. The rows are read from the loaded table.
+    """
+    airport = record(utcOffsetHours=DOUBLE, elevationFeet=LONG)
+    records = RecordSchemas().with_further_keys(airport=airport, airline=record(active=BOOLEAN))
+    routes = harvest_and_load(
+        read_table(spark, data_dir, "trips"),
+        read_landed(spark, data_dir),
+        output_folder(spark, out_dir, "further_keys"),
+        HarvestSettings(records=records),
+    )
+    return routes.select(
+        F.col("harvest_id").alias("trip_id"),
+        "direction",
+        *FLIGHT_KEYS,
+        "departureTime",
+        "minFare",
+        *[f"{end}_{key}" for end in ("departure", "arrival") for key in ("name", *airport.names)],
+        "carrier_name",
+        "carrier_active",
+    )
+
+
 def resume_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The requests that each trip still has to make, written with their URLs as a work list.
 

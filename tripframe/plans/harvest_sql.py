@@ -12,6 +12,7 @@ from tripframe.plans.shared_sql import (
     counted_pairs,
     flight_id,
     lowcost,
+    number,
     yes_no,
 )
 
@@ -68,6 +69,26 @@ WITH {_TURNS}, {JUDGED_FLIGHTS}
 SELECT * EXCLUDE (turn, problems) FROM judged WHERE len(problems) = 0 AND direction = 'inbound'
 """
 
+KEEP_EXTRA_SERVICE_KEYS = f"""
+WITH {_HARVESTED}, airport_keys AS (
+    SELECT k.trip_id, fs, {number("(airports[pos + 1] -> 'utcOffsetHours')")} AS utcOffsetHours,
+        {number("(airports[pos + 1] -> 'elevationFeet')")}::BIGINT AS elevationFeet
+    FROM known_airports k JOIN schedules USING (source, response_id)
+), airline_keys AS (
+    SELECT k.trip_id, fs, try_cast(airlines[pos + 1] -> 'active' AS BOOL) AS active
+    FROM known_airlines k JOIN schedules USING (source, response_id)
+)
+SELECT h.trip_id, direction, carrierFsCode, flightNumber, departureAirportFsCode,
+    arrivalAirportFsCode, departureTime, minFare, departure_name, arrival_name, carrier_name,
+    d.utcOffsetHours AS departure_utcOffsetHours, d.elevationFeet AS departure_elevationFeet,
+    a.utcOffsetHours AS arrival_utcOffsetHours, a.elevationFeet AS arrival_elevationFeet,
+    c.active AS carrier_active
+FROM harvested h
+JOIN airport_keys d ON d.trip_id = h.trip_id AND d.fs = departureAirportFsCode
+JOIN airport_keys a ON a.trip_id = h.trip_id AND a.fs = arrivalAirportFsCode
+JOIN airline_keys c ON c.trip_id = h.trip_id AND c.fs = carrierFsCode
+"""
+
 HARVEST_STOPS = f"""
 WITH {_TURNS}, {JUDGED_FLIGHTS}, stops AS (
     SELECT *, count(*) OVER (PARTITION BY trip_id) AS bad_flights

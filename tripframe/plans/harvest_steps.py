@@ -10,13 +10,13 @@ from tripframe.config import DEFAULT_HARVEST, HOMES, INBOUND, OUTBOUND
 from tripframe.functions.times import date_of, date_parts, parse_trip_date
 from tripframe.operators import enrich, requests
 from tripframe.operators.destinations import leaving_home
-from tripframe.operators.dimensions import first_records, sightings
+from tripframe.operators.dimensions import all_sightings, first_records, sightings
 from tripframe.operators.flights import parse_times
 from tripframe.operators.monitoring import call_outcomes
 from tripframe.operators.quotes import ROUTE_DAY, trip_fares
 from tripframe.plans.flight_feed import RECORD_COLUMNS
 from tripframe.plans.harvest import inbound_request_grid
-from tripframe.schemas import AIRLINE, AIRPORT
+from tripframe.schemas import AIRLINE
 from tripframe.sources.responses import (
     DEPARTURES,
     QUOTE,
@@ -81,10 +81,7 @@ def request_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_appendix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport and airline record with a code, from each distinct schedule response."""
-    responses = read_schedules(spark, data_dir)
-    airports = sightings(responses, "airports", AIRPORT).withColumn("kind", F.lit("airport"))
-    airlines = sightings(responses, "airlines", AIRLINE).withColumn("kind", F.lit("airline"))
-    return airports.unionByName(airlines, allowMissingColumns=True)
+    return all_sightings(read_schedules(spark, data_dir))
 
 
 def first_quote_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ WITH names AS (
     FROM names GROUP BY ALL
 )
 SELECT carrierFsCode, carrier_name, listed_name, routes, routes / all_routes AS share
-FROM names JOIN airlines USING (carrierFsCode) WHERE NOT listed AND listed_name IS NOT NULL
+FROM names JOIN airlines USING (carrierFsCode)
+WHERE NOT listed AND listed_name IS NOT NULL AND carrier_name IS NOT NULL
 """
 
 SCHEDULE_CHANGES = f"""

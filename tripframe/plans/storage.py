@@ -7,16 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.config import OUTBOUND
 from tripframe.functions.times import wall_clock
-from tripframe.jobs.loading import CurrentRoutes
+from tripframe.jobs.loading import CurrentRoutes, RouteTable
 from tripframe.jobs.searching import ItineraryTable
-from tripframe.operators.flights import FLIGHT_KEYS
-from tripframe.operators.itineraries import find_itineraries
+from tripframe.operators.flights import AIRPORT_CODES, FLIGHT_KEYS
+from tripframe.operators.itineraries import find_itineraries, weekend_itineraries
 from tripframe.operators.line_census import key_census
 from tripframe.scaling.joins import attach, summary_lookup
-from tripframe.scaling.workspace import output_folder
+from tripframe.scaling.workspace import output_folder, scratch_folder
+from tripframe.sources.route_files import append_routes, read_lines
 from tripframe.sources.tables import read_table
-from tripframe.sources.views import publish_view
+from tripframe.sources.views import publish_table_view
 
 
 def route_line_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,37 @@ def upsert_current_routes(
     )
 
 
+def search_reloaded_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Archive all harvests in shared result files, load those again and search them.
+
+    Every line names its harvest, so the result is that of `weekend_itineraries` however the lines
+    are spread over files. It shows that an archive can be restored. Each call makes a new one.
+    """
+    folder = output_folder(spark, out_dir, f"archives/{uuid.uuid4().hex}")
+    routes = read_table(spark, data_dir, "routes")
+    is_outbound = F.col("direction").eqNullSafe(OUTBOUND)
+    for phase in (is_outbound, ~is_outbound):
+        append_routes(routes.where(phase), f"{folder}/files")
+    loaded = RouteTable(spark, f"{folder}/loaded")
+    loaded.load(read_lines(spark, f"{folder}/files"))
+    return weekend_itineraries(loaded.routes()).select(
+        "harvest_id",
+        "flight_id",
+        *AIRPORT_CODES,
+        "arrival_city",
+        "departureTime",
+        "inbound_flight_id",
+        "inbound_arrivalAirportFsCode",
+        "inbound_departureTime",
+        "min_total_fare",
+        "outbound_flights_per_day",
+        "inbound_flights_per_day",
+        "is_true_total_price",
+    )
+
+
 def append_itineraries(
     spark: SparkSession,
     data_dir: str,
@@ -90,7 +123,7 @@ def publish_itinerary_view(
     The view is published at hour 0 and replaced at hour 24 of a clock that this query sets. It is
     read at hours 1, 25, 71 and 72, by when it has expired.
     """
-    hour = f"hour_{uuid.uuid4().hex}"
+    hour = f"{name}_hour"
     clock = f"timestamp_seconds({hour} * 3600)"
 
     def set_clock(value: int) -> None:
@@ -106,11 +139,12 @@ def publish_itinerary_view(
         )
 
     routes = read_table(spark, data_dir, "routes")
-    found = find_itineraries(routes, read_table(spark, data_dir, "lowcost_names"))
+    found = scratch_folder(spark)
+    find_itineraries(routes, read_table(spark, data_dir, "lowcost_names")).write.parquet(found)
     set_clock(0)
-    publish_view(found, name, clock=clock)
+    publish_table_view(spark, found, name, clock=clock, temporary=True)
     readings = [read_at(1)]
     set_clock(24)
-    publish_view(found.where(F.col("min_total_fare") > 0), name, clock=clock)
+    publish_table_view(spark, found, name, clock=clock, where="min_total_fare > 0", temporary=True)
     readings += [read_at(25), read_at(71), read_at(72)]
     return reduce(DataFrame.union, readings)

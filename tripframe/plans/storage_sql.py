@@ -1,5 +1,6 @@
 """The results of plans.storage, stated in DuckDB SQL."""
 
+from tripframe.plans.search_sql import WEEKEND_ITINERARIES
 from tripframe.plans.shared_sql import ACCEPTED_LINES, counted_pairs, document, fare, lowcost
 
 ROUTE_LINE_KEY_CENSUS = f"""
@@ -33,6 +34,13 @@ QUALIFY row_number() OVER (
     ORDER BY fetchedAt DESC, source = 'routes', source_id DESC) = 1
 """
 
+SEARCH_RELOADED_ARCHIVE = f"""
+SELECT harvest_id, flight_id, departureAirportFsCode, arrivalAirportFsCode, arrival_city,
+    departureTime, inbound_flight_id, inbound_arrivalAirportFsCode, inbound_departureTime,
+    min_total_fare, outbound_flights_per_day, inbound_flights_per_day, is_true_total_price
+FROM ({WEEKEND_ITINERARIES}) ORDER BY min_total_fare
+"""
+
 APPEND_ITINERARIES = f"""
 WITH {counted_pairs()}, loads AS (
     SELECT harvest_id, CASE WHEN min(fetchedAt) < '2025-03-01' THEN 1 ELSE 2 END AS load_no

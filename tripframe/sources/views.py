@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripframe.scaling.workspace import scratch_folder
 from tripframe.sources.folders import Folder
 
 VIEW_LIFETIME = timedelta(hours=48)
@@ -13,13 +14,10 @@ SYSTEM_CLOCK = "current_timestamp()"
 def publish_view(
     frame: DataFrame, name: str, lifetime: timedelta = VIEW_LIFETIME, clock: str = SYSTEM_CLOCK
 ) -> None:
-    """Create or replace a session view of the frame that is empty once `lifetime` has passed.
-
-    `clock` is a SQL expression for the current time. It is read now and whenever the view is read.
-    """
-    rows = f"{name}_rows"
-    frame.createOrReplaceTempView(_quoted(rows))
-    _create(frame.sparkSession, "TEMPORARY VIEW", name, _quoted(rows), lifetime, clock)
+    """Store the frame's rows in the shared folder, and publish them for this session alone."""
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    publish_table_view(spark, path, name, lifetime, clock, temporary=True)
 
 
 def publish_table_view(
@@ -28,19 +26,23 @@ def publish_table_view(
     name: str,
     lifetime: timedelta = VIEW_LIFETIME,
     clock: str = SYSTEM_CLOCK,
+    *,
+    where: str = "true",
+    temporary: bool = False,
 ) -> None:
-    """Like `publish_view`, but of a stored table and in the catalog, for other sessions to read."""
-    files = f"parquet.{_quoted(Folder(spark, path).full_path())}"
-    _create(spark, "VIEW", name, files, lifetime, clock)
-
+    """Create or replace a view of a stored table that is empty once `lifetime` has passed.
 
-def _create(
-    spark: SparkSession, kind: str, name: str, source: str, lifetime: timedelta, clock: str
-) -> None:
+    `clock` is a SQL expression for the current time. It is read now and whenever the view is read.
+    `where` is a SQL condition. Unless it is `temporary`, the view serves other sessions as well.
+    """
     now = f"unix_micros({clock})"
     expiry = spark.sql(f"SELECT {now}").first()[0] + lifetime // timedelta(microseconds=1)
     view = ".".join(_quoted(part) for part in name.split("."))
-    spark.sql(f"CREATE OR REPLACE {kind} {view} AS SELECT * FROM {source} WHERE {now} < {expiry}")
+    spark.sql(
+        f"CREATE OR REPLACE {'TEMPORARY' if temporary else ''} VIEW {view} AS"
+        f" SELECT * FROM parquet.{_quoted(Folder(spark, path).full_path())}"
+        f" WHERE ({where}) AND {now} < {expiry}"
+    )
 
 
 def _quoted(name: str) -> str:
