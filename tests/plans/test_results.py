@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import pytest
 
 from tests.support.compare import assert_same_rows, plan_of, run_sql
+from tests.support.recording import recorded_plans
 from tests.support.settings import TIGHT_LIMITS, session_settings
 from tripframe.plans import streams
 from tripframe.plans.catalog import all_plans
@@ -67,26 +68,27 @@ def folders(samples, odd_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The future rows and plan of each selected case.
+    """The future rows of each selected case, and its plans, also those of what it stores.
 
     One small query leaves most cores idle, so several run at a time, each in a session of its own.
     Streams take turns, because PySpark cannot start its first two at once.
     """
 
     def run(case):
-        session = spark.newSession()
+        session = plans.new_session()
         with session_settings(session, TIGHT_LIMITS if case.hot_keys else {}):
             result = PLANS[case.query](session, folders[case.tables])
-            return result.toArrow(), plan_of(result)
+            return result.toArrow(), [*plans.of(session), plan_of(result)]
 
     selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
     several, in_turn = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
-    yield {
-        case: (in_turn if hasattr(streams, case.query) else several).submit(run, case)
-        for case in (item.callspec.params["case"] for item in selected)
-    }
-    several.shutdown(cancel_futures=True)
-    in_turn.shutdown(cancel_futures=True)
+    with recorded_plans(spark) as plans:
+        yield {
+            case: (in_turn if hasattr(streams, case.query) else several).submit(run, case)
+            for case in (item.callspec.params["case"] for item in selected)
+        }
+        several.shutdown(cancel_futures=True)
+        in_turn.shutdown(cancel_futures=True)
 
 
 def test_only_estimates_and_the_clock_lack_a_statement():
@@ -111,11 +113,12 @@ def test_only_estimates_and_the_clock_lack_a_statement():
     ids=str,
 )
 def test_query_matches_its_statement(results, folders, case):
-    rows, plan = results[case].result()
+    rows, plans = results[case].result()
     expected = run_sql(folders[case.tables], STATEMENTS[case.query])
     assert expected.num_rows > 0
     assert_same_rows(rows, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert all(plan.startswith("== Physical Plan ==") for plan in plans)
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
 
 
 @pytest.mark.parametrize("case", [Case(name, "empty") for name in WHOLE_JOBS], ids=str)

@@ -1,7 +1,5 @@
 """Read results, plans and DuckDB statements in a form that can be compared."""
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -70,9 +68,8 @@ def evaluate(spark: SparkSession, expression: Column, schema: str, rows: list) -
 
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode=mode)
-    return text.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), mode)
 
 
 def largest_partition_share(frame: DataFrame) -> float:
