@@ -7,6 +7,7 @@ needs a number of passes that is logarithmic in the length of a chain, and never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripframe.scaling.joins import joinable_totals
 from tripframe.scaling.workspace import LoopState
 
 
@@ -24,13 +25,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    """Each node that has a lower neighbour, with the `lowest`.
-
-    The node is taken as an aggregate so that the result is shuffled anew for its join. Only then
-    can adaptive execution split the links of a node that most others point to.
-    """
-    lowest = links.groupBy("high").agg(F.max("high").alias("own"), F.min("low").alias("lowest"))
-    return lowest.select(F.col("own").alias(node), "lowest")
+    return joinable_totals(links, "high", F.min("low")).toDF(node, "lowest")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -65,6 +65,16 @@ def merge_join(
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def joinable_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregates per `key`, fit to be merged with rows among which that key is hot.
+
+    The key is taken as one more aggregate, so that the result is shuffled anew for the join. Only
+    then can adaptive execution split a hot key's partition.
+    """
+    grouped = rows.groupBy(F.col(key).alias("grouped_by"))
+    return grouped.agg(F.max(key).alias(key), *totals).drop("grouped_by")
+
+
 def among_values_of(rows: DataFrame, column: str) -> Narrowing:
     """A step that keeps exactly those rows of a long history whose `column` some new row shares.
 
