@@ -28,7 +28,7 @@ from tripframe.llm.rows import unwrap, wrap
 from tripframe.llm.shingles import overlaps, shingle_sets
 from tripframe.llm.tiles import by_tile, lowest_reachable, slice_of
 from tripframe.scaling.hot_keys import every_lane
-from tripframe.scaling.joins import Lookup, attach, merge_join, summary_lookup
+from tripframe.scaling.joins import Lookup, attach, joinable_totals, merge_join, summary_lookup
 from tripframe.scaling.workspace import snapshot
 
 # Shingles share this many one-byte counters of how common they are, whatever the corpus.
@@ -226,10 +226,8 @@ class _Tiles:
     def links(self, rows: DataFrame) -> DataFrame:
         """From rows of `group`, `key`, `size` and `is_visitor`: links that connect true pairs."""
         is_visitor, similarity = F.col("is_visitor"), self.similarity
-        shapes = rows.groupBy("group").agg(
-            self.slices(is_visitor).alias("across"), self.slices(~is_visitor).alias("down")
-        )
-        shaped = merge_join(rows, snapshot(shapes.dropna()), ["group"])
+        shape = self.slices(is_visitor).alias("across"), self.slices(~is_visitor).alias("down")
+        shaped = merge_join(rows, joinable_totals(rows, "group", *shape).dropna(), ["group"])
 
         def pick(of_visitor: str, of_member: str) -> Column:
             return F.when(is_visitor, F.col(of_visitor)).otherwise(F.col(of_member))
@@ -267,10 +265,8 @@ def _in_role(rows: DataFrame, is_visitor: bool) -> DataFrame:
 
 def _with_slices(candidates: DataFrame, tiles: _Tiles) -> DataFrame:
     """Add the number of `slices` of each set's group; null if the set is alone in it."""
-    sizes = candidates.groupBy("group").agg(
-        tiles.slices(F.lit(True)).alias("slices"), F.count("*").alias("sets")
-    )
-    return merge_join(candidates, snapshot(sizes.where("sets > 1").drop("sets")), ["group"], "left")
+    slices = F.when(F.count("*") > 1, tiles.slices(F.lit(True))).alias("slices")
+    return merge_join(candidates, joinable_totals(candidates, "group", slices), ["group"])
 
 
 def _trial_visits(sliced: DataFrame) -> DataFrame:
@@ -284,8 +280,9 @@ def _regrouped(sliced: DataFrame, connected: DataFrame) -> DataFrame:
 
     It is if the trial has either compared it with all other members or connected it with them.
     """
-    large = connected.groupBy("root").count().where(F.col("count") >= _LARGE_COMPONENT)
-    roots = merge_join(connected, snapshot(large), ["root"]).select("node", "root")
+    sizes = joinable_totals(connected, "root", F.count("*").alias("sets"))
+    large = sizes.where(F.col("sets") >= _LARGE_COMPONENT)
+    roots = merge_join(connected, large, ["root"]).select("node", "root")
     has_root = F.col("root").isNotNull()
     return merge_join(sliced, roots.toDF("id", "root"), ["id"], "left").select(
         "key",
@@ -305,12 +302,14 @@ def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     a few common tokens do not bring every group into the join, they are not looked up, but counted
     as present everywhere.
     """
-    groups = grouped.groupBy("group").agg(
-        F.struct(F.count("*").alias("sets"), "group").alias("standing"),
+    groups = joinable_totals(
+        grouped,
+        "group",
+        F.struct(F.count("*").alias("sets"), F.max("group").alias("group")).alias("standing"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
     )
-    ranked = snapshot(merge_join(grouped, snapshot(groups), ["group"]))
+    ranked = snapshot(merge_join(grouped, groups, ["group"]))
     matrix = ranked.select(F.explode("tokens").alias("token"), "standing", "smallest", "largest")
 
     size = F.col("size")
