@@ -193,7 +193,7 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     holders = postings.groupBy("token").agg(F.count("*").alias("holders"))
     shared = snapshot(holders.where(F.col("holders") > 1))
     listed = (
-        attach(postings, summary_lookup(shared, ["token"]), how="inner")
+        attach(postings, Lookup(shared, ["token"]), how="inner")
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("tokens"))
     )
