@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "It's  ΟΔΟΣ İstanbul's",
     "a b c\x1cd\x85e\x0bf ́g é",
     "x<|endoftext|>y <|startoftext|> <|ENDOFTEXT|>",
-    "¶ a¶ ¶b ¶¶ 😀 \x00",
+    "¶ ¦ ¬ † ™ ^ ~ ` a™ ™b ™™ 😀 \x00",
     "z" * 5000,
 ]
 
@@ -52,6 +52,7 @@ def sequences_of(rows, capacity):
 def test_encoder_gives_exactly_the_tokenizers_ids(name):
     encoder, plain = Encoder(read_tokenizer(name), {}), plain_encoder(name)
     assert encoder.by_word == (name == queries.TOKENIZER)
+    assert len(encoder.separator_ids) == 1
 
     def check(texts):
         found = encoder.encode(pa.array(texts, pa.string()))

@@ -18,8 +18,9 @@ TOKEN = np.dtype("<u4")
 
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 690_000, 32
 _WORDS_AT_ONCE = 128
-_SEPARATOR = "¶"
-_PROBE = f" One  two\tthree's,\n4 \r\n«five» {_SEPARATOR} six "
+# Rare signs, of which the first that is a single token is put between words to encode them at once.
+_SEPARATORS = "¶¦¬†™^~`"
+_PROBE = " One  two\tthree's,\n4 \r\n«five» ^ six "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -87,14 +88,16 @@ class Encoder:
         self.tokenizer.no_padding()
         self.known = known
         self.by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
-        self.separator = np.frombuffer(self._ids(_SEPARATOR), TOKEN)
+        signs = {sign: np.frombuffer(self._ids(sign), TOKEN) for sign in _SEPARATORS}
+        self.separator, self.separator_ids = min(signs.items(), key=lambda sign: len(sign[1]) != 1)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text."""
         if not self.by_word:
             return (self._ids(text.as_py() or "") for text in texts)
         vocabulary, codes, bounds = split_words(texts)
-        spelt = pa.array(self._word_ids(vocabulary.to_pylist()), pa.large_binary()).take(codes)
+        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
+        spelt = pa.array(self._word_ids(words), pa.large_binary()).take(codes)
         _, offsets, ids = spelt.buffers()
         cuts = np.frombuffer(offsets, np.int64, len(spelt) + 1)[bounds].tolist()
         return (ids[first:last].to_pybytes() for first, last in pairwise(cuts))
@@ -115,9 +118,9 @@ class Encoder:
 
     def _ids_of_each(self, words: list[str]) -> list[bytes]:
         """Encode the words in one call if a one-token separator tells them apart, else singly."""
-        if len(self.separator) == 1:
-            ids = self._ids(f" {_SEPARATOR} ".join(["", *words, ""]))
-            cuts = np.flatnonzero(np.frombuffer(ids, TOKEN) == self.separator) * TOKEN.itemsize
+        if len(self.separator_ids) == 1:
+            ids = self._ids(f" {self.separator} ".join(["", *words, ""]))
+            cuts = np.flatnonzero(np.frombuffer(ids, TOKEN) == self.separator_ids) * TOKEN.itemsize
             if len(cuts) == len(words) + 1:
                 return [ids[cut + TOKEN.itemsize : end] for cut, end in pairwise(cuts.tolist())]
         return list(map(self._ids, words))
