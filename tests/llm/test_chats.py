@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from tests.llm.support import runs_python, with_clashing_columns
 from tripframe.llm import queries
 from tripframe.llm.chats import ChatTemplate, format_chats
@@ -15,8 +13,7 @@ def rendered(turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-@pytest.mark.parametrize("part_turns", [4096, 3])
-def test_exactly_the_maximal_conversations_stay(spark, part_turns):
+def test_exactly_the_maximal_conversations_stay(spark, any_limits):
     draw, said = random.Random(0), [("user", "hi"), ("user", "é😀"), ("assistant", "hi")]
     logs = [tuple(draw.choices(said, [6, 1, 2], k=draw.randint(1, 8))) for _ in range(400)]
     logs += [tuple(said * 200), tuple(said * 199)]
@@ -27,7 +24,7 @@ def test_exactly_the_maximal_conversations_stay(spark, part_turns):
         for place, turn in enumerate(log)
     ]
     draw.shuffle(rows)
-    chats = format_chats(spark.createDataFrame(rows, TURN), part_turns=part_turns)
+    chats = format_chats(spark.createDataFrame(rows, TURN), part_turns=7)
     assert not runs_python(chats)
 
     found = {}
@@ -36,7 +33,7 @@ def test_exactly_the_maximal_conversations_stay(spark, part_turns):
         found[row.conv_id] = (text + row.text, turns + row.n_turns, row.copies)
         trained = [row.text[start:end] for start, end in row.trained_spans]
         assert trained == ["hi<|im_end|>"] * row.text.count("assistant")
-        assert row.n_turns <= part_turns
+        assert row.n_turns <= 7
     continued = {log[:length] for log in logs for length in range(len(log))}
     assert found == {
         logs.index(log): (rendered(log), len(log), logs.count(log)) for log in set(logs) - continued
@@ -46,10 +43,10 @@ def test_exactly_the_maximal_conversations_stay(spark, part_turns):
 def test_odd_rows_have_a_defined_place(spark):
     long = "x" * 500_000
     rows = [(1, None, "user", "last"), (1, 5, None, None), *[(1, -1, "user", long)] * 2]
-    rows += [(1, 0, "user", "tie"), (1, 0, "system", "tie"), (None, 0, "user", "nobody's")]
+    rows += [(1, 0, "user", "tie 2"), (1, 0, "user", "tie 1"), (None, 0, "user", "nobody's")]
     (chat,) = format_chats(with_clashing_columns(spark.createDataFrame(rows, TURN))).collect()
     assert chat.text == rendered(
-        [("user", long), ("system", "tie"), ("user", "tie"), ("unknown", ""), ("user", "last")]
+        [("user", long), ("user", "tie 1"), ("user", "tie 2"), ("unknown", ""), ("user", "last")]
     )
     assert format_chats(spark.createDataFrame([], TURN)).collect() == []
 

@@ -2,22 +2,24 @@
 
 A service that logs the whole history with every request stores a conversation of n turns n times.
 A rolling hash of each conversation's first 1, 2, ... turns shows which logs merely begin another.
-Only hashes take part in that; the texts are shuffled once, to be rendered.
+The texts are shuffled once, by conversation, and only hashes take part in the comparison.
 
-Conversations are handled in parts of `part_turns` turn numbers, so that one endless conversation
-never lies in one task or one row.
+No conversation has to fit one task or one row: a very long one is hashed in slices, and rendered
+in parts.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.llm.arrays import let, running
 from tripframe.llm.rows import wide_hash
-from tripframe.scaling.joins import merge_join
-from tripframe.scaling.workspace import snapshot
+from tripframe.scaling.joins import Lookup, attach, merge_join
+from tripframe.scaling.sequences import Fold, fold_earlier, line_up, total
 
+_CONVERSATION = ["conv_id"]
+_ORDER = ["is_unnumbered", "turn", "role", "text"]
 _HALVES = ("high", "low")
 
 
@@ -37,85 +39,53 @@ def format_chats(
     """Render the maximal conversations of a table of `conv_id`, `turn`, `role` and `text`.
 
     A conversation goes if its roles and texts are the first ones of a longer conversation. Of equal
-    conversations the lowest conv_id stays. The result has one row per `conv_id` and `part` (0 for
-    all but very long ones), with `n_turns`, the number of equal `copies`, the rendered `text`, and
+    conversations the lowest conv_id stays. The result has one row per `conv_id` and `part` of
+    `part_turns` turns, with `n_turns`, the number of equal `copies`, the rendered `text`, and
     `trained_spans`: where the trained role's texts and closings lie, in code points, end exclusive.
 
-    Repeated rows count once. Different rows with one turn number all stay, ordered by role and then
-    by a hash of the text. Turns without a number end part 0. A null text is empty, a null role is
-    the template's `missing_role`, and rows without a conv_id belong to no conversation. The
-    template's markers are broken by a space where a role or text holds them, so that no text can
-    forge a turn. Other columns are ignored.
+    Repeated rows count once. Different rows with one turn number all stay, ordered by role and
+    text, and turns without a number come last. A null text is empty, a null role is the template's
+    `missing_role`, and rows without a conv_id belong to no conversation. The template's markers are
+    broken by a space where a role or text holds them, so that no text can forge a turn. Other
+    columns are ignored.
     """
-    role = F.coalesce("role", F.lit(template.missing_role))
-    text = F.coalesce("text", F.lit(""))
-    order = F.struct(
-        F.col("turn").isNull().alias("is_unnumbered"),
-        F.col("turn"),
-        role.alias("role"),
-        wide_hash(role, text).alias("digest"),
-    )
-    tidy = turns.where(F.col("conv_id").isNotNull()).select(
+    tidy = turns.dropna(subset="conv_id").select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part"),
-        order.alias("order"),
-        text.alias("text"),
+        F.col("turn").isNull().alias("is_unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit(template.missing_role)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    kept = merge_join(tidy, _maximal_parts(_prefix_hashes(tidy)), ["conv_id", "part"])
-    said = F.sort_array(F.collect_set(F.struct("order", "text")))
-    return _render(kept.groupBy("conv_id", "part", "copies").agg(said.alias("said")), template)
+    lined_up = line_up(tidy, _CONVERSATION, _ORDER, sized_by=tidy)
+    numbered = fold_earlier(lined_up, _CONVERSATION, _ORDER, position=total(F.lit(1)))
+    kept = attach(numbered, Lookup(_maximal(numbered), _CONVERSATION), how="inner", sized_by=tidy)
+    part = F.floor(F.col("position") / part_turns).alias("part")
+    said = F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("said")
+    return _render(kept.groupBy("conv_id", part, "copies").agg(said), template)
 
 
-def _prefix_hashes(tidy: DataFrame) -> DataFrame:
-    """Per part, the `prefixes`: after each turn, the hash of the whole conversation up to there.
+def _maximal(numbered: DataFrame) -> DataFrame:
+    """The `conv_id` and `copies` of the conversations that nothing continues.
 
-    It is the exclusive or of the turns' hashes, each salted with its position, so a part needs only
-    the number and the hash of the turns before it.
+    The hash of some first turns is the exclusive or of their own, each salted with its position.
     """
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    keys = ["conv_id", "part"]
-    digests = F.sort_array(F.collect_set("order"))["digest"]
-    parts = snapshot(tidy.groupBy(*keys).agg(digests.alias("digests")))
-    places = parts.select(*keys, F.size("digests").alias("n_turns")).select(
-        *keys,
-        F.coalesce(F.sum("n_turns").over(before), F.lit(0)).alias("first"),
-        F.lead("part").over(in_order).isNull().alias("is_last"),
-    )
 
-    def rolled(half: str) -> Column:
-        salted = F.transform("digests", lambda turn, i: F.xxhash64(turn[half], F.col("first") + i))
-        return running(salted, lambda so_far, turn: so_far.bitwiseXOR(turn)).alias(half)
-
-    own = merge_join(parts, places, keys).select(*keys, "is_last", *map(rolled, _HALVES))
-    carried = own.select(*keys, *[F.element_at(half, -1).alias(half) for half in _HALVES]).select(
-        *keys,
-        F.struct(
-            *[F.coalesce(F.bit_xor(half).over(before), F.lit(0)).alias(half) for half in _HALVES]
-        ).alias("carried"),
-    )
-    prefixes = F.transform(
-        F.arrays_zip(*_HALVES),
-        lambda local: F.struct(
-            *[local[half].bitwiseXOR(F.col("carried")[half]).alias(half) for half in _HALVES]
-        ),
-    )
-    return snapshot(
-        merge_join(own, carried, keys).select(*keys, "is_last", prefixes.alias("prefixes"))
-    )
+    def rolling(half: str) -> Fold:
+        def merge(one: Column, other: Column) -> Column:
+            return F.zeroifnull(one).bitwiseXOR(F.zeroifnull(other))
 
+        return Fold(F.col("digest")[half], F.bit_xor, merge)
 
-def _maximal_parts(hashed: DataFrame) -> DataFrame:
-    """The `conv_id`, `part` and `copies` of the conversations that nothing continues."""
-    unfinished = F.slice("prefixes", 1, F.size("prefixes") - F.col("is_last").cast("int"))
-    continued = hashed.select(F.explode(unfinished).alias("prefix")).distinct()
+    digests = numbered.withColumn("digest", wide_hash("position", "role", "text"))
+    before_turn = {half: rolling(half) for half in _HALVES}
+    continued = fold_earlier(digests, _CONVERSATION, ["position"], **before_turn).select(*_HALVES)
     whole = (
-        hashed.where("is_last")
-        .groupBy(F.element_at("prefixes", -1).alias("prefix"))
+        digests.groupBy("conv_id")
+        .agg(*[F.bit_xor(fold.value).alias(half) for half, fold in before_turn.items()])
+        .groupBy(*_HALVES)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     )
-    maximal = merge_join(whole, continued, ["prefix"], "left_anti").drop("prefix")
-    return merge_join(hashed.select("conv_id", "part"), maximal, ["conv_id"])
+    return merge_join(whole, continued.distinct(), _HALVES, "left_anti").drop(*_HALVES)
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -125,7 +95,7 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         return text
 
     def piece(turn: Column) -> Column:
-        role = turn["order"]["role"]
+        role = turn["role"]
         return F.struct(
             F.concat(F.lit(template.opening), harmless(role), F.lit("\n")).alias("head"),
             F.concat(harmless(turn["text"]), F.lit(template.closing + "\n")).alias("body"),
