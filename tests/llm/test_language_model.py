@@ -73,7 +73,7 @@ def test_chances_of_all_next_symbols_add_up_to_one():
 def test_counts_and_base_scores_are_exact_however_few_words_are_broadcast(spark):
     draw, words = random.Random(0), [*prose(0, 40), "É", "é", "x" * 100, "😀"]
     seen = [None, "", "A a\ta", *(" ".join(draw.choices(words, k=60)) for _ in range(20))]
-    model = fit_language_model(documents(spark, seen), Training(SMALL, rounds=2))
+    model = fit_language_model(documents(spark, seen), Training(SMALL, portions=2))
     texts = [*seen, "never seen a", " ".join(draw.choices(words, k=30_000))]
     rows = [*((i, text, None) for i, text in enumerate(texts)), (2, texts[2], None)]
     docs = with_clashing_columns(spark.createDataFrame([*rows, (None, "a", None)], DOCUMENT))
@@ -107,7 +107,7 @@ def test_model_learns_word_order(spark):
 
 
 def test_empty_tables(spark):
-    model = fit_language_model(documents(spark, []), Training(rounds=1))
+    model = fit_language_model(documents(spark, []), Training(portions=1))
     assert score_texts(documents(spark, []), model).collect() == []
     (row,) = score_texts(documents(spark, ["a b"]), model).collect()
     assert row[:4] == (0, 3, 0, pytest.approx(0)) and -np.inf < row.score < 0

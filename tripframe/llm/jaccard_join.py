@@ -73,7 +73,7 @@ def jaccard_components(
     """Per row: its id, `n_shingles`, and `component_id`, the lowest id that links lead to.
 
     Null and blank texts have no shingles and link with nothing, and neither do rows with a null id.
-    Repeated rows each stay, and different texts under one id are one node of the link graph. Other
+    Repeated rows each stay, and two components that hold the same id may count as one. Other
     columns are ignored. A task compares about `slice_shingles` shingles with as many at a time.
     """
     texts = documents.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
@@ -98,7 +98,7 @@ def drop_near_duplicates(
     )
     exceptions = (
         components.groupBy(own.alias("id"))
-        .agg(F.max(own > F.col("component_id")).alias("goes"), F.count("*").alias("rows"))
+        .agg(F.min(own > F.col("component_id")).alias("goes"), F.count("*").alias("rows"))
         .where(F.col("goes") | (F.col("rows") > 1))
     )
     lookup = summary_lookup(exceptions.drop("rows"), ["id"])
@@ -130,7 +130,8 @@ def _components(texts: DataFrame, similarity: Similarity, slice_shingles: int) -
 
     classes = merge_join(sets, roots, ["id"], "left")
     classes = snapshot(classes.select("digest", F.coalesce("root", "id").alias("root")))
-    found = attach(signed.select("id", "size", "digest"), Lookup(classes, ["digest"]))
+    digest = F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest")
+    found = attach(signed.select("id", "size", digest), Lookup(classes, ["digest"]))
     return found.select("id", "size", F.coalesce("root", "id"))
 
 

@@ -5,7 +5,7 @@ symbols of the network (see `gru`). Every other word belongs to a rare class by
 the network predicts that class, and the word's count gives its share within it. So the model has a
 probability for every word of the corpus, and for one unseen word per rare class.
 
-All training texts are counted, and all are read once by the network: in rounds of growing size,
+All training texts are counted, and all are read once by the network: in portions of growing size,
 every task trains the current weights on its own texts, and the results are averaged. A fixed number
 of counts is broadcast. Those of the remaining words are joined, so the vocabulary has no limit.
 """
@@ -40,10 +40,10 @@ _WEIGHT_UNIT = 2.0**-20
 
 @dataclass(frozen=True)
 class Training:
-    """Each round has twice the texts of the last. A window is `steps` tokens of up to `lanes`."""
+    """Each portion is twice the last. A window is `steps` tokens in each of up to `lanes`."""
 
     shape: Shape = Shape()
-    rounds: int = 4
+    portions: int = 4
     steps: int = 16
     lanes: int = 512
     learning_rate: float = 0.02
@@ -99,8 +99,8 @@ def fit_language_model(
         tokens=int(tokens.sum()),
         distinct=int(distinct.sum()),
     )
-    share = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(2**training.rounds - 1)) + 1
-    for number in range(training.rounds):
+    share = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(2**training.portions - 1)) + 1
+    for number in range(training.portions):
         portion = texts.where(F.shiftright(share, number) == 1)
         rate = training.learning_rate / (1 + number)
         model = model._replace(weights=_averaged_weights(portion, model, training, rate))
