@@ -40,6 +40,9 @@ SOUP = "< </ > p a li td nav article svg form h1 br x &# = ' -- !".split()
         ('<div><a href="/">x</a> | <a href="/">y</a></div><p>see <a href="/">a</a></p>', "see a"),
         ('<h1><a href="/">t</a></h1><p>a</p>', "t\na"),
         ("<div><header><h1>site</h1></header></div><main><header><h1>t</h1></header>a", "t\na"),
+        ("<div>x</div><div><div><h1>t</h1>by me</div><p>the story</div>y", "t\nby me\nthe story"),
+        ("<article><div><h1>t</h1>most</div>a</article><article>x</article>", "t\nmost\na"),
+        ("<div><h1>s</h1>the longer</div><div><h1>t</h1>a</div>", "s\nthe longer\nt\na"),
         ("<p>a<svg/>b<svg><title>x</title><text>x</text></svg></p><script>never closed", "ab"),
         ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "� A"),
     ],
