@@ -21,7 +21,7 @@ _PASSES_PER_CHECK = 8
 
 
 def pagerank(
-    links: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9
+    links: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each node's `out_weight` and `score`, from links with `source`, `target` and whole `weight`.
 
