@@ -1,12 +1,13 @@
 """Turn texts into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,8 @@ from tripframe.llm.batches import split_words, text_batches
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 690_000, 32
+_REMEMBERED_BYTES = 24 * 2**20
+_NO_WORDS = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 _WORDS_AT_ONCE = 128
 # Rare signs, of which the first that is a single token is put between words to encode them at once.
 _SEPARATORS = "¶¦¬†™^~`"
@@ -79,14 +81,14 @@ class Encoder:
 
     If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct
     word is then encoded only once, which saves most of the work, and a bounded number of them is
-    remembered in `known`.
+    kept in `memory`, which encoders of the same tokenizer may share.
     """
 
-    def __init__(self, tokenizer_json: str, known: dict[str, bytes]):
+    def __init__(self, tokenizer_json: str, memory: dict[str, pa.RecordBatch]):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = known
+        self.memory = memory
         self.by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
         signs = {sign: np.frombuffer(self._ids(sign), TOKEN) for sign in _SEPARATORS}
         self.separator, self.separator_ids = min(signs.items(), key=lambda sign: len(sign[1]) != 1)
@@ -96,27 +98,32 @@ class Encoder:
         if not self.by_word:
             return (self._ids(text.as_py() or "") for text in texts)
         vocabulary, codes, bounds = split_words(texts)
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        spelt = pa.array(self._word_ids(words), pa.large_binary()).take(codes)
+        spelt = self._word_ids(vocabulary).take(codes)
         _, offsets, ids = spelt.buffers()
         cuts = np.frombuffer(offsets, np.int64, len(spelt) + 1)[bounds].tolist()
         return (ids[first:last].to_pybytes() for first, last in pairwise(cuts))
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            new = [words[place] for place in places]
-            # Common words turn up early, so a full memory already holds those worth keeping.
-            longest = _REMEMBERED_LENGTH if len(self.known) < _REMEMBERED_WORDS else 0
-            for place, word, ids in zip(places, new, self._ids_of_each(new)):
-                found[place] = ids
-                if len(word) <= longest:
-                    self.known[word] = ids
-        return found
-
-    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        known = self.memory.get("words", _NO_WORDS)
+        # Searching in this direction builds a hash table of the few words, not of the many known.
+        matches = pc.index_in(known["word"], words.cast(pa.string()))
+        rows = np.full(len(words), -1)
+        rows[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = words.filter(rows < 0).cast(pa.string())
+        rows[rows < 0] = len(known) + np.arange(len(new))
+
+        parts = [known]
+        for first in range(0, len(new), _WORDS_AT_ONCE):
+            some = new.slice(first, _WORDS_AT_ONCE)
+            ids = pa.array(self._ids_of_each(some.to_numpy(zero_copy_only=False)), pa.binary())
+            parts.append(pa.record_batch([some, ids], schema=known.schema))
+        grown = pa.concat_batches(parts)
+        # Common words turn up early, so a full memory already holds those worth keeping.
+        if grown.nbytes <= _REMEMBERED_BYTES:
+            self.memory["words"] = grown
+        return grown["ids"].take(rows).cast(pa.large_binary())
+
+    def _ids_of_each(self, words: Sequence[str]) -> list[bytes]:
         """Encode the words in one call if a one-token separator tells them apart, else singly."""
         if len(self.separator_ids) == 1:
             ids = self._ids(f" {self.separator} ".join(["", *words, ""]))
