@@ -7,6 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES = 8 * 2**20
 
 
 class Words(NamedTuple):
@@ -17,15 +20,29 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def bounded_runs(texts: pa.Array, run_bytes: int) -> Iterator[slice]:
-    """Cut texts into runs of about `run_bytes`. A text is never cut, however long."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    firsts = np.flatnonzero(np.diff(ends // run_bytes, prepend=-1)).tolist()
-    return (slice(first, last) for first, last in pairwise([*firsts, len(texts)]))
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, which both the JVM and a worker must hold.
+
+    The usual 10,000 rows suit numbers, but of texts they are tens of megabytes.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def bounded_runs(texts: pa.Array, run_bytes: int = BATCH_BYTES // 4) -> Iterator[slice]:
+    """Cut texts into even runs of about `run_bytes`. A text is never cut, however long."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    total = max(int(sizes.sum()), 1)
+    run_of = (sizes.cumsum() - sizes) * round(total / run_bytes) // total
+    firsts = np.flatnonzero(np.diff(run_of, prepend=-1)).tolist()
+    for first, last in pairwise([*firsts, len(texts)]):
+        yield slice(first, last)
+        # Arrow would keep what a run has freed, even while its worker idles through other stages.
+        pa.default_memory_pool().release_unused()
 
 
 def text_batches(
-    batches: Iterable[pa.RecordBatch], run_bytes: int = 4 * 2**20
+    batches: Iterable[pa.RecordBatch], run_bytes: int = BATCH_BYTES // 4
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `run_bytes` in their column `text`."""
     for batch in batches:

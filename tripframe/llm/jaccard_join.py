@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tripframe.graphs.components import connected_components
-from tripframe.llm.batches import text_batches
+from tripframe.llm.batches import BATCH_BYTES, limit_batch_bytes, text_batches
 from tripframe.llm.rows import unwrap, wrap
 from tripframe.llm.shingles import overlaps, shingle_sets
 from tripframe.llm.tiles import by_tile, lowest_reachable, slice_of
@@ -76,6 +76,7 @@ def jaccard_components(
     Repeated rows each stay, and two components that hold the same id may count as one. Other
     columns are ignored. A task compares about `slice_shingles` shingles with as many at a time.
     """
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
     found = _components(texts, similarity, slice_shingles)
     return found.toDF(id_column, "n_shingles", "component_id")
@@ -144,7 +145,7 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
 
     def recurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SLOTS, np.int32)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH_BYTES // 2):
             tokens = np.sort(np.concatenate([*shingle_sets(batch["text"].unique(), width)]))
             np.add.at(counts, tokens[1:][tokens[1:] == tokens[:-1]] & (_SLOTS - 1), 1)
         slots = np.flatnonzero(counts).astype(np.int32)

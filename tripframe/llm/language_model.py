@@ -21,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.llm.batches import Words, run_sums, split_words, text_batches
+from tripframe.llm.batches import (
+    BATCH_BYTES,
+    Words,
+    limit_batch_bytes,
+    run_sums,
+    split_words,
+    text_batches,
+)
 from tripframe.llm.gru import END, Network, Shape, first_weights
 from tripframe.scaling.joins import merge_join
 from tripframe.scaling.workspace import snapshot
@@ -31,7 +38,6 @@ END_MARK = ""
 
 _PSEUDO_COUNT = 0.5
 _CLASS_LETTERS = 2
-_SCORED_BYTES = 8 * 2**20
 # A small batch is read in fewer lanes, so that it still makes about this many updates.
 _UPDATES_PER_BATCH = 64
 # Weights are averaged as whole multiples of this, so that the order of the sum does not matter.
@@ -74,6 +80,7 @@ def fit_language_model(
 
     The same rows in the same partitions give the same model. Without rows, all words are unseen.
     """
+    limit_batch_bytes(documents.sparkSession)
     shape, texts = training.shape, documents.select(F.col(text_column).alias("text"))
     counted = texts.mapInArrow(_count_tokens, "word string, count long")
     counts = snapshot(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -129,7 +136,7 @@ def score_texts(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(shape, weights)
-        for batch in text_batches(batches, _SCORED_BYTES):
+        for batch in text_batches(batches, BATCH_BYTES):
             vocabulary, codes, bounds = _tokens(batch["text"])
             symbols = _symbols(vocabulary, words, shape)
             places = pc.index_in(vocabulary, listed.value["word"].cast(vocabulary.type))
@@ -152,6 +159,7 @@ def score_texts(
                 }
             )
 
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = (
         f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, logs double,"
@@ -217,7 +225,7 @@ def _symbols(vocabulary: pa.Array, words: list[str], shape: Shape) -> np.ndarray
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, _SCORED_BYTES):
+    for batch in text_batches(batches, BATCH_BYTES):
         vocabulary, codes, _ = _tokens(batch["text"])
         counts = np.bincount(codes)
         yield pa.record_batch({"word": vocabulary, "count": counts}).filter(counts > 0)
@@ -231,7 +239,7 @@ def _averaged_weights(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, tokens = Network(shape, weights.copy()), 0
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH_BYTES // 2):
             vocabulary, codes, _ = _tokens(batch["text"])
             lanes = min(len(codes) // (training.steps * _UPDATES_PER_BATCH) + 1, training.lanes)
             network.train(_symbols(vocabulary, words, shape)[codes], lanes, training.steps, rate)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.llm.batches import as_matrix
+from tripframe.llm.batches import as_matrix, limit_batch_bytes
 from tripframe.llm.boosted_trees import Boosting, Forest, fit_forest
 from tripframe.llm.text_statistics import STATISTICS, text_statistics
 from tripframe.scaling.joins import merge_join
@@ -31,6 +31,7 @@ def fit_quality_model(
     are ignored. Several labels of one id count as their mean, and several texts of one id as one of
     them. The model does not depend on partitioning. With no examples it scores everything 0.5.
     """
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     label = F.col(label_column).cast("double")
     means = labels.where(label.isin(0, 1)).groupBy(F.col(id_column).alias("id"))
@@ -61,6 +62,7 @@ def score_quality(documents: DataFrame, model: Forest, *, text_column: str = "te
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(text_statistics(texts)))
 
+    limit_batch_bytes(documents.sparkSession)
     return documents.withColumn("score", F.arrow_udf(scores, "double")(text_column))
 
 

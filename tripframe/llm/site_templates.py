@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tripframe.llm.batches import limit_batch_bytes
 from tripframe.llm.html_outline import outline
 from tripframe.llm.rows import unwrap, wrap
 from tripframe.scaling.joins import attach, summary_lookup
@@ -53,6 +54,7 @@ def find_templates(
     stronger evidence, since authors do repeat themselves; `article_template` has what passes that.
     Pages with the same text count once, so that a page does not become template by being copied.
     """
+    limit_batch_bytes(pages.sparkSession)
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
     hashed = hosted.mapInArrow(_hash_subtrees, "host string, content long, digests array<long>")
     contents = snapshot(hashed.groupBy("host", "content").agg(F.min("digests").alias("digests")))
@@ -82,6 +84,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     null or empty page, or one that is all template, has an empty text. A page without a host has
     no template. Repeated rows each stay, and `text` replaces a column of that name.
     """
+    limit_batch_bytes(pages.sparkSession)
     if templates is None:
         templates = find_templates(pages)
     rows = attach(wrap(pages, host=host_of(F.col("url"))), summary_lookup(templates, ["host"]))

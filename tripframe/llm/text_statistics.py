@@ -35,12 +35,11 @@ STATISTICS = (
     "commonest_line",
     "finished_lines",
 )
-_RUN_BYTES = 4 * 2**20
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of `STATISTICS` per whole text; all zero for a null or blank one."""
-    runs = [_statistics(texts[run].fill_null("")) for run in bounded_runs(texts, _RUN_BYTES)]
+    runs = [_statistics(texts[run].fill_null("")) for run in bounded_runs(texts)]
     return np.concatenate([np.empty((0, len(STATISTICS)), np.float32), *runs])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripframe.llm.batches import split_words, text_batches
+from tripframe.llm.batches import BATCH_BYTES, limit_batch_bytes, split_words, text_batches
 
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 TOKEN = np.dtype("<u4")
@@ -54,7 +54,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH_BYTES // 2):
             rows, numbers, pieces = [], [], []
             for row, ids in enumerate(encoder.encode(batch["text"])):
                 ids += end
@@ -65,6 +65,7 @@ def cut_into_pieces(
             columns = batch["id"].take(rows), pa.array(numbers, pa.int32()), pa.array(pieces)
             yield pa.record_batch(list(columns), ["id", "piece", "ids"])
 
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, ids binary"
     return texts.mapInArrow(cut, schema).select(
