@@ -25,14 +25,13 @@ from tripframe.operators.requests import (
     listed_flights,
     outbound_requests,
     url_of,
-    with_answers,
     with_market,
     with_url,
 )
 from tripframe.operators.trips import invalid_dates, returning_trips
 from tripframe.scaling.joins import Lookup, attach, fits_broadcast, merge_join
 from tripframe.scaling.overlap import run_together
-from tripframe.scaling.picks import first_per_key
+from tripframe.scaling.picks import first_per_key, last_per_key
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import TABLES, RecordSchemas
 from tripframe.sources.responses import (
@@ -43,6 +42,7 @@ from tripframe.sources.responses import (
     RequestKind,
     decode_schedules,
     explode_list,
+    union_kinds,
 )
 from tripframe.sources.tables import empty_table
 
@@ -108,15 +108,24 @@ def harvest(
 def schedule_calls(
     trips: DataFrame, landed: Landed, settings: HarvestSettings, with_returns: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """The `answered_calls` of both phases, and the destinations that lead from one to the other."""
-    asked = outbound_requests(trips, settings)
-    calls = answered_calls(asked, landed.departures, DEPARTURES, settings)
-    destinations = distinct_destinations(listed_flights(calls))
+    """The `answered_calls` of both phases, and the destinations that lead from one to the other.
+
+    Both tables are decoded in one job, although the second phase's requests follow from the first.
+    """
+    kinds = [DEPARTURES, ROUTE_SCHEDULE] if with_returns else [DEPARTURES]
+    decoded = {kind: _last_answers(landed.of(kind), kind, settings) for kind in kinds}
+    answers = materialize(union_kinds(decoded))
+
+    def calls_to(kind: RequestKind, requests: DataFrame) -> DataFrame:
+        own = answers.where(F.col("source") == kind.table).select(*decoded[kind].columns)
+        return _calls(requests, own, kind, settings)
+
+    calls = calls_to(DEPARTURES, outbound_requests(trips, settings))
     if with_returns:
-        asked = inbound_requests(trips, destinations, settings)
-        returns = answered_calls(asked, landed.routes, ROUTE_SCHEDULE, settings)
-        calls = union_directions(calls, returns)
-    return calls, destinations
+        asked = inbound_requests(trips, distinct_destinations(listed_flights(calls)), settings)
+        calls = union_directions(calls, calls_to(ROUTE_SCHEDULE, asked))
+    calls = materialize(calls)
+    return calls, distinct_destinations(listed_flights(calls.where(F.col("direction") == OUTBOUND)))
 
 
 def call_place(kind: RequestKind, settings: HarvestSettings) -> Column:
@@ -134,18 +143,26 @@ def call_place(kind: RequestKind, settings: HarvestSettings) -> Column:
 def answered_calls(
     requests: DataFrame, responses: DataFrame, kind: RequestKind, settings: HarvestSettings
 ) -> DataFrame:
-    """One phase's schedule requests with their decoded answers, less those that listed nothing.
+    """One phase's schedule requests with their decoded answers, less those that listed nothing."""
+    return materialize(_calls(requests, _last_answers(responses, kind, settings), kind, settings))
 
-    Stray responses are dropped at the scan and bodies are decoded there, so none is shuffled.
-    """
+
+def _last_answers(responses: DataFrame, kind: RequestKind, settings: HarvestSettings) -> DataFrame:
+    """Stray responses are dropped at the scan and bodies are decoded there, so none is shuffled."""
     decoded = decode_calls(responses.where(in_scope(kind, settings)), settings.records)
-    answers = with_answers(requests, decoded, kind)
+    return last_per_key(decoded.drop("received_at"), kind.keys, ["response_id"])
+
+
+def _calls(
+    requests: DataFrame, answers: DataFrame, kind: RequestKind, settings: HarvestSettings
+) -> DataFrame:
     has_failed = F.col("response_id").isNull() | F.col("failure").isNotNull()
-    calls = answers.where(has_failed | says_something()).withColumns(
+    calls = merge_join(requests, answers, kind.keys, "left").where(has_failed | says_something())
+    placed = calls.withColumns(
         {"call": call_place(kind, settings), "url": F.when(has_failed, url_of(kind, settings))}
     )
     direction = INBOUND if kind == ROUTE_SCHEDULE else OUTBOUND
-    return materialize(tag_direction(calls, direction).select(*_CALL_COLUMNS, *_LISTS))
+    return tag_direction(placed, direction).select(*_CALL_COLUMNS, *_LISTS)
 
 
 def decode_calls(responses: DataFrame, records: RecordSchemas) -> DataFrame:
