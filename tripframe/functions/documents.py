@@ -53,7 +53,8 @@ def json_object(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
     careful = F.from_json(F.to_json(F.try_variant_get(variant, "$.elements", shape)), elements)
 
     def trusted(parsed: Column) -> Column:
-        return F.when(_is_untroubled(parsed), parsed["elements"]).otherwise(careful)
+        may_be_whole = F.rlike(text, F.lit(r"\}\s*+\z"))
+        return F.when(_is_untroubled(parsed), parsed["elements"]).when(may_be_whole, careful)
 
     def whole(found: Column) -> Column:
         return F.when(F.get(found, 1)[_END_MARK].cast("string") == seal, F.get(found, 0))
