@@ -74,6 +74,15 @@ def test_pagerank_converges_on_a_ring_with_a_tail_and_on_a_star(spark):
     assert found == pytest.approx(exact_pagerank(ring + star, damping=0.85), abs=1e-8)
 
 
+def test_pagerank_of_separate_islands_dead_ends_and_weightless_links(spark):
+    islands = [(0, "a", "b", 1), (0, "b", "a", 3), (0, "c", "c", 1), (0, "d", "c", 2)]
+    dead_ends = [(1, "a", "b", 1), (1, "b", "c", 1), (2, "a", "b", 0)]
+    frame = spark.createDataFrame(islands + dead_ends, f"{LINK}, weight long")
+    found = {(row.graph, row.node): row.score for row in pagerank(frame, ["graph"]).collect()}
+    assert found == pytest.approx(exact_pagerank(islands + dead_ends, damping=0.85), rel=1e-9)
+    assert pagerank(frame.limit(0), ["graph"]).collect() == []
+
+
 def test_components_follow_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(200), 200)
     star = [(350, leaf) for leaf in range(300, 350)]

@@ -1,78 +1,118 @@
 """Weighted PageRank of many graphs at once, by one shuffle per pass at every size.
 
 Jumps land evenly, so the scores are proportional to the visits of walkers that start once at every
-node and end at their first jump: visits = 1 + damping * (visits that the links bring). Repeating
-that sum would take some 150 passes. Two things cut them to a few dozen. A node keeps part of its
-old visits, which damps their swinging between hubs and spokes. And every few passes, each graph's
-visits are scaled so that as many walkers end as start, which removes the slowest error outright.
+node and end at their first jump. A pass moves the walkers that are still under way along one link.
+Following them until next to none are left would take some 140 passes. Reduced rank extrapolation
+usually cuts that to a third: after every few passes, each graph goes on from the mix of its latest
+states that leaves the fewest walkers under way.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.scaling.hot_keys import find_hot_keys
 from tripframe.scaling.joins import Lookup, attach, fits_broadcast, salted_join
 from tripframe.scaling.workspace import LoopState, snapshot
 
-_KEPT_SHARE = 0.15
-_PASSES_PER_CHECK = 8
+_PASSES_PER_MIX = 12
+# The walkers at a node after the last mix, and after each pass since.
+_STATES = [f"walkers_{passes}" for passes in range(_PASSES_PER_MIX + 1)]
+# Successive states are nearly proportional. This keeps the equations for their mix solvable.
+_RIDGE = 1e-13
 
 
 def pagerank(
-    links: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10
+    links: DataFrame, graph: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each node's `out_weight` and `score`, from links with `source`, `target` and whole `weight`.
 
     A walker follows a link with probability `damping`. Otherwise, and always from a node without
-    one, it jumps to any node of its graph. The iteration ends when a pass changes no node's visits
-    by more than the share `tolerance`.
+    one, it jumps to any node of its graph. No score is off by more than the share `tolerance`.
     """
     node, links = [*graph, "source"], snapshot(links.select(*graph, "source", "target", "weight"))
     hubs = find_hot_keys(links, node)
     ends = links.select(*node, "weight").union(links.select(*graph, "target", F.lit(0)))
     nodes = snapshot(ends.groupBy(*node).agg(F.sum("weight").alias("out_weight")))
-    moves = snapshot(_moves(links, nodes, graph, hubs, damping))
+    moves = snapshot(_moves(links, nodes, node, hubs, damping))
+    longest_mix = F.array_repeat(F.lit(-np.pi), len(_STATES))
+    few_graphs = fits_broadcast(nodes.select(*graph).distinct().withColumn("mix", longest_mix))
 
-    ending = F.col("visits") * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1)
-    few_graphs = fits_broadcast(nodes.groupBy(*graph).count())
-
-    def divided_by(visited: DataFrame, total: Column) -> DataFrame:
-        totals = Lookup(visited.groupBy(*graph).agg(total.alias("total")), graph, few_graphs)
-        return attach(visited, totals).withColumn("visits", F.col("visits") / F.col("total"))
-
-    def one_pass(visited: DataFrame) -> DataFrame:
-        moved = salted_join(moves, visited.select(*node, "visits"), node, "inner", hubs, ["target"])
+    def one_pass(walked: DataFrame, number: int) -> DataFrame:
+        carried = ["out_weight", "visits", *_STATES[: number + 1]]
+        moved = salted_join(moves, walked, node, "inner", hubs, ["target"])
         return moved.groupBy(*graph, F.col("target").alias("source")).agg(
-            (F.sum(F.col("visits") * F.col("share")) + (1 - _KEPT_SHARE)).alias("visits"),
-            F.max(F.when(F.col("out_weight").isNotNull(), F.col("visits"))).alias("before"),
-            F.max("out_weight").alias("out_weight"),
+            *[F.expr(f"max(if(stays, {name}, null)) AS {name}") for name in carried],
+            F.expr(f"sum({_STATES[number]} * share) AS {_STATES[number + 1]}"),
         )
 
-    state, visited, change = LoopState(), nodes.withColumn("visits", F.lit(1.0)), 1.0
-    while change > tolerance:
-        visited = divided_by(visited, F.avg(ending))
-        for _ in range(_PASSES_PER_CHECK):
-            visited = one_pass(visited)
-        visited = state.advance(visited)
-        change = visited.agg(F.max(F.abs(F.col("before") / F.col("visits") - 1))).first()[0] or 0
-
-    return divided_by(visited, F.sum("visits")).select(
-        *graph, F.col("source").alias("node"), "out_weight", F.col("visits").alias("score")
+    # One walker starts at each node, so those that are left bound the share of missing visits.
+    state, visited = LoopState(), nodes.withColumns({"visits": F.lit(0.0), _STATES[0]: F.lit(1.0)})
+    while not visited.where(F.abs(_STATES[0]) > tolerance / 2).isEmpty():
+        walked = state.advance(reduce(one_pass, range(_PASSES_PER_MIX), visited))
+        mixes = Lookup(_best_mixes(walked, graph), graph, few_graphs)
+        visited = state.advance(_mixed(attach(walked, mixes), node))
+
+    totals = Lookup(visited.groupBy(*graph).agg(F.sum("visits").alias("total")), graph, few_graphs)
+    score = (F.col("visits") / F.col("total")).alias("score")
+    return attach(visited, totals).select(
+        *graph, F.col("source").alias("node"), "out_weight", score
     )
 
 
 def _moves(
-    links: DataFrame, nodes: DataFrame, graph: Sequence[str], hubs: DataFrame | None, damping: float
+    links: DataFrame, nodes: DataFrame, node: Sequence[str], hubs: DataFrame | None, damping: float
 ) -> DataFrame:
-    """The `share` of its source's visits that each link brings in a pass.
+    """The `share` of its source's walkers that each link brings in a pass.
 
-    Every node also has a link to itself for what it keeps, and only that one has its `out_weight`.
+    Every node also has a move that `stays`. It brings no walkers, only the node's earlier states.
     """
-    node = [*graph, "source"]
-    share = (1 - _KEPT_SHARE) * damping * F.try_divide("weight", "out_weight")
+    share = damping * F.try_divide("weight", "out_weight")
     weighed = salted_join(links, nodes, node, "inner", hubs, ["target"])
-    kept = nodes.withColumns({"target": F.col("source"), "share": F.lit(_KEPT_SHARE)})
-    followed = weighed.select(*node, "target", share.alias("share"))
-    return followed.unionByName(kept, allowMissingColumns=True)
+    followed = weighed.select(*node, "target", share.alias("share"), F.lit(False).alias("stays"))
+    return followed.union(nodes.select(*node, "source", F.lit(0.0), F.lit(True)))
+
+
+def _best_mixes(walked: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Per graph, the `mix`: one weight for each state, which add up to 1.
+
+    It minimises the sum of each node's squared walkers over its visits. A plain pass lowers that
+    sum on any graph, even where walkers crowd into a hub, so the search does not stall.
+    """
+    visits = F.expr(f"greatest(visits + {' + '.join(_STATES)}, 1)")
+    pairs = combinations_with_replacement(_STATES, 2)
+    products = ", ".join(f"sum({one} * {other} / visits)" for one, other in pairs)
+    return (
+        walked.withColumn("visits", visits)
+        .groupBy(*graph)
+        .agg(F.expr(f"array({products}) AS products"))
+        .select(*graph, F.arrow_udf(_solve_mixes, "array<double>")("products").alias("mix"))
+    )
+
+
+def _solve_mixes(products: pa.Array) -> pa.Array:
+    """The least-squares weights, from the upper triangle of the states' products."""
+    count = len(_STATES)
+    matrices, (rows, columns) = np.empty((len(products), count, count)), np.triu_indices(count)
+    triangles = products.flatten().to_numpy().reshape(-1, len(rows))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    scales = np.maximum(matrices.diagonal(axis1=1, axis2=2), 1e-200)[:, :, None] ** -0.5
+    balanced = matrices * scales * scales.transpose(0, 2, 1) + _RIDGE * np.eye(count)
+    weights = (np.linalg.solve(balanced, scales) * scales)[:, :, 0]
+    return pa.array(list(weights / weights.sum(axis=1, keepdims=True)), pa.list_(pa.float64()))
+
+
+def _mixed(walked: DataFrame, node: Sequence[str]) -> DataFrame:
+    """The `mix` of each node's states. In a state, the walkers of all earlier ones are visits."""
+
+    def weighed(values: Sequence[str]) -> str:
+        return " + ".join(f"mix[{number}] * ({value})" for number, value in enumerate(values))
+
+    arrived = [" + ".join(["0", *_STATES[:number]]) for number in range(len(_STATES))]
+    visits = F.expr(f"visits + {weighed(arrived)} AS visits")
+    return walked.select(*node, "out_weight", visits, F.expr(f"{weighed(_STATES)} AS {_STATES[0]}"))
