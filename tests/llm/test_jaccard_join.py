@@ -11,20 +11,34 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tripframe.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
+from tests.support.compare import bag
+from tripframe.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_pairs,
+)
 
 
-def by_all_pairs(texts: dict[int, str | None], similarity: Similarity) -> list[tuple]:
-    def shingles(words):
-        starts = range(max(len(words) - similarity.width + 1, 1) if words else 0)
-        return {tuple(words[start : start + similarity.width]) for start in starts}
+def shingles(text: str | None, width: int) -> frozenset:
+    words = words_of(text)
+    starts = range(max(len(words) - width + 1, 1) if words else 0)
+    return frozenset(tuple(words[start : start + width]) for start in starts)
+
 
-    def are_linked(one, other):
-        common = len(one & other)
-        return common and 100 * common >= similarity.percent * (len(one) + len(other) - common)
+def linked_pairs(sets: dict[int, frozenset], percent: int) -> list[tuple]:
+    pairs = []
+    for low, high in combinations(sorted(sets), 2):
+        common = len(sets[low] & sets[high])
+        union = len(sets[low]) + len(sets[high]) - common
+        if common and 100 * common >= percent * union:
+            pairs.append((low, high, common, union))
+    return pairs
 
-    sets = {doc_id: shingles(words_of(text)) for doc_id, text in texts.items()}
-    links = [(a, b) for a, b in combinations(sets, 2) if are_linked(sets[a], sets[b])]
+
+def by_all_pairs(texts: dict[int, str | None], similarity: Similarity) -> list[tuple]:
+    sets = {doc_id: shingles(text, similarity.width) for doc_id, text in texts.items()}
+    links = [pair[:2] for pair in linked_pairs(sets, similarity.percent)]
     return sorted((own, len(sets[own]), root) for own, root in lowest_linked(sets, links).items())
 
 
@@ -55,6 +69,21 @@ def test_components_equal_those_of_all_pairs(spark, similarity, slice_shingles):
     assert sorted(map(tuple, found)) == by_all_pairs(dict(enumerate(texts)), similarity)
 
 
+def test_pairs_and_members_equal_those_of_brute_force(spark):
+    texts = families()
+    sets = [shingles(text, 5) for text in texts]
+    members = [(i, len(own), sets.index(own) if own else i) for i, own in enumerate(sets)]
+    expected = linked_pairs({first: sets[first] for _, _, first in members}, 80)
+
+    linked = expected[0][0]
+    odd = spark.createDataFrame([(own, texts[linked], None) for own in (None, linked)], DOCUMENT)
+    docs = with_clashing_columns(documents(spark, texts).union(odd))
+    join = jaccard_pairs(docs, slice_shingles=400)
+    assert bag(join.pairs) == expected
+    nameless = (None, len(sets[linked]), None)
+    assert bag(join.members) == [nameless, *sorted([*members, members[linked]])]
+
+
 def test_threshold_is_inclusive_and_whole_texts_count(spark, tight_limits):
     words, long = prose(1, 102), prose(2, 60_000)
     texts = [words, words[:92], words[11:], long, [*long, "end"], long[:30_000] + prose(3, 30_000)]
@@ -81,3 +110,4 @@ def test_one_row_of_each_component_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
+    assert [part.collect() for part in jaccard_pairs(documents(spark, []))] == [[], []]

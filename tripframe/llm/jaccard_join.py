@@ -10,15 +10,17 @@ Three things make that fit a large corpus, and none of them can lose a link:
 - The matrix holds only each set's *leading* tokens, in one order that puts common shingles last.
   Two linked sets are certain to share a known number of those (see `Similarity`).
 - The members of a crowded group are first compared with one slice of it. Those that this connects
-  are never compared with each other again, so a mass of near copies costs linear work.
+  are never compared with each other again, so the components of a mass of near copies cost linear
+  work. Only `jaccard_pairs`, which lists every link, has to do without this step.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -62,6 +64,17 @@ class Similarity:
         return 1 + F.floor(size * self.percent / (100 * _SHINGLES_PER_WITNESS))
 
 
+class Join(NamedTuple):
+    """All links of a corpus, without spelling out those of documents with equal sets.
+
+    - members: per row its id, `n_shingles` and `representative`, the lowest id with the same set.
+    - pairs: the linked representatives `low` and `high`, with their `intersection` and `union`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def jaccard_components(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
@@ -76,10 +89,40 @@ def jaccard_components(
     Repeated rows each stay, and two components that hold the same id may count as one. Other
     columns are ignored. A task compares about `slice_shingles` shingles with as many at a time.
     """
-    limit_batch_bytes(documents.sparkSession)
-    texts = documents.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
-    found = _components(texts, similarity, slice_shingles)
-    return found.toDF(id_column, "n_shingles", "component_id")
+    texts = documents.select(id_column, text_column)
+    signed, sets, candidates, tiles = _index(texts, similarity, slice_shingles)
+
+    sliced = snapshot(_with_slices(candidates, tiles))
+    connected = connected_components(tiles.links(_trial_visits(sliced)))
+    grouped = snapshot(_regrouped(sliced, connected))
+    links = tiles.links(snapshot(_visits(grouped, similarity)))
+    roots = connected_components(links.union(connected)).toDF("id", "root")
+
+    classes = merge_join(sets, roots, ["id"], "left")
+    classes = snapshot(classes.select("digest", F.coalesce("root", "id").alias("root")))
+    return _classified(signed, classes).toDF(id_column, "n_shingles", "component_id")
+
+
+def jaccard_pairs(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    slice_shingles: int = 500_000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> Join:
+    """The links behind the `jaccard_components`, for auditing them or for trying higher thresholds.
+
+    A row with a null or blank text, or with a null id, represents itself and is in no pair.
+    Repeated rows each stay a member, and two texts of one id are not paired with each other. Other
+    columns are ignored. Exact copies cost one row each, but n different near copies have up to
+    n * (n - 1) / 2 links; where the groups are all that matters, ask for the components.
+    """
+    texts = documents.select(id_column, text_column)
+    signed, sets, candidates, tiles = _index(texts, similarity, slice_shingles)
+    visits = snapshot(_visits(candidates.withColumn("is_settled", F.lit(False)), similarity))
+    members = _classified(signed, sets.select("digest", F.col("id").alias("root")))
+    return Join(members.toDF(id_column, "n_shingles", "representative"), tiles.pairs(visits))
 
 
 def drop_near_duplicates(
@@ -111,8 +154,13 @@ def drop_near_duplicates(
     return unwrap(kept)
 
 
-def _components(texts: DataFrame, similarity: Similarity, slice_shingles: int) -> DataFrame:
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+def _index(
+    texts: DataFrame, similarity: Similarity, slice_shingles: int
+) -> tuple[DataFrame, DataFrame, DataFrame, "_Tiles"]:
+    """From ids and texts: `_signatures`, the distinct sets, `_candidates` and their tiles."""
+    limit_batch_bytes(texts.sparkSession)
+    identity = {"id": F.col("id").cast("long"), "text_hash": F.xxhash64("text")}
+    texts = texts.toDF("id", "text").withColumns(identity)
     signed = snapshot(_signatures(texts, similarity))
     sets = snapshot(
         signed.dropna()
@@ -122,15 +170,11 @@ def _components(texts: DataFrame, similarity: Similarity, slice_shingles: int) -
     )
     candidates = snapshot(_candidates(sets, similarity))
     tiles = _Tiles(_texts_of(candidates, texts), similarity, slice_shingles)
+    return signed, sets, candidates, tiles
 
-    sliced = snapshot(_with_slices(candidates, tiles))
-    connected = connected_components(tiles.links(_trial_visits(sliced)))
-    grouped = snapshot(_regrouped(sliced, connected))
-    links = tiles.links(snapshot(_visits(grouped, similarity)))
-    roots = connected_components(links.union(connected)).toDF("id", "root")
 
-    classes = merge_join(sets, roots, ["id"], "left")
-    classes = snapshot(classes.select("digest", F.coalesce("root", "id").alias("root")))
+def _classified(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each row's id and size, and the `root` that the classes give its `digest`, or else its id."""
     digest = F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest")
     found = attach(signed.select("id", "size", digest), Lookup(classes, ["digest"]))
     return found.select("id", "size", F.coalesce("root", "id"))
@@ -227,7 +271,19 @@ class _Tiles:
 
     def links(self, rows: DataFrame) -> DataFrame:
         """From rows of `group`, `key`, `size` and `is_visitor`: links that connect true pairs."""
-        is_visitor, similarity = F.col("is_visitor"), self.similarity
+        similarity = self.similarity
+        return self._dealt(rows).applyInArrow(
+            lambda tile: _roots(tile, similarity), "node long, root long"
+        )
+
+    def pairs(self, rows: DataFrame) -> DataFrame:
+        """From the same rows as `links`: every true pair, once."""
+        similarity, schema = self.similarity, "low long, high long, intersection long, union long"
+        found = self._dealt(rows).applyInArrow(lambda tile: _pairs(tile, similarity), schema)
+        return found.distinct()
+
+    def _dealt(self, rows: DataFrame) -> GroupedData:
+        is_visitor = F.col("is_visitor")
         shape = self.slices(is_visitor).alias("across"), self.slices(~is_visitor).alias("down")
         shaped = merge_join(rows, joinable_totals(rows, "group", *shape).dropna(), ["group"])
 
@@ -241,14 +297,12 @@ class _Tiles:
             .withColumns({"x": pick("own", "other"), "y": pick("other", "own")})
             .select("group", "x", "y", "is_visitor", "id", "text")
         )
-        return by_tile(placed, "group", "x", "y").applyInArrow(
-            lambda tile: _verify(tile, similarity), "node long, root long"
-        )
+        return by_tile(placed, "group", "x", "y")
 
 
-def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Tie each document of a tile to the lowest id that its links there lead to."""
-    ids, is_visitor = tile["id"].to_numpy(), tile["is_visitor"].to_numpy()
+def _verify(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:
+    """The links of a tile: the visitor's row, the member's, their intersection and their union."""
+    is_visitor = tile["is_visitor"].to_numpy()
     distinct = tile["text"].combine_chunks().dictionary_encode()
     distinct_sets = list(shingle_sets(distinct.dictionary, similarity.width))
     sets = [distinct_sets[place] for place in distinct.indices.to_numpy()]
@@ -257,10 +311,24 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     common = overlaps([sets[place] for place in visitors], [sets[place] for place in members])
     union = sizes[visitors, None] + sizes[members] - common
     left, right = np.nonzero(100 * common >= similarity.percent * union)
-    roots = lowest_reachable(ids, visitors[left], members[right])
+    return visitors[left], members[right], common[left, right], union[left, right]
+
+
+def _roots(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Tie each document of a tile to the lowest id that its links there lead to."""
+    ids = tile["id"].to_numpy()
+    roots = lowest_reachable(ids, *_verify(tile, similarity)[:2])
     return pa.table({"node": ids[roots < ids], "root": roots[roots < ids]})
 
 
+def _pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    ids = tile["id"].to_numpy()
+    visitors, members, common, union = _verify(tile, similarity)
+    low, high = np.sort([ids[visitors], ids[members]], axis=0)
+    found = pa.table({"low": low, "high": high, "intersection": common, "union": union})
+    return found.filter(low < high)
+
+
 def _in_role(rows: DataFrame, is_visitor: bool) -> DataFrame:
     return rows.select("group", "key", "size", F.lit(is_visitor).alias("is_visitor"))
 
