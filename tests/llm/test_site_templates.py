@@ -43,6 +43,11 @@ SOUP = "< </ > p a li td nav article svg form h1 br x &# = ' -- !".split()
         ("<div>x</div><div><div><h1>t</h1>by me</div><p>the story</div>y", "t\nby me\nthe story"),
         ("<article><div><h1>t</h1>most</div>a</article><article>x</article>", "t\nmost\na"),
         ("<div><h1>s</h1>the longer</div><div><h1>t</h1>a</div>", "s\nthe longer\nt\na"),
+        ("<p>a</p><div><h3>12 Comments:</h3><p>x</p><p>xx</p></div>", "a"),
+        ("<p>a</p><div><div><div><h4>Most read</h4></div><p>x</div><p>b</div>", "a\nb"),
+        ("<p>a</p><div><h2>Comments on it</h2>b</div>", "a\nComments on it\nb"),
+        ("<article>a<section><h2>Comments</h2>b</section></article>", "a\nComments\nb"),
+        ("<body><h2>Recent posts</h2><p>a</p></body>", "Recent posts\na"),
         ("<p>a<svg/>b<svg><title>x</title><text>x</text></svg></p><script>never closed", "ab"),
         ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "� A"),
     ],

@@ -43,6 +43,13 @@ _FURNITURE_WORDS = frozenset(
     " navbar navigation newsletter notice pagination popup promo related replies share sidebar"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+# Whole headings by which a box says the same to its readers, perhaps with a count.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:readers?'? |user |latest |recent )?comments?|replies|leave a (?:comment|reply)"
+    r"|(?:related|more|popular|recent) (?:articles|posts|stories)|most (?:popular|read)"
+    r"|you (?:may|might) also like|advertisements?|sponsored(?: content| links)?)[\W\d]*+",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"
@@ -100,8 +107,9 @@ class Outline(NamedTuple):
 def outline(html: str | None) -> Outline:
     """The page without scripts, styles and what its markup declares to be furniture.
 
-    If the page marks articles, or else a main part, only these are left. A subtree's digest covers
-    the names of its block elements and their texts, but no attributes.
+    If the page marks articles, or else a main part, only these are left. Outside articles, a box
+    that opens with a heading such as "3 Comments" is furniture too. A subtree's digest covers the
+    names of its block elements and their texts, but no attributes.
     """
     reader = _Reader()
     for name, is_end, content in _tokens(html or ""):
@@ -184,6 +192,7 @@ class _Reader:
         self.blocks: list[str] = []
         self.is_links: list[bool] = []
         self.headlines: list[int] = []
+        self.box_headings: set[int] = set()
         self.subtrees: list[Subtree] = []
         self.parts: dict[str, list[tuple[int, int]]] = {
             part: [] for part in ("furniture", "wrapper", "article", "main", "story")
@@ -263,12 +272,18 @@ class _Reader:
             if block := " ".join("".join(self.pending).split()):
                 if is_headline := self.open_blocks[-1].name == "h1":
                     self.headlines.append(len(self.blocks))
+                elif self._announces_furniture(block):
+                    self.box_headings.add(len(self.blocks))
                 self.blocks.append(block)
                 may_be_menu = self.pending_is_links and not is_headline
                 self.is_links.append(may_be_menu and any(map(str.isalnum, block)))
                 self._add_subtree(block.encode(errors="replace"), len(self.blocks) - 1)
             self.pending, self.pending_is_links = [], True
 
+    def _announces_furniture(self, block: str) -> bool:
+        is_heading = self.open_blocks[-1].name in _HEADINGS and not self.open_names["article"]
+        return is_heading and bool(_FURNITURE_HEADING.fullmatch(block))
+
     def _close_innermost(self) -> str:
         element = self.open.pop()
         self.open_names[element.name] -= 1
@@ -293,6 +308,11 @@ class _Reader:
                 self.parts["story"].append(held)
             if part == "furniture" and (element.name == "form" or element.name not in _FURNITURE):
                 part = "wrapper"
+        elif held[0] in self.box_headings and held[1] - held[0] > 1:
+            # A heading speaks for the smallest element that holds more, unless it opens the page.
+            self.box_headings.remove(held[0])
+            if held[0] > 0:
+                part = part or "furniture"
         if part:
             self.parts[part].append(held)
 
