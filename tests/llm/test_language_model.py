@@ -9,6 +9,7 @@ from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns,
 from tripframe.llm import queries
 from tripframe.llm.gru import END, Network, Shape, first_weights
 from tripframe.llm.language_model import Training, fit_language_model, score_texts
+from tripframe.llm.softmax import powers_of_two
 
 SMALL = Shape(hidden=5, classes=2, class_words=3, rare_classes=4)
 
@@ -63,6 +64,24 @@ def test_gradient_matches_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+@pytest.mark.parametrize("lowest", [-1, -125, -400])
+def test_powers_of_two_have_single_precision(lowest):
+    exponents = np.linspace(lowest, 0, 100_001, dtype=np.float32)
+    exact = np.exp2(exponents.astype(np.float64))
+    np.testing.assert_allclose(powers_of_two(exponents), exact, rtol=1e-6, atol=1e-44)
+
+
+def test_many_lanes_in_single_precision_equal_single_lanes_in_double():
+    exact, expected = random_network(), np.random.default_rng(3).integers(1, 10, (9, 300))
+    quick = Network(SMALL, exact.weights.astype(np.float32))
+    found = quick.log_likelihoods(expected.T.ravel(), np.arange(301) * 9)
+    assert found == pytest.approx([token_by_token(exact, lane) for lane in expected.T], rel=1e-5)
+
+    read, state = np.vstack([[END] * 300, expected[:-1]]), np.zeros((SMALL.hidden, 300), np.float32)
+    lanes = [exact.gradient(read[:, [i]], expected[:, [i]], state[:, [i]])[0] for i in range(300)]
+    assert quick.gradient(read, expected, state)[0] == pytest.approx(sum(lanes), rel=1e-4, abs=1e-3)
+
+
 def test_chances_of_all_next_symbols_add_up_to_one():
     network = random_network()
     texts = np.array([[4, 7, last] for last in range(SMALL.symbols)])

@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tripframe.llm.softmax import softmax_layers
+
 # The symbol that ends a text. It is also what the network reads before a text's first word.
 END = 0
 
@@ -183,22 +185,28 @@ class Network:
         hidden, dtype = self.shape.hidden, self.weights.dtype
         table = np.column_stack([self.own.embeddings, np.ones(self.shape.symbols, dtype)])
         inputs, carries = table.take(read, axis=0), (read != END).astype(dtype)
-        gates = self.own.from_input @ inputs.mT
+        # The switches' logistic function is 0.5 + 0.5 * tanh(0.5 * x), which cannot overflow.
+        half, halved = np.array(0.5, dtype), np.array([[0.5], [0.5], [1]], dtype).repeat(hidden, 0)
+        gates, from_state = (halved * self.own.from_input) @ inputs.mT, halved * self.own.from_state
         before, recalled, states = np.empty((3, len(read), *state.shape), dtype)
-        for step, own in enumerate(gates):
-            switches, proposal = own[: 2 * hidden], own[2 * hidden :]
+        # A long text takes thousands of tiny steps, so a step allocates nothing.
+        recall = np.empty_like(gates[0])
+        for_switches, for_proposal = recall[: 2 * hidden], recall[2 * hidden :]
+        steps = zip(gates[:, : 2 * hidden], *np.split(gates, 3, axis=1))
+        for step, (switches, update, reset, proposal) in enumerate(steps):
             state = np.multiply(state, carries[step], out=before[step])
-            recall = self.own.from_state @ state
-            recalled[step] = recall[2 * hidden :]
-            # The logistic function, by way of tanh, which cannot overflow.
-            switches += recall[: 2 * hidden]
-            switches *= 0.5
+            np.dot(from_state, state, out=recall)
+            recalled[step] = for_proposal
+            switches += for_switches
             np.tanh(switches, out=switches)
-            switches *= 0.5
-            switches += 0.5
-            proposal += switches[hidden:] * recalled[step]
+            switches *= half
+            switches += half
+            for_proposal *= reset
+            proposal += for_proposal
             np.tanh(proposal, out=proposal)
-            state = np.add(proposal, switches[:hidden] * (state - proposal), out=states[step])
+            state = np.subtract(state, proposal, out=states[step])
+            state *= update
+            state += proposal
         return _Window(inputs, carries, before, gates, recalled, states)
 
     def _predict(
@@ -211,40 +219,17 @@ class Network:
         features, symbols = features.reshape(-1, hidden + 1), expected.ravel()
         classes = self.class_of[symbols]
 
-        slopes = gradient and gradient.to_class
-        chances, back = _softmax_layer(self.own.to_class, features, classes, slopes)
-        for number, rows in self._rows_by_class(classes):
-            slopes = gradient and gradient.to_word[number]
-            places = symbols[rows] - number * self.shape.class_words
-            weights, own = self.own.to_word[number], features.take(rows, axis=0)
-            within, back_within = _softmax_layer(weights, own, places, slopes)
-            chances[rows] += within
-            if gradient:
-                back[rows] = back.take(rows, axis=0) + back_within
-        at_states = gradient and back.reshape(steps, lanes, hidden).mT
-        return chances.reshape(steps, lanes), at_states
+        weights, slopes = self.own.to_class[None], gradient and gradient.to_class[None]
+        chances, back = softmax_layers(weights, [0, len(classes)], features, classes, slopes)
 
-    def _rows_by_class(self, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each class of single words that is expected somewhere, and where."""
         order = classes.argsort(kind="stable")
-        ends = classes[order].searchsorted(np.arange(self.shape.classes), side="right")
-        return ((n, rows) for n, rows in enumerate(np.split(order, ends)[:-1]) if len(rows))
-
-
-def _softmax_layer(
-    weights: np.ndarray, features: np.ndarray, expected: np.ndarray, slopes: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-chance of each row's expected outcome, and, if `slopes` is to be filled, its pull."""
-    right = expected, np.arange(len(expected))
-    logits = weights @ features.T
-    logits -= logits.max(axis=0)
-    chances = logits[right]
-    odds = np.exp(logits, out=logits)
-    totals = odds.sum(axis=0)
-    chances -= np.log(totals)
-    if slopes is None:
-        return chances, None
-    errors = np.multiply(odds, -1 / totals, out=odds)
-    errors[right] += 1
-    slopes[:] = errors @ features
-    return chances, errors.T @ weights[:, :-1]
+        bounds = classes.take(order).searchsorted(np.arange(self.shape.classes + 1)).tolist()
+        words = order[: bounds[-1]]
+        own, places = features.take(words, axis=0), symbols.take(words) % self.shape.class_words
+        slopes = gradient and gradient.to_word
+        within, back_within = softmax_layers(self.own.to_word, bounds, own, places, slopes)
+        chances[words] += within
+        if gradient:
+            back[words] = back.take(words, axis=0) + back_within
+        at_states = gradient and back.reshape(steps, lanes, hidden).mT
+        return chances.reshape(steps, lanes), at_states

@@ -12,6 +12,7 @@ of counts is broadcast. Those of the remaining words are joined, so the vocabula
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 from zlib import crc32
 
@@ -40,6 +41,8 @@ _PSEUDO_COUNT = 0.5
 _CLASS_LETTERS = 2
 # A small batch is read in fewer lanes, so that it still makes about this many updates.
 _UPDATES_PER_BATCH = 64
+# The network reads this many batches side by side, so that their longest texts share their steps.
+_BATCHES_SCORED_TOGETHER = 6
 # Weights are averaged as whole multiples of this, so that the order of the sum does not matter.
 _WEIGHT_UNIT = 2.0**-20
 
@@ -134,8 +137,7 @@ def score_texts(
     listed = documents.sparkSession.sparkContext.broadcast(listed)
     class_shares = -np.log10(np.append(np.ones(shape.words), rare_masses))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(shape, weights)
+    def by_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for batch in text_batches(batches, BATCH_BYTES):
             vocabulary, codes, bounds = _tokens(batch["text"])
             symbols = _symbols(vocabulary, words, shape)
@@ -144,20 +146,30 @@ def score_texts(
             # An unlisted word is scored as unseen here, and corrected once its count is joined.
             logs = np.log10(counts + _PSEUDO_COUNT)
             within_class = np.where(symbols < shape.words, 0, logs + class_shares[symbols])
-            by_network = network.log_likelihoods(symbols[codes], bounds) / np.log(10)
             unlisted = np.flatnonzero((counts == 0)[codes])
             unlisted_bounds = unlisted.searchsorted(bounds).astype(np.int32)
-            yield pa.record_batch(
+            rows = pa.record_batch(
                 {
                     "id": batch["id"],
                     "n_tokens": np.diff(bounds),
                     "logs": run_sums(logs[codes], bounds),
-                    "score": by_network + run_sums(within_class[codes], bounds),
+                    "score": run_sums(within_class[codes], bounds),
                     "unlisted": pa.ListArray.from_arrays(
                         unlisted_bounds, vocabulary.take(codes[unlisted])
                     ),
                 }
             )
+            yield rows, symbols.astype(np.min_scalar_type(-shape.symbols))[codes]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, counted = Network(shape, weights), by_counts(batches)
+        while together := list(islice(counted, _BATCHES_SCORED_TOGETHER)):
+            parts, symbols = zip(*together)
+            rows = pa.concat_batches(parts)
+            bounds = np.append(0, rows["n_tokens"].to_numpy().cumsum())
+            by_network = network.log_likelihoods(np.concatenate(symbols), bounds) / np.log(10)
+            scores = pa.array(rows["score"].to_numpy() + by_network)
+            yield rows.set_column(rows.schema.get_field_index("score"), "score", scores)
 
     limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
