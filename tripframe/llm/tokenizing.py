@@ -1,6 +1,7 @@
 """Turn texts into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -19,10 +20,12 @@ TOKEN = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 24 * 2**20
 _NO_WORDS = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
-_WORDS_AT_ONCE = 128
+_WORDS_AT_ONCE = 512
 # Rare signs, of which the first that is a single token is put between words to encode them at once.
 _SEPARATORS = "¶¦¬†™^~`"
 _PROBE = " One  two\tthree's,\n4 \r\n«five» ^ six "
+_PLAIN_WORD = re.compile("[a-z]+")
+_PLAIN_PROBES = "a", "the", "abcdefghijklmnopqrstuvwxyz" * 10
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -54,7 +57,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)
-        for batch in text_batches(batches, BATCH_BYTES // 2):
+        for batch in text_batches(batches, BATCH_BYTES):
             rows, numbers, pieces = [], [], []
             for row, ids in enumerate(encoder.encode(batch["text"])):
                 ids += end
@@ -91,6 +94,11 @@ class Encoder:
         self.tokenizer.no_padding()
         self.memory = memory
         self.by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+        self.split_word = self.tokenizer.model.tokenize
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.keeps_plain_words = not any(map(str.isalpha, added)) and all(
+            self._plain_ids(word) == self._ids(word) for word in _PLAIN_PROBES
+        )
         signs = {sign: np.frombuffer(self._ids(sign), TOKEN) for sign in _SEPARATORS}
         self.separator, self.separator_ids = min(signs.items(), key=lambda sign: len(sign[1]) != 1)
 
@@ -125,6 +133,15 @@ class Encoder:
         return grown["ids"].take(rows).cast(pa.large_binary())
 
     def _ids_of_each(self, words: Sequence[str]) -> list[bytes]:
+        """Words of a to z alone skip normalising and splitting, if these leave them as they are."""
+        is_plain = [self.keeps_plain_words and _PLAIN_WORD.fullmatch(word) for word in words]
+        others = iter(self._ids_in_bulk([own for own, plain in zip(words, is_plain) if not plain]))
+        return [self._plain_ids(w) if plain else next(others) for w, plain in zip(words, is_plain)]
+
+    def _plain_ids(self, word: str) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self.split_word(word)])
+
+    def _ids_in_bulk(self, words: Sequence[str]) -> list[bytes]:
         """Encode the words in one call if a one-token separator tells them apart, else singly."""
         if len(self.separator_ids) == 1:
             ids = self._ids(f" {self.separator} ".join(["", *words, ""]))
