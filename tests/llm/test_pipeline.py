@@ -50,7 +50,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert ids(accepted) == Counter([*good, *odd, 0])
     assert ids(distinct) == Counter({*good, *odd} - {200, 201}) == ids(masked)
     (changed,) = set(masked) - set(distinct)
-    assert changed.text == odd[202].replace("ann@mail.example", "[EMAIL]")
+    # No other text has any of its words, but each begins like some word of another text.
+    assert changed.text == " ".join(f"{word[:2]}*" for word in prose(202, 90)) + " [EMAIL]"
     assert changed.n_chars == len(changed.text)
     assert set(mixed) <= set(masked) and ids(mixed)[3] == 3
     assert ids(row for row in packed if row.piece == 0) == ids(mixed)

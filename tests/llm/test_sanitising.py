@@ -1,8 +1,10 @@
 """Every name, address and number here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -39,6 +41,33 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_term_spans(texts):
+    """Per id, the places of the terms outside its identifiers that disclose 90% of one of them."""
+    words = {own: list(re.finditer(r"[^\W_]+", text or "")) for own, text in texts.items()}
+    terms = {own: {word[0].lower() for word in found} for own, found in words.items()}
+    term_rows = Counter(term for found in terms.values() for term in found)
+    spans = {own: plain_spans(text) for own, text in texts.items()}
+    holders, revealing = defaultdict(set), defaultdict(set)
+    for own, found in spans.items():
+        for kind, start, end in found:
+            value = texts[own][start:end].lower()
+            holders[kind, tuple(digits(value)) if kind in ("card", "phone") else value].add(own)
+    for ids in holders.values():
+        prior = len(ids) / len(texts)
+        for term, joint in Counter(term for own in ids for term in terms[own]).items():
+            if math.log(joint / term_rows[term] / prior) >= 0.9 * -math.log(prior):
+                revealing[term] |= ids
+    return {
+        own: [
+            f"term:{word.start()}:{word.end()}"
+            for word in found
+            if own in revealing.get(word[0].lower(), ())
+            and not any(start <= word.start() and word.end() <= end for _, start, end in spans[own])
+        ]
+        for own, found in words.items()
+    }
+
+
 def sanitised(spark, texts, policy=Policy()):
     result = sanitise(documents(spark, texts), policy)
     assert not runs_python(result)
@@ -71,34 +100,41 @@ def test_revealing_terms_are_generalised_or_removed(spark, any_limits):
         *["bob@mail.example owns a xylophone"] * 3,
     ]
     assert sanitised(spark, private + public) == [
-        "[EMAIL] is at the qu* harbour in [REMOVED].",
-        "😀 [EMAIL]: qu*, [REMOVED], lantern",
-        *["[EMAIL] owns a xylophone"] * 3,
+        "[EMAIL] is* at* the qu* harbour in* [REMOVED].",
+        "😀 [EMAIL]: qu*, [REMOVED], [REMOVED]",
+        *["[EMAIL] [REMOVED] [REMOVED] [REMOVED]"] * 3,
         *public,
     ]
 
 
+def test_a_unique_name_beside_a_one_off_address_is_masked(spark):
+    public = [*["write to the quiet harbour at noon"] * 20, "write to Xanthippe"]
+    texts = ["write to Quillon Zzyzx at qz@mail.example", *public]
+    assert sanitised(spark, texts) == ["write to qu* [REMOVED] at [EMAIL]", *public]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The entity is in 2 of 128 texts (6 bits). "ward" is in 8, which leaves 2 bits: it gives 2/3.
+    # "a" and "b" occur nowhere else, and so give all of it.
     texts = ["Morbus ward a", "Morbus ward b", *["ward"] * 6, *["other"] * 120]
     kinds = [EntityKind("illness", "Morbus")]
     strict, lenient = (
         Policy(kinds, share, generalise=lambda _: F.lit("*")) for share in (0.66, 0.67)
     )
-    assert sanitised(spark, texts, strict)[:3] == ["[ILLNESS] * a", "[ILLNESS] * b", "ward"]
-    assert sanitised(spark, texts, lenient)[:2] == ["[ILLNESS] ward a", "[ILLNESS] ward b"]
+    assert sanitised(spark, texts, strict)[:3] == ["[ILLNESS] * *", "[ILLNESS] * *", "ward"]
+    assert sanitised(spark, texts, lenient)[:2] == ["[ILLNESS] ward *", "[ILLNESS] ward *"]
 
 
 def test_odd_rows_overlaps_and_very_long_texts(spark):
     cases = {
         None: None,
         "": "",
-        "to 4111111111111111@a.example.": "to [EMAIL].",
+        "to 4111111111111111@a.example.": "[REMOVED] [EMAIL].",
         "a 10.0.0.5555 5555 5555 4444 b": "a 10.0.0.[CARD] b",
         "a 10.0.0.4 012 8888 8888 1881 b": "a [IP][CARD] b",
-        "é a@b.c" * 20_000: "é [EMAIL]" * 20_000,
+        "é a@b.c" * 20_000: "[REMOVED] [EMAIL]" * 20_000,
         "1" * 200_000 + " " + "a" * 200_000 + "@ x@y" + ".z" * 50_000: (
-            "1" * 200_000 + " " + "a" * 200_000 + "@ [EMAIL]"
+            "[REMOVED] [REMOVED]@ [EMAIL]"
         ),
     }
     rows = [(None, text, None) for text in cases] + [(None, "", None)]
@@ -118,10 +154,13 @@ def test_sample_report_has_every_identifier_and_leaves_clean_documents_alone(spa
     texts = dict(docs.select("doc_id", "text").collect())
     report = queries.personal_data(spark, folder).collect()
     assert sorted(row.doc_id for row in report) == sorted(texts)
+    term_spans = plain_term_spans(texts)
+    assert any(term_spans.values())
     for row in report:
         spans = plain_spans(texts[row.doc_id])
         written = [":".join(map(str, span)) for span in spans]
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert [own for own in row.spans.split(",") if own and "term" not in own] == written
+        assert [own for own in row.spans.split(",") if "term" in own] == term_spans[row.doc_id]
         assert bool(row.spans) == bool(spans)

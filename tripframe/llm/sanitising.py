@@ -44,14 +44,13 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term reveals an entity if its disclosure is at least `max_disclosure` and they meet in at
-    least `min_texts` different texts; a single meeting says nothing about a rare word. `generalise`
-    maps a lower-case term to a broader one.
+    A term reveals an entity if its disclosure is at least `max_disclosure`, even if they meet
+    only once: a word found nowhere else singles out its text. `generalise` maps a lower-case term
+    to a broader one, so that such a word is blurred and seldom has to be removed.
     """
 
     kinds: Sequence[EntityKind] = IDENTIFIERS
     max_disclosure: float = 0.9
-    min_texts: int = 2
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -107,16 +106,10 @@ def _circles(private: DataFrame, policy: Policy) -> DataFrame:
         .groupBy("digest", "entity")
         .agg(F.count("*").alias("copies"))
     )
-    recurring = (
-        mentions.groupBy("entity")
-        .agg(
-            F.bit_xor(F.xxhash64("digest")).alias("circle"),
-            F.sum("copies").alias("circle_rows"),
-            F.count("*").alias("texts"),
-        )
-        .where(F.col("texts") >= policy.min_texts)
+    circles = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("digest")).alias("circle"), F.sum("copies").alias("circle_rows")
     )
-    members = attach(mentions, Lookup(snapshot(recurring), ["entity"]), how="inner")
+    members = attach(mentions, Lookup(snapshot(circles), ["entity"]), how="inner")
     return members.select("digest", "copies", "circle", "circle_rows").distinct()
 
 
@@ -127,9 +120,7 @@ def _revealing_terms(rows: DataFrame, private: DataFrame, policy: Policy) -> Dat
     members = snapshot(merge_join(_circles(private, policy), texts, ["digest"]))
     meetings = members.select("digest", "copies", "circle", "circle_rows", term)
     together = snapshot(
-        meetings.groupBy("circle", "circle_rows", "term")
-        .agg(F.sum("copies").alias("joint_rows"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        meetings.groupBy("circle", "circle_rows", "term").agg(F.sum("copies").alias("joint_rows"))
     )
     term_counts = snapshot(rows.select(term).groupBy("term").agg(F.count("*").alias("term_rows")))
 
