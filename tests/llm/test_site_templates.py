@@ -40,8 +40,11 @@ SOUP = "< </ > p a li td nav article svg form h1 br x &# = ' -- !".split()
         ('<div><a href="/">x</a> | <a href="/">y</a></div><p>see <a href="/">a</a></p>', "see a"),
         ('<h1><a href="/">t</a></h1><p>a</p>', "t\na"),
         ("<div><header><h1>site</h1></header></div><main><header><h1>t</h1></header>a", "t\na"),
-        ("<div>x</div><div><div><h1>t</h1>by me</div><p>the story</div>y", "t\nby me\nthe story"),
-        ("<article><div><h1>t</h1>most</div>a</article><article>x</article>", "t\nmost\na"),
+        (
+            "<div>x</div><div><div><h1>t</h1>by me</div><p>the story</div>y",
+            "x\nt\nby me\nthe story\ny",
+        ),
+        ("<article><div><h1>t</h1>most</div>a</article><article>x</article>", "t\nmost\na\nx"),
         ("<div><h1>s</h1>the longer</div><div><h1>t</h1>a</div>", "s\nthe longer\nt\na"),
         ("<p>a</p><div><h3>12 Comments:</h3><p>x</p><p>xx</p></div>", "a"),
         ("<p>a</p><div><div><div><h4>Most read</h4></div><p>x</div><p>b</div>", "a\nb"),
@@ -57,6 +60,13 @@ def test_one_page_loses_its_markup_and_declared_furniture(html, text):
     assert outline(html).text_without(set()) == text
 
 
+@pytest.mark.parametrize("opening", ["<main>", '<div role="article">', "<body>"])
+def test_a_story_split_over_sections_is_kept_whole(opening):
+    first, second = "a" * 600, "b" * 500
+    html = f"{opening}<section><h1>T</h1><p>{first}</section><section><h2>U</h2><p>{second}"
+    assert outline(html).text_without(set()) == f"T\n{first}\nU\n{second}"
+
+
 def test_huge_and_deep_pages_are_read_whole():
     assert outline("<div>" * 100_000 + "a" + "</p>" * 100_000).blocks == ["a"]
     assert outline("<p><b>a<br>" * 50_000 + "<a <" * 50_000).blocks == ["a"] * 50_000

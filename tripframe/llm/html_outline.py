@@ -73,35 +73,17 @@ class Subtree(NamedTuple):
 
 
 class Outline(NamedTuple):
-    """What may be a page's main text, and whether the page itself marks it as an article.
-
-    `headlines` are the places of the h1 blocks. `stories` are the ranges of the elements around
-    those, from the inside out, but none that lies within an article.
-    """
+    """What may be a page's main text, and whether the page itself marks it as an article."""
 
     blocks: list[str]
     subtrees: list[Subtree]
     is_article: bool
-    headlines: list[int]
-    stories: list[tuple[int, int]]
 
     def text_without(self, digests: set[int]) -> str:
         """The blocks outside the subtrees that have one of the digests, one per line."""
         deleted = [(first, end) for digest, first, end in self.subtrees if digest in digests]
         gone = _coverage(deleted, len(self.blocks))
-        return "\n".join(self.blocks[place] for place in self._story(gone) if not gone[place])
-
-    def _story(self, gone: list[bool]) -> range:
-        """The smallest element with the one headline and most of the text left; else everything."""
-        headlines = [place for place in self.headlines if not gone[place]]
-        if len(headlines) == 1:
-            lengths = [0 if is_gone else len(block) for block, is_gone in zip(self.blocks, gone)]
-            lengths[headlines[0]] = 0
-            chars = list(accumulate(lengths, initial=0))
-            for first, end in self.stories:
-                if first <= headlines[0] < end and 2 * (chars[end] - chars[first]) > chars[-1]:
-                    return range(first, end)
-        return range(len(self.blocks))
+        return "\n".join(block for block, is_gone in zip(self.blocks, gone) if not is_gone)
 
 
 def outline(html: str | None) -> Outline:
@@ -191,11 +173,10 @@ class _Reader:
         self.pending_is_links = True
         self.blocks: list[str] = []
         self.is_links: list[bool] = []
-        self.headlines: list[int] = []
         self.box_headings: set[int] = set()
         self.subtrees: list[Subtree] = []
         self.parts: dict[str, list[tuple[int, int]]] = {
-            part: [] for part in ("furniture", "wrapper", "article", "main", "story")
+            part: [] for part in ("furniture", "wrapper", "article", "main")
         }
 
     def text(self, raw: str) -> None:
@@ -246,9 +227,7 @@ class _Reader:
             if place[first] < place[end]
         ]
         blocks = [block for block, is_kept in zip(self.blocks, kept) if is_kept]
-        headlines = [place[own] for own in self.headlines if kept[own]]
-        stories = [(place[first], place[end]) for first, end in self.parts["story"]]
-        return Outline(blocks, subtrees, is_article, headlines, stories)
+        return Outline(blocks, subtrees, is_article)
 
     def _main_blocks(self) -> tuple[list[bool], bool]:
         count = len(self.blocks)
@@ -270,9 +249,8 @@ class _Reader:
     def _end_block(self) -> None:
         if self.pending:
             if block := " ".join("".join(self.pending).split()):
-                if is_headline := self.open_blocks[-1].name == "h1":
-                    self.headlines.append(len(self.blocks))
-                elif self._announces_furniture(block):
+                is_headline = self.open_blocks[-1].name == "h1"
+                if not is_headline and self._announces_furniture(block):
                     self.box_headings.add(len(self.blocks))
                 self.blocks.append(block)
                 may_be_menu = self.pending_is_links and not is_headline
@@ -304,8 +282,6 @@ class _Reader:
     def _note_parts(self, element: _Element) -> None:
         part, held = element.part, (element.first_block, len(self.blocks))
         if self.landmarks > element.landmarks_before:
-            if not self.open_names["article"]:
-                self.parts["story"].append(held)
             if part == "furniture" and (element.name == "form" or element.name not in _FURNITURE):
                 part = "wrapper"
         elif held[0] in self.box_headings and held[1] - held[0] > 1:
