@@ -120,6 +120,29 @@ def test_an_article_loses_only_what_nearly_all_articles_have(spark):
     assert texts_of(extract_main_text(later, find_templates(pages))) == ["11\nAs I always say"]
 
 
+def test_each_layout_of_a_host_loses_its_own_template(spark, any_limits):
+    cases = []
+    for i in range(32):
+        part, text = i % 4, "\n".join(story(i))
+        body = "".join(f"<p>{block}</p>" for block in story(i))
+        menu, footer = f"<div>Menu {part}</div>", f"<div>Imprint {part}</div>"
+        cases += [
+            (f"https://skeletons.example/{i}", "<div>" * part + menu + body, text),
+            (f"https://folders.example/{part}/{i}", menu + body, text),
+            (f"https://editions.example/{i}", f'<html lang="x-{part}">{menu}{body}', text),
+            (f"https://frames.example/{i}", menu + body + footer, text),
+            (f"https://mixed.example/{i}/", "<div>" * i + f"<article>{body}Subscribe", text),
+            (f"https://mixed.example/{i}/short", f"<p>Note {i}", f"Note {i}"),
+        ]
+        # Neither a passage in half of a section nor the versions of one story are template.
+        passage = ["As I always say"] * (i % 8 == 0)
+        for folder, blocks in [(f"blog{part}", [str(i), *passage]), ("old", [*story(99), str(i)])]:
+            html = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:])
+            cases.append((f"https://mixed.example/{folder}/{i}", html, "\n".join(blocks)))
+    pages = spark.createDataFrame([(i, url, html) for i, (url, html, _) in enumerate(cases)], PAGE)
+    assert texts_of(extract_main_text(pages)) == [text for _, _, text in cases]
+
+
 def test_odd_rows_each_keep_their_row_and_columns(spark):
     rows = [(None, None, None), (1, "", ""), *[(2, "https://a.example", "<p>a")] * 4]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGE)).selectExpr("*", "1 AS Text")

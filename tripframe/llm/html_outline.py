@@ -12,17 +12,19 @@ from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 # Element names by their part in the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCK = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCK = HEADINGS | frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section"
     " summary table tbody td tfoot th thead tr ul".split()
 )
+# The blocks that lay a page out. Paragraphs, lists and tables come and go with its story.
+_CONTAINERS = frozenset("article aside center div footer form header main nav section".split())
 _FURNITURE = frozenset(
     "aside audio button canvas datalist dialog footer form header label menu nav object select svg"
     " template video".split()
@@ -73,17 +75,28 @@ class Subtree(NamedTuple):
 
 
 class Outline(NamedTuple):
-    """What may be a page's main text, and whether the page itself marks it as an article."""
+    """What may be a page's main text, and whether the page itself marks it as an article.
+
+    `skeleton` is a hash of the different tag paths of the page's containers, down to its articles.
+    `tags` has the name of the element that each block stands in.
+    """
 
     blocks: list[str]
     subtrees: list[Subtree]
     is_article: bool
+    skeleton: int
+    language: str
+    tags: list[str]
 
     def text_without(self, digests: set[int]) -> str:
         """The blocks outside the subtrees that have one of the digests, one per line."""
-        deleted = [(first, end) for digest, first, end in self.subtrees if digest in digests]
-        gone = _coverage(deleted, len(self.blocks))
-        return "\n".join(block for block, is_gone in zip(self.blocks, gone) if not is_gone)
+        return text_outside(self.blocks, [own for own in self.subtrees if own.digest in digests])
+
+
+def text_outside(blocks: list[str], subtrees: list[Subtree]) -> str:
+    """The blocks that none of the subtrees holds, one per line."""
+    gone = _coverage([(first, end) for _, first, end in subtrees], len(blocks))
+    return "\n".join(block for block, is_gone in zip(blocks, gone) if not is_gone)
 
 
 def outline(html: str | None) -> Outline:
@@ -128,17 +141,20 @@ def _coverage(ranges: list[tuple[int, int]], count: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:count])]
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(text)}
+
+
 def _declared_part(name: str, attribute_text: str, in_article: bool) -> str | None:
     """What the markup says an element is: "furniture", "article", "main" or nothing."""
     words, attributes = set(), {}
     if attribute_text:
-        found = _ATTRIBUTE.findall(attribute_text)
-        attributes = {key.lower(): "".join(values) for key, *values in found}
+        attributes = _attributes(attribute_text)
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             return "furniture"
     if name == "main" or attributes.get("role") == "main":
         return "main"
-    if attributes and name in _BLOCK and name not in _HEADINGS and name not in ("html", "body"):
+    if attributes and name in _BLOCK and name not in HEADINGS and name not in ("html", "body"):
         names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
     if name in _FURNITURE:
@@ -157,6 +173,7 @@ class _Element:
     part: str | None
     first_block: int
     landmarks_before: int
+    path: int = 0
     children: list[bytes] = field(default_factory=list)
 
 
@@ -172,6 +189,9 @@ class _Reader:
         self.pending: list[str] = []
         self.pending_is_links = True
         self.blocks: list[str] = []
+        self.tags: list[str] = []
+        self.paths: set[int] = set()
+        self.language = ""
         self.is_links: list[bool] = []
         self.box_headings: set[int] = set()
         self.subtrees: list[Subtree] = []
@@ -195,11 +215,17 @@ class _Reader:
                 self.end(inner)
         elif name == "a":
             self.end(name)
+        if name == "html":
+            self.language = self.language or _attributes(attribute_text).get("lang", "").lower()
         if name in _VOID or (name not in _BLOCK and name != "a" and attribute_text.endswith("/")):
             return
         in_article = self.open_names["article"] + self.open_names["main"] > 0
         part = _declared_part(name, attribute_text, in_article)
-        element = _Element(name, part, len(self.blocks), self.landmarks)
+        path = self.open[-1].path
+        if name in _CONTAINERS and not self.open_names["article"]:
+            path = xxh3_64_intdigest(name.encode(), path)
+            self.paths.add(path)
+        element = _Element(name, part, len(self.blocks), self.landmarks, path)
         self.landmarks += name == "h1" or part == "main"
         self.open.append(element)
         self.open_names[name] += 1
@@ -227,7 +253,8 @@ class _Reader:
             if place[first] < place[end]
         ]
         blocks = [block for block, is_kept in zip(self.blocks, kept) if is_kept]
-        return Outline(blocks, subtrees, is_article)
+        tags = [tag for tag, is_kept in zip(self.tags, kept) if is_kept]
+        return Outline(blocks, subtrees, is_article, sum(self.paths), self.language, tags)
 
     def _main_blocks(self) -> tuple[list[bool], bool]:
         count = len(self.blocks)
@@ -253,13 +280,14 @@ class _Reader:
                 if not is_headline and self._announces_furniture(block):
                     self.box_headings.add(len(self.blocks))
                 self.blocks.append(block)
+                self.tags.append(self.open_blocks[-1].name)
                 may_be_menu = self.pending_is_links and not is_headline
                 self.is_links.append(may_be_menu and any(map(str.isalnum, block)))
                 self._add_subtree(block.encode(errors="replace"), len(self.blocks) - 1)
             self.pending, self.pending_is_links = [], True
 
     def _announces_furniture(self, block: str) -> bool:
-        is_heading = self.open_blocks[-1].name in _HEADINGS and not self.open_names["article"]
+        is_heading = self.open_blocks[-1].name in HEADINGS and not self.open_names["article"]
         return is_heading and bool(_FURNITURE_HEADING.fullmatch(block))
 
     def _close_innermost(self) -> str:

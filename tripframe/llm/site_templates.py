@@ -5,8 +5,12 @@ deleted. That finds boilerplate which no markup gives away. It cannot find what
 page, such as adverts and comments, nor anything on a site with a single page; for these the roles
 that the markup declares are used (see `html_outline`).
 
-Pages are read twice and only hashes are shuffled in between. A host's template is at most its
-largest page's subtrees divided by the share, however many pages it has.
+A host's sections and editions may each have their own template, so subtrees are also counted within
+each *layout*: the pages with one skeleton of tags, those with one language and first folder, and
+unmarked pages that open and close with the same blocks. A page loses what recurs in any of its own.
+
+Pages are read twice and only hashes are shuffled in between. A layout's template is at most its
+largest page's subtrees divided by the share, however many pages and layouts its host has.
 """
 
 from collections.abc import Iterator
@@ -18,24 +22,28 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tripframe.llm.batches import limit_batch_bytes
-from tripframe.llm.html_outline import outline
+from tripframe.llm.html_outline import HEADINGS, Outline, Subtree, outline, text_outside
 from tripframe.llm.rows import unwrap, wrap
-from tripframe.scaling.joins import attach, summary_lookup
+from tripframe.scaling.joins import Lookup, attach, summary_lookup
 from tripframe.scaling.workspace import snapshot
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
+_FIRST_FOLDER = r"^(?:[^/?#]*//)?+[^/?#]*/([^/?#]*)/"
+_LAYOUTS = ("by_host", "by_skeleton", "by_section", "by_frame")
+_PAGE = "layouts array<long>, blocks array<string>, subtrees array<array<long>>"
+_LONGS = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if it is on this many, and this share, of a host's different pages."""
+    """A subtree is template if it is on this many, and this share, of the pages compared."""
 
     pages: int
     share: float
 
     def holds(self) -> Column:
-        """The test, on the columns `pages` and `host_pages`."""
-        return F.col("pages") >= F.greatest(F.lit(self.pages), F.col("host_pages") * self.share)
+        """The test, on the columns `pages` and `all_pages`."""
+        return F.col("pages") >= F.greatest(F.lit(self.pages), F.col("all_pages") * self.share)
 
 
 def host_of(url: Column) -> Column:
@@ -47,32 +55,50 @@ def find_templates(
     pages: DataFrame,
     anywhere: Recurrence = Recurrence(pages=3, share=0.3),
     in_articles: Recurrence = Recurrence(pages=6, share=0.9),
+    in_layouts: Recurrence = Recurrence(pages=6, share=0.9),
 ) -> DataFrame:
-    """Per `host` of the pages' `url`, the digests of the subtrees of `html` that are its template.
-
-    `template` applies to pages that mark no article. Text that a page marks as its article needs
-    stronger evidence, since authors do repeat themselves; `article_template` has what passes that.
-    Pages with the same text count once, so that a page does not become template by being copied.
+    """Per `host` of the pages' `url` and `layout` of their `html`, the digests of its `template`.
+
+    `anywhere` is held against all of a host's pages, and applies to those that mark no article.
+    Text that a page marks as its article needs stronger evidence, since authors do repeat
+    themselves: `in_articles`, among the host's articles. Pages with the same text count once, so
+    that a page does not become template by being copied. `in_layouts` is held against the articles,
+    or the other pages, of each narrower layout. There the versions of one story count once as well,
+    since they may be all that it has.
     """
     limit_batch_bytes(pages.sparkSession)
-    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
-    hashed = hosted.mapInArrow(_hash_subtrees, "host string, content long, digests array<long>")
-    contents = snapshot(hashed.groupBy("host", "content").agg(F.min("digests").alias("digests")))
-    host_sizes = contents.groupBy("host").agg(F.count("*").alias("host_pages"))
+    url = F.col("url")
+    hosted = pages.select(host_of(url).alias("host"), _first_folder(url).alias("folder"), "html")
+    hashed = hosted.dropna().mapInArrow(
+        _hash_subtrees,
+        "host string, content long, digests array<long>,"
+        " votes array<struct<rule:string,layout:long,voter:long>>",
+    )
+    contents = hashed.groupBy("host", "content").agg(
+        F.min(F.struct("digests", "votes")).alias("page")
+    )
+    keys = ["host", "layout", "rule"]
+    votes = snapshot(
+        contents.select("host", "page.digests", F.inline("page.votes"))
+        .groupBy(*keys, "voter")
+        .agg(F.min("digests").alias("digests"))
+    )
+    rules = {"anywhere": anywhere, "in_articles": in_articles, "in_layouts": in_layouts}
+    fewest = min(rule.pages for rule in rules.values())
+    sizes = votes.groupBy(*keys).agg(F.count("*").alias("all_pages"))
     recurring = (
-        contents.select("host", F.explode("digests").alias("digest"))
-        .groupBy("host", "digest")
+        votes.select(*keys, F.explode("digests").alias("digest"))
+        .groupBy(*keys, "digest")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min(anywhere.pages, in_articles.pages))
+        .where(F.col("pages") >= fewest)
     )
+    large_enough = summary_lookup(sizes.where(F.col("all_pages") >= fewest), keys)
+    passes = [F.when(F.col("rule") == name, rule.holds()) for name, rule in rules.items()]
     return (
-        attach(recurring, summary_lookup(host_sizes, ["host"]), sized_by=contents)
-        .where(anywhere.holds() | in_articles.holds())
-        .groupBy("host")
-        .agg(
-            F.collect_list(F.when(anywhere.holds(), F.col("digest"))).alias("template"),
-            F.collect_list(F.when(in_articles.holds(), F.col("digest"))).alias("article_template"),
-        )
+        attach(recurring, large_enough, sized_by=votes)
+        .where(F.coalesce(*passes))
+        .groupBy("host", "layout")
+        .agg(F.collect_list("digest").alias("template"))
     )
 
 
@@ -87,32 +113,101 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     limit_batch_bytes(pages.sparkSession)
     if templates is None:
         templates = find_templates(pages)
-    rows = attach(wrap(pages, host=host_of(F.col("url"))), summary_lookup(templates, ["host"]))
-    text = F.arrow_udf(_main_texts, "string")("row.html", "template", "article_template")
-    return unwrap(rows.withColumn("text", text), "text")
+    table, _, small = summary_lookup(templates, ["host", "layout"])
+    lookups = [
+        Lookup(
+            table.withColumnsRenamed({"layout": name, "template": f"template_{name}"}),
+            ["host", name],
+            small,
+        )
+        for name in _LAYOUTS
+    ]
+    url = F.col("url")
+    page = F.arrow_udf(_read_pages, _PAGE)("html", _first_folder(url))
+    rows = wrap(pages, host=host_of(url), page=page).withColumns(
+        {name: F.col("page.layouts")[place] for place, name in enumerate(_LAYOUTS)}
+    )
+    template = F.flatten(F.array_compact(F.array(*[f"template_{name}" for name in _LAYOUTS])))
+    text = F.arrow_udf(_main_texts, "string")("page.blocks", "page.subtrees", template)
+    return unwrap(attach(rows, *lookups).withColumn("text", text), "text")
+
+
+def _first_folder(url: Column) -> Column:
+    return F.regexp_extract(url, _FIRST_FOLDER, 1)
+
+
+def _hash(*parts: object) -> int:
+    return xxh3_64_intdigest("\n".join(map(str, parts)).encode()) >> 1
+
+
+def _layouts(page: Outline, folder: str | None) -> list[int | None]:
+    """The page's key for each of `_LAYOUTS`. Articles share none with other pages."""
+    # The first and last block of an article are its own text.
+    is_framed = page.blocks and not page.is_article
+    return [
+        _hash("host", page.is_article),
+        _hash("skeleton", page.is_article, page.skeleton),
+        _hash("section", page.is_article, page.language, folder),
+        _hash("frame", page.blocks[0], page.blocks[-1]) if is_framed else None,
+    ]
+
+
+def _story(page: Outline) -> int:
+    """What the versions of a story share: its headings, and without an h1 its longest block too."""
+    headings = [block for block, tag in zip(page.blocks, page.tags) if tag in HEADINGS]
+    return _hash(*headings, "" if "h1" in page.tags else max(page.blocks, key=len, default=""))
+
+
+def _votes(page: Outline, folder: str, content: int) -> list[tuple[str, int, int]]:
+    """(rule, layout, voter) for each count that the page is in. Equal voters count once."""
+    on_host, *narrower = _layouts(page, folder)
+    votes = [("anywhere", _hash("host", False), content)]
+    if page.is_article:
+        votes.append(("in_articles", on_host, content))
+    story = _story(page)
+    return votes + [("in_layouts", layout, story) for layout in narrower if layout is not None]
 
 
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vote = pa.struct({"rule": pa.string(), "layout": pa.int64(), "voter": pa.int64()})
     for batch in batches:
-        contents, digests = [], []
-        for html in batch["html"]:
+        contents, digests, votes = [], [], []
+        for html, folder in zip(batch["html"], batch["folder"].to_pylist()):
             page = outline(html.as_py())
-            contents.append(xxh3_64_intdigest("\n".join(page.blocks).encode()) >> 1)
+            contents.append(_hash(*page.blocks))
             digests.append(sorted({subtree.digest for subtree in page.subtrees}))
+            votes.append(_votes(page, folder, contents[-1]))
         yield pa.record_batch(
             {
                 "host": batch["host"],
                 "content": pa.array(contents, pa.int64()),
-                "digests": pa.array(digests, pa.list_(pa.int64())),
+                "digests": pa.array(digests, _LONGS),
+                "votes": pa.array(votes, pa.list_(vote)),
             }
         )
 
 
-def _main_texts(pages: pa.Array, templates: pa.Array, article_templates: pa.Array) -> pa.Array:
+def _read_pages(pages: pa.Array, folders: pa.Array) -> pa.Array:
+    layouts, blocks, subtrees = [], [], []
+    for html, folder in zip(pages, folders.to_pylist()):
+        page = outline(html.as_py())
+        layouts.append(_layouts(page, folder))
+        blocks.append(page.blocks)
+        subtrees.append(page.subtrees)
+    fields = {
+        "layouts": pa.array(layouts, _LONGS),
+        "blocks": pa.array(blocks, pa.list_(pa.string())),
+        "subtrees": pa.array(subtrees, pa.list_(_LONGS)),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _main_texts(blocks: pa.Array, subtrees: pa.Array, templates: pa.Array) -> pa.Array:
     def texts() -> Iterator[str]:
-        for html, template, article_template in zip(pages, templates, article_templates):
-            page = outline(html.as_py())
-            digests = (article_template if page.is_article else template).as_py()
-            yield page.text_without(set(digests or ()))
+        for own_blocks, own_subtrees, template in zip(blocks, subtrees, templates):
+            digests = set(template.as_py())
+            candidates = own_subtrees.as_py() if digests else ()
+            deleted = [Subtree(*own) for own in candidates if own[0] in digests]
+            yield text_outside(own_blocks.as_py(), deleted)
 
-    return pa.array(texts(), pa.string(), size=len(pages))
+    return pa.array(texts(), pa.string(), size=len(blocks))
