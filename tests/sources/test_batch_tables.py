@@ -73,12 +73,16 @@ def test_compaction_keeps_the_rows_and_bounds_what_is_read(spark, tmp_path, rows
     assert {path.split("/")[-2] for path in reader.read().inputFiles()} == {"batch=6", "batch=7"}
 
 
-def test_a_history_is_read_from_its_longest_runs(spark, tmp_path, rows):
-    table = HistoryTable(spark, f"{tmp_path}/seen", SCHEMA, "key", fan_in=2)
+def test_a_history_is_read_from_its_latest_compaction(spark, tmp_path, rows):
+    table = HistoryTable(spark, f"{tmp_path}/seen", SCHEMA, "key", compact_every=2)
     for batch, key in enumerate("gfedcba"):
         table.append(rows((key, batch)), batch)
     table.append(rows(("repeated", 5)), 5)
     for before in (0, 3, 4, 7):
         assert bag(table.read(before=before), "version") == list(range(before))
     folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {"seen-runs-runs/batch=0", "seen-runs/batch=2", "seen/batch=6"}
+    assert folders == {"seen-compacted/batch=5", "seen/batch=6"}
+    assert {path.name for path in tmp_path.iterdir()} == {"seen", "seen-compacted"}
+    files = sorted(tmp_path.glob("seen-compacted/batch=5/*.parquet"))
+    keys = [row.key for file in files for row in spark.read.parquet(str(file)).collect()]
+    assert keys == list("bcdefg")

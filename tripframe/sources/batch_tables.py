@@ -116,37 +116,40 @@ def write_version(frame: DataFrame, path: str) -> DataFrame:
 class HistoryTable(BatchTable):
     """A stream's memory: batches numbered from 0, of which few rows are looked up by one column.
 
-    Every `fan_in` batches are also stored as one run that is sorted by that column, every `fan_in`
-    such runs likewise, and so on. A read takes the longest runs, so it opens few files and can skip
-    most of them, and no row is rewritten more than a few times.
+    After every `compact_every` batches the whole history is also stored anew, in ranges that are
+    sorted by that column. A read takes the latest such copy, most of whose files it can skip, and
+    the few batches since. Older batches and copies stay.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: str, fan_in: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: str,
+        compact_every: int = 8,
     ):
         super().__init__(spark, path, schema)
-        self._key, self._fan_in = key, fan_in
+        self._key, self._compact_every = key, compact_every
+        self._compacted = BatchTable(spark, f"{path}-compacted", self.schema)
 
     def _write(self, rows: DataFrame, batch: int, name: str) -> None:
         super()._write(rows.sortWithinPartitions(self._key), batch, name)
 
-    def _runs(self) -> "HistoryTable":
-        return HistoryTable(self.spark, f"{self.path}-runs", self.schema, self._key, self._fan_in)
-
     def append(self, rows: DataFrame, batch: int) -> int:
         super().append(rows, batch)
-        runs = self._runs()
-        for run in range(len(runs.batches()), (batch + 1) // self._fan_in):
-            whole = self.read_numbered(range(run * self._fan_in, (run + 1) * self._fan_in))
+        if (batch + 1) % self._compact_every == 0:
+            whole = self.read(before=batch + 1)
             # The hash lets a range end within the rows of a hot key.
-            runs.append(whole.repartitionByRange(self._key, F.xxhash64(*self.schema.names)), run)
+            ranges = whole.repartitionByRange(self._key, F.xxhash64(*self.schema.names))
+            self._compacted.append(ranges.sortWithinPartitions(self._key), batch)
         return batch
 
     def read(self, before: int | None = None) -> DataFrame:
         wanted = [batch for batch in self.batches() if before is None or batch < before]
-        runs = min(len(wanted) // self._fan_in, len(self._runs().batches()))
-        recent = self.read_numbered(wanted[runs * self._fan_in :]).drop("batch")
-        return self._runs().read(before=runs).union(recent) if runs else recent
+        latest = max(set(self._compacted.batches()).intersection(wanted), default=-1)
+        recent = self.read_numbered([batch for batch in wanted if batch > latest]).drop("batch")
+        return self._compacted.read_batch(latest).union(recent) if latest >= 0 else recent
 
 
 class KeyedTable(BatchTable):
