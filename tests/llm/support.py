@@ -23,6 +23,14 @@ def prose(seed: int, count: int) -> list[str]:
     return ["".join(draw.choices("abdeghiklmnoprstu", k=draw.randint(4, 9))) for _ in range(count)]
 
 
+def awkward_texts(count: int) -> list[str]:
+    """Short texts full of what tokenizers treat specially: white space, marks and rare signs."""
+    parts = [*"   \n\t\r\x00\x1c\x85\xa0\u2003\u2029\u3000\ufeff\ufffd.'7éàя語😀"]
+    parts += ["a", " the", "'s", "'ll", "The", "123", "ing", ");", "<|endoftext|>", "<s>", "<0x41>"]
+    draw = random.Random(0)
+    return ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(count)]
+
+
 def documents(spark, texts: Iterable[str | None]) -> DataFrame:
     """The texts, numbered from 0, from one source."""
     return spark.createDataFrame([(i, text, "web") for i, text in enumerate(texts)], DOCUMENT)

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 BATCH_BYTES = 8 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -21,12 +22,13 @@ class Words(NamedTuple):
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
-    """Lower the size of the session's Arrow batches, which both the JVM and a worker must hold.
+    """Bound the Arrow batches of a session that states no bound; `build_session` states this one.
 
-    The usual 10,000 rows suit numbers, but of texts they are tens of megabytes.
+    The usual 10,000 rows suit numbers, but of texts they are tens of megabytes, which both the JVM
+    and a worker must hold.
     """
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def bounded_runs(texts: pa.Array, run_bytes: int = BATCH_BYTES // 4) -> Iterator[slice]:
@@ -50,6 +52,13 @@ def text_batches(
             yield batch[run]
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and their bounds. A null text has no bytes."""
+    _, offsets, data = (filled := texts.fill_null("").cast(pa.large_string())).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(filled) + 1, 8 * filled.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space. A null text has no words."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))

@@ -1,4 +1,4 @@
-"""Carry a caller's columns through an operator, whatever they are called."""
+"""Carry a caller's columns through an operator, tell rows apart, and pick the commonest."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,3 +20,18 @@ def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
 def wide_hash(*columns: Column | str) -> Column:
     """A 128-bit hash, which tells apart more rows than any corpus has."""
     return F.struct(*[F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")])
+
+
+def commonest(counts: DataFrame, key: str, most: int) -> DataFrame:
+    """The `most` rows with the highest `count`, or all if there are fewer. The lower key wins a tie.
+
+    A plain sort and limit would have every partition send that many rows to one task. So the cut is
+    read off the spectrum of the counts, which has fewer rows than the root of twice their sum.
+    """
+    room = most
+    for count, rows in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if rows > room:
+            tied = counts.where(F.col("count") == count).orderBy(key).limit(room)
+            return counts.where(F.col("count") > count).union(tied)
+        room -= rows
+    return counts

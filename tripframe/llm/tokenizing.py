@@ -8,18 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tripframe.llm.batches import BATCH_BYTES, limit_batch_bytes, split_words, text_batches
+from tripframe.llm.words import WordMemory, recall
 
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 24 * 2**20
-_NO_WORDS = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 _WORDS_AT_ONCE = 512
 # Rare signs, of which the first that is a single token is put between words to encode them at once.
 _SEPARATORS = "¶¦¬†™^~`"
@@ -28,12 +28,35 @@ _PLAIN_WORD = re.compile("[a-z]+")
 _PLAIN_PROBES = "a", "the", "abcdefghijklmnopqrstuvwxyz" * 10
 
 
-def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The JSON text of a `tokenizers` file, from `folder` or else from TOKENIZER_DIR.
+def read_model(name: str, folder: str | None = None) -> bytes:
+    """The content of a tokenizer's file, from `folder` or else from TOKENIZER_DIR.
 
     Only the machine that plans the job needs the file.
     """
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def read_tokenizer(name: str, folder: str | None = None) -> str:
+    """`read_model` for a `tokenizers` file, which is JSON text."""
+    return read_model(name, folder).decode()
+
+
+def byte_level_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """Load a byte-level BPE, without padding or truncation. Any other kind is a ValueError.
+
+    Only this kind is sure to encode a text as it encodes its `spaced_words`.
+    """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    if not isinstance(tokenizer.model, BPE) or not isinstance(splitter, ByteLevel):
+        raise ValueError("the tokenizer is not a byte-level BPE")
+    if tokenizer.normalizer or splitter.add_prefix_space or not splitter.use_regex:
+        raise ValueError("the tokenizer changes its text, or does not split it into words")
+    if any(own.lstrip or own.rstrip or own.single_word or " " in own.content for own in added):
+        raise ValueError("the tokenizer has an added token that reaches beyond a word")
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def cut_into_pieces(
@@ -51,7 +74,6 @@ def cut_into_pieces(
     longer documents than `max_tokens` are cut, into pieces of that length and a rest. Repeated rows
     each give their pieces, and null ids stay null. Other columns are ignored.
     """
-    # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer_json, {}))
     end, piece_bytes = np.array(end_id, TOKEN).tobytes(), max_tokens * TOKEN.itemsize
 
@@ -88,7 +110,7 @@ class Encoder:
     kept in `memory`, which encoders of the same tokenizer may share.
     """
 
-    def __init__(self, tokenizer_json: str, memory: dict[str, pa.RecordBatch]):
+    def __init__(self, tokenizer_json: str, memory: WordMemory):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -107,30 +129,18 @@ class Encoder:
         if not self.by_word:
             return (self._ids(text.as_py() or "") for text in texts)
         vocabulary, codes, bounds = split_words(texts)
-        spelt = self._word_ids(vocabulary).take(codes)
+        ids = recall(self.memory, vocabulary, self._word_ids)["ids"]
+        spelt = ids.cast(pa.large_binary()).take(codes)
         _, offsets, ids = spelt.buffers()
         cuts = np.frombuffer(offsets, np.int64, len(spelt) + 1)[bounds].tolist()
         return (ids[first:last].to_pybytes() for first, last in pairwise(cuts))
 
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        known = self.memory.get("words", _NO_WORDS)
-        # Searching in this direction builds a hash table of the few words, not of the many known.
-        matches = pc.index_in(known["word"], words.cast(pa.string()))
-        rows = np.full(len(words), -1)
-        rows[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        new = words.filter(rows < 0).cast(pa.string())
-        rows[rows < 0] = len(known) + np.arange(len(new))
-
-        parts = [known]
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            some = new.slice(first, _WORDS_AT_ONCE)
-            ids = pa.array(self._ids_of_each(some.to_numpy(zero_copy_only=False)), pa.binary())
-            parts.append(pa.record_batch([some, ids], schema=known.schema))
-        grown = pa.concat_batches(parts)
-        # Common words turn up early, so a full memory already holds those worth keeping.
-        if grown.nbytes <= _REMEMBERED_BYTES:
-            self.memory["words"] = grown
-        return grown["ids"].take(rows).cast(pa.large_binary())
+    def _word_ids(self, words: pa.Array) -> pa.RecordBatch:
+        parts = [pa.array([], pa.binary())]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
+            parts.append(pa.array(self._ids_of_each(some), pa.binary()))
+        return pa.record_batch({"ids": pa.concat_arrays(parts)})
 
     def _ids_of_each(self, words: Sequence[str]) -> list[bytes]:
         """Words of a to z alone skip normalising and splitting, if these leave them as they are."""
