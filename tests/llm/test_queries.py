@@ -27,7 +27,9 @@ def corpus_dir(samples, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["duplicate_embeddings", "best_inner_products", "duplicate_texts"])
+@pytest.mark.parametrize(
+    "name", ["duplicate_embeddings", "best_inner_products", "duplicate_texts", "infilled_texts"]
+)
 def test_query_matches_its_statement(spark, corpus_dir, name):
     with duckdb.connect() as connection:
         for file in corpus_dir.iterdir():

@@ -7,8 +7,10 @@ url, html), `embeddings` (vec_id, embedding, label) and `conversations` (conv_id
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripframe.llm.alignment import align_tokenizers
 from tripframe.llm.chats import format_chats
 from tripframe.llm.embedding_duplicates import embedding_duplicates
+from tripframe.llm.infilling import Infilling, fill_in_middle, restore
 from tripframe.llm.inner_products import quantise, top_inner_products
 from tripframe.llm.jaccard_join import Similarity, jaccard_components
 from tripframe.llm.language_model import fit_language_model, score_texts
@@ -18,12 +20,15 @@ from tripframe.llm.quality import fit_quality_model, score_quality
 from tripframe.llm.sanitising import sanitise
 from tripframe.llm.site_templates import extract_main_text
 from tripframe.llm.spans import IDENTIFIERS
-from tripframe.llm.tokenizing import cut_into_pieces, read_tokenizer
+from tripframe.llm.token_counts import count_tokens
+from tripframe.llm.token_links import TokenizerPair
+from tripframe.llm.tokenizing import cut_into_pieces, read_model, read_tokenizer
 from tripframe.sources.tables import read_table
 
 MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Of the five folds, each model leaves out one on which it can be judged.
 QUALITY_FOLD, LANGUAGE_MODEL_FOLD = 0, 1
 
@@ -133,3 +138,49 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are.
+
+    `groups_sha256` is a digest of the aligned ids, or "" for a document without tokens.
+    """
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    tokenizers = TokenizerPair(
+        read_tokenizer(BYTE_TOKENIZER, tokenizer_dir), read_model(PIECE_TOKENIZER, tokenizer_dir)
+    )
+    documents = read_table(spark, data_dir, "documents")
+    aligned = align_tokenizers(documents, tokenizers, store_groups=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut between lines, with digests of its output and of that undone."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle(documents, Infilling(seed=7)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
+) -> DataFrame:
+    """Each document's bytes and byte-level tokens, and whether those are more than `limit`."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(documents, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir)).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+    )
