@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -86,3 +87,43 @@ def test_a_history_is_read_from_its_latest_compaction(spark, tmp_path, rows):
     files = sorted(tmp_path.glob("seen-compacted/batch=5/*.parquet"))
     keys = [row.key for file in files for row in spark.read.parquet(str(file)).collect()]
     assert keys == list("bcdefg")
+
+
+def test_only_the_object_that_wrote_a_batch_can_discard_it(spark, tmp_path, rows):
+    BatchTable(spark, str(tmp_path), SCHEMA).append(rows(("earlier run", 1)))
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    table.discard_own([table.append(rows(("repeat", 1)), 1), table.append(rows(("own", 2)))])
+    assert bag(table.read()) == [("earlier run", 1)]
+
+
+def test_a_long_history_is_stored_and_rewritten_in_proportion_to_its_rows(
+    spark, tmp_path, monkeypatch
+):
+    def new_run():
+        return HistoryTable(spark, f"{tmp_path}/seen", "id bigint", "id", compact_every=2)
+
+    def rows_in(folder):
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    table, rewritten, left_behind = new_run(), {}, 0
+    for batch in range(64):
+        live = 100 * (batch + 1)
+        ids = spark.range(live - 100, live, numPartitions=1)
+        if batch == 24:
+            # The run stops between making a copy and removing the one before it.
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(BatchTable, "discard_own", stop)
+                table.append(ids, batch)
+            table, left_behind = new_run(), rows_in(tmp_path / "seen-compacted")
+        table.append(ids, batch)
+        copies = {copy.name: rows_in(copy) for copy in tmp_path.glob("seen-compacted/batch=*")}
+        rewritten |= copies
+        assert sum(rewritten.values()) <= 3 * live
+        assert rows_in(tmp_path) <= 2 * live + left_behind <= 4 * live
+
+    assert bag(table.read()) == list(range(6400))
+    assert bag(table.read(before=30)) == list(range(3000))
+    assert copies == {"batch=15": 1600, "batch=23": 2400, "batch=53": 5400}

@@ -32,7 +32,7 @@ from tripframe.sources.tables import read_table, stream_table, table_path
 from tripframe.streaming import routes as route_streams
 from tripframe.streaming.harvest import DestinationAnnouncer, RouteIngest
 from tripframe.streaming.quotes import FareDropAlerts, LatestFares
-from tripframe.streaming.routes import RouteLoader
+from tripframe.streaming.routes import PairEmitter, RouteLoader
 
 
 def portions(name, rows, count=3):
@@ -119,6 +119,33 @@ def test_a_stream_runs_through_the_compaction_of_its_table(spark, odd_tables, od
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_LATEST_FARES))
 
 
+@pytest.mark.parametrize("query", ["incremental_ingest", "stream_round_trips"])
+def test_a_stream_replaces_the_copies_of_its_history_and_survives_a_stop(
+    spark, odd_tables, odd_dir, tmp_path, monkeypatch, query
+):
+    landing, out = f"{tmp_path}/landing", f"{tmp_path}/out"
+
+    def new_run():
+        if query == "stream_round_trips":
+            job = PairEmitter(spark, out, compact_every=1)
+            return lambda: job.catch_up(stream_table(spark, landing, "routes"))
+        job = RouteIngest(spark, out, read_table(spark, odd_dir, "quote_responses"), compact_every=1)
+        tables = [stream_table(spark, landing, f"{own}_responses") for own in ("departure", "route")]
+        return lambda: job.catch_up(schedule_responses(*tables))
+
+    first, second, third = deliveries_for(query, odd_tables)
+    write_tables(tmp_path / "landing", first)
+    new_run()()
+    write_tables(tmp_path / "landing", second)
+    run_until_stopped(monkeypatch, new_run())
+    (run := new_run())()
+    write_tables(tmp_path / "landing", third)
+    expected = run_sql(odd_dir, getattr(streams_sql, query.upper()))
+    assert_same_rows(run().select(expected.column_names), expected)
+    history = "legs" if query == "stream_round_trips" else "calls"
+    assert [copy.name for copy in tmp_path.glob(f"out/{history}-compacted/batch=*")] == ["batch=1"]
+
+
 def test_a_destination_is_announced_in_the_batch_that_first_brings_it(spark, tmp_path):
     def deliver(*codes):
         body = schedule_body([flight("STN", code, at(FRIDAY, "18:00")) for code in codes])

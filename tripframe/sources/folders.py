@@ -1,15 +1,19 @@
 """Folder operations through the session's Hadoop file systems, so that any shared store works."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet. Nothing here removes or replaces an entry."""
+    """A folder that need not exist yet. Nothing here replaces an entry."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made: set[str] = set()
 
     def full_path(self) -> str:
         """The path with its file system and from its root, as any other session can use it."""
@@ -33,8 +37,17 @@ class Folder:
         """Create an empty file."""
         self._files.createNewFile(self._to_path(self._path, name))
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is still free."""
-        source, target = self._to_path(self._path, name), self._to_path(self._path, new_name)
-        if self.has(new_name) or not self._files.rename(source, target):
+    def make(self, name: str, write: Callable[[str], None]) -> None:
+        """Have `write` fill an entry with a hidden name, and then give it one that is still free."""
+        pending = f"_pending-{uuid.uuid4().hex}"
+        write(pending)
+        source, target = self._to_path(self._path, pending), self._to_path(self._path, name)
+        if self.has(name) or not self._files.rename(source, target):
             raise OSError(f"cannot rename {source} to {target}")
+        self._made.add(name)
+
+    def remove_if_made(self, name: str) -> None:
+        """Remove an entry that this very object made. Any other stays."""
+        if name in self._made:
+            self._made.remove(name)
+            self._files.delete(self._to_path(self._path, name), True)

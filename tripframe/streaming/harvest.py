@@ -41,7 +41,7 @@ class RouteIngest(OrderedJob):
 
     A trip's responses must not arrive in an earlier batch than those it made before them: its
     departure responses first, each kind by response_id. Every response counts, asked for or not.
-    Each trip's airports and airlines are remembered in tables. `quotes` is a table at rest.
+    Each trip's airports and airlines are remembered in `HistoryTable`s. `quotes` is at rest.
     """
 
     order = _RESPONSE
@@ -52,12 +52,13 @@ class RouteIngest(OrderedJob):
         folder: str,
         quotes: DataFrame,
         settings: HarvestSettings = DEFAULT_HARVEST,
+        compact_every: int = 8,
     ):
         def table(name: str, *parts: StructType) -> BatchTable:
             return BatchTable(spark, f"{folder}/{name}", record(*parts))
 
         def history(name: str, *parts: StructType) -> HistoryTable:
-            return HistoryTable(spark, f"{folder}/{name}", record(*parts), "trip_id")
+            return HistoryTable(spark, f"{folder}/{name}", record(*parts), "trip_id", compact_every)
 
         super().__init__(folder)
         self._quotes, self._settings = quotes, settings
@@ -109,7 +110,8 @@ class RouteIngest(OrderedJob):
 
     def failed_responses(self) -> DataFrame:
         """The responses that gave no list of flights, with their request and `failure`."""
-        return self._calls.read().where(F.col("failure").isNotNull())
+        # The batches stay, while a running stream may replace the history's copy under a reader.
+        return self._calls.read_numbered().where(F.col("failure").isNotNull()).drop("batch")
 
     def quarantine(self) -> DataFrame:
         """The flights that were left out, with their `problems`."""

@@ -43,10 +43,16 @@ class PairEmitter(StreamJob):
     also lets a busy airport's pairs be made by many tasks, which a join of two streams would not.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, search: SearchSettings = DEFAULT_SEARCH):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        search: SearchSettings = DEFAULT_SEARCH,
+        compact_every: int = 8,
+    ):
         super().__init__(folder)
         self._search = search
-        self._legs = HistoryTable(spark, f"{folder}/legs", _LEG, "harvest_id")
+        self._legs = HistoryTable(spark, f"{folder}/legs", _LEG, "harvest_id", compact_every)
         self._pairs = BatchTable(spark, f"{folder}/pairs", _PAIR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
