@@ -1,15 +1,18 @@
 """Keeping routes and search results: lasting tables, merges and views."""
 
 import uuid
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import OUTBOUND
+from tripframe.functions.fares import normalize_fare
 from tripframe.functions.times import wall_clock
 from tripframe.jobs.loading import CurrentRoutes, RouteTable
+from tripframe.jobs.retiring import RouteStore
 from tripframe.jobs.searching import ItineraryTable
 from tripframe.operators.flights import AIRPORT_CODES, FLIGHT_KEYS
 from tripframe.operators.itineraries import find_itineraries, weekend_itineraries
@@ -49,6 +52,27 @@ def upsert_current_routes(
     )
 
 
+def retire_flown_harvests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Sequence[date] = (date(2025, 3, 30), date(2025, 6, 1), date(2025, 6, 1)),
+) -> DataFrame:
+    """Move harvests whose flights have all left from the live table to an archive, day by day.
+
+    A harvest moves whole or not at all, so no round trip is split, and a day that comes again
+    changes nothing. The result is read from both stored tables and has every route once.
+    """
+    store = RouteStore(spark, output_folder(spark, out_dir, "route_store"))
+    store.add(read_table(spark, data_dir, "routes"))
+    for day in days:
+        store.retire(day)
+    fare = normalize_fare("minFare").alias("minFare")
+    return store.everything().select(
+        "route_id", "harvest_id", "place", "retired_on", *AIRPORT_CODES, "departureTime", fare
+    )
+
+
 def search_reloaded_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

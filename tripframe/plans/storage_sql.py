@@ -34,6 +34,18 @@ QUALIFY row_number() OVER (
     ORDER BY fetchedAt DESC, source = 'routes', source_id DESC) = 1
 """
 
+RETIRE_FLOWN_HARVESTS = f"""
+WITH harvests AS (
+    SELECT harvest_id, CASE WHEN max(departureTime) < '2025-03-30' THEN DATE '2025-03-30'
+        WHEN max(departureTime) < '2025-06-01' THEN DATE '2025-06-01' END AS retired_on
+    FROM routes GROUP BY harvest_id
+)
+SELECT route_id, harvest_id, CASE WHEN retired_on IS NULL THEN 'live' ELSE 'archive' END AS place,
+    retired_on, departureAirportFsCode, arrivalAirportFsCode, departureTime,
+    {fare("routes.minFare")} AS minFare
+FROM routes JOIN harvests USING (harvest_id)
+"""
+
 SEARCH_RELOADED_ARCHIVE = f"""
 SELECT harvest_id, flight_id, departureAirportFsCode, arrivalAirportFsCode, arrival_city,
     departureTime, inbound_flight_id, inbound_arrivalAirportFsCode, inbound_departureTime,
