@@ -1,4 +1,4 @@
-"""Strict reading of JSON text.
+"""Strict reading of JSON text, and the keys of an object that no schema declares.
 
 Left to themselves, Spark's JSON functions stop at the end of the first value and keep what they
 could read of a broken one. A cut-off response or two lines glued together must give nothing.
@@ -8,71 +8,123 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripframe.functions.columns import ColumnOrName
-from tripframe.schemas import STRING, record
+from tripframe.functions.columns import ColumnOrName, as_column, let
+from tripframe.schemas import FURTHER_KEYS, STRING, STRINGS, record
 
-_END_MARK = "_end_of_text"
-_OPTIONS = {
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": "trouble",
-}
-# The values of a text's own keys lie two levels down: in the list of elements, and in the element.
-_TOP_LEVEL, _LEAVES = 2, -1
+ASCII_ONLY = {"writeNonAsciiCharacterAsCodePoint": "true"}
 
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_SEAL = "_end_of_text"
 
-def json_object(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
+# Any value can be read as a string: Spark gives a string's content, and the JSON text of all else.
+# To tell the two apart in such a *raw* value, every string value is first given this opening sign.
+_MARK = "'"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_INTO_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}(?=\s*+:))*+")'
+
+
+def json_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """The text read by `schema` if it is exactly one complete JSON object, else null.
 
-    The text is read as the first of two list elements, and is whole only if the reader arrives at
-    the second, which holds the text's hash and so cannot be part of it. `from_json` is fast, but it
+    Of repeated keys the last counts, and a value of the wrong type costs only that value. A struct
+    with the field FURTHER_KEYS gets there all entries whose keys it does not declare.
+
+    The text is read as the middle of three list elements. It is whole only if the reader finds both
+    others, which hold the text's hash and so cannot be part of it. One `from_json` is fast, but it
     cannot tell broken syntax from a value of the wrong type and loses its place at either. The few
-    texts that trouble it take a detour through a variant, which rejects broken syntax and turns a
-    value of the wrong type into null. A variant also rejects repeated keys, so those are dropped
-    first if need be; the last one counts.
+    texts that trouble it are read level by level instead, as all are if further keys are wanted.
 
     The result is a generator of one row per input row. That keeps the optimizer from copying the
     parse into every filter and column that uses it.
     """
-    element = record(schema, **{_END_MARK: STRING}) if isinstance(schema, T.StructType) else schema
-    elements, seal = T.ArrayType(element), F.xxhash64(text).cast("string")
-    ending = F.lit(f',{{"{_END_MARK}":"'), seal, F.lit('"}]}')
-    wrapped = F.concat(F.lit('{"elements":['), text, *ending)
-
-    def parsed_as(shape: T.DataType) -> Column:
-        return F.array(F.from_json(wrapped, record(elements=shape, trouble=STRING), _OPTIONS))
+    seal = F.xxhash64(text).cast("string")
 
-    def rewritten(depth: int) -> Column:
-        untroubled = F.filter(parsed_as(_variants_at(depth, elements)), _is_untroubled)
-        return F.to_json(F.get(untroubled, 0))
+    def between_seals(found: Column, seals: Column) -> Column:
+        return F.when((F.get(seals, 0) == seal) & (F.get(seals, 2) == seal), F.get(found, 1))
 
-    spellings = wrapped, rewritten(_TOP_LEVEL), rewritten(_LEAVES)
-    variant = F.coalesce(*map(F.try_parse_json, spellings))
-    # A variant would cast quoted digits to a number, so numbers pass through it as they are.
-    shape = elements.simpleString().replace(":double", ":variant")
-    careful = F.from_json(F.to_json(F.try_variant_get(variant, "$.elements", shape)), elements)
+    marked = F.regexp_replace(text, f"{_INTO_NEXT_STRING_VALUE}({_REST_OF_STRING})", f"$1{_MARK}$2")
+    listed = F.from_json(_joined("[", seal, ",", marked, ",", seal, "]"), STRINGS, _STRICT)
+    by_levels = F.when(
+        F.rlike(text, F.lit(r"\}\s*+\z")),
+        let(listed, lambda found: _read(between_seals(found, found), schema)),
+    )
+    if FURTHER_KEYS.simpleString() in schema.simpleString():
+        return F.explode(F.array(by_levels))
 
     def trusted(parsed: Column) -> Column:
-        may_be_whole = F.rlike(text, F.lit(r"\}\s*+\z"))
-        return F.when(_is_untroubled(parsed), parsed["elements"]).when(may_be_whole, careful)
+        found = between_seals(parsed["elements"], parsed["elements"][_SEAL]).dropFields(_SEAL)
+        return F.when(parsed["trouble"].isNull(), found).otherwise(by_levels)
+
+    sealing = _joined(f'{{"{_SEAL}":"', seal, '"}')
+    wrapped = _joined('{"elements":[', sealing, ",", as_column(text), ",", sealing, "]}")
+    shape = record(elements=T.ArrayType(record(schema, **{_SEAL: STRING})), trouble=STRING)
+    at_once = F.from_json(wrapped, shape, _STRICT | {"columnNameOfCorruptRecord": "trouble"})
+    return F.explode(F.transform(F.array(at_once), trusted))
+
+
+def _joined(*parts: str | Column) -> Column:
+    return F.concat(*map(F.lit, parts))
+
+
+def _read(raw: Column, shape: T.DataType) -> Column:
+    """A raw value in the given shape, or null if it has another."""
+    if isinstance(shape, T.StructType):
+        return F.when(raw.startswith("{"), _read_object(raw, shape))
+    if isinstance(shape, T.ArrayType):
+        elements = F.transform(F.from_json(raw, STRINGS), lambda own: _read(own, shape.elementType))
+        return F.when(raw.startswith("["), elements)
+    if shape == STRING:
+        return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2))).otherwise(_unmarked(raw))
+    if isinstance(shape, T.DoubleType):
+        return raw.try_cast(shape)
+    return F.try_variant_get(F.try_parse_json(_json_text(raw)), "$", shape.simpleString())
+
+
+def _read_object(raw: Column, shape: T.StructType) -> Column:
+    declared = [field.name for field in shape if field != FURTHER_KEYS]
+
+    def value(values: Column, field: T.StructField) -> Column:
+        if field != FURTHER_KEYS:
+            return _read(values[field.name], field.dataType)
+        entries = F.map_entries(F.from_json(raw, T.MapType(STRING, STRING)))
+        further = F.filter(entries, lambda entry: ~entry["key"].isin(declared))
+        return F.transform(further, lambda own: own.withField("value", _json_text(own["value"])))
+
+    return let(
+        F.from_json(raw, record(**dict.fromkeys(declared, STRING))),
+        lambda values: F.struct(*[value(values, field).alias(field.name) for field in shape]),
+    )
 
-    def whole(found: Column) -> Column:
-        return F.when(F.get(found, 1)[_END_MARK].cast("string") == seal, F.get(found, 0))
 
-    return F.explode(F.transform(F.transform(parsed_as(elements), trusted), whole))
+def _unmarked(raw: Column) -> Column:
+    return F.regexp_replace(raw, f"{_INTO_NEXT_STRING_VALUE}{_MARK}({_REST_OF_STRING})", "$1$2")
 
 
-def _is_untroubled(parsed: Column) -> Column:
-    return parsed["trouble"].isNull()
+def _json_text(raw: Column) -> Column:
+    quoted = F.when(raw.startswith(_MARK), _quoted(F.substr(raw, F.lit(2))))
+    return F.coalesce(quoted, _unmarked(raw), F.lit("null"))
 
 
-def _variants_at(depth: int, shape: T.DataType) -> T.DataType:
-    """The type with a variant, which takes any value, for all that lies so deep or is a leaf."""
-    if depth and isinstance(shape, T.StructType):
-        return record(**{own.name: _variants_at(depth - 1, own.dataType) for own in shape})
-    if depth and isinstance(shape, T.ArrayType):
-        return T.ArrayType(_variants_at(depth - 1, shape.elementType))
-    return T.VariantType()
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text), ASCII_ONLY), F.lit("[]"))
+
+
+def with_entries(text: Column, entries: Column) -> Column:
+    """The JSON text of an object that has some key, with entries like FURTHER_KEYS added by key.
+
+    Of entries with the same key the last is written.
+    """
+
+    def written(by_key: Column) -> Column:
+        last = F.filter(by_key, lambda own, i: ~F.get(by_key, i + 1)["key"].eqNullSafe(own["key"]))
+        texts = F.transform(last, lambda own: _joined(",", _quoted(own["key"]), ":", own["value"]))
+        return F.array_join(texts, "")
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place, entry["value"].alias("value"))
+
+    added = let(F.sort_array(F.transform(entries, numbered)), written)
+    return _joined(F.regexp_replace(text, r"\}\z", ""), added, "}")
 
 
 def json_number(value: Column) -> Column:
@@ -80,13 +132,18 @@ def json_number(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def json_type(variant_schema: Column) -> Column:
-    """The JSON name for the type that `schema_of_variant` reports."""
+def json_type(text: Column) -> Column:
+    """The name of the type that a value's JSON text has."""
     return (
-        F.when(variant_schema == "STRING", "string")
-        .when(variant_schema == "BOOLEAN", "boolean")
-        .when(variant_schema == "VOID", "null")
-        .when(variant_schema.startswith("ARRAY"), "array")
-        .when(variant_schema.startswith("OBJECT"), "object")
+        F.when(text.startswith('"'), "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text == "null", "null")
+        .when(text.startswith("["), "array")
+        .when(text.startswith("{"), "object")
         .otherwise("number")
     )
+
+
+def json_content(text: Column) -> Column:
+    """From a value's JSON text: the decoded text of a string, and the JSON text of all else."""
+    return F.get(F.from_json(_joined("[", text, "]"), STRINGS), 0)

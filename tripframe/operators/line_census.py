@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tripframe.functions.documents import json_object, json_type
+from tripframe.functions.documents import json_content, json_object, json_type
 from tripframe.scaling.workspace import materialize
+from tripframe.schemas import EVERY_KEY, INT, LONG, STRING, TABLES, record
 
-_ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
+_ROUTE_NAME = record(trip_id=LONG, direction=STRING, response_id=LONG, pos=INT)
 
 
 def key_census(lines: DataFrame) -> DataFrame:
@@ -15,12 +15,11 @@ def key_census(lines: DataFrame) -> DataFrame:
 
     A file's lines come in few shapes, so they are counted per shape before being split into keys.
     """
-    types = F.transform(F.map_values("document"), lambda value: F.schema_of_variant(value))
     shapes = materialize(
-        lines.withColumn("document", json_object("line_text", _ANY_OBJECT))
+        lines.withColumn("document", json_object("line_text", EVERY_KEY))
         .where(F.col("document").isNotNull())
-        .withColumn("json_key", F.map_keys("document"))
-        .withColumn("json_type", F.transform(types, json_type))
+        .withColumn("json_key", F.col("document.further_keys.key"))
+        .withColumn("json_type", F.transform("document.further_keys.value", json_type))
         .groupBy("file_id", "json_key", "json_type")
         .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
     )
@@ -36,3 +35,21 @@ def key_census(lines: DataFrame) -> DataFrame:
         )
         .withColumn("share", F.col("line_count") / all_lines)
     )
+
+
+def further_values(lines: DataFrame) -> DataFrame:
+    """One row per harvested route and `json_key` that is no usual column and is not null.
+
+    It has the route's ids, the `json_type`, a number's `number_value`, and the `text_value` of a
+    string or a boolean. A line that is not one whole object gives no rows.
+    """
+    schema, value, kind = record(_ROUTE_NAME, EVERY_KEY), F.col("value"), F.col("json_type")
+    documents = lines.select(json_object("line_text", schema).alias("document")).select("document.*")
+    return (
+        documents.select(*_ROUTE_NAME.names, F.inline("further_keys").alias("json_key", "value"))
+        .where(~F.col("json_key").isin(TABLES["routes"].names) & (value != "null"))
+        .withColumn("json_type", json_type(value))
+        .withColumn("number_value", F.when(kind == "number", value.cast("double")))
+        .withColumn("text_value", F.when(kind.isin("string", "boolean"), json_content(value)))
+        .drop("value")
+    )

@@ -57,6 +57,10 @@ AIRPORT_DETAILS = record(
 AIRPORT = record(record(fs=STRING), AIRPORT_DETAILS)
 AIRLINE = record(fs=STRING, name=STRING)
 
+# The entries of a JSON object whose keys its schema does not declare, each value as JSON text.
+EVERY_KEY = record(further_keys=T.ArrayType(record(key=STRING, value=STRING)))
+(FURTHER_KEYS,) = EVERY_KEY
+
 # The columns that harvesting and loading put beside the keys of a record, in lower case.
 _BESIDE_DESCRIPTIONS = frozenset({"trip_id", "call", "pos"})
 _BESIDE_FLIGHTS = _BESIDE_DESCRIPTIONS | frozenset(
@@ -70,7 +74,8 @@ _BESIDE_FLIGHTS = _BESIDE_DESCRIPTIONS | frozenset(
 class RecordSchemas:
     """The keys that are read from flights, airports and airlines.
 
-    Use `with_further_keys` to carry more of the service's keys through a harvest and a load.
+    `with_further_keys` carries more of the service's keys through a harvest and a load as typed
+    columns, and `with_every_key` all the others too.
     """
 
     flight: T.StructType = FLIGHT
@@ -97,6 +102,13 @@ class RecordSchemas:
             extended[kind] = record(usual, T.StructType(added))
         return replace(self, **extended)
 
+    def with_every_key(self) -> "RecordSchemas":
+        """Also keep the keys that nobody names, whatever their values, in lists of FURTHER_KEYS.
+
+        Result files get them as keys of their own, and a loaded table in one such list per route.
+        """
+        return self.with_further_keys(flight=EVERY_KEY, airport=EVERY_KEY, airline=EVERY_KEY)
+
     @property
     def route(self) -> T.StructType:
         """A flight with its fare, direction, both airports, its airline and the fetch time."""
