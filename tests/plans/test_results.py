@@ -34,6 +34,7 @@ ADAPTIVE = [
     "fill_fares_as_of",
     "flight_id_collisions",
     "flights_without_return",
+    "harvest_every_key",
     "harvest_routes",
     "incremental_ingest",
     "nearby_cheaper_airports",
@@ -41,6 +42,7 @@ ADAPTIVE = [
     "open_jaw_itineraries",
     "outage_streaks",
     "reachable_returns",
+    "retire_flown_harvests",
     "schedule_changes",
     "stream_fare_drop_alerts",
     "stream_round_trips",

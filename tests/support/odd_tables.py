@@ -7,7 +7,9 @@ one trip, harvest or file, and the main weekend is the one on which London's clo
 
 import json
 import random
+import zlib
 from datetime import date, datetime, timedelta
+from itertools import chain
 
 from tests.support.rows import (
     airline,
@@ -54,6 +56,14 @@ _BAD_TIMES = [
     "2025-03-28T19:05:00.0000000",
     "2025-03-28T19:05:00.000Z",
 ]
+# Keys that no schema declares: of every type, and with names that clash with others in every way.
+_FURTHER_KEYS = [
+    {},
+    {"gate": 'B"7 é\n', "Name": "", "a.b `c`": -0.5},
+    {"gate": 7, "arrival_gate": "of the flight", "Stops": [1, {"x": None}]},
+    {"gate": None, "carrier_gate": True, "further_keys": {"key": "'"}},
+    {"gate": "[7]", "pos": 99, "minFare": 1, "route_id": 5, "departure_name": "lost", "": False},
+]
 _TRIP_DATES = [
     ("2025-03-28", "2025-03-30"),
     ("2025-3-28", "2025-3-30"),
@@ -146,6 +156,8 @@ class _Maker(random.Random):
         airports = self.mostly([self.airport(code) for code in codes], [], share=0.05)
         airlines = [self.airline(code) for code in _CARRIERS]
         document = json.loads(schedule_body(flights, airports, self.mostly(airlines, [])))
+        for entry in chain(document["scheduledFlights"], *document["appendix"].values()):
+            entry |= _FURTHER_KEYS[zlib.crc32(str(entry).encode()) % len(_FURTHER_KEYS)]
         odd = [{"scheduledFlights": None}, {"scheduledFlights": {}}, {"appendix": {}}, {"more": 1}]
         return self.damaged(json.dumps(document | self.mostly({}, *odd)), share=0.2)
 

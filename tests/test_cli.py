@@ -69,6 +69,18 @@ def test_further_keys_last_through_harvest_load_and_repricing(
         run(f"load {tmp_path}/out/routes {tmp_path}/table --flight-keys 'pos int'")
 
 
+def test_unnamed_keys_last_from_the_services_into_the_archive(spark, run, tmp_path, services_on_disk):
+    folders, scope = f"--data {tmp_path}/data --out {tmp_path}/out", "--homes STN --hours 18 18"
+    run(f"harvest {folders} --live --dates 2025-06-13 2025-06-15 {scope} --every-key")
+    run(f"load {tmp_path}/out/routes {tmp_path}/table --every-key")
+    retire = f"retire {tmp_path}/store --add {tmp_path}/table --every-key --before"
+    assert "2 routes are live and 0 archived" in run(f"{retire} 2025-06-15")
+    assert "AMS City" in run(f"search {tmp_path}/store --store")
+    assert "0 routes are live and 2 archived" in run(f"{retire} 2025-06-16")
+    archived = spark.read.parquet(f"{tmp_path}/store/archive").where("direction = 'outbound'")
+    assert dict(archived.first().further_keys)["arrival_elevationFeet"] == "-11"
+
+
 def test_dates_choose_the_stored_trips_however_they_were_typed(spark, run, odd_dir, tmp_path):
     run(f"harvest --data {odd_dir} --out {tmp_path} --dates 2025-3-28 2025-03-30")
     assert set(bag(spark.read.parquet(f"{tmp_path}/destinations"), "trip_id")) == {1, 2}

@@ -5,6 +5,7 @@ import inspect
 import json
 import os
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tripframe.config import (
 from tripframe.jobs.harvesting import harvest_live, harvest_trips, routes_folder
 from tripframe.jobs.landing import Landing
 from tripframe.jobs.repricing import reprice
+from tripframe.jobs.retiring import RouteStore
 from tripframe.jobs.searching import ItineraryTable
 from tripframe.operators.itineraries import weekend_itineraries
 from tripframe.operators.trips import invalid_dates, one_trip, trips_on
@@ -65,9 +67,10 @@ def _records(args: argparse.Namespace) -> RecordSchemas:
     given = {kind: getattr(args, f"{kind}_keys") for kind in _RECORD_KINDS}
     try:
         further = {kind: StructType.fromDDL(keys) for kind, keys in given.items() if keys}
-        return RecordSchemas().with_further_keys(**further)
+        records = RecordSchemas().with_further_keys(**further)
     except (ParseException, ValueError) as error:
         raise SystemExit(str(error)) from error
+    return records.with_every_key() if args.every_key else records
 
 
 def _service(name: str, args: argparse.Namespace) -> Service:
@@ -121,11 +124,25 @@ def _reprice(args: argparse.Namespace) -> None:
     print(f"{failed.count()} requests failed")
 
 
+def _retire(args: argparse.Namespace) -> None:
+    spark = build_session()
+    store = RouteStore(spark, args.store, _records(args))
+    if args.add:
+        store.add(RouteLoader(spark, args.add, _records(args)).result())
+    print(f"{store.retire(args.before)} harvests retired")
+    print(f"{store.live().count()} routes are live and {store.archive().count()} archived")
+    for folder in store.outdated_folders():
+        print(f"no longer read: {folder}")
+
+
 def _search(args: argparse.Namespace) -> None:
     if (args.view or args.new) and not args.append_to:
         raise SystemExit("--view and --new need an itinerary table: add --append-to")
     spark = build_session()
-    routes = RouteLoader(spark, args.table).result()
+    if args.store:
+        routes = RouteStore(spark, args.table).live()
+    else:
+        routes = RouteLoader(spark, args.table).result()
     if args.harvests:
         routes = routes.where(F.col("harvest_id").isin(args.harvests))
     if args.priced:
@@ -184,6 +201,7 @@ def _add_further_keys(command: argparse.ArgumentParser) -> None:
     for kind in _RECORD_KINDS:
         usage = f"further {kind} keys to keep, such as 'rating double, active boolean'"
         command.add_argument(f"--{kind}-keys", metavar="KEYS", help=usage)
+    command.add_argument("--every-key", action="store_true", help="keep all unnamed keys as well")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -224,9 +242,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_calling(repricing)
     _add_further_keys(repricing)
 
+    retire = commands.add_parser("retire", help="move flown harvests to an archive")
+    retire.set_defaults(run=_retire)
+    retire.add_argument("store", help="the folder of the live routes and their archive")
+    retire.add_argument("--before", required=True, type=date.fromisoformat, metavar="DATE")
+    retire.add_argument("--add", metavar="TABLE", help="first take in a route table's new routes")
+    _add_further_keys(retire)
+
     search = commands.add_parser("search", help="search a route table for weekend trips")
     search.set_defaults(run=_search)
     search.add_argument("table", help="the folder of the route table")
+    search.add_argument("--store", action="store_true", help="the folder is one that retire keeps")
     search.add_argument("--append-to", metavar="FOLDER", help="an itinerary table")
     search.add_argument("--new", action="store_true", help="skip the harvests that it already has")
     search.add_argument("--view", metavar="NAME", help="a catalog view of it for the next 48 hours")

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.config import INBOUND, OUTBOUND, HarvestSettings
-from tripframe.jobs.harvesting import harvest_and_load, harvest_trips
+from tripframe.jobs.harvesting import harvest_and_load, harvest_trips, routes_folder
 from tripframe.jobs.searching import trips_to_itineraries
 from tripframe.operators import requests
 from tripframe.operators.destinations import distinct_destinations
 from tripframe.operators.flights import AIRPORT_CODES, FLIGHT_KEYS, FLIGHT_TIMES
 from tripframe.operators.harvest import ROUTE_ORIGIN, harvest
+from tripframe.operators.line_census import further_values
 from tripframe.operators.trips import invalid_dates
 from tripframe.scaling.workspace import output_folder
 from tripframe.schemas import (
@@ -33,6 +34,7 @@ from tripframe.sources.responses import (
     RequestKind,
     read_landed,
 )
+from tripframe.sources.route_files import read_lines
 from tripframe.sources.tables import read_table
 
 ROUTE_COLUMNS = (
@@ -155,6 +157,19 @@ def keep_extra_service_keys(
     )
 
 
+def harvest_every_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Harvest routes with every key that the services send, and list the unusual keys' values.
+
+    Nobody names the keys, so nothing is lost when a service changes its records. The rows are read
+    back from the folder of result files, where arrays and objects are kept whole.
+    """
+    folder = output_folder(spark, out_dir, "every_key")
+    settings = HarvestSettings(records=RecordSchemas().with_every_key())
+    trips, landed = read_table(spark, data_dir, "trips"), read_landed(spark, data_dir)
+    harvest_trips(trips, landed, folder, settings)
+    return further_values(read_lines(spark, routes_folder(folder)))
+
+
 def resume_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The requests that each trip still has to make, written with their URLs as a work list.
 

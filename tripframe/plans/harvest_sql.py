@@ -15,6 +15,7 @@ from tripframe.plans.shared_sql import (
     number,
     yes_no,
 )
+from tripframe.schemas import TABLES
 
 _TURNS = f"""{ANSWERS}, {QUOTES}, turns AS (
     SELECT trip_id, direction, source, response_id,
@@ -89,6 +90,37 @@ JOIN airport_keys a ON a.trip_id = h.trip_id AND a.fs = arrivalAirportFsCode
 JOIN airline_keys c ON c.trip_id = h.trip_id AND c.fs = carrierFsCode
 """
 
+HARVEST_EVERY_KEY = f"""
+WITH {_HARVESTED}, described AS (
+    SELECT k.trip_id, fs, unnest(['departure_', 'arrival_']) AS prefix, airports[pos + 1] AS record
+    FROM known_airports k JOIN schedules USING (source, response_id)
+    UNION ALL
+    SELECT k.trip_id, fs, 'carrier_', airlines[pos + 1]
+    FROM known_airlines k JOIN schedules USING (source, response_id)
+), parts AS (
+    SELECT h.trip_id, direction, response_id, pos, '' AS prefix, listed[pos + 1] AS record
+    FROM harvested h JOIN turns USING (direction, response_id)
+    JOIN schedules USING (source, response_id)
+    UNION ALL
+    SELECT h.trip_id, direction, response_id, pos, prefix, record
+    FROM harvested h JOIN described d ON d.trip_id = h.trip_id AND fs = CASE prefix
+        WHEN 'departure_' THEN departureAirportFsCode WHEN 'arrival_' THEN arrivalAirportFsCode
+        ELSE carrierFsCode END
+), entries AS (
+    SELECT trip_id, direction, response_id, pos, prefix || key AS json_key, value
+    FROM (SELECT *, unnest(map_entries(record::MAP(VARCHAR, JSON)), max_depth := 2) FROM parts)
+    QUALIFY row_number() OVER (
+        PARTITION BY direction, response_id, pos, json_key ORDER BY prefix DESC) = 1
+)
+SELECT * EXCLUDE (value),
+    CASE json_type(value) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type,
+    {number("value")} AS number_value,
+    CASE WHEN json_type(value) IN ('VARCHAR', 'BOOLEAN') THEN value ->> '$' END AS text_value
+FROM entries WHERE json_type(value) <> 'NULL'
+    AND json_key NOT IN {("trip_id", "response_id", "pos", *TABLES["routes"].names)}
+"""
+
 HARVEST_STOPS = f"""
 WITH {_TURNS}, {JUDGED_FLIGHTS}, stops AS (
     SELECT *, count(*) OVER (PARTITION BY trip_id) AS bad_flights
