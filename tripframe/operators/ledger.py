@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.config import DEFAULT_HARVEST, HarvestSettings
+from tripframe.config import DEFAULT_HARVEST, INBOUND, OUTBOUND, HarvestSettings
+from tripframe.operators.enrich import tag_direction
 from tripframe.operators.harvest import (
     call_place,
     first_bad_flights,
@@ -11,7 +12,7 @@ from tripframe.operators.harvest import (
     unpriced_flights,
 )
 from tripframe.operators.requests import url_of
-from tripframe.scaling.joins import attach, summary_lookup
+from tripframe.scaling.joins import Lookup, attach, summary_lookup
 from tripframe.sources.responses import DEPARTURES, QUOTE, ROUTE_SCHEDULE, Landed, RequestKind
 
 
@@ -50,3 +51,16 @@ def call_ledger(
         .withColumn("outcome", F.when(is_the_stop, "stopped").otherwise(F.col("outcome")))
     )
     return schedules.select(*columns).union(entries(QUOTE).select(*columns))
+
+
+def with_request_url(
+    routes: DataFrame, landed: Landed, settings: HarvestSettings = DEFAULT_HARVEST
+) -> DataFrame:
+    """Add to harvested routes the `url` of the schedule request whose answer listed them."""
+
+    def addresses(kind: RequestKind, direction: str) -> DataFrame:
+        asked = landed.of(kind).select("response_id", url_of(kind, settings).alias("url"))
+        return tag_direction(asked, direction)
+
+    urls = addresses(DEPARTURES, OUTBOUND).union(addresses(ROUTE_SCHEDULE, INBOUND)).distinct()
+    return attach(routes, Lookup(urls, ["direction", "response_id"]))
