@@ -1,6 +1,8 @@
 """All pages and addresses here are made up for the tests."""
 
+import random
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.support import prose, with_clashing_columns
 from tripframe.llm import queries
 from tripframe.llm.html_outline import outline
-from tripframe.llm.site_templates import extract_main_text, find_templates
+from tripframe.llm.site_templates import Recurrence, extract_main_text, find_templates
 
 PAGE = "page_id long, url string, html string"
 SOUP = "< </ > p a li td nav article svg form h1 br x &# = ' -- !".split()
@@ -67,6 +69,52 @@ def test_a_story_split_over_sections_is_kept_whole(opening):
     assert outline(html).text_without(set()) == f"T\n{first}\nU\n{second}"
 
 
+STORY = "<h1>T</h1><p>story</p>"
+
+
+@pytest.mark.parametrize("comments", [0, 1, 80])
+@pytest.mark.parametrize("wrapper", ["form", 'div class="with-sidebar"', 'div id="sidebar-wrap"'])
+@pytest.mark.parametrize(
+    "story",
+    [STORY, f"<main><article>{STORY}</article></main>", "<article><h2>T</h2><p>story</article>"],
+)
+def test_no_number_of_comments_outweighs_a_wrapped_story(story, wrapper, comments):
+    said = '<div class="comments">' + "<p>a comment that is longer than the story" * comments
+    html = f"<{wrapper}>{story}</{wrapper.split()[0]}>{said}"
+    assert outline(html).blocks == ["T", "story"]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article class="post category-social"><h2>T</h2><p>story</p></article>',
+        '<p>motto</p><article class="post social-media"><h2>T</h2><p>story</p></article>',
+        '<h1>T</h1><article class="post has-comments"><p>story</p></article>',
+        '<h1>T</h1><article class="post comments-open"><p>story</p></article>',
+        '<div class="layout-sidebar"><h2>T</h2><p>story</p><form><p>Search</form></div>',
+        f'<div class="sidebar"><article>{STORY}</article></div>',
+        f'<div class="site-header"><h1>Site</h1><p>motto</p></div>{STORY}',
+        f"<main>{STORY}</main><article>Other story</article>",
+        f"<article><h2>Other story</h2><p>teaser</p></article><main>{STORY}</main>",
+        f'<main>{STORY}<article><h2><a href="/2">Other story</a></h2><p>teaser</article></main>',
+        f'<div>{STORY}</div><article><a href="/2">Other story</a></article>',
+        f'<article>{STORY}</article><article class="related-post"><p>Other story</article>',
+        f'{STORY}<div class="comments-area"><article><p>first!</article></div>',
+        f"<article>{STORY}<section><h2>3 Comments</h2><article>first!</article></section></article>",
+        f"<article>{STORY}<section><h2>Comments</h2><article>first!</article>Log in</section>",
+        f"<article>{STORY}<h2>Comments</h2><article>first!</article><article>second</article>",
+        f"<article>{STORY}<div><h3>Comments (1)</h3><p>first!</p></div></article>",
+    ],
+)
+def test_names_teasers_and_comments_leave_exactly_the_story(html):
+    assert outline(html).blocks == ["T", "story"]
+
+
+def test_linked_headings_of_the_main_part_stay():
+    html = f'<main>{STORY}<h2><a href="#a">Part one</a></h2><p>more</p><p><a href="/">Home</a>'
+    assert outline(html).blocks == ["T", "story", "Part one", "more"]
+
+
 def test_huge_and_deep_pages_are_read_whole():
     assert outline("<div>" * 100_000 + "a" + "</p>" * 100_000).blocks == ["a"]
     assert outline("<p><b>a<br>" * 50_000 + "<a <" * 50_000).blocks == ["a"] * 50_000
@@ -112,7 +160,7 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, any_limits):
 def test_an_article_loses_only_what_nearly_all_articles_have(spark):
     def page(number):
         catchphrase = "<p>As I always say</p>" * (number % 2)
-        return f"<article><p>{number}</p>{catchphrase}<div>Tell a friend</div></article>"
+        return f"<article><h1>{number}</h1>{catchphrase}<div>Tell a friend</div></article>"
 
     pages = spark.createDataFrame([(i, "https://a.example/", page(i)) for i in range(10)], PAGE)
     later = spark.createDataFrame([(1, "https://a.example/new", page(11))], PAGE)
@@ -120,6 +168,59 @@ def test_an_article_loses_only_what_nearly_all_articles_have(spark):
     assert texts_of(extract_main_text(later, find_templates(pages))) == ["11\nAs I always say"]
 
 
+def test_the_versions_of_a_story_do_not_make_it_template(spark):
+    cases = [("a", unmarked_page(story(i)), story(i)) for i in range(1, 8)]
+    for i in range(3):
+        version = [*story(0), f"Updated {i}"]
+        cases.append(("a", unmarked_page(version), version))
+    for i in range(6):
+        version = [*story(0), f"Views {i}"]
+        cases.append(("b", "<article><p>" + "<p>".join(version), version))
+        edited = ["T", *story(0), " ".join(prose(50 + i, 40))]
+        cases.append(("c", "<article><h1>T</h1><p>" + "<p>".join(edited[1:]), edited))
+    rows = [(i, f"https://{host}.example/{i}", html) for i, (host, html, _) in enumerate(cases)]
+    extracted = extract_main_text(spark.createDataFrame(rows, PAGE))
+    assert texts_of(extracted) == ["\n".join(blocks) for _, _, blocks in cases]
+
+
+def test_templates_are_those_of_a_plain_count_of_subtrees(spark):
+    draw = random.Random(0)
+
+    def random_tree(depth):
+        if depth == 0 or draw.random() < 0.3:
+            return " ".join(prose(draw.getrandbits(40), 2))
+        return tuple(random_tree(depth - 1) for _ in range(draw.randint(2, 3)))
+
+    def html_of(tree):
+        return f"<p>{tree}</p>" if type(tree) is str else f"<div>{''.join(map(html_of, tree))}</div>"
+
+    def subtrees_of(tree):
+        return {tree} if type(tree) is str else {tree}.union(*map(subtrees_of, tree))
+
+    def blocks_of(tree, template):
+        if tree in template or type(tree) is str:
+            return [] if tree in template else [tree]
+        return [block for child in tree for block in blocks_of(child, template)]
+
+    boxes, rows, sizes, texts = [random_tree(3) for _ in range(12)], [], {}, []
+    for host, count in [("a.example", 2), ("b.example", 9), ("c.example", 30), ("d.example", 61)]:
+        shares, trees = [draw.random() * 0.7 for _ in boxes], []
+        for _ in range(count):
+            children = [box for box, share in zip(boxes, shares) if draw.random() < share]
+            children += story(draw.getrandbits(40))
+            trees.append(tuple(draw.sample(children, len(children))))
+        counts = Counter(subtree for tree in trees for subtree in subtrees_of(tree))
+        template = {subtree for subtree, pages in counts.items() if pages >= max(3, count * 0.3)}
+        rows += [(f"https://{host}/", html_of(tree)) for tree in trees]
+        texts += ["\n".join(blocks_of(tree, template)) for tree in trees]
+        sizes |= {host: len(template)} if template else {}
+
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], PAGE)
+    templates = find_templates(pages, in_layouts=Recurrence(pages=100, share=1))
+    assert {row.host: len(row.template) for row in templates.collect()} == sizes and len(sizes) == 3
+    assert texts_of(extract_main_text(pages, templates)) == texts
+
+
 def test_each_layout_of_a_host_loses_its_own_template(spark, any_limits):
     cases = []
     for i in range(32):

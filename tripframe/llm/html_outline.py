@@ -5,19 +5,20 @@ midway. It keeps no tree and does not recurse, so any depth of nesting is fine.
 """
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
+from tripframe.llm.page_story import HEADINGS, Block, Kind, Page, Part, coverage
+
 # Element names by their part in the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK = HEADINGS | frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section"
@@ -45,6 +46,10 @@ _FURNITURE_WORDS = frozenset(
     " navbar navigation newsletter notice pagination popup promo related replies share sidebar"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+# These name a box even as fragments: a site's header holds an h1 just as a page's wrapper does.
+_HEADER_WORDS = frozenset("banner header masthead navbar".split())
+# A name that opens with one of these says what an element has or is about, and not what it is.
+_ATTRIBUTE_WORDS = frozenset("category has no show tag topic with without".split())
 # Whole headings by which a box says the same to its readers, perhaps with a count.
 _FURNITURE_HEADING = re.compile(
     r"[\W\d]*+(?:(?:readers?'? |user |latest |recent )?comments?|replies|leave a (?:comment|reply)"
@@ -52,6 +57,8 @@ _FURNITURE_HEADING = re.compile(
     r"|you (?:may|might) also like|advertisements?|sponsored(?: content| links)?)[\W\d]*+",
     re.IGNORECASE,
 )
+# A bare "Comments" or "4. Comments" within an article may be a section by its author.
+_SECTION_HEADING = re.compile(r"(?:[\d.]++(?<=\.) )?\w+")
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"
@@ -95,16 +102,16 @@ class Outline(NamedTuple):
 
 def text_outside(blocks: list[str], subtrees: list[Subtree]) -> str:
     """The blocks that none of the subtrees holds, one per line."""
-    gone = _coverage([(first, end) for _, first, end in subtrees], len(blocks))
+    gone = coverage(subtrees, len(blocks))
     return "\n".join(block for block, is_gone in zip(blocks, gone) if not is_gone)
 
 
 def outline(html: str | None) -> Outline:
     """The page without scripts, styles and what its markup declares to be furniture.
 
-    If the page marks articles, or else a main part, only these are left. Outside articles, a box
-    that opens with a heading such as "3 Comments" is furniture too. A subtree's digest covers the
-    names of its block elements and their texts, but no attributes.
+    `Page.story` says what is left. A box that opens with a heading such as "3 Comments" is furniture
+    too. A subtree's digest covers the names of its block elements and their texts, but no
+    attributes.
     """
     reader = _Reader()
     for name, is_end, content in _tokens(html or ""):
@@ -132,47 +139,40 @@ def _tokens(html: str) -> Iterator[tuple[str | None, bool, str]]:
     yield None, False, html[position:]
 
 
-def _coverage(ranges: list[tuple[int, int]], count: int) -> list[bool]:
-    """Whether each of `count` places lies in one of the ranges."""
-    changes = [0] * (count + 1)
-    for first, end in ranges:
-        changes[first] += 1
-        changes[end] -= 1
-    return [depth > 0 for depth in accumulate(changes[:count])]
-
-
 def _attributes(text: str) -> dict[str, str]:
     return {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(text)}
 
 
-def _declared_part(name: str, attribute_text: str, in_article: bool) -> str | None:
-    """What the markup says an element is: "furniture", "article", "main" or nothing."""
-    words, attributes = set(), {}
-    if attribute_text:
-        attributes = _attributes(attribute_text)
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-            return "furniture"
-    if name == "main" or attributes.get("role") == "main":
-        return "main"
+def _declared_kinds(name: str, attribute_text: str, in_article: bool) -> list[Kind]:
+    """What an element's tag and attributes say that it is."""
+    attributes = _attributes(attribute_text) if attribute_text else {}
+    if attributes and ("hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))):
+        return [Kind.FURNITURE]
+    if "main" in (name, attributes.get("role")):
+        return [Kind.MAIN]
+    # An article's own header holds its headline.
+    exempt = {"header"} if in_article else set()
+    if name in _FURNITURE and name != "form" and name not in exempt:
+        return [Kind.FURNITURE]
+    kinds = [Kind.ARTICLE] if "article" in (name, attributes.get("role")) else []
+    if name == "form":
+        kinds.append(Kind.HINTED)
     if attributes and name in _BLOCK and name not in HEADINGS and name not in ("html", "body"):
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
-    if name in _FURNITURE:
-        words.add(name)
-    if in_article:
-        # An article's own header holds its headline.
-        words.discard("header")
-    if words:
-        return "furniture"
-    return "article" if name == "article" or attributes.get("role") == "article" else None
+        for given in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+            words = [word.lower() for word in _NAME_WORD.findall(given)]
+            telling = _FURNITURE_WORDS.intersection(words) - exempt
+            if telling and words[0] not in _ATTRIBUTE_WORDS:
+                is_named = telling.issuperset(words) or telling & _HEADER_WORDS
+                kinds.append(Kind.NAMED if is_named else Kind.HINTED)
+    return kinds
 
 
 @dataclass
 class _Element:
     name: str
-    part: str | None
+    kinds: list[Kind]
     first_block: int
-    landmarks_before: int
+    titles_before: int
     path: int = 0
     children: list[bytes] = field(default_factory=list)
 
@@ -181,23 +181,22 @@ class _Reader:
     """Follows the open elements through a page, and notes which blocks each of them held."""
 
     def __init__(self) -> None:
-        self.open = [_Element("", None, 0, 0)]
+        self.open = [_Element("", [], 0, 0)]
         self.open_blocks = self.open.copy()
         self.open_names = Counter({"": 1})
         self.muted = 0
-        self.landmarks = 0
+        self.titles = 0
         self.pending: list[str] = []
         self.pending_is_links = True
-        self.blocks: list[str] = []
-        self.tags: list[str] = []
+        self.blocks: list[Block] = []
         self.paths: set[int] = set()
         self.language = ""
-        self.is_links: list[bool] = []
-        self.box_headings: set[int] = set()
+        # The headings that announce furniture, and whether each leaves no doubt of it.
+        self.box_headings: dict[int, bool] = {}
+        # The end of the last article that stood within another and under such a heading.
+        self.end_of_replies = -1
         self.subtrees: list[Subtree] = []
-        self.parts: dict[str, list[tuple[int, int]]] = {
-            part: [] for part in ("furniture", "wrapper", "article", "main")
-        }
+        self.parts: list[Part] = []
 
     def text(self, raw: str) -> None:
         if not self.muted:
@@ -220,19 +219,19 @@ class _Reader:
         if name in _VOID or (name not in _BLOCK and name != "a" and attribute_text.endswith("/")):
             return
         in_article = self.open_names["article"] + self.open_names["main"] > 0
-        part = _declared_part(name, attribute_text, in_article)
+        kinds = _declared_kinds(name, attribute_text, in_article)
         path = self.open[-1].path
         if name in _CONTAINERS and not self.open_names["article"]:
             path = xxh3_64_intdigest(name.encode(), path)
             self.paths.add(path)
-        element = _Element(name, part, len(self.blocks), self.landmarks, path)
-        self.landmarks += name == "h1" or part == "main"
+        element = _Element(name, kinds, len(self.blocks), self.titles, path)
+        self.titles += name == "h1"
         self.open.append(element)
         self.open_names[name] += 1
         if name in _BLOCK:
             self.open_blocks.append(element)
         else:
-            self.muted += part == "furniture"
+            self.muted += Kind.FURNITURE in kinds
 
     def end(self, name: str) -> None:
         if not self.open_names[name]:
@@ -245,56 +244,32 @@ class _Reader:
         while len(self.open) > 1:
             self._close_innermost()
         self._end_block()
-        kept, is_article = self._main_blocks()
-        place = list(accumulate(kept, initial=0))
-        subtrees = [
-            Subtree(digest, place[first], place[end])
+        kept, is_article = Page(self.blocks, self.parts).story()
+        moved = (
+            Subtree(digest, bisect_left(kept, first), bisect_left(kept, end))
             for digest, first, end in self.subtrees
-            if place[first] < place[end]
-        ]
-        blocks = [block for block, is_kept in zip(self.blocks, kept) if is_kept]
-        tags = [tag for tag, is_kept in zip(self.tags, kept) if is_kept]
-        return Outline(blocks, subtrees, is_article, sum(self.paths), self.language, tags)
-
-    def _main_blocks(self) -> tuple[list[bool], bool]:
-        count = len(self.blocks)
-        chars = list(accumulate(map(len, self.blocks), initial=0))
-        # A form or a "with-sidebar" around the headline and most of the text is the page itself.
-        minor = [(a, b) for a, b in self.parts["wrapper"] if 2 * (chars[b] - chars[a]) < chars[-1]]
-        furniture = _coverage(self.parts["furniture"] + minor, count)
-
-        def within(part: str) -> list[bool]:
-            inside = _coverage(self.parts[part], count)
-            return [is_in and not is_out for is_in, is_out in zip(inside, furniture)]
-
-        if any(kept := within("article")):
-            return kept, True
-        if not any(kept := within("main")):
-            kept = [not is_out for is_out in furniture]
-        return [is_kept and not is_menu for is_kept, is_menu in zip(kept, self.is_links)], False
+        )
+        subtrees = [subtree for subtree in moved if subtree.first < subtree.end]
+        texts, tags = [self.blocks[own].text for own in kept], [self.blocks[own].tag for own in kept]
+        return Outline(texts, subtrees, is_article, sum(self.paths), self.language, tags)
 
     def _end_block(self) -> None:
         if self.pending:
-            if block := " ".join("".join(self.pending).split()):
-                is_headline = self.open_blocks[-1].name == "h1"
-                if not is_headline and self._announces_furniture(block):
-                    self.box_headings.add(len(self.blocks))
-                self.blocks.append(block)
-                self.tags.append(self.open_blocks[-1].name)
-                may_be_menu = self.pending_is_links and not is_headline
-                self.is_links.append(may_be_menu and any(map(str.isalnum, block)))
-                self._add_subtree(block.encode(errors="replace"), len(self.blocks) - 1)
+            if text := " ".join("".join(self.pending).split()):
+                tag = self.open_blocks[-1].name
+                if tag != "h1" and tag in HEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                    may_be_section = self.open_names["article"] and _SECTION_HEADING.fullmatch(text)
+                    self.box_headings[len(self.blocks)] = not may_be_section
+                is_links = self.pending_is_links and tag != "h1" and any(map(str.isalnum, text))
+                self.blocks.append(Block(text, tag, is_links))
+                self._add_subtree(text.encode(errors="replace"), len(self.blocks) - 1)
             self.pending, self.pending_is_links = [], True
 
-    def _announces_furniture(self, block: str) -> bool:
-        is_heading = self.open_blocks[-1].name in HEADINGS and not self.open_names["article"]
-        return is_heading and bool(_FURNITURE_HEADING.fullmatch(block))
-
     def _close_innermost(self) -> str:
         element = self.open.pop()
         self.open_names[element.name] -= 1
         if element.name not in _BLOCK:
-            self.muted -= element.part == "furniture"
+            self.muted -= Kind.FURNITURE in element.kinds
             return element.name
         self._end_block()
         self.open_blocks.pop()
@@ -308,17 +283,21 @@ class _Reader:
         return element.name
 
     def _note_parts(self, element: _Element) -> None:
-        part, held = element.part, (element.first_block, len(self.blocks))
-        if self.landmarks > element.landmarks_before:
-            if part == "furniture" and (element.name == "form" or element.name not in _FURNITURE):
-                part = "wrapper"
-        elif held[0] in self.box_headings and held[1] - held[0] > 1:
+        first, end, kinds = element.first_block, len(self.blocks), element.kinds
+        if first == end:
+            return
+        if Kind.ARTICLE in kinds and self.open_names["article"]:
+            if (heading := first - 1) in self.box_headings:
+                self.box_headings[heading] = True
+            if heading in self.box_headings or first == self.end_of_replies:
+                self.parts.append(Part(heading, len(self.open), end, Kind.NAMED))
+                self.end_of_replies = end
+        elif end - first > 1 and self.titles == element.titles_before:
             # A heading speaks for the smallest element that holds more, unless it opens the page.
-            self.box_headings.remove(held[0])
-            if held[0] > 0:
-                part = part or "furniture"
-        if part:
-            self.parts[part].append(held)
+            is_box = self.box_headings.pop(first, False) and first > 0
+            if is_box and Kind.MAIN not in kinds and Kind.ARTICLE not in kinds:
+                kinds = [*kinds, Kind.NAMED]
+        self.parts += [Part(first, len(self.open), end, kind) for kind in kinds]
 
     def _add_subtree(self, content: bytes, first_block: int) -> None:
         digest = xxh3_64_digest(content)

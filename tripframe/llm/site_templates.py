@@ -3,7 +3,7 @@
 Element subtrees are hashed and counted per host, and those that recur on many of a host's pages are
 deleted. That finds boilerplate which no markup gives away. It cannot find what changes from page to
 page, such as adverts and comments, nor anything on a site with a single page; for these the roles
-that the markup declares are used (see `html_outline`).
+that the markup declares are used (see `page_story`).
 
 A host's sections and editions may each have their own template, so subtrees are also counted within
 each *layout*: the pages with one skeleton of tags, those with one language and first folder, and
@@ -13,6 +13,7 @@ Pages are read twice and only hashes are shuffled in between. A layout's templat
 largest page's subtrees divided by the share, however many pages and layouts its host has.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,13 +23,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tripframe.llm.batches import limit_batch_bytes
-from tripframe.llm.html_outline import HEADINGS, Outline, Subtree, outline, text_outside
+from tripframe.llm.html_outline import Outline, Subtree, outline, text_outside
+from tripframe.llm.page_story import HEADINGS
 from tripframe.llm.rows import unwrap, wrap
 from tripframe.scaling.joins import Lookup, attach, summary_lookup
 from tripframe.scaling.workspace import snapshot
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 _FIRST_FOLDER = r"^(?:[^/?#]*//)?+[^/?#]*/([^/?#]*)/"
+_NUMBER = re.compile(r"\d+")
+_OPENING_WORDS = 5
 _LAYOUTS = ("by_host", "by_skeleton", "by_section", "by_frame")
 _PAGE = "layouts array<long>, blocks array<string>, subtrees array<array<long>>"
 _LONGS = pa.list_(pa.int64())
@@ -61,26 +65,21 @@ def find_templates(
 
     `anywhere` is held against all of a host's pages, and applies to those that mark no article.
     Text that a page marks as its article needs stronger evidence, since authors do repeat
-    themselves: `in_articles`, among the host's articles. Pages with the same text count once, so
-    that a page does not become template by being copied. `in_layouts` is held against the articles,
-    or the other pages, of each narrower layout. There the versions of one story count once as well,
-    since they may be all that it has.
+    themselves: `in_articles`, among the host's articles. `in_layouts` is held against the articles,
+    or the other pages, of each narrower layout. In every count the copies and versions of one story
+    are one page, so that a story does not become template by being published again.
     """
     limit_batch_bytes(pages.sparkSession)
     url = F.col("url")
     hosted = pages.select(host_of(url).alias("host"), _first_folder(url).alias("folder"), "html")
     hashed = hosted.dropna().mapInArrow(
         _hash_subtrees,
-        "host string, content long, digests array<long>,"
-        " votes array<struct<rule:string,layout:long,voter:long>>",
-    )
-    contents = hashed.groupBy("host", "content").agg(
-        F.min(F.struct("digests", "votes")).alias("page")
+        "host string, story long, digests array<long>, votes array<struct<rule:string,layout:long>>",
     )
     keys = ["host", "layout", "rule"]
     votes = snapshot(
-        contents.select("host", "page.digests", F.inline("page.votes"))
-        .groupBy(*keys, "voter")
+        hashed.select("host", "story", "digests", F.inline("votes"))
+        .groupBy(*keys, "story")
         .agg(F.min("digests").alias("digests"))
     )
     rules = {"anywhere": anywhere, "in_articles": in_articles, "in_layouts": in_layouts}
@@ -153,34 +152,40 @@ def _layouts(page: Outline, folder: str | None) -> list[int | None]:
 
 
 def _story(page: Outline) -> int:
-    """What the versions of a story share: its headings, and without an h1 its longest block too."""
-    headings = [block for block, tag in zip(page.blocks, page.tags) if tag in HEADINGS]
-    return _hash(*headings, "" if "h1" in page.tags else max(page.blocks, key=len, default=""))
+    """What the versions of a story share: its headings and the first words of its longest block.
+
+    An article's h1 needs no such words, while any other may be the name of the site. Numbers outside
+    an h1 do not count, since dates and counters are what changes most.
+    """
+    titles = [block for block, tag in zip(page.blocks, page.tags) if tag == "h1"]
+    others = [block for block, tag in zip(page.blocks, page.tags) if tag in HEADINGS]
+    if not (titles and page.is_article):
+        others += max(page.blocks, key=len, default="").split(" ", _OPENING_WORDS)[:_OPENING_WORDS]
+    return _hash(*titles, _NUMBER.sub("", " ".join(others)))
 
 
-def _votes(page: Outline, folder: str, content: int) -> list[tuple[str, int, int]]:
-    """(rule, layout, voter) for each count that the page is in. Equal voters count once."""
+def _votes(page: Outline, folder: str) -> list[tuple[str, int]]:
+    """The rule and the layout of each count that the page is in."""
     on_host, *narrower = _layouts(page, folder)
-    votes = [("anywhere", _hash("host", False), content)]
+    votes = [("anywhere", _hash("host", False))]
     if page.is_article:
-        votes.append(("in_articles", on_host, content))
-    story = _story(page)
-    return votes + [("in_layouts", layout, story) for layout in narrower if layout is not None]
+        votes.append(("in_articles", on_host))
+    return votes + [("in_layouts", layout) for layout in narrower if layout is not None]
 
 
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vote = pa.struct({"rule": pa.string(), "layout": pa.int64(), "voter": pa.int64()})
+    vote = pa.struct({"rule": pa.string(), "layout": pa.int64()})
     for batch in batches:
-        contents, digests, votes = [], [], []
+        stories, digests, votes = [], [], []
         for html, folder in zip(batch["html"], batch["folder"].to_pylist()):
             page = outline(html.as_py())
-            contents.append(_hash(*page.blocks))
+            stories.append(_story(page))
             digests.append(sorted({subtree.digest for subtree in page.subtrees}))
-            votes.append(_votes(page, folder, contents[-1]))
+            votes.append(_votes(page, folder))
         yield pa.record_batch(
             {
                 "host": batch["host"],
-                "content": pa.array(contents, pa.int64()),
+                "story": pa.array(stories, pa.int64()),
                 "digests": pa.array(digests, _LONGS),
                 "votes": pa.array(votes, pa.list_(vote)),
             }
