@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCUMENT, documents, prose, runs_python, with_clashing_columns
 from tripframe.llm import queries
 from tripframe.llm.sanitising import Policy, sanitise
-from tripframe.llm.spans import IDENTIFIERS, EntityKind, entity_spans, has_entity
+from tripframe.llm.spans import IDENTIFIERS, SECRETS, EntityKind, entity_spans, has_entity
 
 
 def digits(value):
@@ -144,6 +145,31 @@ def test_odd_rows_overlaps_and_very_long_texts(spark):
     assert [row.text[:50] for row in found if row.sanitised != cases[row.text]] == []
 
 
+def test_a_text_of_very_many_rare_words_takes_no_quadratic_time(spark):
+    words = [f"w{number}x" for number in range(400_000)]
+    texts = [" ".join(["ann@mail.example", *words, "end"]), *["the end"] * 20]
+    started = time.perf_counter()
+    masked = sanitised(spark, texts)[0]
+    assert masked.split(" ") == ["[EMAIL]", *["[REMOVED]"] * len(words), "end"]
+    # Looking through all terms for each word would take hours.
+    assert time.perf_counter() - started < 300
+
+
+def test_secrets_are_found_but_not_talk_of_them(spark):
+    secrets = [
+        'token = "made-up-value"',
+        "API_KEY: madeup123",
+        "password='made-up'",
+        "AKIA" + "MADEUP00" * 2,
+        "Bearer " + "made-up." * 4,
+        "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
+    ]
+    texts = [f"use {secret} here" for secret in secrets]
+    texts += ["The secret: patience.", "a token = 5", "Bearer of news", "Change your password."]
+    found = documents(spark, texts).select(entity_spans(F.col("text"), [SECRETS])["value"])
+    assert [own for (own,) in found.collect()] == [[secret] for secret in secrets] + [[]] * 4
+
+
 def test_no_documents_give_no_rows(spark):
     assert sanitised(spark, []) == []
 

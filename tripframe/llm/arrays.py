@@ -1,4 +1,7 @@
-"""Column expressions over arrays that stay close to linear in the length of the array."""
+"""Column expressions over arrays that stay close to linear in the length of the array.
+
+Spark's own `slice` and `array_append` copy the whole array, and `array_contains` reads all of it.
+"""
 
 from collections.abc import Callable
 from operator import add
@@ -6,31 +9,59 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripframe.functions.columns import let
+
+Step = Callable[[Column, Column], Column]
+
 _BLOCK = 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once, however often `body` uses it, even inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def stretch(values: Column, first: Column, end: Column) -> Column:
+    """The elements from place `first`, counted from 0, up to `end`. Bind `values` with `let`."""
+    places = F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
+    return F.transform(places.cast("array<int>"), lambda place: values[place])
 
 
-def running(numbers: Column, step: Callable[[Column, Column], Column] = add) -> Column:
-    """For each element, `step` folded over it and all before it, starting from 0.
+def running(numbers: Column, step: Step = add) -> Column:
+    """For each element, an associative `step` folded over it and all before it, starting from 0.
 
-    Appending to an array copies it, so the result is built in short blocks.
+    Only short arrays are built by appending: each block's own, and that of the blocks' totals.
     """
+    zero = F.lit(0).cast("long")
 
-    def block(values: Column, first: Column) -> Column:
-        before = F.aggregate(F.slice(values, 1, first), F.lit(0).cast("long"), step)
-        folded = F.aggregate(
-            F.slice(values, first + 1, _BLOCK),
-            F.array(before),
+    def from_start(values: Column, start: Column) -> Column:
+        return F.aggregate(
+            values,
+            F.array(start),
             lambda so_far, value: F.array_append(so_far, step(F.element_at(so_far, -1), value)),
         )
-        return F.slice(folded, 2, _BLOCK)
 
-    def blocks(values: Column) -> Column:
-        firsts = F.sequence(F.lit(0), F.size(values), F.lit(_BLOCK))
-        return F.flatten(F.transform(firsts, lambda first: block(values, first)))
+    def in_blocks(values: Column) -> Column:
+        size = F.size(values)
+        firsts = F.sequence(F.lit(0), size, F.lit(_BLOCK))
+        return F.transform(firsts, lambda at: stretch(values, at, F.least(at + _BLOCK, size)))
+
+    def folded(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, zero, step))
+        return let(
+            from_start(totals, zero),
+            lambda before: F.transform(
+                blocks, lambda block, i: F.slice(from_start(block, before[i]), 2, _BLOCK)
+            ),
+        )
+
+    return F.flatten(let(let(numbers, in_blocks), folded))
+
+
+def is_among(value: Column, ascending: Column) -> Column:
+    """Whether a sorted array holds the value, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def set_bit(place: Column, bit: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ascending, further) <= wanted, further).otherwise(place)
+
+        bits = F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0))
+        return F.get(ascending, F.aggregate(bits, F.lit(0), set_bit)).eqNullSafe(wanted)
 
-    return let(numbers, blocks)
+    return let(value, search)

@@ -4,8 +4,8 @@ A service that logs the whole history with every request stores a conversation o
 A rolling hash of each conversation's first 1, 2, ... turns shows which logs merely begin another.
 The texts are shuffled once, by conversation, and only hashes take part in the comparison.
 
-No conversation has to fit one task or one row: a very long one is hashed in slices, and rendered
-in parts.
+No conversation has to fit one task or one row: a very long one is hashed in slices, and can be
+rendered in parts.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.llm.arrays import let, running
+from tripframe.functions.columns import let
+from tripframe.llm.arrays import running
 from tripframe.llm.rows import wide_hash
 from tripframe.scaling.joins import Lookup, attach, merge_join
 from tripframe.scaling.sequences import Fold, fold_earlier, line_up, total
@@ -34,14 +35,15 @@ class ChatTemplate:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = 4096
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int | None = None
 ) -> DataFrame:
     """Render the maximal conversations of a table of `conv_id`, `turn`, `role` and `text`.
 
     A conversation goes if its roles and texts are the first ones of a longer conversation. Of equal
-    conversations the lowest conv_id stays. The result has one row per `conv_id` and `part` of
-    `part_turns` turns, with `n_turns`, the number of equal `copies`, the rendered `text`, and
-    `trained_spans`: where the trained role's texts and closings lie, in code points, end exclusive.
+    conversations the lowest conv_id stays. The result has one row per `conv_id`, with `n_turns`, the
+    number of equal `copies`, the rendered `text`, and `trained_spans`: where the trained role's texts
+    and closings lie, in code points, end exclusive. A conversation is rendered whole, as `part` 0.
+    Where one might not fit a row, `part_turns` cuts each into parts of so many turns.
 
     Repeated rows count once. Different rows with one turn number all stay, ordered by role and
     text, and turns without a number come last. A null text is empty, a null role is the template's
@@ -59,7 +61,7 @@ def format_chats(
     lined_up = line_up(tidy, _CONVERSATION, _ORDER, sized_by=tidy)
     numbered = fold_earlier(lined_up, _CONVERSATION, _ORDER, position=total(F.lit(1)))
     kept = attach(numbered, Lookup(_maximal(numbered), _CONVERSATION), how="inner", sized_by=tidy)
-    part = F.floor(F.col("position") / part_turns).alias("part")
+    part = F.floor(F.col("position") / (part_turns or float("inf"))).alias("part")
     said = F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("said")
     return _render(kept.groupBy("conv_id", part, "copies").agg(said), template)
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.llm.arrays import let
+from tripframe.functions.columns import let
+from tripframe.llm.arrays import is_among
 from tripframe.llm.rows import unwrap, wide_hash, wrap
 from tripframe.llm.spans import (
     IDENTIFIERS,
@@ -114,7 +115,7 @@ def _circles(private: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _revealing_terms(rows: DataFrame, private: DataFrame, policy: Policy) -> DataFrame:
-    """Per `digest`, the terms of its text that are `revealing` of one of its entities."""
+    """Per `digest`, the sorted terms of its text that are `revealing` of one of its entities."""
     term = F.explode(_terms(policy)).alias("term")
     texts = private.select("digest", "text").distinct()
     members = snapshot(merge_join(_circles(private, policy), texts, ["digest"]))
@@ -134,7 +135,7 @@ def _revealing_terms(rows: DataFrame, private: DataFrame, policy: Policy) -> Dat
     return snapshot(
         attach(meetings, Lookup(revealing, ["circle", "term"]), how="inner")
         .groupBy("digest")
-        .agg(F.collect_set("term").alias("revealing"))
+        .agg(F.sort_array(F.collect_set("term")).alias("revealing"))
     )
 
 
@@ -142,11 +143,11 @@ def _with_term_spans(policy: Policy) -> Column:
     """The entities' `spans`, joined by those of the `revealing` terms outside them."""
 
     def reveals(term: Column) -> Column:
-        return F.array_contains("revealing", F.lower(term))
+        return is_among(F.lower(term), F.col("revealing"))
 
     def replace(term: Column) -> Column:
         broader = policy.generalise(F.lower(term))
-        return F.when(~F.array_contains("revealing", broader), broader).otherwise(REMOVED)
+        return F.when(~is_among(broader, F.col("revealing")), broader).otherwise(REMOVED)
 
     terms = matching_spans(F.col("text"), _TERM, "term", reveals, replace)
     both = let(in_text_order(F.concat("spans", terms)), lambda own: without_covered(own, "term"))

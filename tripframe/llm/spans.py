@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripframe.llm.arrays import let, running
+from tripframe.functions.columns import let
+from tripframe.llm.arrays import running, stretch
 
 SPANS = "array<struct<start:bigint,end:bigint,kind:string,value:string,replacement:string>>"
 
@@ -64,6 +65,17 @@ IDENTIFIERS = (
     EntityKind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", _is_phone, _digits),
 )
 
+# Credentials: a quoted value, or one with a digit, that is assigned to a telling name; the published
+# forms of widely used access tokens; and a private key in PEM form.
+_SECRET_PATTERNS = (
+    r"""(?i:(?:api|access|secret)[_-]?key|secret|token|passw(?:or)?d|pwd)["']?[ \t]*+[:=][ \t]*+"""
+    r"""(?:"[^"\s]{6,}+"|'[^'\s]{6,}+'|(?=[^\s0-9]{0,64}+[0-9])\S{6,}+)""",
+    r"AKIA[0-9A-Z]{16}",
+    r"(?<![A-Za-z0-9])(?:gh[pousr]_|xox[abprs]-|sk_live_|Bearer )[A-Za-z0-9._~+/=-]{20,}+",
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]++-----)?",
+)
+SECRETS = EntityKind("secret", "|".join(_SECRET_PATTERNS), "[:=_-]|AKIA|Bearer")
+
 
 def no_spans() -> Column:
     """An empty list of spans."""
@@ -145,11 +157,10 @@ def without_covered(spans: Column, kind: str) -> Column:
 def replace_spans(text: Column, spans: Column) -> Column:
     """Put each sorted span's replacement in its place. Overlapping spans leave nothing behind."""
 
-    # A substring is found by counting from the start of the text, a slice of its letters at once.
+    # A substring is found by counting from the start of the text, each of its letters at once.
     def rewrite(letters: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            length = F.greatest(end - start, F.lit(0))
-            return F.array_join(F.slice(letters, (start + 1).cast("int"), length.cast("int")), "")
+            return F.array_join(stretch(letters, start, end), "")
 
         pieces = F.transform(
             spans,
