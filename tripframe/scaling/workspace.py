@@ -39,13 +39,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def snapshot(frame: DataFrame) -> DataFrame:
+def snapshot(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Cut the frame's lineage by writing it as a table, whose readers can skip columns.
 
     A checkpoint would keep the optimizer's size estimate, which multiplies with every join until
-    the number itself slows planning down. A written table starts again from its true size.
+    the number itself slows planning down. A written table starts again from its true size. With
+    `partition_by`, the frame's last column, a reader of one of its values skips all other files.
     """
-    return _written(frame, scratch_folder(frame.sparkSession))
+    return _written(frame, scratch_folder(frame.sparkSession), partition_by)
 
 
 class LoopState:
@@ -66,6 +67,6 @@ class LoopState:
         return stored
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
