@@ -1,6 +1,7 @@
 import random
 from collections import Counter
-from math import log10
+from math import log, log10
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -9,7 +10,6 @@ from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns,
 from tripframe.llm import queries
 from tripframe.llm.gru import END, Network, Shape, first_weights
 from tripframe.llm.language_model import Training, fit_language_model, score_texts
-from tripframe.llm.softmax import powers_of_two
 
 SMALL = Shape(hidden=5, classes=2, class_words=3, rare_classes=4)
 
@@ -64,13 +64,6 @@ def test_gradient_matches_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
-@pytest.mark.parametrize("lowest", [-1, -125, -400])
-def test_powers_of_two_have_single_precision(lowest):
-    exponents = np.linspace(lowest, 0, 100_001, dtype=np.float32)
-    exact = np.exp2(exponents.astype(np.float64))
-    np.testing.assert_allclose(powers_of_two(exponents), exact, rtol=1e-6, atol=1e-44)
-
-
 def test_many_lanes_in_single_precision_equal_single_lanes_in_double():
     exact, expected = random_network(), np.random.default_rng(3).integers(1, 10, (9, 300))
     quick = Network(SMALL, exact.weights.astype(np.float32))
@@ -125,6 +118,45 @@ def test_model_learns_word_order(spark):
     assert usual.score > 0.5 * usual.base_score and backwards.score < backwards.base_score
 
 
+def test_tied_words_fill_the_vocabulary_and_their_order_is_learnt(spark):
+    words = [f"w{number:03}" for number in range(600)]
+    model = fit_language_model(documents(spark, [" ".join(words)] * 100))
+    assert model.words == ["", *words[: model.shape.words - 1]]
+    probes = documents(spark, [" ".join(words), " ".join(reversed(words))])
+    usual, backwards = score_texts(probes, model).orderBy("doc_id").collect()
+    assert usual.score > 0.8 * backwards.score
+
+
+def test_the_model_does_not_depend_on_partitions_and_scores_as_plain_python_does(spark):
+    draw, words = random.Random(2), prose(2, 40)
+    seen = [" ".join(draw.choices(words, range(40), k=50)) for _ in range(60)] + ["a copy"] * 30
+    training = Training(SMALL, portions=1, shard_tokens=500)
+    model, again = (
+        fit_language_model(documents(spark, seen).repartition(count), training) for count in (1, 8)
+    )
+    assert np.array_equal(model.weights, again.weights) and model.words == again.words
+
+    counts = Counter(word for text in seen for word in words_of(text))
+    common = sorted(counts, key=lambda word: (-counts[word], word))[: SMALL.words - 1]
+
+    def symbol_of(word):
+        rare = SMALL.words + crc32(word[:2].encode()) % SMALL.rare_classes
+        return 1 + common.index(word) if word in common else rare
+
+    def within_class(word):
+        alike = [count + 0.5 for own, count in counts.items() if symbol_of(own) == symbol_of(word)]
+        return 0 if word in common else log10((counts[word] + 0.5) / (sum(alike) + 0.5))
+
+    network = Network(SMALL, model.weights.astype(np.float64))
+    texts = [None, "Never seen", *seen[:5]]
+    expected = [
+        token_by_token(network, [*map(symbol_of, own), END]) / log(10) + sum(map(within_class, own))
+        for own in map(words_of, texts)
+    ]
+    scored = score_texts(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), Training(portions=1))
     assert score_texts(documents(spark, []), model).collect() == []
@@ -133,6 +165,9 @@ def test_empty_tables(spark):
 
 
 def test_model_beats_word_counts_on_held_out_documents(spark, samples):
-    held_out = queries.text_likelihoods(spark, str(samples / "sf0.01")).where("held_out").collect()
+    scored = queries.text_likelihoods(spark, str(samples / "sf0.01")).collect()
+    assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 1) for row in scored)
+    assert {row.train_tokens for row in scored} == {sum(r.n_tokens for r in scored if not r.held_out)}
+    held_out = [row for row in scored if row.held_out]
     assert sum(row.score > row.base_score for row in held_out) > 0.9 * len(held_out)
     assert sum(row.score for row in held_out) > 0.96 * sum(row.base_score for row in held_out)

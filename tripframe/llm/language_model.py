@@ -5,14 +5,16 @@ symbols of the network (see `gru`). Every other word belongs to a rare class by
 the network predicts that class, and the word's count gives its share within it. So the model has a
 probability for every word of the corpus, and for one unseen word per rare class.
 
-All training texts are counted, and all are read once by the network: in portions of growing size,
-every task trains the current weights on its own texts, and the results are averaged. A fixed number
-of counts is broadcast. Those of the remaining words are joined, so the vocabulary has no limit.
+All training texts are counted, stored as symbols, and read once by the network. A hash deals them to
+portions of doubling size, and those to shards of bounded size. A task trains the current weights on
+one shard, and a portion's results are averaged. A fixed number of counts is broadcast. Those of the
+remaining words are joined, so the vocabulary has no limit.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from math import ceil
 from typing import NamedTuple
 from zlib import crc32
 
@@ -31,6 +33,7 @@ from tripframe.llm.batches import (
     text_batches,
 )
 from tripframe.llm.gru import END, Network, Shape, first_weights
+from tripframe.llm.rows import commonest
 from tripframe.scaling.joins import merge_join
 from tripframe.scaling.workspace import snapshot
 
@@ -49,10 +52,15 @@ _WEIGHT_UNIT = 2.0**-20
 
 @dataclass(frozen=True)
 class Training:
-    """Each portion is twice the last. A window is `steps` tokens in each of up to `lanes`."""
+    """Each portion is twice the last. A window is `steps` tokens in each of up to `lanes`.
+
+    A task reads about `shard_tokens` at most before its weights are averaged with the others'. There
+    are at least `portions`, and as many more as it takes for the first to be a single shard.
+    """
 
     shape: Shape = Shape()
     portions: int = 4
+    shard_tokens: int = 2**20
     steps: int = 16
     lanes: int = 512
     learning_rate: float = 0.02
@@ -77,15 +85,23 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    documents: DataFrame, training: Training = Training(), *, text_column: str = "text"
+    documents: DataFrame,
+    training: Training = Training(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> LanguageModel:
-    """Learn from every row. A null text is empty, and repeated rows each count.
+    """Learn from every row. A null text is empty, and repeated rows and null ids each count.
 
-    The same rows in the same partitions give the same model. Without rows, all words are unseen.
+    Of equally common words, those first by code point become symbols. The same rows give the same
+    model however they are partitioned. Without rows, all words are unseen.
     """
     limit_batch_bytes(documents.sparkSession)
-    shape, texts = training.shape, documents.select(F.col(text_column).alias("text"))
-    counted = texts.mapInArrow(_count_tokens, "word string, count long")
+    shape, text = training.shape, F.col(text_column)
+    # The id parts the copies of a text, which might otherwise overfill a shard.
+    draw = F.xxhash64(F.lit(training.seed), F.col(id_column), text)
+    texts = documents.select(text.alias("text"), draw.alias("draw"))
+    counted = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
     counts = snapshot(counted.groupBy("word").agg(F.sum("count").alias("count")))
     common = _commonest(counts.where(F.col("word") != END_MARK), shape.words - 1)
     words = [END_MARK, *common["word"].to_pylist()]
@@ -109,12 +125,7 @@ def fit_language_model(
         tokens=int(tokens.sum()),
         distinct=int(distinct.sum()),
     )
-    share = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(2**training.portions - 1)) + 1
-    for number in range(training.portions):
-        portion = texts.where(F.shiftright(share, number) == 1)
-        rate = training.learning_rate / (1 + number)
-        model = model._replace(weights=_averaged_weights(portion, model, training, rate))
-    return model
+    return _trained(model, texts, training)
 
 
 def score_texts(
@@ -159,7 +170,7 @@ def score_texts(
                     ),
                 }
             )
-            yield rows, symbols.astype(np.min_scalar_type(-shape.symbols))[codes]
+            yield rows, symbols[codes]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, counted = Network(shape, weights), by_counts(batches)
@@ -207,13 +218,7 @@ def _plus(value: str, correction: str) -> Column:
 def _commonest(counts: DataFrame, most: int) -> pa.Table:
     """The counts of at most so many words of at most 64 bytes, commonest first."""
     short = counts.where(F.octet_length("word") <= 64)
-    # The spectrum has fewer rows than the square root of twice the tokens. Cutting by it first
-    # spares every partition from sending its own commonest words to one task.
-    spectrum = short.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    spectrum = spectrum.sort_by([("count", "descending")])
-    within = spectrum["words"].to_numpy().cumsum().searchsorted(most, side="right")
-    too_rare = spectrum["count"][within].as_py() if within < len(spectrum) else 0
-    listed = short.where(F.col("count") > too_rare).toArrow()
+    listed = commonest(short, "word", most).toArrow()
     return listed.sort_by([("count", "descending"), ("word", "ascending")])
 
 
@@ -233,7 +238,11 @@ def _symbols(vocabulary: pa.Array, words: list[str], shape: Shape) -> np.ndarray
     hashes = np.array([crc32(own.encode()) for own in letters.dictionary.to_pylist()])
     rare = shape.words + hashes[letters.indices.to_numpy()] % shape.rare_classes
     own = pc.index_in(vocabulary, pa.array(words, vocabulary.type)).fill_null(-1).to_numpy()
-    return np.where(own < 0, rare, own).astype(np.int32)
+    return np.where(own < 0, rare, own).astype(_symbol_type(shape))
+
+
+def _symbol_type(shape: Shape) -> np.dtype:
+    return np.min_scalar_type(-1 - shape.symbols)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,19 +252,46 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": vocabulary, "count": counts}).filter(counts > 0)
 
 
+def _trained(model: LanguageModel, texts: DataFrame, training: Training) -> LanguageModel:
+    """The model after reading each `text` once, in the portion and shard that its `draw` picks."""
+    shape, words = model.shape, model.words
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, BATCH_BYTES):
+            vocabulary, codes, bounds = _tokens(batch["text"])
+            symbols = _symbols(vocabulary, words, shape)[codes]
+            encoded = [own.tobytes() for own in np.split(symbols, bounds[1:-1])]
+            yield pa.record_batch({"draw": batch["draw"], "symbols": encoded})
+
+    all_shards = model.tokens / training.shard_tokens
+    portions = max(training.portions, ceil(all_shards).bit_length())
+    # Portion n takes the 2**n shares whose number has n + 1 binary digits.
+    shares = 2**portions - 1
+    portion = F.length(F.bin(F.pmod("draw", F.lit(shares)) + 1)) - 1
+    encoded = texts.mapInArrow(encode, "draw long, symbols binary").withColumn("portion", portion)
+    stored = snapshot(encoded, partition_by="portion")
+    for number in range(portions):
+        shards = max(ceil(all_shards * 2**number / shares), 1)
+        dealt = stored.where(F.col("portion") == number).repartition(shards, "draw")
+        rate = training.learning_rate / (1 + number)
+        weights = _averaged_weights(dealt.sortWithinPartitions("draw"), model, training, rate)
+        model = model._replace(weights=weights)
+    return model
+
+
 def _averaged_weights(
-    texts: DataFrame, model: LanguageModel, training: Training, rate: float
+    shards: DataFrame, model: LanguageModel, training: Training, rate: float
 ) -> np.ndarray:
-    """Train in every partition, and average the results by the tokens that each has read."""
-    shape, weights, words = model[:3]
+    """Train on each partition's `symbols`, and average the results by the tokens that each read."""
+    shape, weights = model.shape, model.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, tokens = Network(shape, weights.copy()), 0
-        for batch in text_batches(batches, BATCH_BYTES // 2):
-            vocabulary, codes, _ = _tokens(batch["text"])
-            lanes = min(len(codes) // (training.steps * _UPDATES_PER_BATCH) + 1, training.lanes)
-            network.train(_symbols(vocabulary, words, shape)[codes], lanes, training.steps, rate)
-            tokens += len(codes)
+        for batch in batches:
+            symbols = np.frombuffer(b"".join(batch["symbols"].to_pylist()), _symbol_type(shape))
+            lanes = min(len(symbols) // (training.steps * _UPDATES_PER_BATCH) + 1, training.lanes)
+            network.train(symbols, lanes, training.steps, rate)
+            tokens += len(symbols)
         if tokens:
             units = (network.weights / _WEIGHT_UNIT).round().astype(np.int64)
             places, shares = np.arange(len(units)), np.full(len(units), tokens)
@@ -263,7 +299,7 @@ def _averaged_weights(
 
     total = F.sum(F.col("units").cast("decimal(18)") * F.col("tokens").cast("decimal(18)"))
     means = (
-        texts.mapInArrow(train, "place long, units long, tokens long")
+        shards.mapInArrow(train, "place long, units long, tokens long")
         .groupBy("place")
         .agg((total.cast("double") / F.sum("tokens") * _WEIGHT_UNIT).cast("float").alias("mean"))
         .toArrow()

@@ -1,17 +1,9 @@
 """Softmax output layers, whose exponentials are the largest cost of a small language model."""
 
 from itertools import pairwise
-from math import log
 
 import numpy as np
 
-# This many exponents stay in the processor's cache through all steps.
-_EXPONENTS_AT_ONCE = 2**15
-# For x from -0.5 to 0.5, 2**x is (q + x) / (q - x) with q = a + b * x**2, to within 5e-7.
-_A, _B = np.float32(2.8854081), np.float32(0.11523545)
-# The layout of a single-precision number.
-_FRACTION_BITS, _LOWEST_EXPONENT = 23, -125
-
 
 def softmax_layers(
     weights: np.ndarray,
@@ -28,14 +20,12 @@ def softmax_layers(
     """
     parts = [slice(*ends) for ends in pairwise(bounds)]
     logits = np.empty((weights.shape[1], len(features)), features.dtype)
-    for in_bits, part in zip(weights / log(2), parts):
-        np.matmul(in_bits, features[part].T, out=logits[:, part])
+    for own, part in zip(weights, parts):
+        np.matmul(own, features[part].T, out=logits[:, part])
     logits -= logits.max(axis=0)
     flat, right = logits.ravel(), expected.astype(np.intp) * len(features) + np.arange(bounds[-1])
-    chances = flat.take(right) * log(2)
-    for first in range(0, len(flat), _EXPONENTS_AT_ONCE):
-        powers_of_two(flat[first : first + _EXPONENTS_AT_ONCE])
-    totals = logits.sum(axis=0)
+    chances = flat.take(right)
+    totals = np.exp(logits, out=logits).sum(axis=0)
     chances -= np.log(totals)
     if slopes is None:
         return chances, None
@@ -45,24 +35,3 @@ def softmax_layers(
         np.matmul(errors[:, part], features[part], out=own_slopes)
         np.matmul(errors[:, part].T, own[:, :-1], out=pulls[part])
     return chances, pulls
-
-
-def powers_of_two(exponents: np.ndarray) -> np.ndarray:
-    """Replace each exponent, none of which is positive, by 2 to its power.
-
-    On ARM processors NumPy takes exponentials one by one, but does arithmetic in vectors. So the
-    whole part of an exponent is written into the result's bits, and the rest is a short fraction.
-    """
-    if exponents.dtype != np.float32 or not exponents.min() >= _LOWEST_EXPONENT:
-        return np.exp2(exponents, out=exponents)
-    spare = np.rint(exponents)
-    whole, rest = spare.astype(np.int32), np.subtract(exponents, spare, out=exponents)
-    powers = np.square(rest)
-    powers *= _B
-    powers += _A
-    np.subtract(powers, rest, out=spare)
-    powers += rest
-    powers /= spare
-    whole <<= _FRACTION_BITS
-    np.add(whole, powers.view(np.int32), out=exponents.view(np.int32))
-    return exponents
