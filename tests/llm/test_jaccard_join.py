@@ -12,6 +12,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support.compare import bag
+from tripframe.llm import jaccard_join
 from tripframe.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -91,6 +92,25 @@ def test_threshold_is_inclusive_and_whole_texts_count(spark, tight_limits):
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 0, 2, 3, 3, 5]
 
 
+def test_form_letters_that_do_not_link_cost_linear_work(spark, monkeypatch):
+    # Made up for the test. Any two letters share 85%, and one text is most of the blank form.
+    form, by_tile, dealt = prose(0, 184), jaccard_join.by_tile, []
+
+    def counting(rows, *tile):
+        dealt[-1] += rows.count()
+        return by_tile(rows, *tile)
+
+    monkeypatch.setattr(jaccard_join, "by_tile", counting)
+    for count, others in [(1000, []), (1000, [form[:170]]), (2000, [form[:170]])]:
+        dealt.append(0)
+        texts = [form + prose(1 + seed, 16) for seed in range(count)] + others
+        docs = documents(spark, map(" ".join, texts))
+        found = jaccard_components(docs, Similarity(3, 90), slice_shingles=10_000)
+        assert bag(found, "component_id") == list(range(len(texts)))
+        # Comparing all pairs in slices of 50 would deal each text count / 25 times.
+        assert dealt[-1] <= 5 * count * len(others)
+
+
 def test_one_row_of_each_component_stays(spark):
     text, other = " ".join(prose(1, 50)), " ".join(prose(2, 50))
     rows = [

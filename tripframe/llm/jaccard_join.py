@@ -4,11 +4,13 @@ It follows the token-group matrix of Li, Yu and Koudas, "LES3" (2021): similar d
 into groups, the matrix holds each group's union of tokens, and a document opens only the groups
 whose union overlaps it enough to hide a partner.
 
-Three things make that fit a large corpus, and none of them can lose a link:
+Four things make that fit a large corpus, and none of them can lose a link:
 
 - Documents with equal sets are collapsed first.
 - The matrix holds only each set's *leading* tokens, in one order that puts common shingles last.
   Two linked sets are certain to share a known number of those (see `Similarity`).
+- What comes before a set's first shared leading token is missing from all its partners. Two sets
+  that both have too many such tokens cannot link, so form letters are not compared with each other.
 - The members of a crowded group are first compared with one slice of it. Those that this connects
   are never compared with each other again, so the components of a mass of near copies cost linear
   work. Only `jaccard_pairs`, which lists every link, has to do without this step.
@@ -63,6 +65,10 @@ class Similarity:
         """How many leading shingles a set shares with those of any partner, even the smallest."""
         return 1 + F.floor(size * self.percent / (100 * _SHINGLES_PER_WITNESS))
 
+    def may_link(self, size: Column, own: Column, partners_own: Column) -> Column:
+        """Whether a set can link with a partner if each has at least so many shingles of its own."""
+        return 100 * (size - own) >= self.percent * (size + partners_own)
+
 
 class Join(NamedTuple):
     """All links of a corpus, without spelling out those of documents with equal sets.
@@ -234,19 +240,31 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets with enough leading `tokens` that others have too, rarest first, and their `group`.
 
     A set's group is the most widely shared of those tokens, on which near copies tend to agree.
+
+    Two linked sets lead with their first common token, and all that either has before it is its own.
+    So a set needs a token that comes early enough in it and in some holder. It `is_core` if it could
+    link with a set that has as many of its own; every link has a core set at one end at least.
     """
-    postings = sets.select("key", F.explode("leading").alias("token"))
-    holders = postings.groupBy("token").agg(F.count("*").alias("holders"))
+    postings = sets.select("key", F.posexplode("leading").alias("place", "token"))
+    holders = postings.groupBy("token").agg(
+        F.count("*").alias("holders"), F.min("place").alias("earliest")
+    )
     shared = snapshot(holders.where(F.col("holders") > 1))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
     listed = (
         attach(postings, Lookup(shared, ["token"]), how="inner")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("tokens"))
+        .agg(rarest_first, F.min("place"), F.min("earliest"))
+        .toDF("key", "tokens", "own", "least")
     )
+    size, own = F.col("size"), F.col("own")
     return (
         merge_join(sets.select("key", *_ROW, "size"), listed, ["key"])
-        .where(F.size("tokens") >= similarity.witnesses(F.col("size")))
+        .where(F.size("tokens") >= similarity.witnesses(size))
+        .where(similarity.may_link(size, own, F.col("least")))
+        .withColumn("is_core", similarity.may_link(size, own, own))
         .withColumn("group", F.element_at("tokens", -1))
+        .drop("own", "least")
     )
 
 
@@ -358,6 +376,7 @@ def _regrouped(sliced: DataFrame, connected: DataFrame) -> DataFrame:
         "key",
         "size",
         "tokens",
+        "is_core",
         F.coalesce("root", "group").alias("group"),
         (has_root | (F.zeroifnull("slices") <= 1)).alias("is_settled"),
     )
@@ -366,12 +385,14 @@ def _regrouped(sliced: DataFrame, connected: DataFrame) -> DataFrame:
 def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     """Each group's members, and as its visitors the sets that may have a partner among them.
 
-    Of two groups, the sets of the one with the lower `standing` do the visiting.
+    Core sets and others form separate groups, and two groups of others never meet. Of two groups that
+    do, the sets of the one with the lower `standing` do the visiting.
 
     A set shares no more leading tokens with any member than with the group's union of them. So that
     a few common tokens do not bring every group into the join, they are not looked up, but counted
     as present everywhere.
     """
+    grouped = grouped.withColumn("group", F.struct(F.col("group").alias("trial"), "is_core"))
     groups = joinable_totals(
         grouped,
         "group",
@@ -391,7 +412,8 @@ def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     )
     visitors = (
         merge_join(probes, snapshot(matrix.distinct()), ["token"])
-        .where((own < other) | ((own == other) & ~F.col("is_settled")))
+        .where((own <= other) & (F.col("own.group.is_core") | F.col("standing.group.is_core")))
+        .where((F.col("own.group.trial") != F.col("standing.group.trial")) | ~F.col("is_settled"))
         .where(100 * size >= similarity.percent * F.col("smallest"))
         .where(100 * F.col("largest") >= similarity.percent * size)
         .groupBy("standing.group", "key", "size")
