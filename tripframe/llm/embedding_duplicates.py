@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tripframe.graphs.components import connected_components
 from tripframe.llm.batches import as_matrix
-from tripframe.llm.product_codes import Decoder, ProductCodes
+from tripframe.llm.product_codes import Decoder, ProductCodes, Sample, fit_codes
 from tripframe.llm.rows import wide_hash
 from tripframe.llm.tiles import by_tile, lowest_reachable, slice_of
 from tripframe.scaling.hot_keys import every_lane
@@ -37,7 +37,8 @@ def embedding_duplicates(
     embeddings: DataFrame,
     *,
     min_cosine: float = 0.98,
-    codes: ProductCodes = ProductCodes(),
+    codes: ProductCodes | None = None,
+    sample_rows: int = 2000,
     tile_rows: int = 512,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -49,6 +50,9 @@ def embedding_duplicates(
     that links lead to) and `kept` (whether that is its own). No false link is made; `codes` sets
     the small chance of missing a true one. Without a label column all vectors are compared.
 
+    Unless they are given, the codes are sized for the table by `fit_codes`, from its number of rows
+    and a seeded sample of at most `sample_rows`. Every row is then decoded and joined.
+
     Rows with a null id or label link with nothing, and neither do vectors that are null, empty or
     zero, or that hold a null or non-finite component. Vectors of different lengths never link.
     Repeated rows each stay and link with each other. Other columns are ignored.
@@ -64,6 +68,7 @@ def embedding_duplicates(
         & is_finite_vector(F.col("vector"))
         & F.exists("vector", lambda x: x != 0)
     )
+    codes = codes or fit_codes(*_samples(rows.where(is_usable), sample_rows), min_cosine)
     digest = wide_hash("label", "vector")
     distinct = (
         rows.where(is_usable)
@@ -97,6 +102,16 @@ def embedding_duplicates(
     )
 
 
+def _samples(rows: DataFrame, most: int) -> tuple[list[Sample], float]:
+    """The different vectors among `most` rows at most, by length, and those rows' share of all."""
+    drawn = rows.orderBy(F.xxhash64("id", "vector")).limit(most)
+    different = drawn.select(F.xxhash64("label").alias("label"), "vector").distinct().toArrow()
+    lengths = pc.list_value_length(different["vector"]).to_numpy()
+    alike = [different.filter(lengths == length) for length in np.unique(lengths)]
+    samples = [Sample(_scaled(own["vector"]), own["label"].to_numpy()) for own in alike]
+    return samples, most / max(rows.count(), most)
+
+
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors in double precision, scaled exactly so that no square overflows."""
     matrix = as_matrix(vectors, len(vectors[0])).astype(np.float64)

@@ -6,19 +6,29 @@ Each direction is a concatenation of one codeword per block, so the many million
 the few that a vector passes are decoded from its scores in each block.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 
+# Blocks, and filters that a vector passes per code, from the bluntest codes to the sharpest. A
+# filter's number has 64 bits, which is room for its code and six codewords.
+_SHARPNESS = [(3, 4), (3, 1.5), (4, 1.5), (4, 1.1), (5, 1.1), (6, 1.1), (6, 1.02)]
+# Decoding a vector by one code costs about as much as joining this many filters.
+_DECODING_COST = 3
+_CAP_STEP = 0.005
+_TRIAL_CODES, _TRIAL_VECTORS = 4, 512
+
 
 @dataclass(frozen=True)
 class ProductCodes:
     """`count` independent codes, each with `codewords ** blocks` directions.
 
     With the defaults, two vectors at cosine 0.98 share a filter of one code four times in ten, and
-    miss each other in all codes about once in 5,000 times; closer ones far less often. Lower
-    cosines need more codes or a lower cap. Over ten million vectors that may link need more
-    codewords and a higher cap. `collision_rate` measures a choice.
+    miss each other in all codes about once in 5,000 times; closer ones far less often. More blocks
+    tell vectors apart more sharply and need more codes. `fit_codes` chooses them for a table.
     """
 
     count: int = 16
@@ -81,3 +91,65 @@ class Decoder:
             rows, filters = rows[path], filters[path] * self.codes.codewords + codeword
             slack = slack[path] - shortfall[rows, codeword]
         return rows, filters
+
+
+class Sample(NamedTuple):
+    """Different vectors of one length, and for each a number that stands for its label."""
+
+    vectors: np.ndarray
+    labels: np.ndarray
+
+    def pairs(self) -> int:
+        """The number of pairs that have the same label."""
+        sizes = np.unique_counts(self.labels).counts
+        return int(sizes @ (sizes - 1)) // 2
+
+    def vain_meetings(self, codes: ProductCodes, min_cosine: float) -> int:
+        """How often two vectors of one label pass the same filter although they do not link."""
+        units = self.vectors / np.linalg.norm(self.vectors, axis=1, keepdims=True)
+        rows, filters = Decoder(codes, units.shape[1]).filters(units)
+        order = np.lexsort([filters, self.labels[rows]])
+        rows, filters = rows[order], filters[order]
+        ends = np.flatnonzero((np.diff(filters) != 0) | (np.diff(self.labels[rows]) != 0)) + 1
+        buckets = (units[members] for members in np.split(rows, ends) if len(members) > 1)
+        return sum(np.count_nonzero(np.triu(own @ own.T < min_cosine, 1)) for own in buckets)
+
+
+def fit_codes(
+    samples: Sequence[Sample], share: float, min_cosine: float, miss_rate: float = 2e-4
+) -> ProductCodes:
+    """The codes that cost least on a table of which the samples are a random `share`.
+
+    Each choice of blocks and cap gets as many codes as it takes to miss a pair at `min_cosine` no
+    more often than `miss_rate`. Its cost is the decoding, the filters that are passed, and the pairs
+    that meet in vain. Those grow with the square of the table, so large and clustered tables get
+    sharper codes, and more of them.
+    """
+    best, lowest = ProductCodes(), float("inf")
+    dimensions = max((sample.vectors.shape[1] for sample in samples), default=1)
+    vectors = sum(len(sample.vectors) for sample in samples)
+    pairs = sum(sample.pairs() for sample in samples)
+    for blocks, filters in _SHARPNESS:
+        one = _with_fitting_cap(ProductCodes(count=1, blocks=blocks), dimensions, filters)
+        found = min(max(one.collision_rate(min_cosine, dimensions), 0.01), 0.9)
+        count = ceil(log(miss_rate) / log(1 - found))
+
+        trial = replace(one, count=_TRIAL_CODES)
+        seen = sum(sample.vain_meetings(trial, min_cosine) for sample in samples) / _TRIAL_CODES
+        # Even unrelated vectors meet, too seldom for a sample to show it.
+        by_chance = pairs * filters**2 / one.codewords**blocks
+        in_vain = count * max(seen, by_chance) / share**2
+        linear = count * (_DECODING_COST + filters) * vectors / share
+        if linear + in_vain < lowest:
+            best, lowest = replace(one, count=count), linear + in_vain
+        if in_vain <= linear / 4:
+            break
+    return best
+
+
+def _with_fitting_cap(code: ProductCodes, dimensions: int, filters: float) -> ProductCodes:
+    """Raise the cap of one code until random vectors pass at most so many filters on average."""
+    vectors = np.random.default_rng(code.seed).normal(size=(_TRIAL_VECTORS, dimensions))
+    while len(Decoder(code, dimensions).filters(vectors)[0]) > filters * len(vectors):
+        code = replace(code, cap=code.cap + _CAP_STEP)
+    return code
