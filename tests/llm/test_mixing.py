@@ -80,6 +80,30 @@ def test_odd_rows_are_each_planned_and_repeated(spark):
     assert plan_mix(docs.where(F.lit(False)), cycling_weights([1])).collect() == []
 
 
+def fill_plainly(sizes):
+    """The targets of sources that weigh 1, 2, 3 in turn, by clamping one source at a time."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, targets = {name: place % 3 + 1 for place, name in enumerate(names)}, {}
+    while weights:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        above = [name for name, weight in weights.items() if weight * level > 3 * sizes[name]]
+        if not above:
+            return targets | {name: weight * level for name, weight in weights.items()}
+        targets[above[0]] = 3 * sizes[above[0]]
+        del weights[above[0]]
+    return targets
+
+
+def test_the_querys_targets_are_those_of_plain_water_filling(spark, tmp_path):
+    draw = random.Random(1)
+    sizes = {name: int(2 ** draw.uniform(-1, 12)) for name in [None, "", "é", *"AaBbCcDdEeFfGgHh"]}
+    rows = [(i, "w " * size, source) for i, (source, size) in enumerate(sizes.items())]
+    spark.createDataFrame(rows, DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
+    mixed, expected = queries.source_mix(spark, str(tmp_path)).collect(), fill_plainly(sizes)
+    assert 3 < sum(expected[name] == 3 * size for name, size in sizes.items()) < len(sizes) - 1
+    assert {rows[row.doc_id][2]: row.target for row in mixed} == approx(expected)
+
+
 def test_sample_targets_share_all_words(spark, samples):
     folder = str(samples / "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -88,4 +112,5 @@ def test_sample_targets_share_all_words(spark, samples):
     assert all(row.taken == row.size * row.repeats for row in mixed)
     targets = {row.source: row.target for row in mixed}
     assert sum(targets.values()) == approx(sum(row.size for row in mixed))
+    assert targets == approx(fill_plainly({row.source: row.source_size for row in mixed}))
     assert_near_targets(mixed)

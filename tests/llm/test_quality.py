@@ -51,6 +51,35 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_them():
     assert forest.probabilities(rows[:20]) == approx(1 / (1 + np.exp(-np.array(margins))))
 
 
+def test_histograms_find_the_splits_of_an_exhaustive_search():
+    # Each feature has fewer values than there are bins, so binning loses no split.
+    draw, boosting = np.random.default_rng(1), Boosting(trees=4, depth=3, feature_share=1)
+    rows = draw.integers(0, 12, (900, 5)).astype(np.float32)
+    labels = (draw.random(900) < (rows[:, 0] * rows[:, 1] + 5 * rows[:, 3]) / 150).astype(float)
+
+    def grow(members, slopes, curves, depth):
+        """Each row's leaf value, after trying every value of every feature at every node."""
+
+        def worth(some):
+            return slopes[some].sum() ** 2 / (curves[some].sum() + boosting.l2)
+
+        lefts = [members & (column <= value) for column in rows.T for value in range(12)]
+        splits = [(left, members & ~left) for left in lefts]
+        splits = [own for own in splits if min(map(np.sum, own)) >= boosting.min_leaf_rows]
+        best = max(splits, key=lambda own: sum(map(worth, own)), default=())
+        if depth and sum(map(worth, best)) - worth(members) > boosting.min_gain:
+            return sum(grow(side, slopes, curves, depth - 1) for side in best)
+        return members * slopes[members].sum() / (curves[members].sum() + boosting.l2)
+
+    forest = fit_forest(rows, labels, boosting)
+    margins = np.full(len(rows), forest.prior)
+    for _ in range(boosting.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        leaves = grow(labels >= 0, labels - chances, chances * (1 - chances), boosting.depth)
+        margins += boosting.learning_rate * leaves
+    assert forest.probabilities(rows) == approx(1 / (1 + np.exp(-margins)))
+
+
 def test_whole_texts_are_scored_whatever_else_their_rows_hold(spark):
     # Made up for the test: junk is one word over and over.
     texts = [" ".join(prose(i, 50 + i) if i % 2 else prose(i, 1) * (50 + i)) for i in range(200)]
