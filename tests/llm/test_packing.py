@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from math import ceil
@@ -11,9 +12,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns
+from tests.support.compare import plan_of
 from tripframe.llm import queries
 from tripframe.llm.bin_evolution import Island, best_fit
-from tripframe.llm.packing import Evolution, assemble_sequences, place_pieces
+from tripframe.llm.packing import Evolution, assemble_sequences, pack_sequences, place_pieces
 from tripframe.llm.tokenizing import TOKEN, Encoder, cut_into_pieces, read_tokenizer
 
 # Made up for the test: spaces of other kinds, combining marks, special tokens and separators.
@@ -65,14 +67,20 @@ def test_encoder_gives_exactly_the_tokenizers_ids(name):
     settings(max_examples=150, deadline=None, database=None)(some_texts(check))()
 
 
-def test_sequences_give_back_every_document(spark):
+@pytest.mark.parametrize("in_one_step", [False, True])
+def test_sequences_give_back_every_document(spark, in_one_step):
     texts = [*ODD_TEXTS, *(" ".join(prose(seed, seed * 7 % 90)) for seed in range(120))]
     docs = with_clashing_columns(documents(spark, texts))
     pieces = cut_into_pieces(docs, read_tokenizer(queries.TOKENIZER), max_tokens=128)
-    placed = place_pieces(pieces, 128, Evolution(shard_pieces=64, children=10))
+    evolution = Evolution(shard_pieces=64, children=10)
+    if in_one_step:
+        sequences = pack_sequences(pieces, 128, evolution)
+        assert len(re.findall(r"Exchange\nInput.*\bids#", plan_of(sequences, "formatted"))) == 1
+    else:
+        sequences = assemble_sequences(place_pieces(pieces, 128, evolution))
 
     found = defaultdict(dict)
-    for sequence in assemble_sequences(placed).collect():
+    for sequence in sequences.collect():
         ids = np.frombuffer(sequence.ids, TOKEN).tolist()
         assert len(ids) == sequence.length <= 128
         for piece in sequence.pieces:
@@ -132,6 +140,34 @@ def test_every_bred_packing_is_valid_and_no_worse(lengths):
         assert 0 < fills.min() and fills.max() <= 20
 
 
+def fewest_sequences(lengths, capacity, fills=()):
+    """The optimum, by trying each piece in every sequence and in a new one."""
+    if not lengths:
+        return len(fills)
+    length, *rest = lengths
+    ways = {
+        tuple(sorted((*fills[:place], fill + length, *fills[place + 1 :])))
+        for place, fill in enumerate((*fills, 0))
+        if fill + length <= capacity
+    }
+    return min(fewest_sequences(rest, capacity, way) for way in ways)
+
+
+def test_small_cases_mostly_reach_the_exact_optimum_where_best_fit_does_not(spark):
+    draw, hard, excess = random.Random(0), [], []
+    for seed in range(300):
+        lengths = sorted((draw.randint(18, 55) for _ in range(9)), reverse=True)
+        island, fewest = Island(np.array(lengths), 100, [seed]), fewest_sequences(lengths, 100)
+        first = [island.first_packing(place == 0) for place in range(4)]
+        if first[0].max() + 1 > fewest:
+            hard.append((lengths, fewest))
+            excess.append(island.evolve(first, size=4, children=360)[0].max() + 1 - fewest)
+    assert len(hard) >= 10 and set(excess) <= {0, 1} and sum(excess) <= 0.2 * len(hard)
+    for lengths, fewest in hard[:2]:
+        placed = place_pieces(spark.createDataFrame(zip(lengths), "length long"), 100).collect()
+        assert sequences_of(placed, 100) == fewest
+
+
 def test_sample_is_packed_within_one_sequence_of_the_bound(spark, samples):
     folder = str(samples / "sf0.001")
     placed = queries.packed_pieces(spark, folder).collect()

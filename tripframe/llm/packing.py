@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.llm.bin_evolution import Island
@@ -19,10 +19,11 @@ from tripframe.llm.rows import unwrap, wrap
 from tripframe.llm.tiles import by_tile, slice_of
 from tripframe.scaling.hot_keys import every_lane
 from tripframe.scaling.joins import merge_join
+from tripframe.scaling.limits import SHUFFLE_PARTITIONS
 from tripframe.scaling.picks import first_per_key
 from tripframe.scaling.workspace import snapshot
 
-_POPULATION = "shard long, island int, lengths array<int>, packings array<array<int>>, cost double"
+_POPULATION = "shard int, island int, lengths array<int>, packings array<array<int>>, cost double"
 
 
 @dataclass(frozen=True)
@@ -46,45 +47,75 @@ def place_pieces(
     capacity is a sequence of its own, and so is one whose length is null or not positive. Repeated
     rows are each placed. Added columns replace namesakes.
     """
-    numbered = snapshot(wrap(pieces, key=F.monotonically_increasing_id(), length=F.col("length")))
-    loose = numbered.where(F.col("length").between(1, capacity - 1))
-    count = max(ceil(loose.count() / evolution.shard_pieces), 1)
-    item = F.struct("key", F.col("length").cast("int").alias("length"))
-    shards = snapshot(
-        loose.groupBy(slice_of("key", F.lit(count)).alias("shard")).agg(
-            F.sort_array(F.collect_list(item)).alias("items")
-        )
-    )
-    best = _best_packings(shards, capacity, evolution)
-    in_sequence = Window.partitionBy("shard", "bin").orderBy("item.key")
-    places = (
-        merge_join(shards, best, ["shard"])
-        .select("shard", F.inline(F.arrays_zip("items", "packing")).alias("item", "bin"))
-        .select(
-            "item.key",
-            F.min("item.key").over(in_sequence).alias("sequence_id"),
-            (F.sum("item.length").over(in_sequence) - F.col("item.length")).alias("offset"),
-        )
-    )
+    numbered, places = _plan(pieces, capacity, evolution)
+    placed = merge_join(numbered.drop("shard"), places.drop("shard"), ["key"], "left")
     alone = {"sequence_id": F.coalesce("sequence_id", "key"), "offset": F.zeroifnull("offset")}
-    return unwrap(merge_join(numbered, places, ["key"], "left").withColumns(alone), *alone)
+    return unwrap(placed.withColumns(alone), *alone)
 
 
-def assemble_sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def assemble_sequences(placed: DataFrame, id_column: str = "doc_id", *within: str) -> DataFrame:
     """One row per `sequence_id`: its `ids`, their `length`, and the `pieces` that it is made of.
 
-    The offsets of the pieces are where attention should be reset.
+    The offsets of the pieces are where attention should be reset. If the rows are partitioned by
+    columns that the pieces of a sequence share, name those as `within`, and nothing is shuffled.
     """
-    piece = F.struct("offset", "length", id_column, "piece")
-    parts = F.sort_array(F.collect_list(F.struct(piece.alias("piece"), "ids")))
+    parts = F.sort_array(F.collect_list(F.struct(_piece(id_column).alias("piece"), "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
-        placed.groupBy("sequence_id")
+        placed.groupBy(*within, "sequence_id")
         .agg(parts.alias("parts"), F.sum("length").alias("length"))
         .select("sequence_id", ids.alias("ids"), "length", F.col("parts.piece").alias("pieces"))
     )
 
 
+def pack_sequences(
+    pieces: DataFrame,
+    capacity: int = 2048,
+    evolution: Evolution = Evolution(),
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """`assemble_sequences` after `place_pieces`, for the rows of `cut_into_pieces`, with less work.
+
+    The pieces are computed once. The ids of a piece that is a sequence of its own are not shuffled
+    at all, and the others once, to their shard. No pieces give no sequences.
+    """
+    numbered, places = _plan(pieces.select(id_column, "piece", "length", "ids"), capacity, evolution)
+    rows, is_loose = numbered.select("row.*", "key", "shard"), F.col("shard").isNotNull()
+    sides = [
+        side.repartitionById(SHUFFLE_PARTITIONS.of(pieces), "shard")
+        for side in (rows.where(is_loose), places)
+    ]
+    shared = assemble_sequences(merge_join(*sides, ["shard", "key"]), id_column, "shard")
+    alone = rows.where(~is_loose).withColumn("offset", F.lit(0).cast("long"))
+    return shared.union(alone.select("key", "ids", "length", F.array(_piece(id_column))))
+
+
+def _piece(id_column: str) -> Column:
+    return F.struct("offset", "length", id_column, "piece")
+
+
+def _plan(pieces: DataFrame, capacity: int, evolution: Evolution) -> tuple[DataFrame, DataFrame]:
+    """The stored pieces, each with a `key` and a `shard` if it leaves room, and those ones' places."""
+    numbered = snapshot(wrap(pieces, key=F.monotonically_increasing_id(), length=F.col("length")))
+    is_loose = F.col("length").between(1, capacity - 1)
+    count = max(ceil(numbered.where(is_loose).count() / evolution.shard_pieces), 1)
+    shard = F.when(is_loose, slice_of("key", F.lit(count)).cast("int"))
+    numbered = numbered.withColumn("shard", shard)
+    items = F.sort_array(F.collect_list(F.struct("key", F.col("length").cast("int").alias("length"))))
+    shards = snapshot(numbered.where(is_loose).groupBy("shard").agg(items.alias("items")))
+    in_sequence = Window.partitionBy("shard", "bin").orderBy("item.key")
+    return numbered, (
+        merge_join(shards, _best_packings(shards, capacity, evolution), ["shard"])
+        .select("shard", F.inline(F.arrays_zip("items", "packing")).alias("item", "bin"))
+        .select(
+            "shard",
+            "item.key",
+            F.min("item.key").over(in_sequence).alias("sequence_id"),
+            (F.sum("item.length").over(in_sequence) - F.col("item.length")).alias("offset"),
+        )
+    )
+
+
 def _best_packings(shards: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """Per shard, the best `packing` that any of its islands reached."""
 
