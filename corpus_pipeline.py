@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where sf_dir is the data folder, and works on all that the
-stage before it kept. All but the last return the columns that they were given.
+stage before it kept. All but the last return the columns that they were given, whatever these are
+called. Every stage reads texts of any length whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +11,69 @@ from pyspark.sql import functions as F
 from tripframe.llm import queries
 from tripframe.llm.jaccard_join import drop_near_duplicates
 from tripframe.llm.mixing import cycling_weights, plan_mix, repeat_rows
+from tripframe.llm.packing import pack_sequences
 from tripframe.llm.quality import fit_quality_model, score_quality
 from tripframe.llm.rows import unwrap, wrap
-from tripframe.llm.sanitising import sanitise
+from tripframe.llm.sanitising import Policy, sanitise
+from tripframe.llm.spans import IDENTIFIERS, SECRETS
+from tripframe.llm.tokenizing import cut_into_pieces, read_tokenizer
 from tripframe.scaling.workspace import scratch_folder
+from tripframe.sources.folders import Folder
 from tripframe.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality model rejects. Without labels to learn from, everything stays."""
+    """Drop what the quality model rejects. Without labels to learn from, everything stays.
+
+    A null text is judged as an empty one, and a score at the threshold is enough. Only the text
+    counts, so repeated rows and rows with other nulls stay or go as their text does.
+    """
     model = fit_quality_model(docs, queries.training_labels(spark, sf_dir))
     scored = score_quality(_beside_row(docs, "text"), model)
     return unwrap(scored.where(F.col("score") >= queries.MIN_QUALITY))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the lowest doc_id."""
+    """Of documents linked by 80% of their five-word shingles, keep the lowest doc_id.
+
+    Of repeated rows one stays. Null and blank texts link with nothing, and rows with a null id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sanitise the texts. `n_chars` follows a changed text; other rows stay exactly as they are."""
+    """Mask identifiers, secrets and the terms that reveal them. `n_chars` follows a changed text.
+
+    No row goes. Those without such data, null and empty texts among them, stay exactly as they are,
+    and repeated rows are masked alike.
+    """
     changed = F.col("row").withField("text", F.col("sanitised"))
     if "n_chars" in docs.columns:
         length = F.length("sanitised").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
     row = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
-    return unwrap(sanitise(_beside_row(docs, "text")).select(row.alias("row")))
+    masked = sanitise(_beside_row(docs, "text"), Policy((*IDENTIFIERS, SECRETS)))
+    return unwrap(masked.select(row.alias("row")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, from not at all to three times."""
+    """Each document as often as the mix takes it, from not at all to three times.
+
+    A null source is a source of its own, the last in turn. Null and empty texts have no words but
+    are taken like the others of their source, and rows equal in id and size are drawn together.
+    """
     rows = _beside_row(docs, "doc_id", "text", "source")
     return unwrap(repeat_rows(plan_mix(rows, cycling_weights(queries.SOURCE_WEIGHTS))))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each row lies in the training sequences, repeated documents included."""
-    return queries.packing_manifest(docs)
+def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row per training sequence: its token `ids`, their `length`, its `pieces` and `doc_ids`.
+
+    Each row is tokenized once and ends in id 0, which is all that a null or empty text has. Only
+    rows of over 2048 tokens are cut. Repeated rows are each packed, and a null id stays null.
+    """
+    sequences = pack_sequences(cut_into_pieces(docs, read_tokenizer(queries.TOKENIZER)))
+    return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
@@ -55,7 +81,7 @@ STAGES = [
     ("near_duplicates", keep_one_of_each_group),
     ("personal_data", mask_personal_data),
     ("mixing", mix_sources),
-    ("packing", pack_sequences),
+    ("packing", pack_documents),
 ]
 
 
@@ -63,14 +89,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's `documents`, and return the last one's result.
 
     Each result is written as Parquet, under `out_dir` or else in the cluster's shared folder, and
-    read back for the next stage.
+    read back for the next stage. It gets the stage's name only once it is whole, and a stage whose
+    name is there is not run again. So a stopped run resumes in the same `out_dir`, and new input
+    needs a new one.
     """
-    folder = out_dir or scratch_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    path = out_dir or scratch_folder(spark)
+    folder, docs = Folder(spark, path), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not folder.has(name):
+            folder.make(name, lambda own: stage(spark, docs, sf_dir).write.parquet(f"{path}/{own}"))
+        docs = spark.read.parquet(f"{path}/{name}")
     return docs
 
 
