@@ -1,9 +1,15 @@
-"""The five stages on a corpus that is made up for the test, as is the address in it."""
+"""The five stages on a corpus that is made up for the test, as are the address and key in it."""
 
 from collections import Counter
 
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.support import prose, with_clashing_columns
+from tripframe.llm import queries
+from tripframe.llm.tokenizing import TOKEN, read_tokenizer
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 LABEL = "doc_id long, quality int"
@@ -16,6 +22,24 @@ def write_corpus(spark, folder, rows, labels):
     return docs.dtypes
 
 
+def pieces_in(sequences):
+    found = Counter()
+    for row in sequences:
+        ids = np.frombuffer(row.ids, TOKEN).tolist()
+        assert len(ids) == row.length == sum(own.length for own in row.pieces) <= 2048
+        for doc_id, (offset, length, _, piece) in zip(row.doc_ids, row.pieces):
+            found[doc_id, piece, tuple(ids[offset : offset + length])] += 1
+    return found
+
+
+def pieces_of(rows):
+    encode, expected = Tokenizer.from_str(read_tokenizer(queries.TOKENIZER)).encode, Counter()
+    for row in rows:
+        ids = (*encode(row.text or "", add_special_tokens=False).ids, 0)
+        expected.update((row.doc_id, i // 2048, ids[i : i + 2048]) for i in range(0, len(ids), 2048))
+    return expected
+
+
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     good = {i: " ".join(prose(i, 40 + i)) for i in range(60)}
     junk = {100 + i: " ".join(["$$$"] * (40 + i)) for i in range(20)}
@@ -30,9 +54,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     }
     texts = good | junk | odd
     rows = [
-        (
-            own, text, None, "small" if own == 3 else None, len(text or "")
-        ) for own, text in texts.items()
+        (own, text, None, "small" if own == 3 else None, len(text or ""))
+        for own, text in texts.items()
     ]
     labels = [(own, int(own not in junk)) for own in texts]
     columns = write_corpus(spark, tmp_path, [*rows, rows[0]], labels)
@@ -54,9 +77,57 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert changed.text == " ".join(f"{word[:2]}*" for word in prose(202, 90)) + " [EMAIL]"
     assert changed.n_chars == len(changed.text)
     assert set(mixed) <= set(masked) and ids(mixed)[3] == 3
-    assert ids(row for row in packed if row.piece == 0) == ids(mixed)
+    assert ids(own for row in packed for own in row.pieces if own.piece == 0) == ids(mixed)
+    assert pieces_in(packed) == pieces_of(mixed)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_gives_odd_rows_their_stated_result(spark, tmp_path, name, stage):
+    rows = [
+        (None, None, None, None, None),
+        (1, "", "en", None, 0),
+        *[(2, "a repeated row", None, None, 14)] * 2,
+        (3, " ".join(prose(3, 60_000)), None, None, None),
+        (4, 'a row token = "made-up-key"', "en", None, 27),
+    ]
+    write_corpus(spark, tmp_path, rows, [])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    result = stage(spark, docs, str(tmp_path))
+    if name == "packing":
+        assert pieces_in(result.collect()) == pieces_of(docs.collect())
+        return
+    expected = {
+        "near_duplicates": set(rows),
+        "personal_data": [*rows[:-1], (4, "a row [SECRET]", "en", None, 14)],
+    }
+    assert result.dtypes == docs.dtypes
+    extra = ("extra",) * (len(docs.columns) - 5)
+    assert Counter(map(tuple, result.collect())) == Counter(
+        row + extra for row in expected.get(name, rows)
+    )
+
+
+def test_a_stopped_run_resumes_at_the_stage_that_it_stopped_in(spark, tmp_path, monkeypatch):
+    write_corpus(spark, tmp_path, [(i, "text", None, None, 4) for i in range(4)], [])
+    started = []
+
+    def stage(name):
+        def run(_, docs, __):
+            started.append(name)
+            # The second stage fails once, in the middle of its write.
+            limit = 3 if started == ["first", "second"] else 4
+            return docs.where(f"assert_true(doc_id < {limit}, 'stopped by the test') IS NULL")
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 4
+    assert started == ["first", "second", "second"]
