@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ from tests.llm.support import DOCUMENT, awkward_texts, documents, prose, with_cl
 from tests.support.compare import values
 from tripframe.llm import alignment, queries
 from tripframe.llm.alignment import align_tokenizers
-from tripframe.llm.token_links import TokenizerPair
+from tripframe.llm.token_links import Aligner, TokenizerPair
 from tripframe.llm.tokenizing import read_model, read_tokenizer
 
 
@@ -79,6 +80,13 @@ def test_odd_texts_and_their_copies_align_as_they_do_whole(spark, tokenizers, an
     assert {row[:2]: row[2:] for row in values(found.pairs)} == pairs
 
 
+def test_slices_of_a_batch_align_as_the_whole_batch_does(tokenizers):
+    texts = pa.array([*awkward_texts(300), None, "", "a▁", "a"])
+    aligner, whole = Aligner(tokenizers, {}), Aligner(tokenizers, {}).align(texts)
+    parts = [aligner.align(texts[first : first + 7]) for first in range(0, len(texts), 7)]
+    assert pa.concat_batches(parts).equals(whole) and aligner.align(texts).equals(whole)
+
+
 def test_each_distinct_text_is_aligned_once(spark, tokenizers, monkeypatch):
     align, given = alignment._aligned, []
     monkeypatch.setattr(alignment, "_aligned", lambda *own: given.append(own[0]) or align(*own))

@@ -73,11 +73,12 @@ class Aligner:
         the `times` that it occurs. A null or empty text has no tokens, and neither has one that
         the tokens of either side do not spell.
         """
-        filled = pc.if_else(pc.equal(texts, ""), None, texts)
+        filled = texts.fill_null("")
         vocabulary, codes, bounds = spaced_words(pc.binary_replace_slice(filled, 0, 0, " "))
         words = recall(self._memory, vocabulary, self._align_words)
 
         is_spelt = run_sums((words["n_a"].to_numpy() == 0)[codes], bounds, np.int64) == 0
+        is_spelt &= pc.binary_length(filled).to_numpy() > 0
         codes = codes[is_spelt.repeat(np.diff(bounds))]
         bounds = _bounds_of(np.diff(bounds) * is_spelt)
         sizes = {name: run_sums(words[name].to_numpy()[codes], bounds, np.int64) for name in _SIZES}
