@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 
 from tripframe.graphs.components import connected_components
 from tripframe.llm.batches import BATCH_BYTES, limit_batch_bytes, text_batches
-from tripframe.llm.rows import unwrap, wrap
+from tripframe.llm.rows import commonest, unwrap, wrap
 from tripframe.llm.shingles import overlaps, shingle_sets
 from tripframe.llm.tiles import by_tile, lowest_reachable, slice_of
 from tripframe.scaling.hot_keys import every_lane
@@ -37,6 +37,8 @@ from tripframe.scaling.workspace import snapshot
 
 # Shingles share this many one-byte counters of how common they are, whatever the corpus.
 _SLOTS = 2**22
+# Only this many commonest shingles are entered, so that most counters stay at zero.
+_COMMON_SHINGLES = _SLOTS // 16
 # A slice holds at most this many documents, however short they are.
 _SLICE_DOCUMENTS = 512
 # One further leading token per this many shingles makes a chance overlap too small to qualify.
@@ -66,7 +68,7 @@ class Similarity:
         return 1 + F.floor(size * self.percent / (100 * _SHINGLES_PER_WITNESS))
 
     def may_link(self, size: Column, own: Column, partners_own: Column) -> Column:
-        """Whether a set can link with a partner if each has at least so many shingles of its own."""
+        """Whether a set can link with a partner if each has so many shingles of its own."""
         return 100 * (size - own) >= self.percent * (size + partners_own)
 
 
@@ -187,29 +189,24 @@ def _classified(signed: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
-    """Per slot, the logarithm of how often its shingles recur among documents read together.
+    """Per slot, the logarithm of how often its commonest shingle recurs in texts read together.
 
     That singles out boilerplate without shuffling every shingle. It only orders the shingles, and
     any order gives the same links.
     """
 
     def recurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SLOTS, np.int32)
         for batch in text_batches(batches, BATCH_BYTES // 2):
-            tokens = np.sort(np.concatenate([*shingle_sets(batch["text"].unique(), width)]))
-            np.add.at(counts, tokens[1:][tokens[1:] == tokens[:-1]] & (_SLOTS - 1), 1)
-        slots = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch({"slot": slots, "count": counts[slots]})
-
-    found = (
-        texts.select("text")
-        .mapInArrow(recurrences, "slot int, count int")
-        .groupBy("slot")
-        .agg((F.log2(F.sum("count")) + 1).cast("tinyint").alias("level"))
-        .toArrow()
-    )
+            sets = [*shingle_sets(batch["text"].unique(), width)]
+            tokens, holders = np.unique(np.concatenate(sets), return_counts=True)
+            yield pa.record_batch({"token": tokens, "count": holders - 1}).filter(holders > 1)
+
+    seen = texts.select("text").mapInArrow(recurrences, "token long, count long")
+    counts = snapshot(seen.groupBy("token").agg(F.sum("count").alias("count")))
+    slot, level = F.pmod("token", F.lit(_SLOTS)).cast("int"), (F.log2("count") + 1).cast("tinyint")
+    found = commonest(counts, "token", _COMMON_SHINGLES).select(slot, level).toArrow()
     levels = np.zeros(_SLOTS, np.int8)
-    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
+    np.maximum.at(levels, *(column.to_numpy() for column in found.columns))
     return levels
 
 
@@ -241,9 +238,10 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     A set's group is the most widely shared of those tokens, on which near copies tend to agree.
 
-    Two linked sets lead with their first common token, and all that either has before it is its own.
-    So a set needs a token that comes early enough in it and in some holder. It `is_core` if it could
-    link with a set that has as many of its own; every link has a core set at one end at least.
+    Two linked sets lead with their first common token, and all that either has before it is its
+    own. So a set needs a token that comes early enough in it and in some holder. It `is_core` if it
+    could link with a set that has as many of its own; every link has a core set at one end at
+    least.
     """
     postings = sets.select("key", F.posexplode("leading").alias("place", "token"))
     holders = postings.groupBy("token").agg(
@@ -385,8 +383,8 @@ def _regrouped(sliced: DataFrame, connected: DataFrame) -> DataFrame:
 def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     """Each group's members, and as its visitors the sets that may have a partner among them.
 
-    Core sets and others form separate groups, and two groups of others never meet. Of two groups that
-    do, the sets of the one with the lower `standing` do the visiting.
+    Core sets and others form separate groups, and two groups of others never meet. Of two groups
+    that do, the sets of the one with the lower `standing` do the visiting.
 
     A set shares no more leading tokens with any member than with the group's union of them. So that
     a few common tokens do not bring every group into the join, they are not looked up, but counted
