@@ -21,7 +21,8 @@ from tripframe.llm.tokenizing import read_model, read_tokenizer
 
 @pytest.fixture(scope="module")
 def tokenizers():
-    return TokenizerPair(read_tokenizer(queries.BYTE_TOKENIZER), read_model(queries.PIECE_TOKENIZER))
+    files = read_tokenizer(queries.BYTE_TOKENIZER), read_model(queries.PIECE_TOKENIZER)
+    return TokenizerPair(*files)
 
 
 def align_plainly(tokenizers, rows):

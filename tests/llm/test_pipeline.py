@@ -36,7 +36,8 @@ def pieces_of(rows):
     encode, expected = Tokenizer.from_str(read_tokenizer(queries.TOKENIZER)).encode, Counter()
     for row in rows:
         ids = (*encode(row.text or "", add_special_tokens=False).ids, 0)
-        expected.update((row.doc_id, i // 2048, ids[i : i + 2048]) for i in range(0, len(ids), 2048))
+        for start in range(0, len(ids), 2048):
+            expected[row.doc_id, start // 2048, ids[start : start + 2048]] += 1
     return expected
 
 

@@ -100,7 +100,7 @@ def test_no_number_of_comments_outweighs_a_wrapped_story(story, wrapper, comment
         f'<div>{STORY}</div><article><a href="/2">Other story</a></article>',
         f'<article>{STORY}</article><article class="related-post"><p>Other story</article>',
         f'{STORY}<div class="comments-area"><article><p>first!</article></div>',
-        f"<article>{STORY}<section><h2>3 Comments</h2><article>first!</article></section></article>",
+        f"<article>{STORY}<section><h2>3 Comments</h2><article>first!</article></section>",
         f"<article>{STORY}<section><h2>Comments</h2><article>first!</article>Log in</section>",
         f"<article>{STORY}<h2>Comments</h2><article>first!</article><article>second</article>",
         f"<article>{STORY}<div><h3>Comments (1)</h3><p>first!</p></div></article>",
@@ -192,7 +192,7 @@ def test_templates_are_those_of_a_plain_count_of_subtrees(spark):
         return tuple(random_tree(depth - 1) for _ in range(draw.randint(2, 3)))
 
     def html_of(tree):
-        return f"<p>{tree}</p>" if type(tree) is str else f"<div>{''.join(map(html_of, tree))}</div>"
+        return f"<p>{tree}" if type(tree) is str else f"<div>{''.join(map(html_of, tree))}</div>"
 
     def subtrees_of(tree):
         return {tree} if type(tree) is str else {tree}.union(*map(subtrees_of, tree))

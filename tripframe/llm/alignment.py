@@ -53,11 +53,11 @@ def align_tokenizers(
     """Align every text, whole, with a space before it and without special tokens.
 
     The strings of special tokens are plain text. A text that is null or empty, or whose bytes the
-    tokens of either side do not spell, has zeros and no groups (""). Repeated rows and null ids each
-    count and get their row. Other columns are ignored.
+    tokens of either side do not spell, has zeros and no groups (""). Repeated rows and null ids
+    each count and get their row. Other columns are ignored.
 
-    `groups` is written "a1,a2|b1;a3|b2,b3", which is longer than the text; `store_groups` can reduce
-    it before it is stored and shuffled. `broadcast_pairs` changes no result.
+    `groups` is written "a1,a2|b1;a3|b2,b3", which is longer than the text; `store_groups` can
+    reduce it before it is stored and shuffled. `broadcast_pairs` changes no result.
     """
     text = F.coalesce(F.try_validate_utf8(F.col(text_column)), F.lit("")).alias("text")
     rows = documents.select(F.col(id_column).alias("id"), text)

@@ -1,8 +1,9 @@
 """A compressed set of offsets with rank and select, after Lemire et al., "Roaring bitmaps" (2018).
 
 Offsets that agree above their low 16 bits share a container: a sorted array if they are sparse, a
-bitmap if they are dense, or a list of runs, whichever is smallest. With the cumulative cardinalities
-of the containers, the k-th offset is found by one search for its container and one select within.
+bitmap if they are dense, or a list of runs, whichever is smallest. With the cumulative
+cardinalities of the containers, the k-th offset is found by one search for its container and one
+select within.
 """
 
 from collections.abc import Iterator

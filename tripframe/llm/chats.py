@@ -40,10 +40,10 @@ def format_chats(
     """Render the maximal conversations of a table of `conv_id`, `turn`, `role` and `text`.
 
     A conversation goes if its roles and texts are the first ones of a longer conversation. Of equal
-    conversations the lowest conv_id stays. The result has one row per `conv_id`, with `n_turns`, the
-    number of equal `copies`, the rendered `text`, and `trained_spans`: where the trained role's texts
-    and closings lie, in code points, end exclusive. A conversation is rendered whole, as `part` 0.
-    Where one might not fit a row, `part_turns` cuts each into parts of so many turns.
+    conversations the lowest conv_id stays. The result has one row per `conv_id`, with `n_turns`,
+    the number of equal `copies`, the rendered `text`, and `trained_spans`: where the trained role's
+    texts and closings lie, in code points, end exclusive. A conversation is rendered whole, as
+    `part` 0. Where one might not fit a row, `part_turns` cuts each into parts of so many turns.
 
     Repeated rows count once. Different rows with one turn number all stay, ordered by role and
     text, and turns without a number come last. A null text is empty, a null role is the template's

@@ -109,8 +109,8 @@ def text_outside(blocks: list[str], subtrees: list[Subtree]) -> str:
 def outline(html: str | None) -> Outline:
     """The page without scripts, styles and what its markup declares to be furniture.
 
-    `Page.story` says what is left. A box that opens with a heading such as "3 Comments" is furniture
-    too. A subtree's digest covers the names of its block elements and their texts, but no
+    `Page.story` says what is left. A box that opens with a heading such as "3 Comments" is
+    furniture too. A subtree's digest covers the names of its block elements and their texts, but no
     attributes.
     """
     reader = _Reader()
@@ -250,7 +250,8 @@ class _Reader:
             for digest, first, end in self.subtrees
         )
         subtrees = [subtree for subtree in moved if subtree.first < subtree.end]
-        texts, tags = [self.blocks[own].text for own in kept], [self.blocks[own].tag for own in kept]
+        blocks = [self.blocks[place] for place in kept]
+        texts, tags = [block.text for block in blocks], [block.tag for block in blocks]
         return Outline(texts, subtrees, is_article, sum(self.paths), self.language, tags)
 
     def _end_block(self) -> None:

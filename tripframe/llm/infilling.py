@@ -53,7 +53,7 @@ class Sentinels(NamedTuple):
 
 @dataclass(frozen=True)
 class Infilling:
-    """`percent` of the texts are cut between units, and `spm_percent` of those lead with the end."""
+    """`percent` of the texts are cut between units, and `spm_percent` of those are "spm"."""
 
     unit: Unit = lines
     percent: int = 100
@@ -79,11 +79,11 @@ def fill_in_middle(
 
     Both cuts are drawn from 0 to `n_units`, so any part may be empty. Form "psm" writes prefix,
     suffix and middle, each after its sentinel, and "spm" swaps the first two. A text that is null,
-    empty, not drawn, or that holds a sentinel is "plain": it is its own output ("" for null) and has
-    no lengths. Texts of any length are cut whole.
+    empty, not drawn, or that holds a sentinel is "plain": it is its own output ("" for null) and
+    has no lengths. Texts of any length are cut whole.
 
-    All draws come from the SHA-256 of "seed:id", so retried tasks and repeated rows agree. A null id
-    draws as an empty one. Added columns replace namesakes.
+    All draws come from the SHA-256 of "seed:id", so retried tasks and repeated rows agree. A null
+    id draws as an empty one. Added columns replace namesakes.
     """
 
     @F.arrow_udf("n_units long, first int, second int")

@@ -5,10 +5,10 @@ symbols of the network (see `gru`). Every other word belongs to a rare class by
 the network predicts that class, and the word's count gives its share within it. So the model has a
 probability for every word of the corpus, and for one unseen word per rare class.
 
-All training texts are counted, stored as symbols, and read once by the network. A hash deals them to
-portions of doubling size, and those to shards of bounded size. A task trains the current weights on
-one shard, and a portion's results are averaged. A fixed number of counts is broadcast. Those of the
-remaining words are joined, so the vocabulary has no limit.
+All training texts are counted, stored as symbols, and read once by the network. A hash deals them
+to portions of doubling size, and those to shards of bounded size. A task trains the current weights
+on one shard, and a portion's results are averaged. A fixed number of counts is broadcast. Those of
+the remaining words are joined, so the vocabulary has no limit.
 """
 
 from collections.abc import Iterator
@@ -54,8 +54,8 @@ _WEIGHT_UNIT = 2.0**-20
 class Training:
     """Each portion is twice the last. A window is `steps` tokens in each of up to `lanes`.
 
-    A task reads about `shard_tokens` at most before its weights are averaged with the others'. There
-    are at least `portions`, and as many more as it takes for the first to be a single shard.
+    A task reads about `shard_tokens` at most before its weights are averaged with the others'.
+    There are at least `portions`, and as many more as it takes for the first to be a single shard.
     """
 
     shape: Shape = Shape()

@@ -79,7 +79,8 @@ def pack_sequences(
     The pieces are computed once. The ids of a piece that is a sequence of its own are not shuffled
     at all, and the others once, to their shard. No pieces give no sequences.
     """
-    numbered, places = _plan(pieces.select(id_column, "piece", "length", "ids"), capacity, evolution)
+    needed = pieces.select(id_column, "piece", "length", "ids")
+    numbered, places = _plan(needed, capacity, evolution)
     rows, is_loose = numbered.select("row.*", "key", "shard"), F.col("shard").isNotNull()
     sides = [
         side.repartitionById(SHUFFLE_PARTITIONS.of(pieces), "shard")
@@ -95,14 +96,15 @@ def _piece(id_column: str) -> Column:
 
 
 def _plan(pieces: DataFrame, capacity: int, evolution: Evolution) -> tuple[DataFrame, DataFrame]:
-    """The stored pieces, each with a `key` and a `shard` if it leaves room, and those ones' places."""
+    """The stored pieces with a `key`, and a `shard` if they leave room; and the latter's places."""
     numbered = snapshot(wrap(pieces, key=F.monotonically_increasing_id(), length=F.col("length")))
     is_loose = F.col("length").between(1, capacity - 1)
     count = max(ceil(numbered.where(is_loose).count() / evolution.shard_pieces), 1)
     shard = F.when(is_loose, slice_of("key", F.lit(count)).cast("int"))
     numbered = numbered.withColumn("shard", shard)
-    items = F.sort_array(F.collect_list(F.struct("key", F.col("length").cast("int").alias("length"))))
-    shards = snapshot(numbered.where(is_loose).groupBy("shard").agg(items.alias("items")))
+    item = F.struct("key", F.col("length").cast("int").alias("length"))
+    items = F.sort_array(F.collect_list(item)).alias("items")
+    shards = snapshot(numbered.where(is_loose).groupBy("shard").agg(items))
     in_sequence = Window.partitionBy("shard", "bin").orderBy("item.key")
     return numbered, (
         merge_join(shards, _best_packings(shards, capacity, evolution), ["shard"])

@@ -116,7 +116,7 @@ class Page:
                 self._unwrap(article, Kind.NAMED, Kind.HINTED)
 
     def _unwrap_first_story(self, places: list[int]) -> bool:
-        """On a page that shows no story, no hint counts around the first article or else heading."""
+        """If no story shows, no hint counts around the first article or else heading."""
         if any(self.in_article[place] for place in places):
             return False
         hinted = self._outside(Kind.FURNITURE, Kind.NAMED)
@@ -156,14 +156,18 @@ class Page:
         for place in places:
             _, tag, is_links = self.blocks[place]
             if not (self.in_article[place] or is_links or tag in HEADINGS):
-                if self.in_main[place] or (tag == "p" and headline is not None and place > headline):
+                follows_headline = headline is not None and place > headline
+                if self.in_main[place] or (tag == "p" and follows_headline):
                     return True
         return False
 
     def _without_teasers(self, places: list[int]) -> list[int]:
         """An article that opens with a link points to another page, if this one has a story too."""
-        openings = {own: places[bisect_left(places, own.first)] for own in self._articles_at(places)}
-        teasers = [own for own, first in openings.items() if self.blocks[first].is_links]
+        teasers = [
+            article
+            for article in self._articles_at(places)
+            if self.blocks[places[bisect_left(places, article.first)]].is_links
+        ]
         in_teaser = coverage(teasers, len(self.blocks))
         others = [place for place in places if not in_teaser[place]]
         headline = self._headline(places)
@@ -173,4 +177,5 @@ class Page:
 
     def _is_menu(self, place: int) -> bool:
         _, tag, is_links = self.blocks[place]
-        return is_links and not (self.in_article[place] or (self.in_main[place] and tag in HEADINGS))
+        is_story = self.in_article[place] or (self.in_main[place] and tag in HEADINGS)
+        return is_links and not is_story

@@ -121,12 +121,13 @@ def fit_codes(
     """The codes that cost least on a table of which the samples are a random `share`.
 
     Each choice of blocks and cap gets as many codes as it takes to miss a pair at `min_cosine` no
-    more often than `miss_rate`. Its cost is the decoding, the filters that are passed, and the pairs
-    that meet in vain. Those grow with the square of the table, so large and clustered tables get
-    sharper codes, and more of them.
+    more often than `miss_rate`. Its cost is the decoding, the filters that are passed, and the
+    pairs that meet in vain. Those grow with the square of the table, so large and clustered tables
+    get sharper codes, and more of them.
     """
     best, lowest = ProductCodes(), float("inf")
-    dimensions = max((sample.vectors.shape[1] for sample in samples), default=1)
+    # It takes a plane for two vectors to stand at an angle.
+    dimensions = max([2, *(sample.vectors.shape[1] for sample in samples)])
     vectors = sum(len(sample.vectors) for sample in samples)
     pairs = sum(sample.pairs() for sample in samples)
     for blocks, filters in _SHARPNESS:

@@ -23,7 +23,7 @@ def wide_hash(*columns: Column | str) -> Column:
 
 
 def commonest(counts: DataFrame, key: str, most: int) -> DataFrame:
-    """The `most` rows with the highest `count`, or all if there are fewer. The lower key wins a tie.
+    """The `most` rows with the highest `count`, or else all. The lower key wins a tie.
 
     A plain sort and limit would have every partition send that many rows to one task. So the cut is
     read off the spectrum of the counts, which has fewer rows than the root of twice their sum.

@@ -35,6 +35,9 @@ _NUMBER = re.compile(r"\d+")
 _OPENING_WORDS = 5
 _LAYOUTS = ("by_host", "by_skeleton", "by_section", "by_frame")
 _PAGE = "layouts array<long>, blocks array<string>, subtrees array<array<long>>"
+_HASHED = """
+    host string, story long, digests array<long>, votes array<struct<rule:string,layout:long>>
+"""
 _LONGS = pa.list_(pa.int64())
 
 
@@ -72,10 +75,7 @@ def find_templates(
     limit_batch_bytes(pages.sparkSession)
     url = F.col("url")
     hosted = pages.select(host_of(url).alias("host"), _first_folder(url).alias("folder"), "html")
-    hashed = hosted.dropna().mapInArrow(
-        _hash_subtrees,
-        "host string, story long, digests array<long>, votes array<struct<rule:string,layout:long>>",
-    )
+    hashed = hosted.dropna().mapInArrow(_hash_subtrees, _HASHED)
     keys = ["host", "layout", "rule"]
     votes = snapshot(
         hashed.select("host", "story", "digests", F.inline("votes"))
@@ -154,8 +154,8 @@ def _layouts(page: Outline, folder: str | None) -> list[int | None]:
 def _story(page: Outline) -> int:
     """What the versions of a story share: its headings and the first words of its longest block.
 
-    An article's h1 needs no such words, while any other may be the name of the site. Numbers outside
-    an h1 do not count, since dates and counters are what changes most.
+    An article's h1 needs no such words, while any other may be the name of the site. Numbers
+    outside an h1 do not count, since dates and counters are what changes most.
     """
     titles = [block for block, tag in zip(page.blocks, page.tags) if tag == "h1"]
     others = [block for block, tag in zip(page.blocks, page.tags) if tag in HEADINGS]

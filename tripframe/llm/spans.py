@@ -65,8 +65,8 @@ IDENTIFIERS = (
     EntityKind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", _is_phone, _digits),
 )
 
-# Credentials: a quoted value, or one with a digit, that is assigned to a telling name; the published
-# forms of widely used access tokens; and a private key in PEM form.
+# Credentials: a quoted value, or one with a digit, that is assigned to a telling name; the
+# published forms of widely used access tokens; and a private key in PEM form.
 _SECRET_PATTERNS = (
     r"""(?i:(?:api|access|secret)[_-]?key|secret|token|passw(?:or)?d|pwd)["']?[ \t]*+[:=][ \t]*+"""
     r"""(?:"[^"\s]{6,}+"|'[^'\s]{6,}+'|(?=[^\s0-9]{0,64}+[0-9])\S{6,}+)""",

@@ -24,7 +24,7 @@ _COUNTS = ("n_tokens", "n_whole")
 
 
 def prove_whole_tokens(tokenizer_json: str) -> frozenset[str]:
-    """The vocabulary's strings, in its own spelling, that its merges turn into exactly one token."""
+    """The vocabulary's strings, in its own spelling, that its merges turn into one token."""
     tokenizer = byte_level_tokenizer(tokenizer_json)
     merge = tokenizer.model.tokenize
     strings = tokenizer.get_vocab(with_added_tokens=False)
@@ -36,9 +36,10 @@ def count_tokens(
 ) -> DataFrame:
     """Add to every row its `n_tokens` by a byte-level BPE, and `n_whole` that needed no merging.
 
-    No special token is added, and nothing is padded or truncated, however long a text is. The string
-    of an added token within a text is that one token. A null or empty text has none, and bytes that
-    are not UTF-8 count as U+FFFD. Repeated rows each stay. Added columns replace namesakes.
+    No special token is added, and nothing is padded or truncated, however long a text is. The
+    string of an added token within a text is that one token. A null or empty text has none, and
+    bytes that are not UTF-8 count as U+FFFD. Repeated rows each stay. Added columns replace
+    namesakes.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast((tokenizer_json, prove_whole_tokens(tokenizer_json), {}))

@@ -2,7 +2,8 @@
 
 Tokenizer A is a byte-level BPE and B a SentencePiece BPE, which puts a space before its text; A is
 given that space too. Offsets at which tokens of both end cut a text into *groups*. Two tokens whose
-bytes overlap are a *link*, so there is one link from each offset at which any token ends to the next.
+bytes overlap are a *link*, so there is one link from each offset at which any token ends to the
+next.
 """
 
 import re
@@ -47,12 +48,12 @@ class Aligner:
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=tokenizers.b)
         self._opening_tokens = len(self._b.encode(_OPENING))
-        self.spellings = [*self._spellings_of_a()], [*self._spellings_of_b()]
-        if any(re.search(rb"\S ", spelling) for spelling in self.spellings[1]):
+        self._spellings = [*self._spellings_of_a()], [*self._spellings_of_b()]
+        if any(re.search(rb"\S ", spelling) for spelling in self._spellings[1]):
             raise ValueError("the SentencePiece model has pieces that span several words")
-        if max(map(len, self.spellings)) > 2**ID_BITS:
+        if max(map(len, self._spellings)) > 2**ID_BITS:
             raise ValueError(f"a vocabulary has more than {2**ID_BITS} tokens")
-        self._lengths = [np.array(list(map(len, side))) for side in self.spellings]
+        self._lengths = [np.array(list(map(len, side))) for side in self._spellings]
 
     def _spellings_of_a(self) -> Iterator[bytes]:
         shifted = dict(zip(count(0x100), sorted(set(range(256)) - set(_PRINTABLE))))
@@ -64,7 +65,8 @@ class Aligner:
     def _spellings_of_b(self) -> Iterator[bytes]:
         numbers = list(range(self._b.get_piece_size()))
         for piece, is_byte in zip(self._b.id_to_piece(numbers), self._b.is_byte(numbers)):
-            yield bytes.fromhex(piece[3:5]) if is_byte else piece.replace(_PIECE_SPACE, " ").encode()
+            spaced = piece.replace(_PIECE_SPACE, " ")
+            yield bytes.fromhex(piece[3:5]) if is_byte else spaced.encode()
 
     def align(self, texts: pa.Array) -> pa.RecordBatch:
         """Per text: `n_a`, `n_b`, `n_groups`, `n_links`, its `groups` and its `links`.
@@ -138,7 +140,7 @@ class Aligner:
         text = stretch.decode()
         (by_a,) = self._a.encode_batch_fast([text], add_special_tokens=False)
         both = by_a.ids, self._b.encode(_OPENING + text)[self._opening_tokens :]
-        spelt = (b"".join([side[own] for own in ids]) for side, ids in zip(self.spellings, both))
+        spelt = (b"".join([side[own] for own in ids]) for side, ids in zip(self._spellings, both))
         return both if all(joined == stretch for joined in spelt) else None
 
 

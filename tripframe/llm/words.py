@@ -13,7 +13,7 @@ WordMemory = dict[str, pa.RecordBatch]
 
 _REMEMBERED_BYTES = 24 * 2**20
 # Unicode has no white space beyond U+3000. U+180E was white space in its older versions.
-_WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "᠎"]
+_WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e"]
 
 
 def ends_in_space(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
