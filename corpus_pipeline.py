@@ -36,7 +36,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the lowest doc_id.
 
-    Of repeated rows one stays. Null and blank texts link with nothing, and rows with a null id stay.
+    Of repeated rows one stays. Null and blank texts link with nothing, and rows with a null id
+    stay.
     """
     return drop_near_duplicates(docs)
 
