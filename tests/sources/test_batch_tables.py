@@ -74,6 +74,15 @@ def test_compaction_keeps_the_rows_and_bounds_what_is_read(spark, tmp_path, rows
     assert {path.split("/")[-2] for path in reader.read().inputFiles()} == {"batch=6", "batch=7"}
 
 
+def test_a_large_keyed_table_is_not_rewritten_for_a_few_changes(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    table.append(rows(*[(str(key), 0) for key in range(100)]), 0)
+    for batch in range(1, 5):
+        table.append(rows(("7", batch)), batch)
+    assert table.read_numbered().count() == 104
+    assert bag(table.read(), "version") == [0] * 99 + [4]
+
+
 def test_a_history_is_read_from_its_latest_compaction(spark, tmp_path, rows):
     table = HistoryTable(spark, f"{tmp_path}/seen", SCHEMA, "key", compact_every=2)
     for batch, key in enumerate("gfedcba"):

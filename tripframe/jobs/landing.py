@@ -70,9 +70,12 @@ class Landing:
     def land(self, kind: RequestKind, requests: DataFrame) -> DataFrame:
         """Make every request once, store the outcomes, and return the whole table as stored."""
         table, service = self._tables[kind], service_of(kind, self.settings)
-        for portion in _portions(requests.select(*kind.keys, "url"), service.calls_per_save):
+        portions = _portions(requests.select(*kind.keys, "url"), service.calls_per_save)
+        stored = table.batches()
+        for batch, portion in enumerate(portions, table.next_batch()):
             outcomes = fetch(portion, service, self._transport)
-            table.append(outcomes.withColumn("response_id", table.next_ids("response_id")))
+            numbered = outcomes.withColumn("response_id", table.next_ids("response_id", stored))
+            stored.append(table.append(numbered, batch))
         return table.read()
 
     def land_open(

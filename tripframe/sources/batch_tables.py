@@ -95,14 +95,15 @@ class BatchTable:
         """Store the rows as the next batch, and return them as stored."""
         return self.read_batch(self.append(rows))
 
-    def next_ids(self, column: str) -> Column:
+    def next_ids(self, column: str, batches: Sequence[int] | None = None) -> Column:
         """Ids for the rows of the next batch: all different, and higher than any stored one.
 
-        They have gaps, which is what lets every task number its rows without asking another.
+        They have gaps, which is what lets every task number its rows without asking another. A
+        caller that knows the stored `batches` can spare listing them again.
         """
         highest = (
             self.read_batch(batch).agg(F.max(column)).first()[0]
-            for batch in reversed(self.batches())
+            for batch in reversed(self.batches() if batches is None else batches)
         )
         last_id = next((found for found in highest if found is not None), 0)
         return last_id + 1 + F.monotonically_increasing_id()
@@ -179,8 +180,9 @@ class KeyedTable(BatchTable):
     """A table with one current row per key: a later batch's row replaces an earlier one's.
 
     Most batches hold changed rows only, so a write costs what the change costs and not what the
-    table does. Each multiple of `compact_every` holds all current rows, and reading starts from the
-    latest of those, so a read does not grow with the table's age. Older batches stay as history.
+    table does. A multiple of `compact_every` holds all current rows, once the changes have reached
+    `growth` times the last such batch. Reading starts from the latest of those. So a read does not
+    grow with the table's age, and all batches, which stay as history, are linear in the changes.
     """
 
     def __init__(
@@ -190,13 +192,20 @@ class KeyedTable(BatchTable):
         schema: StructType | str,
         keys: Sequence[str],
         compact_every: int = 16,
+        growth: float = 0.5,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._compact_every = compact_every
+        self._compact_every, self._growth = compact_every, growth
+
+    def _has_grown(self, before: int) -> bool:
+        if not (in_force := self._batches_in_force(before)):
+            return False
+        changes, complete = self.read_numbered(in_force[:-1]), self.read_batch(in_force[-1])
+        return changes.count() >= self._growth * complete.count()
 
     def _write(self, rows: DataFrame, batch: int, name: str) -> None:
-        if batch % self._compact_every or not self.batches():
+        if batch % self._compact_every or not self._has_grown(batch):
             super()._write(rows, batch, name)
             return
         changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
