@@ -26,7 +26,7 @@ from tripframe.plans import streams, streams_sql
 from tripframe.scaling.limits import STEP_ROWS
 from tripframe.schemas import TABLES
 from tripframe.sources.batch_tables import BatchTable
-from tripframe.sources.responses import schedule_responses
+from tripframe.sources.responses import DEPARTURES, QUOTE, ROUTE_SCHEDULE, schedule_responses
 from tripframe.sources.route_files import stream_lines
 from tripframe.sources.tables import read_table, stream_table, table_path
 from tripframe.streaming import routes as route_streams
@@ -129,8 +129,8 @@ def test_a_stream_replaces_the_copies_of_its_history_and_survives_a_stop(
         if query == "stream_round_trips":
             job = PairEmitter(spark, out, compact_every=1)
             return lambda: job.catch_up(stream_table(spark, landing, "routes"))
-        job = RouteIngest(spark, out, read_table(spark, odd_dir, "quote_responses"), compact_every=1)
-        tables = [stream_table(spark, landing, f"{own}_responses") for own in ("departure", "route")]
+        job = RouteIngest(spark, out, read_table(spark, odd_dir, QUOTE.table), compact_every=1)
+        tables = [stream_table(spark, landing, kind.table) for kind in (DEPARTURES, ROUTE_SCHEDULE)]
         return lambda: job.catch_up(schedule_responses(*tables))
 
     first, second, third = deliveries_for(query, odd_tables)

@@ -69,7 +69,7 @@ def test_further_keys_last_through_harvest_load_and_repricing(
         run(f"load {tmp_path}/out/routes {tmp_path}/table --flight-keys 'pos int'")
 
 
-def test_unnamed_keys_last_from_the_services_into_the_archive(spark, run, tmp_path, services_on_disk):
+def test_unnamed_keys_last_until_the_archive(spark, run, tmp_path, services_on_disk):
     folders, scope = f"--data {tmp_path}/data --out {tmp_path}/out", "--homes STN --hours 18 18"
     run(f"harvest {folders} --live --dates 2025-06-13 2025-06-15 {scope} --every-key")
     run(f"load {tmp_path}/out/routes {tmp_path}/table --every-key")

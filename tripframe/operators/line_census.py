@@ -44,9 +44,10 @@ def further_values(lines: DataFrame) -> DataFrame:
     string or a boolean. A line that is not one whole object gives no rows.
     """
     schema, value, kind = record(_ROUTE_NAME, EVERY_KEY), F.col("value"), F.col("json_type")
-    documents = lines.select(json_object("line_text", schema).alias("document")).select("document.*")
+    documents = lines.select(json_object("line_text", schema).alias("document"))
     return (
-        documents.select(*_ROUTE_NAME.names, F.inline("further_keys").alias("json_key", "value"))
+        documents.select("document.*")
+        .select(*_ROUTE_NAME.names, F.inline("further_keys").alias("json_key", "value"))
         .where(~F.col("json_key").isin(TABLES["routes"].names) & (value != "null"))
         .withColumn("json_type", json_type(value))
         .withColumn("number_value", F.when(kind == "number", value.cast("double")))

@@ -38,7 +38,7 @@ class Folder:
         self._files.createNewFile(self._to_path(self._path, name))
 
     def make(self, name: str, write: Callable[[str], None]) -> None:
-        """Have `write` fill an entry with a hidden name, and then give it one that is still free."""
+        """Have `write` fill an entry with a hidden name, then give it one that is still free."""
         pending = f"_pending-{uuid.uuid4().hex}"
         write(pending)
         source, target = self._to_path(self._path, pending), self._to_path(self._path, name)
