@@ -93,12 +93,17 @@ def test_no_number_of_comments_outweighs_a_wrapped_story(story, wrapper, comment
         '<h1>T</h1><article class="post comments-open"><p>story</p></article>',
         '<div class="layout-sidebar"><h2>T</h2><p>story</p><form><p>Search</form></div>',
         f'<div class="sidebar"><article>{STORY}</article></div>',
+        f'<div class="content sidebar">{STORY}</div><div class="comments wide"><p>first!',
+        f'<div class="widget">{STORY}</div><div class="ad"><p>Buy',
+        '<article class="post comments"><h2>T</h2><p>story</p></article>',
+        '<p>motto</p><article><h2><a href="/t">T</a></h2><p>story</p></article>',
         f'<div class="site-header"><h1>Site</h1><p>motto</p></div>{STORY}',
         f"<main>{STORY}</main><article>Other story</article>",
         f"<article><h2>Other story</h2><p>teaser</p></article><main>{STORY}</main>",
         f'<main>{STORY}<article><h2><a href="/2">Other story</a></h2><p>teaser</article></main>',
         f'<div>{STORY}</div><article><a href="/2">Other story</a></article>',
         f'<article>{STORY}</article><article class="related-post"><p>Other story</article>',
+        '<p>T</p><p>story</p><div class="comments-area"><article><p>first!</article></div>',
         f'{STORY}<div class="comments-area"><article><p>first!</article></div>',
         f"<article>{STORY}<section><h2>3 Comments</h2><article>first!</article></section>",
         f"<article>{STORY}<section><h2>Comments</h2><article>first!</article>Log in</section>",
@@ -110,6 +115,21 @@ def test_names_teasers_and_comments_leave_exactly_the_story(html):
     assert outline(html).blocks == ["T", "story"]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<h1>Site</h1><p>motto</p><article><h2><a href="/t">T</a></h2><p>story</p></article>',
+        '<main><h1>Blog</h1><p>motto</p><article><h2><a href="/t">T</a></h2><p>story<p>more',
+        "<div><h1>T</h1>story</div><article>Other story</article>",
+        "<div><p>T</p><p>story</p></div><article><h3>Other story</h3></article>",
+        f"<main><p>motto</p></main><article>{STORY}</article>",
+        f"<h1>Site</h1><p>motto</p><form>{STORY}</form>",
+    ],
+)
+def test_where_the_markup_is_ambiguous_the_story_stays(html):
+    assert "T\nstory" in outline(html).text_without(set())
+
+
 def test_linked_headings_of_the_main_part_stay():
     html = f'<main>{STORY}<h2><a href="#a">Part one</a></h2><p>more</p><p><a href="/">Home</a>'
     assert outline(html).blocks == ["T", "story", "Part one", "more"]

@@ -158,15 +158,20 @@ def _declared_kinds(name: str, attribute_text: str, in_article: bool) -> list[Ki
     if name == "form":
         kinds.append(Kind.HINTED)
     if attributes and name in _BLOCK and name not in HEADINGS and name not in ("html", "body"):
-        for given in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-            words = [word.lower() for word in _NAME_WORD.findall(given)]
-            telling = _FURNITURE_WORDS.intersection(words) - exempt
-            if telling and words[0] not in _ATTRIBUTE_WORDS:
-                is_named = telling.issuperset(words) or telling & _HEADER_WORDS
-                kinds.append(Kind.NAMED if is_named else Kind.HINTED)
+        named = (_named_kind(attributes.get(key, ""), exempt) for key in ("class", "id", "role"))
+        kinds += filter(None, named)
     return kinds
 
 
+def _named_kind(names: str, exempt: set[str]) -> Kind | None:
+    """Whether the names in one attribute call an element furniture, or merely hint at it."""
+    spelt = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
+    words = {word for own in spelt if own and own[0] not in _ATTRIBUTE_WORDS for word in own}
+    if not (telling := (words - exempt) & _FURNITURE_WORDS):
+        return None
+    return Kind.NAMED if telling == words or telling & _HEADER_WORDS else Kind.HINTED
+
+
 @dataclass
 class _Element:
     name: str

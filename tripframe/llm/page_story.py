@@ -21,9 +21,9 @@ class Kind(Enum):
     ARTICLE = auto()
     # Its tag makes it a menu, a footer or the like, or it is hidden.
     FURNITURE = auto()
-    # Its class, id, role or heading calls it such.
+    # Its heading, or the whole of its class, id or role, calls it such.
     NAMED = auto()
-    # It is a form, or only a fragment of a name calls it such. Whole pages are wrapped in these.
+    # It is a form, or only a part of its names calls it such. Whole pages are wrapped in these.
     HINTED = auto()
 
 
@@ -34,6 +34,11 @@ class Block(NamedTuple):
     tag: str
     is_links: bool
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether it is neither a heading nor a row of links."""
+        return not self.is_links and self.tag not in HEADINGS
+
 
 class Part(NamedTuple):
     """An element that holds `blocks[first:end]` and has `depth` others around it."""
@@ -47,6 +52,10 @@ class Part(NamedTuple):
         """Whether it is the other's element or lies around it."""
         return self.depth <= other.depth and self.first <= other.first and other.end <= self.end
 
+    def among(self, places: list[int]) -> range:
+        """Where in a sorted list of places those of its own blocks stand."""
+        return range(bisect_left(places, self.first), bisect_left(places, self.end))
+
 
 def coverage(parts: Iterable, count: int) -> list[bool]:
     """Whether each of `count` blocks lies between the `first` and the `end` of one of the parts."""
@@ -77,7 +86,8 @@ class Page:
         places = self._without_teasers(places)
 
         in_articles = [place for place in places if self.in_article[place]]
-        if not in_articles or self._has_story_beside_articles(places):
+        has_no_story = self._prose(places) and not self._prose(in_articles)
+        if not in_articles or has_no_story or self._has_story_beside_articles(places):
             return [place for place in places if not self._is_menu(place)], False
         before = places[: places.index(in_articles[0])][-1:]
         has_own_heading = self.blocks[in_articles[0]].tag in HEADINGS
@@ -99,40 +109,45 @@ class Page:
     def _tagged(self, places: list[int], *tags: str) -> list[int]:
         return [place for place in places if self.blocks[place].tag in tags]
 
+    def _prose(self, places: list[int]) -> list[int]:
+        return [place for place in places if self.blocks[place].is_prose]
+
     def _unwrap_landmarks(self) -> None:
         """No name counts around the main part or the h1's article, and no hint around an h1."""
         for main in self._of_kind(Kind.MAIN)[:1]:
             self._unwrap(main, Kind.NAMED, Kind.HINTED)
-        titles = set(self._tagged(self._outside(Kind.FURNITURE, Kind.NAMED), "h1"))
-        before = list(accumulate((place in titles for place in range(len(self.blocks))), initial=0))
-        self.parts = [
-            part
-            for part in self.parts
-            if part.kind is not Kind.HINTED or before[part.first] == before[part.end]
-        ]
+        titles = self._tagged(self._outside(Kind.FURNITURE, Kind.NAMED), "h1")
+        wrappers = {part for part in self._of_kind(Kind.HINTED) if part.among(titles)}
+        self.parts = [part for part in self.parts if part not in wrappers]
         if not titles:
             hidden = self._tagged(self._outside(Kind.FURNITURE), "h1")
             for article in self._articles_at(hidden)[:1]:
                 self._unwrap(article, Kind.NAMED, Kind.HINTED)
 
     def _unwrap_first_story(self, places: list[int]) -> bool:
-        """If no story shows, no hint counts around the first article or else heading."""
+        """If no article shows, no hint counts around the first one, or else the first heading.
+
+        Beside paragraphs that do show, it takes an article with a heading of its own. If no text
+        shows at all, no name counts around the first article or h1 either.
+        """
         if any(self.in_article[place] for place in places):
             return False
-        hinted = self._outside(Kind.FURNITURE, Kind.NAMED)
-        headings = [] if self._tagged(places, "p") else self._tagged(hinted, *HEADINGS)
-        stories = self._articles_at(hinted) + [Part(place, inf, place + 1) for place in headings]
-        for story in stories[:1]:
-            self._unwrap(story, Kind.HINTED)
+        hinted, named = self._outside(Kind.FURNITURE, Kind.NAMED), self._outside(Kind.FURNITURE)
+        headings = self._tagged(hinted, *HEADINGS)
+        if self._tagged(places, "p"):
+            stories = self._articles_at([own for own in headings if not self.blocks[own].is_links])
+        else:
+            stories = self._articles_at(hinted) + [Part(own, inf, own + 1) for own in headings]
+        if stories:
+            self._unwrap(stories[0], Kind.HINTED)
+        elif not places:
+            titles = [Part(own, inf, own + 1) for own in self._tagged(named, "h1")]
+            if stories := self._articles_at(named) + titles:
+                self._unwrap(stories[0], Kind.HINTED, Kind.NAMED)
         return bool(stories)
 
     def _articles_at(self, places: list[int]) -> list[Part]:
-        """The articles that hold one of the places."""
-        return [
-            article
-            for article in self._of_kind(Kind.ARTICLE)
-            if bisect_left(places, article.first) < bisect_left(places, article.end)
-        ]
+        return [article for article in self._of_kind(Kind.ARTICLE) if article.among(places)]
 
     def _in_scope(self) -> list[int]:
         """What no furniture holds; of that the main part, unless only an article has an h1."""
@@ -153,27 +168,32 @@ class Page:
         headline = self._headline([place for place in places if not self.blocks[place].is_links])
         if headline is not None and self.in_article[headline]:
             return False
-        for place in places:
-            _, tag, is_links = self.blocks[place]
-            if not (self.in_article[place] or is_links or tag in HEADINGS):
-                follows_headline = headline is not None and place > headline
-                if self.in_main[place] or (tag == "p" and follows_headline):
-                    return True
-        return False
+        return any(
+            self.in_main[place]
+            or (headline is not None and place == headline + 1)
+            or (headline is not None and place > headline and self.blocks[place].tag == "p")
+            for place in self._prose(places)
+            if not self.in_article[place]
+        )
 
     def _without_teasers(self, places: list[int]) -> list[int]:
-        """An article that opens with a link points to another page, if this one has a story too."""
+        """An article that is only a link points to another page, if this one has a story too.
+
+        Beside a headline that stands in an article or the main part, it may also have one
+        paragraph.
+        """
+        headline, prose = self._headline(places), self._prose(places)
+        is_marked = headline is not None and (self.in_article[headline] or self.in_main[headline])
         teasers = [
             article
             for article in self._articles_at(places)
-            if self.blocks[places[bisect_left(places, article.first)]].is_links
+            if self.blocks[places[article.among(places).start]].is_links
+            and len(article.among(prose)) <= is_marked
+            and not (is_marked and article.among([headline]))
         ]
         in_teaser = coverage(teasers, len(self.blocks))
         others = [place for place in places if not in_teaser[place]]
-        headline = self._headline(places)
-        if headline is not None and in_teaser[headline]:
-            return places
-        return others if self._tagged(others, "p") else places
+        return others if self._prose(others) else places
 
     def _is_menu(self, place: int) -> bool:
         _, tag, is_links = self.blocks[place]
