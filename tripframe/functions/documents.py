@@ -71,8 +71,7 @@ def _read(raw: Column, shape: T.DataType) -> Column:
     if isinstance(shape, T.StructType):
         return F.when(raw.startswith("{"), _read_object(raw, shape))
     if isinstance(shape, T.ArrayType):
-        elements = F.transform(F.from_json(raw, STRINGS), lambda own: _read(own, shape.elementType))
-        return F.when(raw.startswith("["), elements)
+        return F.transform(F.from_json(raw, STRINGS), lambda own: _read(own, shape.elementType))
     if shape == STRING:
         return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(2))).otherwise(_unmarked(raw))
     if isinstance(shape, T.DoubleType):
