@@ -26,6 +26,7 @@ def test_workers_get_small_batches_of_long_texts(spark):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
 
     session = spark.newSession()
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     limit_batch_bytes(session)
     texts = session.range(300, numPartitions=1).select(
         F.rpad(F.col("id").cast("string"), 10**5, "x")

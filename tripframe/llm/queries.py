@@ -124,8 +124,11 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation that no other one repeats or continues, rendered for training."""
-    return format_chats(read_table(spark, data_dir, "conversations"))
+    """Every conversation that no other one repeats or continues, rendered for training.
+
+    A runaway log of over 65,536 turns, which no model could read at once, is rendered in parts.
+    """
+    return format_chats(read_table(spark, data_dir, "conversations"), part_turns=2**16)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
