@@ -1,7 +1,9 @@
 """Every stream, fed in portions and stopped at the worst moment, against its result at rest."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -146,6 +148,46 @@ def test_a_stream_replaces_the_copies_of_its_history_and_survives_a_stop(
     assert [copy.name for copy in tmp_path.glob(f"out/{history}-compacted/batch=*")] == ["batch=1"]
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("query", ["incremental_ingest", "stream_round_trips"])
+def test_history_stays_linear_over_64_batches_and_a_restart(
+    spark, odd_tables, odd_dir, tmp_path, monkeypatch, query
+):
+    def run():
+        if query == "incremental_ingest":
+            with session_settings(spark, {STEP_ROWS.setting: "4"}):
+                return streams.incremental_ingest(spark, odd_dir, f"{tmp_path}/out")
+        routes = stream_table(spark, f"{tmp_path}/landing", "routes", batch_bytes=1)
+        return PairEmitter(spark, f"{tmp_path}/out/round_trips").catch_up(routes)
+
+    def rows_in(folder):
+        return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+    def note_copy_and_stop_once(copies, replaced):
+        last = copies.batches()[-1]
+        rewritten.setdefault(copies.path, []).append(rows_in(f"{copies.path}/batch={last}"))
+        if len(rewritten[copies.path]) == 2 and copies.path.endswith(f"{history}-compacted"):
+            raise InterruptedError("stopped by the test")
+        discard(copies, replaced)
+
+    for delivery in portions("routes", odd_tables["routes"], count=72):
+        write_tables(tmp_path / "landing", delivery)
+    history = "ingest/calls" if query == "incremental_ingest" else "round_trips/legs"
+    discard, rewritten = BatchTable.discard_own, {}
+    monkeypatch.setattr(BatchTable, "discard_own", note_copy_and_stop_once)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run()
+    assert_same_rows(run(), run_sql(odd_dir, getattr(streams_sql, query.upper())))
+
+    assert len(list(tmp_path.glob(f"out/{history}/batch=*"))) >= 64
+    # The stopped run left its two copies, and the second run only its latest.
+    assert len(list(tmp_path.glob(f"out/{history}-compacted/batch=*"))) == 3
+    assert len(rewritten[f"{tmp_path}/out/{history}-compacted"]) > 3
+    for folder, copies in rewritten.items():
+        live = rows_in(folder.removesuffix("-compacted"))
+        assert rows_in(folder) <= 2 * live and sum(copies) <= 3 * live
+
+
 def test_a_destination_is_announced_in_the_batch_that_first_brings_it(spark, tmp_path):
     def deliver(*codes):
         body = schedule_body([flight("STN", code, at(FRIDAY, "18:00")) for code in codes])
