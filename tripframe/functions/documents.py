@@ -4,12 +4,14 @@ Left to themselves, Spark's JSON functions stop at the end of the first value an
 could read of a broken one. A cut-off response or two lines glued together must give nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe.functions.columns import ColumnOrName, as_column, let
-from tripframe.schemas import FURTHER_KEYS, STRING, STRINGS, record
+from tripframe.schemas import EVERY_KEY, FURTHER_KEYS, STRING, STRINGS, record
 
 ASCII_ONLY = {"writeNonAsciiCharacterAsCodePoint": "true"}
 
@@ -37,31 +39,50 @@ def json_object(text: ColumnOrName, schema: T.StructType) -> Column:
     The result is a generator of one row per input row. That keeps the optimizer from copying the
     parse into every filter and column that uses it.
     """
-    seal = F.xxhash64(text).cast("string")
-
-    def between_seals(found: Column, seals: Column) -> Column:
-        return F.when((F.get(seals, 0) == seal) & (F.get(seals, 2) == seal), F.get(found, 1))
-
-    marked = F.regexp_replace(text, f"{_INTO_NEXT_STRING_VALUE}({_REST_OF_STRING})", f"$1{_MARK}$2")
-    listed = F.from_json(_joined("[", seal, ",", marked, ",", seal, "]"), STRINGS, _STRICT)
-    by_levels = F.when(
-        F.rlike(text, F.lit(r"\}\s*+\z")),
-        let(listed, lambda found: _read(between_seals(found, found), schema)),
-    )
+    by_levels = _read_by_levels(text, schema)
     if FURTHER_KEYS.simpleString() in schema.simpleString():
         return F.explode(F.array(by_levels))
+    element = record(schema, **{_SEAL: STRING})
+    return _read_at_once(text, element, lambda found: found.dropFields(_SEAL), by_levels)
+
+
+def json_entries(text: ColumnOrName) -> Column:
+    """Like `json_object`, but all entries as FURTHER_KEYS has them; values may be respelt."""
+
+    def as_entries(found: Column) -> Column:
+        return F.map_entries(F.transform_values(found, lambda _, value: F.to_json(value)))
 
+    by_levels = _read_by_levels(text, EVERY_KEY)[FURTHER_KEYS.name]
+    return _read_at_once(text, T.MapType(STRING, T.VariantType()), as_entries, by_levels)
+
+
+def _read_at_once(
+    text: ColumnOrName, element: T.DataType, finish: Callable[[Column], Column], if_troubled: Column
+) -> Column:
     def trusted(parsed: Column) -> Column:
-        found = between_seals(parsed["elements"], parsed["elements"][_SEAL]).dropFields(_SEAL)
-        return F.when(parsed["trouble"].isNull(), found).otherwise(by_levels)
+        opening, found, closing = (F.get(parsed["elements"], place) for place in range(3))
+        is_whole = (opening[_SEAL].cast("string") == seal) & (closing[_SEAL].cast("string") == seal)
+        return F.when(parsed["trouble"].isNotNull(), if_troubled).when(is_whole, finish(found))
 
+    seal = F.xxhash64(text).cast("string")
     sealing = _joined(f'{{"{_SEAL}":"', seal, '"}')
     wrapped = _joined('{"elements":[', sealing, ",", as_column(text), ",", sealing, "]}")
-    shape = record(elements=T.ArrayType(record(schema, **{_SEAL: STRING})), trouble=STRING)
+    shape = record(elements=T.ArrayType(element), trouble=STRING)
     at_once = F.from_json(wrapped, shape, _STRICT | {"columnNameOfCorruptRecord": "trouble"})
     return F.explode(F.transform(F.array(at_once), trusted))
 
 
+def _read_by_levels(text: ColumnOrName, schema: T.StructType) -> Column:
+    def if_whole(found: Column) -> Column:
+        is_whole = (F.get(found, 0) == seal) & (F.get(found, 2) == seal)
+        return F.when(is_whole, _read(F.get(found, 1), schema))
+
+    seal = F.xxhash64(text).cast("string")
+    marked = F.regexp_replace(text, f"{_INTO_NEXT_STRING_VALUE}({_REST_OF_STRING})", f"$1{_MARK}$2")
+    listed = F.from_json(_joined("[", seal, ",", marked, ",", seal, "]"), STRINGS, _STRICT)
+    return F.when(as_column(text).rlike(r"\}\s*+\z"), let(listed, if_whole))
+
+
 def _joined(*parts: str | Column) -> Column:
     return F.concat(*map(F.lit, parts))
 

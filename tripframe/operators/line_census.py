@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.functions.documents import json_content, json_object, json_type
+from tripframe.functions.documents import json_content, json_entries, json_object, json_type
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import EVERY_KEY, INT, LONG, STRING, TABLES, record
 
@@ -16,10 +16,10 @@ def key_census(lines: DataFrame) -> DataFrame:
     A file's lines come in few shapes, so they are counted per shape before being split into keys.
     """
     shapes = materialize(
-        lines.withColumn("document", json_object("line_text", EVERY_KEY))
-        .where(F.col("document").isNotNull())
-        .withColumn("json_key", F.col("document.further_keys.key"))
-        .withColumn("json_type", F.transform("document.further_keys.value", json_type))
+        lines.withColumn("entries", json_entries("line_text"))
+        .where(F.col("entries").isNotNull())
+        .withColumn("json_key", F.col("entries.key"))
+        .withColumn("json_type", F.transform("entries.value", json_type))
         .groupBy("file_id", "json_key", "json_type")
         .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
     )
