@@ -25,7 +25,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan_of(top).partition("Exchange")[2]
 
 
-def test_the_median_of_a_histogram_is_that_of_its_rows(spark):
+def test_the_median_of_a_histogram_is_that_of_its_rows(spark, any_limits):
     draw = random.Random(0)
     groups = {size: [draw.randrange(6) * 1.5 for _ in range(size)] for size in range(1, 30)}
     rows = [(key, value) for key, group in groups.items() for value in [*group, None]]
@@ -33,3 +33,22 @@ def test_the_median_of_a_histogram_is_that_of_its_rows(spark):
     medians = median_per_key(frame.groupBy("key", "value").count(), ["key"], "value", "count")
     expected = {key: statistics.median(group) for key, group in groups.items()}
     assert dict(bag(medians)) == {0: None} | expected
+
+
+def test_a_key_with_very_many_values_is_sorted_in_slices_even_if_it_is_null(spark, tight_limits):
+    draw = random.Random(1)
+    sizes = {"hot": 600, None: 401, "light": 2}
+    groups = {key: [draw.expovariate(1) for _ in range(size)] for key, size in sizes.items()}
+    groups["hot"] += groups["hot"][:3] * 50
+    rows = [(key, value) for key, group in groups.items() for value in [*group, None]]
+    histogram = spark.createDataFrame(rows, "key string, value double").groupBy("key", "value")
+    medians = median_per_key(histogram.count(), ["key"], "value", "count", rows=F.sum("count"))
+    assert {key: (median, count) for key, median, count in medians.collect()} == {
+        key: (statistics.median(group), len(group) + 1) for key, group in groups.items()
+    }
+    assert "hot_slice" in plan_of(medians)
+
+
+def test_an_empty_histogram_has_no_medians(spark, any_limits):
+    empty = spark.createDataFrame([], "key string, value double, count long")
+    assert median_per_key(empty, ["key"], "value", "count").collect() == []

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripframe.scaling import sequences
+from tripframe.scaling.workspace import snapshot
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column
@@ -51,18 +54,15 @@ def median_per_key(
     """The exact `median` per key, plus any aggregates over the histogram.
 
     The histogram has one row per key and value, with the value's frequency as `weight`. Only those
-    rows are sorted, so the work per key is bounded by the range of the values (pence, minutes) and
-    not by its rows. An even count gives the mean of the middle two. A null value does not count.
+    rows are sorted, and in slices if a key has too many different values for one task. An even
+    count gives the mean of the middle two. A null value does not count, but a null key is a key.
     """
-    per_key = Window.partitionBy(*keys)
-    counted = F.when(F.col(value).isNotNull(), F.col(weight))
-    placed = histogram.withColumns(
-        {
-            "twice_reached": 2 * F.sum(counted).over(per_key.orderBy(value)),
-            "counted": F.sum(counted).over(per_key),
-        }
-    )
-    lower = F.min(F.when(F.col("twice_reached") >= F.col("counted"), F.col(value)))
-    upper = F.min(F.when(F.col("twice_reached") > F.col("counted"), F.col(value)))
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    return placed.groupBy(*keys).agg(((lower + upper) / 2).alias("median"), *aggregates)
+    histogram = snapshot(histogram)
+    own = F.when(F.col(value).isNotNull() & (F.col(weight) > 0), F.col(weight))
+    placed = sequences.line_up(histogram, keys, [value], histogram)
+    placed = sequences.fold_earlier(placed, keys, [value], weight_below=sequences.total(own))
+    placed = sequences.fold_later(placed, keys, [value], weight_above=sequences.total(own))
+    # A middle value has at most half of the weight on either side.
+    middle = F.when(F.abs(F.col("weight_below") - F.col("weight_above")) <= own, F.col(value))
+    median = ((F.min(middle) + F.max(middle)) / 2).alias("median")
+    return placed.groupBy(*keys).agg(median, *[total.alias(name) for name, total in totals.items()])

@@ -96,12 +96,15 @@ def _fold(
             over_preceding(fold.aggregate(fold.aggregate(fold.value)), keys, [_SLICE]).alias(name)
             for name, fold in folds.items()
         ]
+        # Within a struct nulls are equal, as they are in a window's keys.
+        slice_key = F.struct(*partition).alias("slice_key")
         carries = (
             rows.where(F.col(_SLICE).isNotNull())
             .groupBy(*partition)
             .agg(F.struct(*across_slices).alias("carried"))
+            .select(slice_key, "carried")
         )
-        rows = rows.join(carries, partition, "left")
+        rows = rows.select("*", slice_key).join(carries, "slice_key", "left").drop("slice_key")
         carried = {name: F.col("carried")[name] for name in folds}
 
     running = {}
