@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
+from tripframe.llm import inner_products
 from tripframe.llm.inner_products import NormSortedShard, quantise, top_inner_products
 
 VECTOR = "vec_id long, embedding array<long>"
@@ -21,7 +22,7 @@ def by_all_pairs(queries, candidates, k):
     return sorted(found)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_rows": 150, "block_rows": 20}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_rows": 150, "block_rows": 20}, {"shard_rows": 5}])
 def test_results_equal_those_of_all_pairs(spark, sizes):
     random = np.random.default_rng(2)
     varied = (random.normal(size=(500, 8)) * random.lognormal(3, 1, (500, 1))).astype(int).tolist()
@@ -60,3 +61,43 @@ def test_bounds_rule_out_most_pairs(spread):
     np.fill_diagonal(scores, -1)
     assert (hits.score.reshape(100, 10) == -np.sort(-scores)[:, :10]).all()
     assert shard.multiplied < 0.1 * scores.size
+
+
+def search_and_count(spark, monkeypatch, vectors):
+    """Check 40 queries against 64 shards. Returns the visits to shards and the rows they found."""
+    search_wave, counts = inner_products._search_wave, []
+
+    def counted(visits, *others):
+        found = search_wave(visits, *others)
+        counts.append((visits.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(inner_products, "_search_wave", counted)
+    rows = list(enumerate(vectors.astype(int).tolist()))
+    queries, candidates = (spark.createDataFrame(own, VECTOR) for own in (rows[:40], rows))
+    found = top_inner_products(queries, candidates, 5, shard_rows=len(rows) // 64)
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(rows[:40], rows, 5)
+    return np.sum(counts, axis=0)
+
+
+def test_a_query_is_not_sent_to_shards_that_are_too_short(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(3200, 8)) * random.lognormal(5, 1, (3200, 1))
+    visits, _ = search_and_count(spark, monkeypatch, vectors)
+    assert visits < 0.1 * 40 * 64
+
+
+def test_shards_of_equally_long_vectors_return_few_rows(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(3200, 16))
+    vectors *= 1024 / np.linalg.norm(vectors, axis=1, keepdims=True)
+    visits, rows = search_and_count(spark, monkeypatch, vectors)
+    assert visits == 40 * 64
+    assert rows < 0.3 * 5 * visits
+
+
+@pytest.mark.parametrize("query", [[1, 0], [0, 0], [2**62, 0], [-(2**62), 0]])
+def test_a_tie_goes_to_the_lower_id_of_a_later_and_shorter_shard(spark, query):
+    rows = [(number, [4, number]) for number in range(12)]
+    queries, candidates = (spark.createDataFrame(own, VECTOR) for own in ([(99, query)], rows))
+    found = top_inner_products(queries, candidates, 2, shard_rows=3)
+    assert sorted(map(tuple, found.collect())) == by_all_pairs([(99, query)], rows, 2)

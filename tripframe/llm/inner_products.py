@@ -5,10 +5,14 @@ a query stops once the product of the lengths cannot reach its k-th score. Befor
 dropped if its partial sum over the strongest directions, plus the Cauchy-Schwarz bound of the rest,
 falls short. Only what survives is multiplied out, in integers.
 
-Candidates are dealt into shards and queries into blocks. One task searches one shard for one block,
-so its memory is bounded and nothing is broadcast.
+The whole table is cut into shards by descending length, and the queries into blocks. One task
+searches one shard for one block, so its memory is bounded and nothing is broadcast. The shards are
+searched in growing waves. A query brings its k-th score so far to each wave, is not sent to shards
+too short to reach it, and gets back only what does. Where lengths tell nothing, it still gets back
+only a few times k rows per wave, and not k per shard.
 """
 
+from collections.abc import Iterator
 from math import ceil
 from typing import NamedTuple
 
@@ -22,8 +26,12 @@ from tripframe.llm.batches import as_matrix
 from tripframe.llm.embedding_duplicates import is_finite_vector
 from tripframe.llm.tiles import slice_of
 from tripframe.scaling.hot_keys import every_lane
+from tripframe.scaling.joins import merge_join
 from tripframe.scaling.limits import SHUFFLE_PARTITIONS
 from tripframe.scaling.picks import top_per_key
+from tripframe.scaling.workspace import LoopState, snapshot
+from tripframe.schemas import INT, LONG, record
+from tripframe.sources.tables import empty_table
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 # The partial sums cover the directions that hold this share of the candidates' squared length.
@@ -31,6 +39,11 @@ _HEAD_ENERGY = 0.85
 # Bounds are loosened by this share of the product of the lengths, far more than rounding can cost.
 _ROUNDING = 1e-9
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _COMPONENTS_AT_ONCE = 512, 1024, 2**20
+# Each wave multiplies the shards searched so far by this.
+_WAVE_GROWTH = 8
+# Only this many lengths of a wave are collected, to tell how far each query has to go.
+_MILESTONES = 64
+_FOUND = record(query_id=LONG, id=LONG, score=LONG)
 
 
 class Hits(NamedTuple):
@@ -65,43 +78,90 @@ def top_inner_products(
     limit. Repeated candidates are each ranked; a repeated query id is answered once, for its least
     vector. Other columns are ignored. Lower both sizes for vectors of many hundred components.
     """
+    least = _usable(queries, id_column, vector_column).groupBy("id").agg(F.min("vector"))
+    asking = snapshot(_with_norm(least.toDF("id", "vector")))
+    query_rows, shards = asking.count(), max(ceil(candidates.count() / shard_rows), 1)
+    offered = _shards_by_norm(_usable(candidates, id_column, vector_column), shards, k)
+
+    spark = candidates.sparkSession
+    state, best = LoopState(), empty_table(spark, record(_FOUND, rank=INT))
+    for wave in _waves(shards):
+        last = best.where(F.col("rank") == k).select("query_id", "score").toDF("id", "to_reach")
+        members = offered.where(F.col("shard").between(wave[0], wave[-1]))
+        visits = _visits(merge_join(asking, last, ["id"], "left"), members, wave)
+        cores = spark.sparkContext.defaultParallelism // len(wave)
+        blocks = max(ceil(query_rows / block_rows), min(cores, query_rows // _QUERIES_AT_ONCE), 1)
+        found = _search_wave(visits, members, len(wave), blocks, k).union(best.drop("rank"))
+        best = state.advance(top_per_key(found, ["query_id"], [F.desc("score"), "id"], k, "rank"))
+    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+def _usable(side: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    own = side.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>"))
+    return own.toDF("id", "vector").dropna().where(F.forall("vector", F.isnotnull))
+
 
-    def usable(side: DataFrame, asks: bool) -> DataFrame:
-        own = F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>"), F.lit(asks)
-        named = side.select(*own).toDF("id", "vector", "asks")
-        return named.dropna().where(F.forall("vector", F.isnotnull))
+def _with_norm(vectors: DataFrame) -> DataFrame:
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return vectors.withColumn("norm", F.sqrt(squares))
 
-    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        placed = side.withColumn(own, slice_of("id", F.lit(own_count)))
-        return placed.withColumn(other, every_lane(F.lit(other_count).cast("long")))
 
-    asking = usable(queries, True).groupBy("id", "asks").agg(F.min("vector").alias("vector"))
+def _shards_by_norm(candidates: DataFrame, shards: int, k: int) -> DataFrame:
+    """The candidates that can rank, with their `norm` and `shard`. Shard 0 has the longest."""
     # Equal vectors tie, so only their lowest k ids, and one to replace the query's own, can rank.
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    offered = usable(candidates, False).withColumn("place", place).where(F.col("place") <= k + 1)
-
-    blocks, rows = max(ceil(asking.count() / block_rows), 1), candidates.count()
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    shards = max(ceil(rows / shard_rows), min(cores // blocks, rows // _CANDIDATES_AT_ONCE), 1)
-    both = dealt(asking, "block", blocks, "shard", shards).unionByName(
-        dealt(offered.drop("place"), "shard", shards, "block", blocks)
+    can_rank = candidates.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+    ranges = _with_norm(can_rank).repartitionByRange(shards, F.desc("norm"), "id")
+    # The bounds of the ranges may differ from one run of the plan to the next, so it runs once.
+    return snapshot(ranges.withColumn("shard", F.spark_partition_id()))
+
+
+def _waves(shards: int) -> Iterator[range]:
+    first, end = 0, 1
+    while first < shards:
+        yield range(first, min(end, shards))
+        first, end = end, end * _WAVE_GROWTH
+
+
+def _visits(asking: DataFrame, members: DataFrame, wave: range) -> DataFrame:
+    """Each query once for every `shard` of the wave, as far as lengths can give its `to_reach`."""
+    stretch = F.floor((F.col("shard") - wave[0]) / ceil(len(wave) / _MILESTONES))
+    milestones = members.groupBy(stretch).agg(F.max("shard"), F.max("norm")).collect()
+    reached = [
+        F.when(F.col("norm") * (longest * (1 + _ROUNDING)) >= F.col("to_reach"), shard)
+        for _, shard, longest in milestones
+    ]
+    furthest = F.array_max(F.array(*reached).cast("array<int>"))
+    asking = asking.withColumn("to_reach", F.coalesce("to_reach", F.lit(_LOWEST)))
+    return asking.withColumn("shard", F.explode(F.sequence(F.lit(wave[0]), furthest)))
+
+
+def _search_wave(
+    visits: DataFrame, members: DataFrame, shards: int, blocks: int, k: int
+) -> DataFrame:
+    """Per visit, the shard's `k` best candidates of those that have the score `to_reach`."""
+    count = F.lit(blocks).cast("long")
+    both = visits.withColumn("block", slice_of("id", count)).unionByName(
+        members.withColumn("block", every_lane(count)), allowMissingColumns=True
     )
     tasks = min(blocks * shards, SHUFFLE_PARTITIONS.of(both))
-    found = (
+    return (
         both.withColumn("task", ((F.col("block") * shards + F.col("shard")) % tasks).cast("int"))
+        .drop("norm")
         .repartitionById(tasks, "task")
         .groupBy("task", "block", "shard")
-        .applyInArrow(lambda cell: _search_cell(cell, k), "query_id long, id long, score long")
+        .applyInArrow(lambda cell: _search_cell(cell, k), _FOUND)
     )
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
-    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:
+    asks = cell["to_reach"].is_valid().to_numpy()
+    if not asks.any():
+        return pa.table(dict.fromkeys(_FOUND.names, np.empty(0, np.int64)))
     width = max(pc.max(pc.list_value_length(cell["vector"])).as_py(), 1)
     vectors, ids = as_matrix(cell["vector"], width), cell["id"].to_numpy()
-    asks = cell["asks"].to_numpy()
-    hits = NormSortedShard(ids[~asks], vectors[~asks]).search(ids[asks], vectors[asks], k)
+    shard = NormSortedShard(ids[~asks], vectors[~asks])
+    hits = shard.search(ids[asks], vectors[asks], k, cell["to_reach"].drop_null().to_numpy())
     return pa.table({"query_id": ids[asks][hits.query], "id": hits.candidate, "score": hits.score})
 
 
@@ -119,12 +179,16 @@ class NormSortedShard:
         self.outlines = self._outline(reals)[order]
         self.multiplied = 0
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Hits:
-        """Every query's `k` best candidates of another id, best first."""
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray | int = _LOWEST
+    ) -> Hits:
+        """Every query's `k` best candidates of another id and its `least` score, best first."""
+        # Scores stop at the lowest number, so pairs far below it have that score too.
+        to_reach = np.where(least > _LOWEST, least, np.full(len(ids), -np.inf))
         found = [Hits(*np.empty((3, 0), np.int64))]
         for first in range(0, len(ids), _QUERIES_AT_ONCE):
             part = slice(first, first + _QUERIES_AT_ONCE)
-            hits = self._scan(ids[part], queries[part], k)
+            hits = self._scan(ids[part], queries[part], k, to_reach[part])
             found.append(hits._replace(query=hits.query + first))
         return Hits(*map(np.concatenate, zip(*found)))
 
@@ -135,11 +199,10 @@ class NormSortedShard:
         margin = np.sqrt(_ROUNDING) * np.linalg.norm(reals, axis=1)
         return np.column_stack([rotated[:, : self.head], rest, margin])
 
-    def _scan(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Hits:
+    def _scan(self, ids: np.ndarray, queries: np.ndarray, k: int, to_reach: np.ndarray) -> Hits:
         reals = queries.astype(np.float64)
         outlines, norms = self._outline(reals), np.linalg.norm(reals, axis=1) * (1 + _ROUNDING)
-        best, to_reach = Hits(*np.empty((3, 0), np.int64)), np.full(len(ids), -np.inf)
-        first, step = 0, 2 * k
+        best, first, step = Hits(*np.empty((3, 0), np.int64)), 0, 2 * k
         while first < len(self.ids):
             active = np.flatnonzero(norms * self.norms[first] >= to_reach)
             if not len(active):
