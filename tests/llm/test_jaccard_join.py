@@ -92,23 +92,62 @@ def test_threshold_is_inclusive_and_whole_texts_count(spark, tight_limits):
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 0, 2, 3, 3, 5]
 
 
-def test_form_letters_that_do_not_link_cost_linear_work(spark, monkeypatch):
-    # Made up for the test. Any two letters share 85%, and one text is most of the blank form.
-    form, by_tile, dealt = prose(0, 184), jaccard_join.by_tile, []
+@pytest.fixture
+def dealt(monkeypatch) -> list[int]:
+    """The number of texts that each comparison sends to its tiles."""
+    by_tile, counts = jaccard_join.by_tile, []
 
     def counting(rows, *tile):
-        dealt[-1] += rows.count()
+        counts.append(rows.count())
         return by_tile(rows, *tile)
 
     monkeypatch.setattr(jaccard_join, "by_tile", counting)
+    return counts
+
+
+def test_form_letters_that_do_not_link_cost_linear_work(spark, dealt):
+    # Made up for the test. Any two letters share 85%, and one text is most of the blank form.
+    form = prose(0, 184)
     for count, others in [(1000, []), (1000, [form[:170]]), (2000, [form[:170]])]:
-        dealt.append(0)
+        dealt.clear()
         texts = [form + prose(1 + seed, 16) for seed in range(count)] + others
         docs = documents(spark, map(" ".join, texts))
         found = jaccard_components(docs, Similarity(3, 90), slice_shingles=10_000)
         assert bag(found, "component_id") == list(range(len(texts)))
         # Comparing all pairs in slices of 50 would deal each text count / 25 times.
-        assert dealt[-1] <= 5 * count * len(others)
+        assert sum(dealt) <= 5 * count * len(others)
+
+
+def test_form_letters_that_each_have_a_near_copy_cost_linear_work(spark, dealt):
+    # Made up for the test. A letter's own words are also those of its copy, which has one more.
+    form = prose(0, 184)
+    texts = [form + prose(1 + number // 2, 17)[: 16 + number % 2] for number in range(2000)]
+    docs = documents(spark, map(" ".join, [*texts, form[:170]]))
+    found = jaccard_components(docs, Similarity(3, 90), slice_shingles=10_000)
+    assert bag(found, "component_id") == [number - number % 2 for number in range(2001)]
+    assert sum(dealt) <= 5 * len(texts)
+
+
+def test_near_copies_with_an_edit_anywhere_cost_linear_work(spark, dealt):
+    # Made up for the test. Whichever shingle names the group, a twentieth of the copies lacks it.
+    words = prose(0, 100)
+    texts = [[*words[: i % 100], f"edit{i}", *words[i % 100 + 1 :]] for i in range(2000)]
+    found = jaccard_components(documents(spark, map(" ".join, texts)), slice_shingles=2000)
+    assert bag(found, "component_id") == [0] * len(texts)
+    assert sum(dealt) <= 4 * len(texts)
+
+
+@pytest.mark.parametrize("crowd", [1, 16])
+def test_late_tokens_lose_no_link(spark, monkeypatch, crowd):
+    # Made up for the test: two forms with endings of every length, which two or three texts share.
+    draw, texts = random.Random(5), families()
+    for seed in range(100):
+        form, ending = prose(seed % 2, 70)[draw.randrange(4) :], prose(2000 + seed, seed % 15)
+        texts += [" ".join(form + ending + prose(own, own % 3)) for own in range(2 + seed % 2)]
+    firsts = {shingles(text, 5): i for i, text in reversed(list(enumerate(texts)))}
+    monkeypatch.setattr(jaccard_join, "_CROWD", crowd)
+    expected = linked_pairs({first: own for own, first in firsts.items()}, 80)
+    assert bag(jaccard_pairs(documents(spark, texts)).pairs) == expected
 
 
 def test_one_row_of_each_component_stays(spark):

@@ -4,16 +4,20 @@ It follows the token-group matrix of Li, Yu and Koudas, "LES3" (2021): similar d
 into groups, the matrix holds each group's union of tokens, and a document opens only the groups
 whose union overlaps it enough to hide a partner.
 
-Four things make that fit a large corpus, and none of them can lose a link:
+Five things make that fit a large corpus, and none of them can lose a link:
 
 - Documents with equal sets are collapsed first.
 - The matrix holds only each set's *leading* tokens, in one order that puts common shingles last.
   Two linked sets are certain to share a known number of those (see `Similarity`).
 - What comes before a set's first shared leading token is missing from all its partners. Two sets
   that both have too many such tokens cannot link, so form letters are not compared with each other.
-- The members of a crowded group are first compared with one slice of it. Those that this connects
-  are never compared with each other again, so the components of a mass of near copies cost linear
-  work. Only `jaccard_pairs`, which lists every link, has to do without this step.
+- For the same reason, the first common token of two linked sets comes *early* in one of them. A
+  set's tokens that far more sets hold than any of its early ones are *late*, and no two sets meet
+  by a token that is late in both. So form letters stay apart even if each has near copies.
+- The members of a crowded group are first compared with one slice of it, and that slice with those
+  of the neighbouring groups. Sets that this connects are never compared with each other again, so
+  the components of a mass of near copies cost linear work. Only `jaccard_pairs`, which lists every
+  link, has to do without this step.
 """
 
 from collections.abc import Iterator
@@ -26,6 +30,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tripframe.functions.columns import let
 from tripframe.graphs.components import connected_components
 from tripframe.llm.batches import BATCH_BYTES, limit_batch_bytes, text_batches
 from tripframe.llm.rows import commonest, unwrap, wrap
@@ -45,6 +50,10 @@ _SLICE_DOCUMENTS = 512
 _SHINGLES_PER_WITNESS = 20
 # A component of this many sets is worth keeping apart from the rest of its group.
 _LARGE_COMPONENT = 16
+# A token is late in a set if it has over this many times the holders of any early one.
+_CROWD = 16
+# Near copies that lack their group's token have one of so many next commonest for their group.
+_NEIGHBOURS = 8
 _ROW = ["id", "text_hash"]
 
 
@@ -236,7 +245,9 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets with enough leading `tokens` that others have too, rarest first, and their `group`.
 
-    A set's group is the most widely shared of those tokens, on which near copies tend to agree.
+    The last `crowded` tokens have enough holders to be late in some set, and the last `late` ones
+    are so in this one. A set's group is the most widely shared of its other tokens, on which near
+    copies tend to agree, or else that of all.
 
     Two linked sets lead with their first common token, and all that either has before it is its
     own. So a set needs a token that comes early enough in it and in some holder. It `is_core` if it
@@ -248,21 +259,31 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("holders"), F.min("place").alias("earliest")
     )
     shared = snapshot(holders.where(F.col("holders") > 1))
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token", "place")))
     listed = (
         attach(postings, Lookup(shared, ["token"]), how="inner")
         .groupBy("key")
         .agg(rarest_first, F.min("place"), F.min("earliest"))
-        .toDF("key", "tokens", "own", "least")
+        .toDF("key", "shared", "own", "least")
     )
+
+    def held_by_over(count: Column) -> Column:
+        return F.size(F.filter("shared", lambda token: token["holders"] > count))
+
     size, own = F.col("size"), F.col("own")
+    early = F.filter("shared", lambda at: similarity.may_link(size, at["place"], at["place"]))
+    early_holders = F.coalesce(F.array_max(early["holders"]), F.lit(1))
+    before_late = F.try_element_at("tokens", -1 - F.col("late"))
     return (
         merge_join(sets.select("key", *_ROW, "size"), listed, ["key"])
+        .withColumn("tokens", F.col("shared.token"))
         .where(F.size("tokens") >= similarity.witnesses(size))
         .where(similarity.may_link(size, own, F.col("least")))
         .withColumn("is_core", similarity.may_link(size, own, own))
-        .withColumn("group", F.element_at("tokens", -1))
-        .drop("own", "least")
+        .withColumn("crowded", held_by_over(F.lit(_CROWD)))
+        .withColumn("late", let(_CROWD * early_holders, held_by_over))
+        .withColumn("group", F.coalesce(before_late, F.element_at("tokens", -1)))
+        .drop("shared", "own", "least")
     )
 
 
@@ -356,9 +377,16 @@ def _with_slices(candidates: DataFrame, tiles: _Tiles) -> DataFrame:
 
 
 def _trial_visits(sliced: DataFrame) -> DataFrame:
-    """Every set visits the first slice of its own group, which for most groups is all of it."""
+    """Every set visits the first slice of its own group, which for most groups is all of it.
+
+    In a mass of near copies, those whose edits hit the group's token form further groups. The first
+    slice of a crowded group visits these too, so that the mass is connected as a whole.
+    """
     first_slices = sliced.where(slice_of("key", F.col("slices")) == 0)
-    return _in_role(sliced.dropna(subset="slices"), True).union(_in_role(first_slices, False))
+    neighbours = F.slice(F.reverse("tokens"), F.col("late") + 2, _NEIGHBOURS)
+    envoys = first_slices.where(F.col("slices") > 1).withColumn("group", F.explode(neighbours))
+    visitors = sliced.dropna(subset="slices").union(envoys)
+    return _in_role(visitors, True).union(_in_role(first_slices, False))
 
 
 def _regrouped(sliced: DataFrame, connected: DataFrame) -> DataFrame:
@@ -374,6 +402,8 @@ def _regrouped(sliced: DataFrame, connected: DataFrame) -> DataFrame:
         "key",
         "size",
         "tokens",
+        "crowded",
+        "late",
         "is_core",
         F.coalesce("root", "group").alias("group"),
         (has_root | (F.zeroifnull("slices") <= 1)).alias("is_settled"),
@@ -388,7 +418,8 @@ def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
 
     A set shares no more leading tokens with any member than with the group's union of them. So that
     a few common tokens do not bring every group into the join, they are not looked up, but counted
-    as present everywhere.
+    as present everywhere. So are as many as may be late both in the set and in a member. A set
+    whose witnesses could all be late looks up every token, and is then sure of the first common one.
     """
     grouped = grouped.withColumn("group", F.struct(F.col("group").alias("trial"), "is_core"))
     groups = joinable_totals(
@@ -397,25 +428,34 @@ def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
         F.struct(F.count("*").alias("sets"), F.max("group").alias("group")).alias("standing"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
+        F.max("late").alias("most_late"),
     )
     ranked = snapshot(merge_join(grouped, groups, ["group"]))
-    matrix = ranked.select(F.explode("tokens").alias("token"), "standing", "smallest", "largest")
+    postings = ranked.select("*", F.posexplode(F.reverse("tokens")).alias("commoner", "token"))
+    size, late, commoner = F.col("size"), F.col("late"), F.col("commoner")
+    matrix = postings.groupBy("token", "standing", "smallest", "largest", "most_late").agg(
+        F.every(commoner < late).alias("is_late")
+    )
 
-    size = F.col("size")
-    assumed = F.floor(similarity.witnesses(size) / 2)
-    looked_up = F.slice("tokens", 1, (F.size("tokens") - assumed).cast("int"))
+    witnesses = similarity.witnesses(size)
+    assumed = F.when(late < witnesses, F.floor(witnesses / 2)).otherwise(0)
+    meets_late = (late <= commoner) & (commoner < F.col("crowded"))
+    sides = F.when(meets_late, F.lit([False, True])).otherwise(F.lit([False]))
     own, other = F.col("own"), F.col("standing")
-    probes = ranked.select(
-        "key", "size", "is_settled", other.alias("own"), F.explode(looked_up).alias("token")
+    probes = (
+        postings.where(commoner >= assumed)
+        .withColumn("is_late", F.explode(sides))
+        .select("key", "size", "late", "is_settled", other.alias("own"), "token", "is_late")
     )
     visitors = (
-        merge_join(probes, snapshot(matrix.distinct()), ["token"])
+        merge_join(probes, snapshot(matrix), ["token", "is_late"])
         .where((own <= other) & (F.col("own.group.is_core") | F.col("standing.group.is_core")))
         .where((F.col("own.group.trial") != F.col("standing.group.trial")) | ~F.col("is_settled"))
         .where(100 * size >= similarity.percent * F.col("smallest"))
         .where(100 * F.col("largest") >= similarity.percent * size)
-        .groupBy("standing.group", "key", "size")
+        .withColumn("needed", witnesses - assumed - F.least(late, F.col("most_late")))
+        .groupBy("standing.group", "key", "size", "needed")
         .count()
-        .where(F.col("count") + assumed >= similarity.witnesses(size))
+        .where(F.col("count") >= F.col("needed"))
     )
     return _in_role(visitors, True).union(_in_role(grouped, False))
