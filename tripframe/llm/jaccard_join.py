@@ -419,7 +419,7 @@ def _visits(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     A set shares no more leading tokens with any member than with the group's union of them. So that
     a few common tokens do not bring every group into the join, they are not looked up, but counted
     as present everywhere. So are as many as may be late both in the set and in a member. A set
-    whose witnesses could all be late looks up every token, and is then sure of the first common one.
+    whose witnesses could all be late looks up every token, and so finds the first common one.
     """
     grouped = grouped.withColumn("group", F.struct(F.col("group").alias("trial"), "is_core"))
     groups = joinable_totals(
