@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
-from tripframe.sources.batch_tables import BatchTable, HistoryTable, KeyedTable, write_version
+from tripframe.sources.batch_tables import BatchTable, KeyedTable, write_version
+from tripframe.streaming.history import HistoryTable
 
 SCHEMA = "key string, version int"
 

@@ -117,65 +117,6 @@ def write_version(frame: DataFrame, path: str) -> DataFrame:
     return BatchTable(frame.sparkSession, path, frame.schema).append_and_read(frame)
 
 
-class HistoryTable(BatchTable):
-    """A stream's memory: batches numbered from 0, of which few rows are looked up by one column.
-
-    The history is also kept as one copy, in ranges that are sorted by that column. A read takes the
-    copy, most of whose files it can skip, and the batches since. Every `compact_every` batches the
-    copy is made anew, but only if the rows since have reached `growth` times its own.
-
-    So the copies grow geometrically, and all of them together hold at most 1 + 1 / `growth` times
-    the rows of the history. A run removes the copies that it made and has replaced.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: str,
-        compact_every: int = 8,
-        growth: float = 0.5,
-    ):
-        super().__init__(spark, path, schema)
-        self._key, self._compact_every, self._growth = key, compact_every, growth
-        # A copy has the number of the last batch that it holds.
-        self._copies = BatchTable(spark, f"{path}-compacted", self.schema)
-
-    def _write(self, rows: DataFrame, batch: int, name: str) -> None:
-        super()._write(rows.sortWithinPartitions(self._key), batch, name)
-
-    def append(self, rows: DataFrame, batch: int) -> int:
-        """Store the batch. Frames from earlier calls of `read` must not be used after this."""
-        super().append(rows, batch)
-        # The copy leaves this batch out, so that it also serves a run that has to repeat the batch.
-        if batch and batch % self._compact_every == 0:
-            self._compact(batch - 1)
-        return batch
-
-    def _compact(self, last: int) -> None:
-        earlier = self._copies.batches()
-        if max(earlier, default=-1) >= last:
-            return
-        copy, recent = self._copy_and_recent(last + 1)
-        if recent.count() >= self._growth * copy.count():
-            # The hash lets a range end within the rows of a hot key.
-            order = self._key, F.xxhash64(*self.schema.names)
-            ranges = copy.union(recent).repartitionByRange(*order)
-            self._copies.append(ranges.sortWithinPartitions(self._key), last)
-            self._copies.discard_own(earlier)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        copy, recent = self._copy_and_recent(before)
-        return copy.union(recent)
-
-    def _copy_and_recent(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        wanted = [batch for batch in self.batches() if before is None or batch < before]
-        latest = [last for last in self._copies.batches()[-1:] if last in wanted]
-        recent = self.read_numbered([batch for batch in wanted if batch > max(latest, default=-1)])
-        return self._copies.read_numbered(latest).drop("batch"), recent.drop("batch")
-
-
 class KeyedTable(BatchTable):
     """A table with one current row per key: a later batch's row replaces an earlier one's.
 

@@ -11,12 +11,13 @@ from tripframe.operators.dimensions import trip_records
 from tripframe.operators.harvest import decode_calls, judge_flights, says_something, split_flights
 from tripframe.operators.quotes import trip_fares
 from tripframe.operators.requests import in_scope, listed_flights
-from tripframe.scaling.joins import Narrowing, among_values_of, drop_known, merge_join
+from tripframe.scaling.joins import drop_known, merge_join
 from tripframe.scaling.overlap import run_together
 from tripframe.scaling.workspace import materialize
 from tripframe.schemas import BOOLEAN, DATE, FLIGHT, INT, LONG, STRING, only, record
-from tripframe.sources.batch_tables import BatchTable, HistoryTable
+from tripframe.sources.batch_tables import BatchTable
 from tripframe.sources.responses import DEPARTURES, ROUTE_SCHEDULE, decode_schedules
+from tripframe.streaming.history import HistoryTable, WantedKeys
 from tripframe.streaming.job import OrderedJob, StatefulJob
 
 _RESPONSE = ["source", "response_id"]
@@ -85,14 +86,14 @@ class RouteIngest(OrderedJob):
 
     def store_step(self, rows: DataFrame, step: int) -> None:
         calls = materialize(rows.dropDuplicates(_RESPONSE))
-        of_these_trips = among_values_of(calls, "trip_id")
+        trips = WantedKeys(calls, "trip_id")
         if step > 0:
-            calls = drop_known(calls, of_these_trips(self._calls.read(before=step)), _RESPONSE)
+            calls = drop_known(calls, self._calls.look_up(trips, before=step), _RESPONSE)
 
-        remember = partial(_remember, of_these_trips=of_these_trips, step=step)
+        remember = partial(_remember, trips=trips, step=step)
         lookups = run_together(
             rows.sparkSession,
-            partial(materialize, trip_fares(of_these_trips(self._quotes), self._settings.market)),
+            partial(materialize, trip_fares(trips.narrow(self._quotes), self._settings.market)),
             partial(remember, self._airports, trip_records(calls, "airports")),
             partial(remember, self._airlines, trip_records(calls, "airlines")),
         )
@@ -118,13 +119,11 @@ class RouteIngest(OrderedJob):
         return self._quarantine.read()
 
 
-def _remember(
-    table: HistoryTable, seen: DataFrame, of_these_trips: Narrowing, step: int
-) -> DataFrame:
+def _remember(table: HistoryTable, seen: DataFrame, trips: WantedKeys, step: int) -> DataFrame:
     """Store the records whose codes are new to their trip, and return all that the trips know."""
-    known = of_these_trips(table.read(before=step))
+    known = table.look_up(trips, before=step)
     table.append(merge_join(seen, known, ["trip_id", "fs"], "left_anti"), step)
-    return of_these_trips(table.read())
+    return table.look_up(trips, before=step + 1)
 
 
 class DestinationAnnouncer(StatefulJob):

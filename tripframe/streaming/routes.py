@@ -7,9 +7,9 @@ from tripframe.config import DEFAULT_SEARCH, SearchSettings
 from tripframe.jobs.loading import RouteTable
 from tripframe.operators.itineraries import pair_legs
 from tripframe.operators.legs import first_legs, second_legs
-from tripframe.scaling.joins import among_values_of
 from tripframe.schemas import DEFAULT_RECORDS, RecordSchemas
-from tripframe.sources.batch_tables import BatchTable, HistoryTable
+from tripframe.sources.batch_tables import BatchTable
+from tripframe.streaming.history import HistoryTable, WantedKeys
 from tripframe.streaming.job import StreamJob
 
 _LEG = """
@@ -67,7 +67,7 @@ class PairEmitter(StreamJob):
         is_first = F.col("is_first")
         pairs = pair_legs(new.where(is_first), new.where(~is_first))
         if batch > 0:
-            old = self._legs.read(before=batch).transform(among_values_of(new, "harvest_id"))
+            old = self._legs.look_up(WantedKeys(new, "harvest_id"), before=batch)
             pairs = pairs.union(pair_legs(new.where(is_first), old.where(~is_first)))
             pairs = pairs.union(pair_legs(old.where(is_first), new.where(~is_first)))
         complete_at = F.greatest("fetchedAt", "inbound_fetchedAt")
