@@ -1,9 +1,11 @@
 import uuid
+from datetime import datetime
 from functools import partial
 
 import pytest
 
 from tests.support.compare import assert_same_rows, bag
+from tests.support.recording import recorded_plans
 from tests.support.rows import (
     FRIDAY,
     SUNDAY,
@@ -16,9 +18,10 @@ from tests.support.rows import (
     trip,
 )
 from tripframe.config import HarvestSettings, Service, Span
-from tripframe.jobs.harvesting import harvest_dates
+from tripframe.jobs.harvesting import harvest_dates, harvest_live
 from tripframe.jobs.landing import Landing
 from tripframe.jobs.repricing import reprice
+from tripframe.operators.harvest import harvest
 from tripframe.operators.ledger import call_ledger
 from tripframe.operators.requests import outbound_requests
 from tripframe.sources.batch_tables import BatchTable
@@ -82,6 +85,45 @@ def test_a_phase_landed_in_portions_has_every_request_once(spark, tmp_path):
     assert len(list(tmp_path.glob("*/batch=*"))) == 3
 
 
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_a_portion_takes_one_stage_of_the_allowed_tasks(spark, tmp_path, tasks):
+    settings = HarvestSettings(schedules=Service("schedules:", tasks=tasks, calls_per_save=36))
+    with recorded_plans(spark) as recorded:
+        session = recorded.new_session()
+        requests = outbound_requests(table(session, "trips", [trip()]), settings)
+        landing = Landing(session, str(tmp_path), settings, lambda url, params, headers: url)
+        for _ in range(2):
+            landing.land(DEPARTURES, requests)
+    calling = [plan for plan in recorded.of(session) if "MapInArrow" in plan]
+    assert len(calling) == 6 and not any("Exchange" in plan for plan in calling)
+
+    batches = sorted(tmp_path.glob("*/batch=*"))
+    assert [len(list(batch.glob("part-*"))) for batch in batches] == [tasks] * 6
+    by_batch = spark.read.parquet(str(batches[0].parent)).orderBy("batch", "response_id")
+    ids = [row.response_id for row in by_batch.collect()]
+    assert len(ids) == 2 * 108 and ids == sorted(set(ids))
+
+
+def test_a_live_harvest_decodes_each_schedule_once_and_loses_nothing_by_it(spark, tmp_path):
+    # Trip 2 stops among its departures, and every call of trip 3 breaks.
+    stopping = schedule_body([OUT], airlines=[])
+    answers = ANSWERS | {f"{SCHEDULES}/STN/departing/2025/6/12/18": stopping}
+    rows, now = [trip(), trip("2025-6-12"), trip("2025-6-11"), trip("soon")], datetime(2025, 5, 1)
+    with recorded_plans(spark) as recorded:
+        session = recorded.new_session()
+        trips = table(session, "trips", rows)
+        landing = Landing(session, f"{tmp_path}/data", SETTINGS, lambda url, *_: answers[url])
+        live = harvest_live(trips, landing, f"{tmp_path}/out", fetched_at=now)
+    assert sum("scheduledFlights" in plan for plan in recorded.of(session)) == 2
+
+    later = harvest(trips, landing.read(), SETTINGS, fetched_at=now)
+    assert bag(live.routes, "trip_id") == [1, 1, 1]
+    assert bag(live.reports["stops"], "trip_id") == [2]
+    assert_same_rows(live.routes, later.routes)
+    for name, report in later.reports.items():
+        assert_same_rows(live.reports[name], report)
+
+
 def test_trips_are_numbered_in_turn(spark, tmp_path):
     landing = Landing(spark, str(tmp_path), SETTINGS)
     for outbound in ("2025-06-13", "2025-06-20"):

@@ -21,9 +21,11 @@ from tests.support.rows import (
     trip,
 )
 from tripframe.config import HarvestSettings, Span
-from tripframe.operators.harvest import harvest
+from tripframe.operators.harvest import harvest, schedule_calls, stopping_calls
 from tripframe.operators.requests import open_requests
 from tripframe.schemas import AIRPORT, LONG, RecordSchemas, record
+from tripframe.sources.responses import read_landed
+from tripframe.sources.tables import read_table
 
 SETTINGS = HarvestSettings(homes=("STN", "LTN"), hours=Span(17, 18))
 
@@ -173,3 +175,12 @@ def test_a_further_flight_key_keeps_its_name_unless_a_record_claims_it(spark):
 def test_a_further_key_that_would_be_ambiguous_is_refused(name):
     with pytest.raises(ValueError, match="cannot be a column"):
         RecordSchemas().with_further_keys(flight=record(**{name: LONG}))
+
+
+def test_stops_found_from_codes_are_those_of_the_enriched_flights(spark, data_dir):
+    trips, responses = read_table(spark, data_dir, "trips"), read_landed(spark, data_dir)
+    calls = schedule_calls(trips, responses, HarvestSettings())
+    found = calls.join(stopping_calls(calls), ["trip_id", "call"])
+    answer = ("trip_id", "direction", "response_id")
+    expected = bag(harvest(trips, responses).reports["stops"], *answer)
+    assert expected and bag(found, *answer) == expected

@@ -1,18 +1,21 @@
 """Call the services and keep their responses, so that no later job has to call them again."""
 
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.config import HarvestSettings
+from tripframe.config import HarvestSettings, Service
 from tripframe.operators.destinations import distinct_destinations
 from tripframe.operators.enrich import union_directions
+from tripframe.operators.flights import parse_times
 from tripframe.operators.harvest import (
     answered_calls,
     before_stops,
-    first_bad_flights,
-    unpriced_flights,
+    codes_only,
+    good_flights,
+    stopping_calls,
 )
 from tripframe.operators.requests import (
     inbound_requests,
@@ -25,10 +28,10 @@ from tripframe.operators.requests import (
 )
 from tripframe.operators.trips import one_trip
 from tripframe.scaling.joins import Narrowing, among_values_of, merge_join
-from tripframe.scaling.workspace import snapshot
+from tripframe.scaling.workspace import materialize, snapshot
 from tripframe.schemas import TABLES
 from tripframe.sources.batch_tables import BatchTable
-from tripframe.sources.fetch import Transport, fetch, http_get
+from tripframe.sources.fetch import Transport, deal, fetch_dealt, http_get, task_count
 from tripframe.sources.responses import (
     DEPARTURES,
     QUOTE,
@@ -39,6 +42,9 @@ from tripframe.sources.responses import (
 )
 from tripframe.sources.tables import table_path
 
+# The stretch of `monotonically_increasing_id` that each task has to itself.
+_IDS_PER_TASK = 2**33
+
 
 class Landing:
     """The trips and the three response tables of a data folder, and the means to add to them."""
@@ -70,12 +76,13 @@ class Landing:
     def land(self, kind: RequestKind, requests: DataFrame) -> DataFrame:
         """Make every request once, store the outcomes, and return the whole table as stored."""
         table, service = self._tables[kind], service_of(kind, self.settings)
-        portions = _portions(requests.select(*kind.keys, "url"), service.calls_per_save)
-        stored = table.batches()
-        for batch, portion in enumerate(portions, table.next_batch()):
-            outcomes = fetch(portion, service, self._transport)
-            numbered = outcomes.withColumn("response_id", table.next_ids("response_id", stored))
-            stored.append(table.append(numbered, batch))
+        portions = _portions(requests.select(*kind.keys, "url"), service)
+        first_batch, first_ids = table.next_batch(), table.next_ids("response_id")
+        ids_per_portion = task_count(requests, service) * _IDS_PER_TASK
+        for number, portion in enumerate(portions):
+            outcomes = fetch_dealt(portion, service, self._transport)
+            numbered = outcomes.withColumn("response_id", first_ids + number * ids_per_portion)
+            table.append(numbered, first_batch + number)
         return table.read()
 
     def land_open(
@@ -100,32 +107,51 @@ class Landing:
         repeats no landed call, except the failed ones with `retry_failed`. The result holds these
         trips' responses, and reading it skips the files of other trips.
         """
-        settings, own = self.settings, among_values_of(trips, "trip_id")
-
-        def calls_to(kind: RequestKind, requests: DataFrame) -> DataFrame:
-            responses = self.land_open(kind, requests, own, retry_failed)
-            return answered_calls(requests, responses, kind, settings)
+        return self._land(trips, codes_only(self.settings), stop_at_bad_flight, retry_failed)[0]
 
-        departures = calls_to(DEPARTURES, outbound_requests(trips, settings))
-        if stop_at_bad_flight:
-            _, rejected = unpriced_flights(departures, settings.records)
-            trips = merge_join(trips, first_bad_flights(rejected), ["trip_id"], "left_anti")
-        destinations = distinct_destinations(listed_flights(departures))
-        returns = calls_to(ROUTE_SCHEDULE, inbound_requests(trips, destinations, settings))
+    def land_and_decode(
+        self, trips: DataFrame, *, stop_at_bad_flight: bool = True, retry_failed: bool = False
+    ) -> tuple[Landed, DataFrame]:
+        """`land_trips`, and the `schedule_calls` that it decoded on its way, for a harvest."""
+        return self._land(trips, self.settings, stop_at_bad_flight, retry_failed)
+
+    def _land(
+        self, trips: DataFrame, settings: HarvestSettings, stopping: bool, retry_failed: bool
+    ) -> tuple[Landed, DataFrame]:
+        own = among_values_of(trips, "trip_id")
+        land_open = partial(self.land_open, own=own, retry_failed=retry_failed)
+
+        asked = outbound_requests(trips, settings)
+        departures = answered_calls(asked, land_open(DEPARTURES, asked), DEPARTURES, settings)
+        destinations = materialize(distinct_destinations(listed_flights(departures)))
+
+        going_on = trips
+        if stopping:
+            stops = stopping_calls(departures)
+            going_on = materialize(merge_join(trips, stops, ["trip_id"], "left_anti"))
+        responses = land_open(ROUTE_SCHEDULE, inbound_requests(going_on, destinations, settings))
+        asked = inbound_requests(trips, destinations, settings)
+        returns = answered_calls(asked, responses, ROUTE_SCHEDULE, settings)
+
+        calls = union_directions(departures, returns)
+        if stopping:
+            (kept,) = before_stops(materialize(stopping_calls(calls)), calls)
+            routes = parse_times(listed_flights(kept))
+        else:
+            routes = good_flights(calls)
+        land_open(QUOTE, materialize(route_fare_requests(routes, settings)))
+        return self.read().transform(own), calls
 
-        routes, rejected = unpriced_flights(union_directions(departures, returns), settings.records)
-        if stop_at_bad_flight:
-            (routes,) = before_stops(first_bad_flights(rejected), routes)
-        self.land_open(QUOTE, route_fare_requests(routes, settings), own, retry_failed)
-        return self.read().transform(own)
 
+def _portions(requests: DataFrame, service: Service) -> list[DataFrame]:
+    """Frames of about `calls_per_save` rows at most, which together hold every request once.
 
-def _portions(requests: DataFrame, size: int) -> list[DataFrame]:
-    """Frames of about `size` rows at most, which together hold every request once."""
-    count = ceil(requests.count() / size)
+    All are dealt to the service's tasks in one shuffle. Each is then a folder with one file per
+    task, so that it takes a single stage and costs the same however many others there are.
+    """
+    count, dealt = ceil(requests.count() / service.calls_per_save), deal(requests, service)
     if count <= 1:
-        return [requests] * count
+        return [dealt] * count
     portion_no = F.pmod(F.xxhash64(*requests.columns), F.lit(count))
-    # Stored in order, each portion is read from its own few files.
-    numbered = snapshot(requests.withColumn("portion", portion_no).orderBy("portion"))
+    numbered = snapshot(dealt.withColumn("portion", portion_no), partition_by="portion")
     return [numbered.where(F.col("portion") == number).drop("portion") for number in range(count)]

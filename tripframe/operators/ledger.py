@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_HARVEST, INBOUND, OUTBOUND, HarvestSettings
 from tripframe.operators.enrich import tag_direction
-from tripframe.operators.harvest import (
-    call_place,
-    first_bad_flights,
-    schedule_calls,
-    unpriced_flights,
-)
+from tripframe.operators.harvest import call_place, schedule_calls, stopping_calls
 from tripframe.operators.requests import url_of
 from tripframe.scaling.joins import Lookup, attach, summary_lookup
 from tripframe.sources.responses import DEPARTURES, QUOTE, ROUTE_SCHEDULE, Landed, RequestKind
@@ -35,9 +30,8 @@ def call_ledger(
             }
         )
 
-    calls, _ = schedule_calls(trips, landed, settings)
-    _, rejected = unpriced_flights(calls, settings.records)
-    stops = first_bad_flights(rejected).select("trip_id", F.col("call").alias("stop"))
+    calls = schedule_calls(trips, landed, settings)
+    stops = stopping_calls(calls).withColumnRenamed("call", "stop")
 
     columns = ["trip_id", "url", "kind", "outcome"]
     departures, returns = (

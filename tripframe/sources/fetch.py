@@ -42,8 +42,22 @@ def fetch(requests: DataFrame, service: Service, transport: Transport = http_get
     A broken call is recorded, with any credentials masked, and is not tried again. Every action on
     the result calls the service anew, so write it to a table before using it.
     """
-    tasks = service.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks, *requests.columns).mapInArrow(
+    return fetch_dealt(deal(requests, service), service, transport)
+
+
+def task_count(requests: DataFrame, service: Service) -> int:
+    """How many tasks may call the service at once."""
+    return service.tasks or requests.sparkSession.sparkContext.defaultParallelism
+
+
+def deal(requests: DataFrame, service: Service) -> DataFrame:
+    """Spread the requests evenly over the tasks that may call the service."""
+    return requests.repartition(task_count(requests, service), *requests.columns)
+
+
+def fetch_dealt(requests: DataFrame, service: Service, transport: Transport) -> DataFrame:
+    """`fetch` without a shuffle, for requests that `deal` has spread already."""
+    return requests.coalesce(task_count(requests, service)).mapInArrow(
         partial(_call_all, service, transport), record(requests.schema, OUTCOME)
     )
 
