@@ -196,6 +196,31 @@ def test_nothing_is_paid_for_after_a_trip_has_stopped(spark, tmp_path):
     assert made == sorted([under_way, *(url for _, url, _, _ in ledger)])
 
 
+def test_landing_and_its_ledger_decode_only_codes_and_departure_times(spark, tmp_path):
+    answers = dict(ANSWERS)
+    with recorded_plans(spark) as recorded:
+        session = recorded.new_session()
+        trips = table(session, "trips", [trip()])
+        landing = Landing(session, str(tmp_path), SETTINGS, lambda url, *_: answers[url])
+        ledger = call_ledger(trips, landing.land_trips(trips), SETTINGS)
+    plans = "".join(recorded.of(session))
+    assert "carrierFsCode" in plans and "latitude" not in plans and "flightNumber" not in plans
+    assert bag(ledger, "url", "outcome") == [(url, "replied") for url in sorted(answers)]
+
+
+def test_a_ledger_finds_the_stop_in_calls_that_are_decoded_already(spark, tmp_path):
+    stopping = schedule_body([OUT], airlines=[])
+    with recorded_plans(spark) as recorded:
+        session = recorded.new_session()
+        trips = table(session, "trips", [trip()])
+        landing = Landing(session, str(tmp_path), SETTINGS, lambda *_: stopping)
+        landed, calls = landing.land_and_decode(trips)
+        ledger = call_ledger(trips, landed, SETTINGS, decoded=calls)
+    # The trip asks for no returns, so only its departures are there to decode.
+    assert sum("scheduledFlights" in plan for plan in recorded.of(session)) == 1
+    assert bag(ledger, "url", "outcome") == [(f"{SCHEDULES}/STN/departing/2025/6/13/17", "stopped")]
+
+
 def test_repricing_asks_once_per_route_and_day_and_keeps_fares_without_an_answer(spark, tmp_path):
     fares = [("AMS", 50.0), ("AMS", None), ("BRU", 20.0), ("VIE", float("nan")), ("OSL", 9.0)]
     rows = [

@@ -5,20 +5,25 @@ from pyspark.sql import functions as F
 
 from tripframe.config import DEFAULT_HARVEST, INBOUND, OUTBOUND, HarvestSettings
 from tripframe.operators.enrich import tag_direction
-from tripframe.operators.harvest import call_place, schedule_calls, stopping_calls
+from tripframe.operators.harvest import call_place, codes_only, schedule_calls, stopping_calls
 from tripframe.operators.requests import url_of
 from tripframe.scaling.joins import Lookup, attach, summary_lookup
 from tripframe.sources.responses import DEPARTURES, QUOTE, ROUTE_SCHEDULE, Landed, RequestKind
 
 
 def call_ledger(
-    trips: DataFrame, landed: Landed, settings: HarvestSettings = DEFAULT_HARVEST
+    trips: DataFrame,
+    landed: Landed,
+    settings: HarvestSettings = DEFAULT_HARVEST,
+    decoded: DataFrame | None = None,
 ) -> DataFrame:
     """One row per landed call: `trip_id`, `url`, `kind`, and its `outcome`.
 
     That is 'stopped' for the answer at which the trip stops, 'broke' for a call without a body, and
     else 'replied'. Schedule calls that come after the stop are left out: a phase's calls are made
     side by side, so they were under way already.
+
+    Given the trips' `schedule_calls` as `decoded`, no body is decoded again to find the stops.
     """
 
     def entries(kind: RequestKind) -> DataFrame:
@@ -30,7 +35,7 @@ def call_ledger(
             }
         )
 
-    calls = schedule_calls(trips, landed, settings)
+    calls = schedule_calls(trips, landed, codes_only(settings)) if decoded is None else decoded
     stops = stopping_calls(calls).withColumnRenamed("call", "stop")
 
     columns = ["trip_id", "url", "kind", "outcome"]
