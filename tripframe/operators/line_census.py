@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tripframe.functions.documents import json_content, json_entries, json_object, json_type
 from tripframe.scaling.workspace import materialize
-from tripframe.schemas import EVERY_KEY, INT, LONG, STRING, TABLES, record
+from tripframe.schemas import EVERY_KEY, INT, LONG, STRING, TABLES, VOID, record
 
 _ROUTE_NAME = record(trip_id=LONG, direction=STRING, response_id=LONG, pos=INT)
+_USUAL_KEYS = record(**dict.fromkeys(TABLES["routes"].names, VOID))
 
 
 def key_census(lines: DataFrame) -> DataFrame:
@@ -43,12 +44,13 @@ def further_values(lines: DataFrame) -> DataFrame:
     It has the route's ids, the `json_type`, a number's `number_value`, and the `text_value` of a
     string or a boolean. A line that is not one whole object gives no rows.
     """
-    schema, value, kind = record(_ROUTE_NAME, EVERY_KEY), F.col("value"), F.col("json_type")
+    schema = record(_USUAL_KEYS, _ROUTE_NAME, EVERY_KEY)
+    value, kind = F.col("value"), F.col("json_type")
     documents = lines.select(json_object("line_text", schema).alias("document"))
     return (
         documents.select("document.*")
         .select(*_ROUTE_NAME.names, F.inline("further_keys").alias("json_key", "value"))
-        .where(~F.col("json_key").isin(TABLES["routes"].names) & (value != "null"))
+        .where(value != "null")
         .withColumn("json_type", json_type(value))
         .withColumn("number_value", F.when(kind == "number", value.cast("double")))
         .withColumn("text_value", F.when(kind.isin("string", "boolean"), json_content(value)))
