@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support.compare import plan_of
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.recording import recorded_plans
-from tripframe.plans import harvest, harvest_steps, storage, streams
+from tests.support.settings import session_settings
+from tripframe.plans import harvest, harvest_steps, search, storage, streams
 
 
 def steps_of(spark, query, data_dir):
@@ -34,6 +35,13 @@ def test_loading_shuffles_nothing(spark, odd_dir):
     assert "Sort" in load and "Exchange" not in load
 
 
+def test_a_large_archive_is_compressed_and_gives_the_same_itineraries(spark, odd_dir, tmp_path):
+    with session_settings(spark, {"spark.tripframe.plainTextRows": "5"}):
+        found = storage.search_reloaded_archive(spark, odd_dir, str(tmp_path))
+    assert {file.suffix for file in tmp_path.glob("archives/*/files/part-*")} == {".gz"}
+    assert_same_rows(found, search.weekend_itineraries(spark, odd_dir).select(*found.columns))
+
+
 def test_both_appendix_lists_come_from_one_reading(spark, odd_dir):
     (plan,) = steps_of(spark, harvest_steps.explode_appendix, odd_dir)
     assert [name for name, _ in plan].count("Scan") == 2
